@@ -17,8 +17,13 @@ MAX_LITERAL_ITEMS = 256
 
 
 def build_baskets(pairs: DataFrame) -> DataFrame:
-    """Gather each entity's items. A basket is one row, so remove outliers or limit the items first."""
-    return pairs.groupBy("entity_id").agg(collect_item_set("item").alias("items"))
+    """Gather each entity's items from distinct `pairs`.
+
+    A basket is one row, so remove outliers or limit the vocabulary first. Distinct pairs leave
+    nothing to combine before the shuffle, which is why they are moved as they are.
+    """
+    by_entity = pairs.select("entity_id", "item").repartition("entity_id")
+    return by_entity.groupBy("entity_id").agg(collect_item_set("item").alias("items"))
 
 
 def collapse_baskets(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -27,9 +27,11 @@ def normalize_keys(
     Raises `ValueError` with the column's name if one of them is missing.
     """
     require_columns(events.columns, [entity_col, item_col])
-    return events.withColumnsRenamed({entity_col: "entity_id", item_col: "item"}).withColumns(
-        {"entity_id": normalized_id(F.col("entity_id")), "item": normalized_name(F.col("item"))}
-    )
+    keys = normalized_id(F.col(entity_col)), normalized_name(F.col(item_col))
+    # A one-row generator computes the keys once. Catalyst would copy plain column expressions into
+    # every later filter condition, and trim and lower-case each row again for each of them.
+    keyed = events.select("*", F.stack(F.lit(1), *keys).alias("entity_id", "item"))
+    return keyed.drop(events[entity_col], events[item_col])
 
 
 def filter_valid_rows(events: DataFrame, validation: Validation = Validation()) -> DataFrame:

@@ -44,7 +44,10 @@ def count_holders(baskets: DataFrame, patterns: DataFrame, column: str) -> DataF
     return matches.groupBy(column).agg(F.sum("weight").alias("freq"))
 
 
-def _with_anchor(patterns: DataFrame, column: str, baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_anchor(
+    patterns: DataFrame, column: str, baskets: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Add each pattern's `anchor` and `n_holders`, the number of baskets it must be checked in."""
     keys = [*by, "anchor"]
     held = baskets.withColumn("anchor", F.explode("items"))
     holders = held.groupBy(*keys).agg(F.count("*").alias("n_holders"))

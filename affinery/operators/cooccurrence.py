@@ -16,8 +16,8 @@ def count_cooccurrences(baskets: DataFrame) -> DataFrame:
     """`(item_a, item_b, n_a, n_b, n_both, n_baskets)` for items that share a basket, a before b.
 
     The work per distinct basket is quadratic in its size, so pass baskets without outliers. Nothing
-    is joined on an entity or item to find partners: they are read off the sorted basket and added up
-    in the same task, and only the partial sums are shuffled.
+    is joined on an entity or item to find partners: they are read off the sorted basket and added
+    up in the same task, and only the partial sums are shuffled.
     """
     distinct, size = materialize_and_measure(
         collapse_baskets(baskets),

@@ -129,8 +129,8 @@ def backtest(baskets: DataFrame, rules: DataFrame, known: DataFrame, later: Data
     """Compare the suggestions for `baskets` with the items that their entities went on to take up.
 
     An entity's new items are its distinct `later` pairs that are not among the distinct `known`
-    ones. Entities with a basket and a new item are judged. One row: `n_entities`, their suggested,
-    new and matched items (`n_suggested`, `n_new`, `n_matched`) and `hit_rate`, the share with a match.
+    ones. Entities with a basket and a new item are judged. One row: `n_entities`; their items
+    counted as `n_suggested`, `n_new` and `n_matched`; and `hit_rate`, the share with a match.
     """
     pair = ["entity_id", "item"]
     new = materialize(shuffle_join(later, known, pair, "left_anti"))

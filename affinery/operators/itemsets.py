@@ -3,9 +3,9 @@
 The working table holds *branches*: `weight` baskets contain the itemset `items` and go on with the
 later items in `tail`. At first every distinct basket is one branch with no items and itself as
 tail. A pass moves each tail item in turn into `items`, adds up the weights, and keeps the branches
-of the itemsets that turn out frequent; equal branches merge, as they would in an FP-tree. As soon as
-the tails are short enough, one last aggregation counts all their subsets. Baskets of a few genres
-are that short from the start.
+of the itemsets that turn out frequent; equal branches merge, as they would in an FP-tree. Once the
+tails are short enough, one last aggregation counts all their subsets. Baskets of a few genres are
+that short from the start.
 
 Unlike MLlib's FP-Growth, which builds the tree of a popular item in one task's memory, every step
 is partly aggregated before its shuffle and can spill. It also takes weighted baskets and mines any

@@ -21,6 +21,9 @@ ROW_OVERHEAD_BYTES = 64
 # Key frequencies are counted per hash slot, so the counts have a fixed size whatever the keys are.
 KEY_SLOTS = 2**16
 
+# A hot key is cut into pieces this much smaller than a partition, as several may hash to one.
+PIECES_PER_PARTITION = 4
+
 # Rows that a task should produce at least and at most.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 5_000_000
@@ -84,13 +87,13 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
 
 
 def crowded_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`(slot, n_ways)` for the hash slots of `keys` that fill more than one shuffle partition."""
+    """`(slot, n_ways)` for the hash slots of `keys` that hold too many rows for one task."""
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = min(n_partitions * PIECES_PER_PARTITION, KEY_SLOTS // 2)
     slots, size = materialize_and_measure(
         rows.groupBy(_slot(keys).alias("slot")).count(), n_rows=total("count")
     )
-    fair_share = max(size["n_rows"] / n_partitions, 1)
-    n_ways = F.ceil(F.col("count") / fair_share)
+    n_ways = F.ceil(F.col("count") / max(size["n_rows"] / n_pieces, 1))
     return slots.where(n_ways > 1).select("slot", n_ways.alias("n_ways"))
 
 
@@ -105,10 +108,12 @@ def spread(rows: DataFrame, n_output_rows: float, *keys: str) -> DataFrame:
 
     Spark sizes tasks by their input, which would leave such a step to a handful of them.
     """
+    if n_output_rows <= MIN_ROWS_PER_TASK:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     wanted = min(cores, n_output_rows / MIN_ROWS_PER_TASK)
     needed = n_output_rows / MAX_ROWS_PER_TASK
-    return rows.repartition(math.ceil(max(wanted, needed, 1)), *keys)
+    return rows.repartition(math.ceil(max(wanted, needed)), *keys)
 
 
 def _slot(keys: Sequence[str]) -> Column:

@@ -40,7 +40,7 @@ def describe_schema(table: DataFrame) -> DataFrame:
 def approx_distinct_entities(
     events: DataFrame, column: str = VIEWER_COLUMN, rsd: float = 0.05
 ) -> DataFrame:
-    """One row: `n_approx`, the distinct non-null values of `column` to a relative error of `rsd`."""
+    """One row: `n_approx`, the distinct non-null values of `column`, to a relative error `rsd`."""
     require_columns(events.columns, [column])
     return events.agg(F.approx_count_distinct(column, rsd).alias("n_approx"))
 

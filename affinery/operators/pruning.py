@@ -75,7 +75,7 @@ def prune_until_stable(
             return pairs
         pairs = rare.join_to(pairs, ["item"], "left_anti")
         thin = Lookup(entity_item_counts(pairs).where(F.col("n_items") < min_items))
-        log.info("Pruning pass %d drops %d items and %d entities", pass_no, rare.n_rows, thin.n_rows)
+        log.info("Pass %d prunes %d items and %d entities", pass_no, rare.n_rows, thin.n_rows)
         if thin.n_rows == 0:
             return pairs
         pairs = materialize(thin.join_to(pairs, ["entity_id"], "left_anti"))

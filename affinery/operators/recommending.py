@@ -26,7 +26,7 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
 
 
 def request_baskets(requests: DataFrame) -> DataFrame:
-    """`(request_id, items)` from requests with a free-form `basket`; copies of a request give one."""
+    """`(request_id, items)` once per request, from requests with a free-form `basket`."""
     distinct = requests.select("request_id", "basket").dropDuplicates(["request_id"])
     return distinct.select("request_id", as_item_set(F.col("basket")).alias("items"))
 
@@ -34,8 +34,8 @@ def request_baskets(requests: DataFrame) -> DataFrame:
 def baskets_for_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     """Each entity's items among those that some rule names.
 
-    No other item can trigger or suppress a suggestion, so unpruned entities are served exactly while
-    even a shared id's basket is no larger than the rules' vocabulary.
+    No other item can trigger or suppress a suggestion, so unpruned entities are served exactly,
+    while even a shared id's basket is no larger than the rules' vocabulary.
     """
     named = rules.select(F.explode(F.concat(*RULE_KEY)).alias("item")).distinct()
     return build_baskets(Lookup(named).join_to(pairs, ["item"], "left_semi"))
@@ -44,9 +44,18 @@ def baskets_for_rules(pairs: DataFrame, rules: DataFrame) -> DataFrame:
 def fired_rules(
     baskets: DataFrame, rules: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """A row per distinct basket, rule whose antecedent it holds, and consequent `item`."""
-    matches = join_contained(baskets, rules, "antecedent", by, keep)
-    return matches.withColumn("item", F.explode("consequent"))
+    """A row per distinct basket, rule whose antecedent it holds, and consequent `item`.
+
+    Rules that share an antecedent are checked together. Their other columns are passed on.
+    """
+    passed_on = [name for name in rules.columns if name not in (*by, *RULE_KEY)]
+    grouped = (
+        rules.withColumn("item", F.explode("consequent"))
+        .groupBy(*by, "antecedent")
+        .agg(F.collect_set(F.struct("item", *passed_on)).alias("offers"))
+    )
+    matches = join_contained(baskets, grouped, "antecedent", by, keep)
+    return matches.select("*", F.inline("offers")).drop("offers")
 
 
 def suggestions(
@@ -66,7 +75,9 @@ def recommend(baskets: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> D
     return _with_prediction(baskets, answers, by)
 
 
-def recommend_top(baskets: DataFrame, rules: DataFrame, k: int, score: str = "confidence") -> DataFrame:
+def recommend_top(
+    baskets: DataFrame, rules: DataFrame, k: int, score: str = "confidence"
+) -> DataFrame:
     """Add `prediction`: at most `k` suggestions, best first. Reads `baskets` twice."""
     in_order = F.sort_array(F.collect_list(F.struct("rank", "item")))["item"]
     best = _best_suggestions(baskets, rules, k, score)
@@ -82,9 +93,9 @@ def rank_suggestions(
 ) -> DataFrame:
     """A row per basket and `rank` up to `k`, with the `item` and the rule that explains it.
 
-    Items rank by the highest `score` among the rules suggesting them, then by name; `antecedent` and
-    `score` come from that rule. With `keep_unserved`, a basket without suggestions gets one row of
-    nulls. Reads `baskets` twice.
+    Items rank by the highest `score` among the rules suggesting them, then by name; `antecedent`
+    and `score` come from that rule. With `keep_unserved`, a basket without suggestions gets one row
+    of nulls. Reads `baskets` twice.
     """
     answers = Lookup(_best_suggestions(baskets, rules, k, score))
     return answers.join_to(baskets, ["items"], "left" if keep_unserved else "inner")
@@ -132,4 +143,5 @@ def _best_suggestions(baskets: DataFrame, rules: DataFrame, k: int, score: str)
 
 def _with_prediction(baskets: DataFrame, answers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     answered = Lookup(answers).join_to(baskets, [*by, "items"], "left")
-    return answered.select(*baskets.columns, F.coalesce("prediction", F.array()).alias("prediction"))
+    prediction = F.coalesce("prediction", F.array())
+    return answered.select(*baskets.columns, prediction.alias("prediction"))

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinery.functions.item_sets import set_union
-from affinery.functions.metrics import is_quality
+from affinery.functions.metrics import is_quality, total
 from affinery.operators.containment import count_holders, join_contained
 from affinery.operators.itemsets import frequent_itemsets
-from affinery.operators.joins import Lookup, shuffle_join
+from affinery.operators.joins import Lookup, shuffle_join, spread
 from affinery.settings import JobSettings, Quality, Thresholds
 
 RULE_KEY = ["antecedent", "consequent"]
@@ -26,7 +26,7 @@ RULE_COLUMNS = [*RULE_KEY, "support_count", "support", "confidence", "lift"]
 def association_rules(
     baskets: DataFrame, thresholds: Thresholds = Thresholds(), by: Sequence[str] = ()
 ) -> DataFrame:
-    """Mine every single-consequent rule that meets `thresholds`, in each segment `by` on its own."""
+    """Mine every single-consequent rule that meets `thresholds`, per segment `by` if given."""
     itemsets = frequent_itemsets(baskets, thresholds.min_support, by)
     return derive_rules(itemsets, thresholds.min_confidence, by)
 
@@ -35,9 +35,9 @@ def derive_rules(
     itemsets: DataFrame, min_confidence: float = Thresholds.min_confidence, by: Sequence[str] = ()
 ) -> DataFrame:
     """Turn the result of `frequent_itemsets` into rules, taking each item as consequent in turn."""
-    counts = Lookup(itemsets)
+    counts = Lookup(itemsets, n_choices=total(F.size("items")))
     rules = (
-        counts.table.where(F.size("items") > 1)
+        spread(counts.table.where(F.size("items") > 1), counts.metrics["n_choices"], "items")
         .withColumn("item", F.explode("items"))
         .select(
             *by,
@@ -98,9 +98,9 @@ def flag_quality_rules(rules: DataFrame, quality: Quality = Quality()) -> DataFr
 
 
 def drop_redundant_rules(rules: DataFrame) -> DataFrame:
-    """Drop each rule that a rule with the same consequent and part of its antecedent matches or beats.
+    """Drop each rule whose confidence a simpler rule for the same consequent matches or beats.
 
-    Reads `rules` three times.
+    A simpler rule has part of the antecedent. Reads `rules` three times.
     """
     longer = rules.select("consequent", F.col("antecedent").alias("items"), "confidence")
     simpler = rules.select(*RULE_KEY, F.col("confidence").alias("simpler_confidence"))
@@ -115,14 +115,14 @@ def drop_redundant_rules(rules: DataFrame) -> DataFrame:
 
 
 def with_previous_lift(rules: DataFrame, month_col: str = "month_start") -> DataFrame:
-    """Add each monthly rule's `previous_lift`, null unless it was a rule the calendar month before."""
+    """Add each monthly rule's `previous_lift`, null unless it was a rule the month before."""
     history = Window.partitionBy(*RULE_KEY).orderBy(month_col)
     follows_on = F.lag(month_col).over(history) == F.add_months(month_col, -1)
     return rules.withColumn("previous_lift", F.when(follows_on, F.lag("lift").over(history)))
 
 
 def top_rules(rules: DataFrame, k: int = JobSettings.top_k) -> DataFrame:
-    """The `k` strongest rules in order: by lift, confidence and support count, then by their items."""
+    """The `k` strongest rules in order of lift, confidence and support count, then of items."""
     return rules.orderBy(*_strongest_first(), *RULE_KEY).limit(k)
 
 
@@ -141,13 +141,15 @@ def rank_readable_rules(rules: DataFrame, k: int = JobSettings.top_k) -> DataFra
         "support_count",
     )
     order = [*_strongest_first(), "if_items", "then_items"]
-    rank = F.row_number().over(Window.orderBy(*order))
-    return readable.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
+    # The limit comes first, so the window without partitions sees only k rows.
+    top = readable.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
 def format_recommendations(ranked: DataFrame) -> DataFrame:
     """Show the confidence and lift of `rank_readable_rules` as text with four decimals."""
-    return ranked.withColumns({name: F.format_string("%.4f", name) for name in ("confidence", "lift")})
+    shown = {name: F.format_string("%.4f", name) for name in ("confidence", "lift")}
+    return ranked.withColumns(shown)
 
 
 def _strongest_first() -> list[Column]:

@@ -30,17 +30,21 @@ def sessionize(
         .agg(F.min(time_col).alias("first_at"), F.max(time_col).alias("last_at"))
     )
     visits = with_ways(visits, ["entity_id"], crowded_slots(visits, ["entity_id"]))
-    ordinary, busy = visits.where("n_ways = 1"), visits.where("n_ways > 1").drop("n_ways")
+    # Each half drops its own repeats, so that the ordinary one can reuse the window's shuffle.
+    columns = ["entity_id", "session_no", "item"]
+    ordinary = _number_sessions(visits.where("n_ways = 1"), gap).select(columns).distinct()
+    busy = _number_by_period(visits.where("n_ways > 1"), gap).select(columns).distinct()
+    return ordinary.unionByName(busy)
+
 
-    busy_periods = busy.groupBy("entity_id", "period").agg(
+def _number_by_period(visits: DataFrame, gap: timedelta) -> DataFrame:
+    """Add `session_no` by way of a single row per entity and period."""
+    keys = ["entity_id", "period"]
+    periods = visits.groupBy(*keys).agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
-    numbers = Lookup(_number_sessions(busy_periods, gap).select("entity_id", "period", "session_no"))
-    ordinary, busy = (
-        numbered.select("entity_id", "session_no", "item").distinct()
-        for numbered in (_number_sessions(ordinary, gap), numbers.join_to(busy, ["entity_id", "period"]))
-    )
-    return ordinary.unionByName(busy)
+    numbers = Lookup(_number_sessions(periods, gap).select(*keys, "session_no"))
+    return numbers.join_to(visits.select(*keys, "item"), keys)
 
 
 def _number_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:

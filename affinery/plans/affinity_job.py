@@ -16,7 +16,7 @@ from affinery.plans.mining import RuleModel, mine_with_fallback
 from affinery.plans.preparation import PreparedBaskets, prepare_baskets, store_audited_pairs
 from affinery.settings import JobSettings
 from affinery.sources.checkpoints import materialize
-from affinery.sources.watch_csv import read_events_csv, read_watch_csv
+from affinery.sources.watch_csv import read_watch_csv
 
 
 @dataclass(frozen=True)
@@ -43,10 +43,7 @@ def run_csv_job(
     spark: SparkSession, path: str, settings: JobSettings = JobSettings(), infer_types: bool = False
 ) -> AffinityRun:
     """Run the job on a headered CSV file or a folder of them."""
-    if infer_types:
-        events = read_events_csv(spark, path)
-    else:
-        events = read_watch_csv(spark, path, [settings.entity_col, settings.item_col])
+    events = read_watch_csv(spark, path, [settings.entity_col, settings.item_col], infer_types)
     return run_affinity_job(events, settings)
 
 

@@ -11,11 +11,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from affinery.functions.item_sets import collect_item_set, set_union
+from affinery.functions.item_sets import is_subset, set_union
 from affinery.operators.baskets import build_baskets
 from affinery.operators.cleaning import dedupe_pairs
 from affinery.operators.joins import Lookup, shuffle_join
-from affinery.sources.checkpoints import materialize, materialize_and_measure
+from affinery.sources.checkpoints import materialize
 from affinery.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -60,13 +60,11 @@ def merge_deliveries(table: VersionedTable, events: DataFrame) -> list[int]:
     waiting = [number for number in numbers if not table.has(_tag(number))]
     if not waiting:
         return []
-    changes, found = materialize_and_measure(
-        _baskets_after_each_batch(table, events.where(F.col("batch_no").isin(waiting))),
-        n_changes=F.count("*"),
-    )
+    arrivals = events.where(F.col("batch_no").isin(waiting))
+    changes = materialize(_baskets_after_each_batch(table, arrivals))
     for number in waiting:
         table.upsert(changes.where(F.col("last_changed_batch") == number), _tag(number))
-    log.info("Batches %s made %d changes to baskets", waiting, found["n_changes"])
+        log.info("Delivery %d is merged", number)
     return waiting
 
 
@@ -76,24 +74,27 @@ def _tag(batch_no: int) -> str:
 
 def _baskets_after_each_batch(table: VersionedTable, events: DataFrame) -> DataFrame:
     """An entity's new row after each batch that gives it an item it did not have."""
+    in_batch_order = Window.partitionBy("entity_id").orderBy("batch_no")
     delivered = materialize(
         events.groupBy("entity_id", "item")
         .agg(F.min("batch_no").alias("batch_no"))
         .groupBy("entity_id", "batch_no")
-        .agg(collect_item_set("item").alias("delivered"))
+        .agg(F.collect_list("item").alias("delivered"))
+        .withColumn("so_far", F.flatten(F.collect_list("delivered").over(in_batch_order)))
     )
-    new = F.array_except("delivered", F.coalesce("stored.items", F.array()))
-    so_far = Window.partitionBy("entity_id").orderBy("batch_no")
+    stored_items = F.coalesce("stored.items", F.array())
+    items = set_union(stored_items, "so_far")
+    n_added = F.coalesce("stored.n_added", F.lit(0)) + F.size(items) - F.size(stored_items)
     was_started_with = F.col("stored.status").isin("unchanged", "updated")
     return (
         with_stored_basket(delivered, table)
-        .withColumn("new", new)
-        .where(F.size("new") > 0)
-        .withColumn("added", F.flatten(F.collect_list("new").over(so_far)))
+        .where(~is_subset("delivered", stored_items))
+        # A shared id changes with every batch; let different tasks build its versions.
+        .repartition("entity_id", "batch_no")
         .select(
             "entity_id",
-            set_union("stored.items", "added").alias("items"),
-            (F.coalesce("stored.n_added", F.lit(0)) + F.size("added")).alias("n_added"),
+            items.alias("items"),
+            n_added.alias("n_added"),
             F.col("batch_no").cast("int").alias("last_changed_batch"),
             F.when(was_started_with, "updated").otherwise("inserted").alias("status"),
         )

@@ -13,13 +13,13 @@ from affinery.functions.metrics import is_quality
 from affinery.operators.itemsets import frequent_itemsets
 from affinery.operators.rules import association_rules, derive_rules, filter_quality_rules
 from affinery.plans.preparation import prepare_baskets, store_pairs
-from affinery.settings import FALLBACK_LADDER, JobSettings, Pruning, Quality, Split, Thresholds
+from affinery.settings import FALLBACK_LADDER, JobSettings, Quality, Split, Thresholds
 from affinery.sources.checkpoints import materialize_and_measure
 from affinery.sources.tables import figures_table
 
 log = logging.getLogger(__name__)
 
-# Rules mined at one support answer all stricter ones, so a search mines once per this many halvings.
+# Rules mined at one support answer all stricter ones, so one mining covers this many halvings.
 HALVINGS_PER_MINING = 5
 
 # A preview samples until an itemset at the threshold is expected in this many baskets. Its support
@@ -50,7 +50,7 @@ def mine(baskets: DataFrame, thresholds: Thresholds = Thresholds()) -> RuleModel
 
 
 def mine_by_segment(
-    events: DataFrame, segment: str, pruning: Pruning = Pruning(), thresholds: Thresholds = Thresholds()
+    events: DataFrame, segment: str, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """The rules of each value of the column `segment`, such as a platform or a month.
 
@@ -59,8 +59,9 @@ def mine_by_segment(
     """
     basket_id = F.struct("entity_id", segment).alias("entity_id")
     pairs = store_pairs(events.where(F.col(segment).isNotNull()).select(basket_id, "item"))
-    baskets = prepare_baskets(pairs, pruning).baskets.select(f"entity_id.{segment}", "items")
-    return association_rules(baskets, thresholds, by=[segment])
+    baskets = prepare_baskets(pairs, settings.pruning).baskets
+    segmented = baskets.select(f"entity_id.{segment}", "items")
+    return association_rules(segmented, settings.thresholds, by=[segment])
 
 
 def mine_with_fallback(
@@ -133,7 +134,7 @@ def preview_itemsets(
 ) -> DataFrame:
     """`(items, approx_support)`, mined from a sample whose size depends on `min_support` alone.
 
-    The mining cost thus stops growing with the data. Fewer baskets than that size are mined exactly.
+    The mining cost thus stops growing with the data. Fewer baskets than that are mined exactly.
     Baskets are drawn by a hash of `entity_id`, so a retried task draws the same ones.
     """
     expected_at_threshold = baskets.count() * min_support
@@ -150,7 +151,6 @@ def _count_rules_at(
     """The rules at the lowest of `supports`, and for each support all and quality rules counted."""
     reaches = [F.col("support") >= support for support in supports]
     counts = [F.array(F.count_if(kept), F.count_if(kept & is_quality(quality))) for kept in reaches]
-    rules, measured = materialize_and_measure(
-        association_rules(baskets, Thresholds(min(supports), min_confidence)), counts=F.array(*counts)
-    )
+    mined = association_rules(baskets, Thresholds(min(supports), min_confidence))
+    rules, measured = materialize_and_measure(mined, counts=F.array(*counts))
     return rules, dict(zip(supports, measured["counts"], strict=True))

@@ -17,6 +17,7 @@ from affinery.operators.rules import RULE_KEY, association_rules
 from affinery.operators.splitting import assign_folds, leave_one_out, split_baskets
 from affinery.settings import Split, Thresholds
 from affinery.sources.checkpoints import materialize
+from affinery.sources.tables import figures_table
 
 # Ways to score a rule for ranking. "cautious" discounts rules whose antecedent few baskets hold.
 RANKINGS = {
@@ -52,7 +53,7 @@ CANDIDATES = tuple(
 
 @dataclass(frozen=True)
 class TunedRecommender:
-    """The chosen settings, each candidate's validation hit rate, and the rules scored accordingly."""
+    """The chosen settings, each candidate's validation hit rate, and the scored rules."""
 
     chosen: Candidate
     validation_hit_rates: dict[Candidate, float]
@@ -65,14 +66,18 @@ class TunedRecommender:
 
 
 def sweep_thresholds(training: DataFrame, test: DataFrame, grid: Sequence[Thresholds]) -> DataFrame:
-    """Rule count, coverage and hit rate at every point of `grid`, from one mining and one matching."""
+    """Rule count and scores at every point of `grid`, from one mining and one matching."""
     rules = materialize(association_rules(training, _loosest(grid)))
     rule_sets = {(point.min_support, point.min_confidence): meets(point) for point in grid}
-    return compare_rule_sets(leave_one_out(test), rules, rule_sets, ["min_support", "min_confidence"])
+    labels = ["min_support", "min_confidence"]
+    return compare_rule_sets(leave_one_out(test), rules, rule_sets, labels)
 
 
 def cross_validate(
-    baskets: DataFrame, thresholds: Thresholds = Thresholds(), n_folds: int = 5, seed: int = Split.seed
+    baskets: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    n_folds: int = 5,
+    seed: int = Split.seed,
 ) -> DataFrame:
     """`(fold, n_test, n_rules, coverage, hit_rate)` with each fold tested on the rules of the rest.
 
@@ -85,7 +90,7 @@ def cross_validate(
     rules = materialize(association_rules(training, thresholds, by=["fold"]))
     scores = evaluate(recommend(leave_one_out(folded), rules, by=["fold"]), by=["fold"])
     n_rules = rules.groupBy("fold").agg(F.count("*").alias("n_rules"))
-    folds = baskets.sparkSession.range(0, n_folds, 1, 1).select(F.col("id").cast("int").alias("fold"))
+    folds = figures_table(baskets.sparkSession, [(fold,) for fold in range(n_folds)], "fold int")
     table = folds.join(scores, "fold", "left").join(n_rules, "fold", "left").fillna(0)
     return table.select("fold", "n_test", "n_rules", "coverage", "hit_rate")
 
@@ -93,7 +98,7 @@ def cross_validate(
 def tune_recommender(
     training: DataFrame, k: int = 3, candidates: Sequence[Candidate] = CANDIDATES
 ) -> TunedRecommender:
-    """Pick the candidate with the most hits among `k` suggestions, and mine all of `training` with it.
+    """Pick the candidate with the most hits among `k` suggestions and mine `training` with it.
 
     Candidates are compared on validation baskets set aside from `training`. The first one stays
     unless another leads by more than a standard error, so that noise does not pick the winner.
@@ -121,14 +126,14 @@ def _count_hits(
     """By candidate position, the cases whose hidden item ranks within `k`."""
     scored = rules.select(*RULE_KEY, F.array(*(c.score() for c in candidates)).alias("scores"))
     best_scores = F.array(*(F.max(F.col("scores")[i]) for i in range(len(candidates))))
-    best_first = Window.partitionBy("items", "held_out", "candidate").orderBy(F.desc("score"), "item")
+    one_list = Window.partitionBy("items", "held_out", "candidate")
     hits = (
         suggestions(cases, scored, keep=["held_out"])
         .groupBy("items", "held_out", "weight", "item")
         .agg(best_scores.alias("scores"))
         .select("*", F.posexplode("scores").alias("candidate", "score"))
         .where(F.col("score").isNotNull())
-        .withColumn("rank", F.row_number().over(best_first))
+        .withColumn("rank", F.row_number().over(one_list.orderBy(F.desc("score"), "item")))
         .where((F.col("rank") <= k) & (F.col("item") == F.col("held_out")))
         .groupBy("candidate")
         .agg(F.sum("weight").alias("n_hit"))

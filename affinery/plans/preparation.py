@@ -34,6 +34,7 @@ from affinery.operators.pruning import (
 )
 from affinery.settings import JobSettings, Pruning, Validation
 from affinery.sources.checkpoints import materialize, materialize_and_measure
+from affinery.sources.tables import require_columns
 
 # No basket can outgrow the vocabulary. Up to this many items even a bot's basket is a modest row.
 MAX_VOCABULARY_FOR_DIRECT_BASKETS = 20_000
@@ -87,8 +88,11 @@ class CleanLog:
 
 def valid_events(events: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
     """The raw events with a usable, normalised `entity_id` and `item`. Works on streams too."""
-    keyed = normalize_keys(events, settings.entity_col, settings.item_col)
-    return filter_valid_rows(keyed, settings.validation)
+    keys = [settings.entity_col, settings.item_col]
+    require_columns(events.columns, keys)
+    # Stated on the raw columns, this part of the validation reaches the file scan.
+    present = events.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
+    return filter_valid_rows(normalize_keys(present, *keys), settings.validation)
 
 
 def store_pairs(events: DataFrame) -> DataFrame:
@@ -114,7 +118,8 @@ def store_audited_pairs(
 def measure_activity(pairs: DataFrame, pruning: Pruning = Pruning()) -> Activity:
     """Count each entity's items among stored `pairs`, leaving out the rare items."""
     vocabulary = _common_vocabulary(pairs, pruning)
-    return _store_activity(pairs, vocabulary, entity_item_counts(_within(pairs, vocabulary)), pruning)
+    counts = entity_item_counts(_within(pairs, vocabulary))
+    return _store_activity(pairs, vocabulary, counts, pruning)
 
 
 def build_clean_baskets(
@@ -122,7 +127,7 @@ def build_clean_baskets(
 ) -> tuple[DataFrame, Activity]:
     """Stored baskets without outliers, over `vocabulary` or else over the items that are not rare.
 
-    With a small vocabulary, one shuffle builds all baskets and the outliers are filtered afterwards.
+    With a small vocabulary, one shuffle builds all baskets and outliers are filtered afterwards.
     Otherwise items are counted first, and an outlier's basket is never gathered at all.
     """
     vocabulary = vocabulary or _common_vocabulary(pairs, pruning)
@@ -137,11 +142,12 @@ def build_clean_baskets(
 
 
 def prepare_baskets(pairs: DataFrame, pruning: Pruning = Pruning()) -> PreparedBaskets:
-    """From stored `pairs` drop rare items, outliers, dominant items and small baskets, each once."""
+    """From stored `pairs` drop rare items, outliers, dominant items and small baskets, in turn."""
     built, activity = build_clean_baskets(pairs, pruning)
     dominant = []
     if pruning.max_share < 1:
-        dominant = sorted(row.item for row in find_dominant_items(built, pruning.max_share).collect())
+        found = find_dominant_items(built, pruning.max_share)
+        dominant = sorted(row.item for row in found.collect())
     stripped = built.withColumn("items", without(F.col("items"), dominant))
     return PreparedBaskets(pruning, activity, dominant, stripped)
 

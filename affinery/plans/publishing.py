@@ -1,4 +1,4 @@
-"""Jobs whose result is a stored table that others read: models, rules and quarantined rows."""
+"""Jobs that store tables for others: models, recommendations, rules and quarantined rows."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from affinery.operators.cleaning import with_rejection_reason
 from affinery.operators.itemsets import frequent_itemsets
-from affinery.operators.rules import RULE_COLUMNS, RULE_KEY, derive_rules
+from affinery.operators.recommending import rank_for_entities
+from affinery.operators.rules import RULE_COLUMNS, RULE_KEY, derive_rules, filter_quality_rules
 from affinery.plans.preparation import baskets_from_events
-from affinery.settings import JobSettings, Thresholds
+from affinery.settings import JobSettings, Quality, Thresholds
 from affinery.sources.checkpoints import materialize
 from affinery.sources.versioned import VersionedTable
 
@@ -34,11 +35,7 @@ class PublishedModel:
 
 
 def publish_rule_model(
-    events: DataFrame,
-    path: str,
-    run_id: str,
-    thresholds: Thresholds = Thresholds(),
-    settings: JobSettings = JobSettings(),
+    events: DataFrame, path: str, run_id: str, settings: JobSettings = JobSettings()
 ) -> None:
     """Mine all baskets of `events` and make the result the current model at `path`.
 
@@ -46,8 +43,8 @@ def publish_rule_model(
     skips the stages that have finished. Readers go through a manifest that is written last, so they
     get the previous model until this one is whole.
     """
-    spark = events.sparkSession
-    run = f"{run_id}-{hashlib.sha256(repr((thresholds, settings)).encode()).hexdigest()[:8]}"
+    spark, thresholds = events.sparkSession, settings.thresholds
+    run = f"{run_id}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:8]}"
     manifest = VersionedTable(spark, f"{path}/manifest")
     if manifest.has(run):
         log.info("Run %s is already published", run)
@@ -84,6 +81,20 @@ def load_rule_model(spark: SparkSession, path: str) -> PublishedModel:
     return PublishedModel(entry.run, thresholds, entry.n_baskets, **tables)
 
 
+def publish_recommendations(
+    pairs: DataFrame,
+    rules: DataFrame,
+    table: VersionedTable,
+    k: int = 3,
+    quality: Quality = Quality(),
+) -> None:
+    """Replace `table` with the `k` best new items for every entity of the unpruned, stored `pairs`.
+
+    Only quality rules are used, and each suggestion names the antecedent that explains it.
+    """
+    table.replace(rank_for_entities(pairs, materialize(filter_quality_rules(rules, quality)), k))
+
+
 def rule_table(spark: SparkSession, path: str) -> VersionedTable:
     """A stored table with one row per rule."""
     return VersionedTable(spark, path, RULE_KEY)
@@ -118,7 +129,8 @@ def quarantine_invalid_rows(
     settings: JobSettings = JobSettings(),
 ) -> None:
     """Divide raw events, unchanged, between two tables. Rejected rows also get their `reason`."""
-    judged = with_rejection_reason(events, settings.entity_col, settings.item_col, settings.validation)
+    keys = settings.entity_col, settings.item_col
+    judged = with_rejection_reason(events, *keys, settings.validation)
     quarantine.replace(judged.where(F.col("reason").isNotNull()))
     valid.replace(judged.where(F.col("reason").isNull()).drop("reason"))
 

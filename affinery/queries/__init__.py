@@ -2,6 +2,6 @@
 
 Each takes a session and the folder that holds the tables, and returns a DataFrame. Tables that a
 query stores along the way go to a new folder under `spark.checkpoint.dir`; call the jobs in `plans`
-and `streaming` to keep them at a path of your own. Beside each module, `<module>_sql` states the same
-results in DuckDB SQL, and the tests compare the two.
+and `streaming` to keep them at a path of your own. Beside each module, `<module>_sql` states the
+same results in DuckDB SQL, and the tests compare the two.
 """

@@ -22,7 +22,8 @@ BASKET_STATS_SQL = f"""
         FROM baskets)"""
 
 SPLIT_BASKETS_SQL = f"""
-    WITH {GENRE_BASKETS}, {SPLIT} SELECT entity_id, items, bucket < 8000 AS is_train FROM bucketed"""
+    WITH {GENRE_BASKETS}, {SPLIT}
+    SELECT entity_id, items, bucket < 8000 AS is_train FROM bucketed"""
 
 FILTER_MIN_BASKET_SIZE_SQL = f"WITH {REQUESTS} SELECT * FROM requests WHERE len(items) >= 2"
 

@@ -34,7 +34,7 @@ def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's rows and estimated audience, to choose pruning thresholds before a full run."""
+    """Each category's rows and estimated audience, to choose pruning thresholds by."""
     return profiling.approx_item_frequency(genre_events(spark, data_dir))
 
 
@@ -46,7 +46,8 @@ def audit_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with its viewer id and category brought to one spelling."""
-    return cleaning.normalize_keys(watch_log(spark, data_dir)).select("play_id", "entity_id", "item")
+    keyed = cleaning.normalize_keys(watch_log(spark, data_dir))
+    return keyed.select("play_id", "entity_id", "item")
 
 
 def filter_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def entity_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact 99th percentile of categories per viewer, above which a viewer is taken for a bot."""
+    """The exact 99th percentile of categories per viewer, above which a bot is suspected."""
     return pruning.activity_cutoff(entity_item_counts(spark, data_dir))
 
 
@@ -138,6 +139,6 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of viewer and title in which every title has 50 viewers and every viewer 2 titles."""
+    """The viewers and titles among which every title has 50 viewers and every viewer 2 titles."""
     core = pruning.prune_until_stable(title_pairs(spark, data_dir))
     return core.select("entity_id", F.col("item").alias("content_id"))

@@ -11,7 +11,12 @@ from affinery.functions.metrics import is_quality
 from affinery.operators import evaluation
 from affinery.operators.cleaning import dedupe_pairs
 from affinery.operators.recommending import recommend, recommend_top
-from affinery.operators.rules import RULE_KEY, association_rules, filter_quality_rules, measure_rules
+from affinery.operators.rules import (
+    RULE_KEY,
+    association_rules,
+    filter_quality_rules,
+    measure_rules,
+)
 from affinery.operators.splitting import (
     leave_one_out,
     mark_training,
@@ -66,7 +71,8 @@ def compare_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the quality filter costs: the scores of all rules beside those of the quality rules."""
     rules, test = genre_rules_and_test(spark, data_dir)
     rule_sets = {("all",): F.lit(True), ("quality",): is_quality()}
-    return evaluation.compare_rule_sets(leave_one_out(test), materialize(rules), rule_sets, ["rule_set"])
+    cases = leave_one_out(test)
+    return evaluation.compare_rule_sets(cases, materialize(rules), rule_sets, ["rule_set"])
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,8 @@ def cross_validate_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each quality rule still holds among the viewers it was not mined from."""
     rules, test = genre_rules_and_test(spark, data_dir)
-    trained = filter_quality_rules(rules).select(*RULE_KEY, F.col("confidence").alias("train_confidence"))
+    train_confidence = F.col("confidence").alias("train_confidence")
+    trained = filter_quality_rules(rules).select(*RULE_KEY, train_confidence)
     return measure_rules(materialize(trained), test, test.count()).select(
         *trained.columns,
         F.col("n_antecedent").alias("n_test_antecedent"),

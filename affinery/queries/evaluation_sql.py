@@ -21,7 +21,8 @@ def scores(condition: str, n_test: str = "(SELECT count(*) FROM cases)") -> str:
     return f"""
         coalesce((SELECT count(DISTINCT entity_id) FROM offers WHERE {condition})
                  / nullif({n_test}, 0), 0) AS coverage,
-        coalesce((SELECT count(DISTINCT entity_id) FROM offers WHERE {condition} AND item = held_out)
+        coalesce((SELECT count(DISTINCT entity_id) FROM offers
+                  WHERE {condition} AND item = held_out)
                  / nullif({n_test}, 0), 0) AS hit_rate"""
 
 

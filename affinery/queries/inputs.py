@@ -49,7 +49,8 @@ def genre_rules_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored distinct pairs of viewer and title, with `content_id` as item."""
     plays = watch_log(spark, data_dir).select(
-        normalized_id(F.col("hash_watcher_id")).alias("entity_id"), F.col("content_id").alias("item")
+        normalized_id(F.col("hash_watcher_id")).alias("entity_id"),
+        F.col("content_id").alias("item"),
     )
     return store_pairs(plays.where((F.col("entity_id") != "") & F.col("item").isNotNull()))
 

@@ -37,7 +37,9 @@ def item_set(names: str) -> str:
         [lower(trim(name, ' ')) FOR name IN {names} IF trim(name, ' ') <> ''])), [])"""
 
 
-def mining(baskets: str, segment: str = "0", support: float = 0.001, confidence: float = 0.1) -> str:
+def mining(
+    baskets: str, segment: str = "0", support: float = 0.001, confidence: float = 0.1
+) -> str:
     """`itemsets` and `rules` of each segment of `baskets`. Needs WITH RECURSIVE."""
     return f"""
     subsets(segment, items, rest) AS (

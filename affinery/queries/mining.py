@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from affinery.queries.inputs import (
     genre_rules_and_test,
     title_pairs,
 )
-from affinery.settings import JobSettings, Pruning, Validation
+from affinery.settings import JobSettings, Pruning, Thresholds, Validation
 from affinery.sources.checkpoints import materialize, materialize_and_measure, scratch_path
 from affinery.sources.tables import read_table
 
@@ -64,6 +65,17 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return mined
 
 
+def mllib_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rules adopted from an MLlib FP-Growth model, with their support counts recovered."""
+    training, _ = split_baskets(genre_baskets(spark, data_dir))
+    estimator = FPGrowth(
+        minSupport=Thresholds.min_support,
+        minConfidence=Thresholds.min_confidence,
+        numPartitions=spark.sparkContext.defaultParallelism,
+    )
+    return rules.from_mllib_rules(estimator.fit(training).associationRules, training.count())
+
+
 def filter_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rules with a clear lift and enough viewers. Logs how many the filter keeps."""
     flagged, counts = materialize_and_measure(
@@ -86,7 +98,7 @@ def best_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_genre_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten strongest 'viewers of X also watch Y' rules, numbered. Logs them as a readable list."""
+    """The ten strongest 'viewers of X also watch Y' rules, numbered. Logs a readable list."""
     quality = rules.filter_quality_rules(association_rules(spark, data_dir))
     ranked = materialize(rules.rank_readable_rules(quality))
     log.info("Top rules:\n%s", render_top_rules(ranked))
@@ -113,7 +125,7 @@ def search_support_for_rule_count(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def mine_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attempts it takes to find a rule among clips. Stores the last one's itemsets and rules."""
+    """The attempts it takes to find a rule among clips. Stores the final itemsets and rules."""
     baskets = baskets_from_events(read_table(spark, data_dir, "clip_views"), CLIP_SETTINGS)
     attempts = mining.mine_with_fallback(baskets)
     _deliver("clip-itemsets", attempts[-1].itemsets)

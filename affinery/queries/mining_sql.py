@@ -46,6 +46,8 @@ MAXIMAL_ITEMSETS_SQL = f"""
 
 ASSOCIATION_RULES_SQL = f"WITH RECURSIVE {TRAINING_RULES} SELECT {RULE_COLUMNS} FROM rules"
 
+MLLIB_ASSOCIATION_RULES_SQL = ASSOCIATION_RULES_SQL
+
 FILTER_QUALITY_RULES_SQL = f"{ASSOCIATION_RULES_SQL} WHERE {IS_QUALITY}"
 
 TOP_RULES_SQL = f"""

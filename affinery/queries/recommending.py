@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from affinery.operators import recommending
 from affinery.operators.rules import association_rules, filter_quality_rules
 from affinery.plans.preparation import prepare_baskets
+from affinery.plans.publishing import publish_recommendations
 from affinery.queries.inputs import (
     app_requests,
     curated_rules,
@@ -40,9 +41,8 @@ def recommend_from_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every viewer's three best new categories, each with the rule that explains it."""
     pairs = genre_pairs(spark, data_dir)
-    rules = materialize(filter_quality_rules(association_rules(prepare_baskets(pairs).baskets)))
     table = VersionedTable(spark, scratch_path(spark, "recommendations"))
-    table.replace(recommending.rank_for_entities(pairs, rules, k=3))
+    publish_recommendations(pairs, association_rules(prepare_baskets(pairs).baskets), table)
     return table.read()
 
 

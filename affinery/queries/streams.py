@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over all input that has arrived and then read back from its table."""
+"""The streaming jobs, each run over all input so far and then read back from its table."""
 
 from __future__ import annotations
 

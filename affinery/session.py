@@ -20,7 +20,9 @@ RECOMMENDED_CONFIG = {
 }
 
 
-def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName("affinery")
     if master:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass
 
 # The key columns of a watch log.
@@ -98,3 +99,24 @@ class JobSettings:
     ladder: tuple[Thresholds, ...] = FALLBACK_LADDER
     quality: Quality = Quality()
     top_k: int = 10
+
+    def __post_init__(self) -> None:
+        if not self.ladder:
+            raise ValueError("ladder needs at least one pair of thresholds")
+
+    @property
+    def thresholds(self) -> Thresholds:
+        """The first step of the ladder, which the jobs without a fallback use."""
+        return self.ladder[0]
+
+    @classmethod
+    def from_toml(cls, text: str) -> JobSettings:
+        """Settings from TOML with a table per stage. Whatever it leaves out keeps its default."""
+        values = tomllib.loads(text)
+        stages = {"validation": Validation, "pruning": Pruning, "split": Split, "quality": Quality}
+        for name, stage in stages.items():
+            fields = values.get(name, {}).items()
+            values[name] = stage(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields})
+        if "ladder" in values:
+            values["ladder"] = tuple(Thresholds(**step) for step in values["ladder"])
+        return cls(**values)

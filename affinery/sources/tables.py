@@ -27,7 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def require_columns(columns: Sequence[str], required: Iterable[str]) -> None:
-    """Stop with the names of the `required` columns that are absent, ignoring case as Spark does."""
+    """Stop with the names of the `required` columns that are absent. Case does not matter."""
     present = {name.lower() for name in columns}
     missing = [name for name in required if name.lower() not in present]
     if missing:

@@ -91,11 +91,16 @@ class VersionedTable:
         if len(self._live_folders("upsert")) >= MAX_PENDING_UPSERTS:
             self.replace(self.read())
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that only readers of older versions need, for a retention job."""
+        live = set(self._live_commits())
+        return [self._folder(commit) for commit in self._commits if commit not in live]
+
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
         if not re.fullmatch(r"[\w.-]*", tag):
             raise ValueError(f"A tag may hold letters, digits, '_', '.' and '-', got {tag!r}")
         commit = Commit(self._next_version(), kind, uuid.uuid4().hex, tag)
-        rows.write.parquet(f"{self.path}/data/{commit.folder}")
+        rows.write.parquet(self._folder(commit))
         marker = self._hadoop_path(self._markers, ".".join(map(str, commit)) + ".commit")
         self._files.create(marker, False).close()
         self._commits.append(commit)
@@ -109,11 +114,16 @@ class VersionedTable:
             commits.append(Commit(int(version), *rest))
         return sorted(commits)
 
-    def _live_folders(self, *kinds: str) -> list[str]:
-        """Folders of the given kinds of write that no later `replace` has superseded."""
+    def _live_commits(self) -> list[Commit]:
+        """The last `replace` and everything after it."""
         since = max((c.version for c in self._commits if c.kind == "replace"), default=0)
-        live = [c for c in self._commits if c.version >= since and c.kind in kinds]
-        return [f"{self.path}/data/{commit.folder}" for commit in live]
+        return [commit for commit in self._commits if commit.version >= since]
+
+    def _live_folders(self, *kinds: str) -> list[str]:
+        return [self._folder(commit) for commit in self._live_commits() if commit.kind in kinds]
+
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/data/{commit.folder}"
 
     def _next_version(self) -> int:
         return self._commits[-1].version + 1 if self._commits else 1

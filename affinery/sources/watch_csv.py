@@ -59,18 +59,22 @@ def read_events_csv(
 
 
 def read_watch_csv(
-    spark: SparkSession, path: str, key_columns: Sequence[str] = (VIEWER_COLUMN, CATEGORY_COLUMN)
+    spark: SparkSession,
+    path: str,
+    key_columns: Sequence[str] = (VIEWER_COLUMN, CATEGORY_COLUMN),
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Read watch records by their header, with declared types and no inference pass.
+    """Read watch records by their header. Raises `ValueError` if it lacks a key column.
 
-    Columns may come in any order and case. Those of `WATCH_CSV_SCHEMA` take their name and type
-    from it; others are read as text. Raises `ValueError` if the header lacks a key column.
+    Columns may come in any order and case. Unless `infer_types` is set, those of `WATCH_CSV_SCHEMA`
+    take their name and type from it and the others are text. A folder without files has no records.
     """
-    header = _discover_schema(spark, path, infer_types=False).names or WATCH_CSV_SCHEMA.names
-    require_columns(header, key_columns)
-    declared = {field.name: field for field in WATCH_CSV_SCHEMA}
-    fields = [declared.get(name.lower(), T.StructField(name, T.StringType())) for name in header]
-    return read_events_csv(spark, path, T.StructType(fields))
+    schema = _discover_schema(spark, path, infer_types) or WATCH_CSV_SCHEMA
+    require_columns(schema.names, key_columns)
+    if not infer_types:
+        declared = {field.name: field for field in WATCH_CSV_SCHEMA}
+        schema = T.StructType([declared.get(field.name.lower(), field) for field in schema])
+    return read_events_csv(spark, path, schema)
 
 
 def stream_watch_csv(

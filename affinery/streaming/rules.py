@@ -10,7 +10,7 @@ from affinery.operators.recommending import rank_suggestions, request_baskets
 from affinery.operators.rules import association_rules, filter_quality_rules
 from affinery.plans.preparation import prepare_baskets
 from affinery.plans.publishing import rule_table
-from affinery.settings import JobSettings, Thresholds
+from affinery.settings import JobSettings
 from affinery.sources.checkpoints import materialize
 from affinery.sources.versioned import VersionedTable
 from affinery.streaming.baskets import new_pairs
@@ -20,7 +20,6 @@ from affinery.streaming.sinks import start_into_table, write_once
 def track_quality_rules(
     events: DataFrame,
     table: VersionedTable,
-    thresholds: Thresholds = Thresholds(),
     settings: JobSettings = JobSettings(),
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -35,7 +34,8 @@ def track_quality_rules(
     def republish(batch: DataFrame, tag: str) -> None:
         write_once(pairs, pairs.append, batch, tag)
         baskets = prepare_baskets(pairs.read(), settings.pruning).baskets
-        table.replace(filter_quality_rules(association_rules(baskets, thresholds), settings.quality), tag)
+        rules = association_rules(baskets, settings.thresholds)
+        table.replace(filter_quality_rules(rules, settings.quality), tag)
 
     return start_into_table(new_pairs(events, settings), table, republish, interval=interval)
 
@@ -52,6 +52,7 @@ def answer_requests(
     def append_answers(batch: DataFrame, tag: str) -> None:
         rules = rule_table(table.spark, rules_path).read()
         best = rank_suggestions(materialize(batch), rules, k=1, keep_unserved=True)
-        table.append(best.select("request_id", F.col("item").alias("suggestion"), "confidence"), tag)
+        answers = best.select("request_id", F.col("item").alias("suggestion"), "confidence")
+        table.append(answers, tag)
 
     return start_into_table(request_baskets(requests), table, append_answers, interval=interval)

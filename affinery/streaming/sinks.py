@@ -39,7 +39,8 @@ def start_into_table(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_once(table, write, batch, f"batch-{batch_id}")
 
-    return _writer(stream, table.path, interval).outputMode(output_mode).foreachBatch(on_batch).start()
+    writer = _writer(stream, table.path, interval).outputMode(output_mode)
+    return writer.foreachBatch(on_batch).start()
 
 
 def start_into_parquet(stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -48,5 +49,5 @@ def start_into_parquet(stream: DataFrame, path: str, interval: str | None = None
 
 
 def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", f"{path}/_stream")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", f"{path}/_stream").trigger(**trigger)
