@@ -26,7 +26,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 # What can be kept current from arriving CSV files: the job, and how to open the table it feeds.
 STREAMS = {
-    "pairs": (track_pairs, lambda spark, path: path),
+    "pairs": (track_pairs, VersionedTable),
     "baskets": (track_baskets, deliveries.basket_table),
     "audience": (track_daily_audience, audience_table),
     "rules": (track_quality_rules, publishing.rule_table),
@@ -63,7 +63,8 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the CSV files that arrive in a folder."""
     track, open_table = STREAMS[args.result]
-    events = stream_watch_csv(spark, args.folder)
+    keys = [args.settings.entity_col, args.settings.item_col]
+    events = stream_watch_csv(spark, args.folder, read_watch_csv(spark, args.folder, keys).schema)
     track(events, open_table(spark, args.table), args.settings, args.interval).awaitTermination()
 
 

@@ -11,6 +11,9 @@ from affinery.operators.joins import Lookup, spread
 from affinery.settings import Quality
 from affinery.sources.checkpoints import materialize_and_measure
 
+# A basket with more items than this is cut into stretches that different tasks work on.
+STRETCH_LENGTH = 100
+
 
 def count_cooccurrences(baskets: DataFrame) -> DataFrame:
     """`(item_a, item_b, n_a, n_b, n_both, n_baskets)` for items that share a basket, a before b.
@@ -24,10 +27,13 @@ def count_cooccurrences(baskets: DataFrame) -> DataFrame:
         n_baskets=total("weight"),
         n_steps=total(F.pow(F.size("items"), F.lit(2)) / 2),
     )
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(STRETCH_LENGTH))
+    stretches = distinct.where(F.size("items") > 1).withColumn("start", F.explode(starts))
+    stretch = F.slice("items", "start", STRETCH_LENGTH)
+    later_items = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
     counts = (
-        spread(distinct, size["n_steps"], "items")
-        .select("*", F.posexplode("items").alias("position", "item_a"))
+        spread(stretches, size["n_steps"], "items", "start")
+        .select("*", F.posexplode(stretch).alias("offset", "item_a"))
         .select("item_a", F.explode(later_items).alias("item_b"), "weight")
         .groupBy("item_a", "item_b")
         .agg(F.sum("weight").alias("n_both"))

@@ -2,10 +2,10 @@
 
 The working table holds *branches*: `weight` baskets contain the itemset `items` and go on with the
 later items in `tail`. At first every distinct basket is one branch with no items and itself as
-tail. A pass moves each tail item in turn into `items`, adds up the weights, and keeps the branches
-of the itemsets that turn out frequent; equal branches merge, as they would in an FP-tree. Once the
-tails are short enough, one last aggregation counts all their subsets. Baskets of a few genres are
-that short from the start.
+tail. A pass extends `items` by each tail item in turn and adds up the weights. The extensions that
+turn out frequent are the new branches, with only their frequent siblings as tail, and equal
+branches merge as they would in an FP-tree. Once the tails are short enough, one last aggregation
+counts all their subsets. Baskets of a few genres are that short from the start.
 
 Unlike MLlib's FP-Growth, which builds the tree of a popular item in one task's memory, every step
 is partly aggregated before its shuffle and can spill. It also takes weighted baskets and mines any
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinery.functions.item_sets import subset_at, subset_masks
@@ -32,15 +32,15 @@ from affinery.sources.checkpoints import materialize_and_measure
 log = logging.getLogger(__name__)
 
 # Tails are finished in one step when none is longer than MAX_FINAL_TAIL and their subsets cost less
-# than another pass: few per branch, or few altogether.
+# than another pass: few per branch, or few for the cores at hand.
 MAX_FINAL_TAIL = 16
 MAX_FINAL_SUBSETS_PER_BRANCH = 8
-MAX_FINAL_SUBSETS = 2_000_000
+MAX_FINAL_SUBSETS_PER_CORE = 250_000
 
 
 @dataclass(frozen=True)
 class _Branches:
-    """Stored branches with the measurements that size the next step."""
+    """Stored, numbered branches with the measurements that size the next step."""
 
     table: DataFrame
     n_rows: int
@@ -53,7 +53,7 @@ class _Branches:
     def store(cls, branches: DataFrame) -> _Branches:
         length = F.size("tail")
         table, size = materialize_and_measure(
-            branches,
+            branches.withColumn("branch", F.monotonically_increasing_id()),
             n_rows=F.count("*"),
             weight=total("weight"),
             n_tail_items=total(length),
@@ -64,7 +64,10 @@ class _Branches:
 
     @property
     def are_short(self) -> bool:
-        affordable = max(MAX_FINAL_SUBSETS, MAX_FINAL_SUBSETS_PER_BRANCH * self.n_rows)
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        affordable = max(
+            MAX_FINAL_SUBSETS_PER_BRANCH * self.n_rows, MAX_FINAL_SUBSETS_PER_CORE * cores
+        )
         return (self.longest_tail or 0) <= MAX_FINAL_TAIL and self.n_tail_subsets <= affordable
 
 
@@ -92,13 +95,13 @@ def frequent_itemsets(
 
     levels = []
     while not branches.are_short:
-        grown = _grow_by_one(spread(table, branches.n_tail_items, *keys, "tail"))
-        level = Lookup(_keep_frequent(grown, keys, min_support))
+        extensions = _extend_by_one(spread(table, branches.n_tail_items, "branch"))
+        level = Lookup(_keep_frequent(extensions, keys, min_support))
         levels.append(level.table)
-        alive = level.join_to(grown.where(F.size("tail") > 0), keys, "left_semi")
-        branches = _Branches.store(collapse_baskets(alive, [*by, "n_baskets", "tail"]))
+        grown = _with_sibling_tail(level.join_to(extensions, keys, "left_semi"))
+        branches = _Branches.store(collapse_baskets(grown, [*by, "n_baskets", "tail"]))
         table = branches.table
-    finished = _grow_by_all(spread(table, branches.n_tail_subsets, *keys, "tail"))
+    finished = _extend_by_all(spread(table, branches.n_tail_subsets, "branch"))
     levels.append(_keep_frequent(finished, keys, min_support))
     return reduce(DataFrame.unionByName, levels).select(*by, "items", "freq", "n_baskets")
 
@@ -123,18 +126,20 @@ def _with_segment_size(roots: _Branches, by: Sequence[str]) -> DataFrame:
     return sizes.join_to(roots.table, by)
 
 
-def _grow_by_one(branches: DataFrame) -> DataFrame:
-    """A branch for each tail item, continuing with the items after it."""
-    steps = branches.select("*", F.posexplode("tail").alias("position", "item"))
-    return steps.withColumns(
-        {
-            "items": F.concat("items", F.array("item")),
-            "tail": F.slice("tail", F.col("position") + 2, F.size("tail")),
-        }
-    ).drop("position", "item")
+def _extend_by_one(branches: DataFrame) -> DataFrame:
+    """A row for each tail `item`."""
+    steps = branches.withColumn("item", F.explode("tail")).drop("tail")
+    return steps.withColumn("items", F.concat("items", F.array("item")))
+
+
+def _with_sibling_tail(extensions: DataFrame) -> DataFrame:
+    """Give each extension the later items of its branch as `tail`; the last one has none to try."""
+    later = Window.partitionBy("branch").orderBy(F.desc("item"))
+    tail = F.reverse(F.collect_list("item").over(later.rowsBetween(Window.unboundedPreceding, -1)))
+    return extensions.withColumn("tail", tail).where(F.size("tail") > 0)
 
 
-def _grow_by_all(branches: DataFrame) -> DataFrame:
+def _extend_by_all(branches: DataFrame) -> DataFrame:
     """A row for each non-empty subset of the tail."""
     masks = branches.where(F.size("tail") > 0).withColumn("mask", F.explode(subset_masks("tail")))
     return masks.withColumn("items", F.concat("items", subset_at("tail", "mask")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from affinery.functions.keys import defects
 from affinery.functions.metrics import total
 from affinery.settings import VIEWER_COLUMN, Validation
-from affinery.sources.tables import figures_table, require_columns
+from affinery.sources.tables import literal_table, require_columns
 
 # The audit's counters and the defect that each one counts.
 AUDIT_COUNTERS = {
@@ -34,7 +34,7 @@ def describe_schema(table: DataFrame) -> DataFrame:
         for position, field in enumerate(table.schema, start=1)
     ]
     schema = "position int, column_name string, type_name string, nullable boolean"
-    return figures_table(table.sparkSession, columns, schema)
+    return literal_table(table.sparkSession, columns, schema)
 
 
 def approx_distinct_entities(

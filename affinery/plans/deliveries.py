@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from affinery.functions.item_sets import is_subset, set_union
 from affinery.operators.baskets import build_baskets
 from affinery.operators.cleaning import dedupe_pairs
-from affinery.operators.joins import Lookup, shuffle_join
+from affinery.operators.upserts import with_stored_row
 from affinery.sources.checkpoints import materialize
 from affinery.sources.versioned import VersionedTable
 
@@ -26,18 +26,6 @@ def basket_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, ["entity_id"])
 
 
-def with_stored_basket(changes: DataFrame, table: VersionedTable) -> DataFrame:
-    """Add the entity's row of `table` as the struct `stored`, null for a new entity.
-
-    The table is first narrowed to the changed entities, so a small delivery does not shuffle it.
-    Reads `changes` twice.
-    """
-    entities = Lookup(changes.select("entity_id").distinct())
-    touched = entities.join_to(table.read(), ["entity_id"], "left_semi")
-    stored = touched.select("entity_id", F.struct("*").alias("stored"))
-    return shuffle_join(changes, stored, ["entity_id"], "left")
-
-
 def start_basket_table(table: VersionedTable, events: DataFrame) -> None:
     """Fill the table from valid `events`, unless it has been started before."""
     if not table.exists():
@@ -87,7 +75,7 @@ def _baskets_after_each_batch(table: VersionedTable, events: DataFrame) -> DataF
     n_added = F.coalesce("stored.n_added", F.lit(0)) + F.size(items) - F.size(stored_items)
     was_started_with = F.col("stored.status").isin("unchanged", "updated")
     return (
-        with_stored_basket(delivered, table)
+        with_stored_row(delivered, table)
         .where(~is_subset("delivered", stored_items))
         # A shared id changes with every batch; let different tasks build its versions.
         .repartition("entity_id", "batch_no")

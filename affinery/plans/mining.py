@@ -15,7 +15,7 @@ from affinery.operators.rules import association_rules, derive_rules, filter_qua
 from affinery.plans.preparation import prepare_baskets, store_pairs
 from affinery.settings import FALLBACK_LADDER, JobSettings, Quality, Split, Thresholds
 from affinery.sources.checkpoints import materialize_and_measure
-from affinery.sources.tables import figures_table
+from affinery.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ def attempts_table(attempts: Sequence[RuleModel]) -> DataFrame:
         for number, m in enumerate(attempts, start=1)
     ]
     schema = "attempt int, min_support double, min_confidence double, n_itemsets long, n_rules long"
-    table = figures_table(attempts[-1].rules.sparkSession, rows, schema)
+    table = literal_table(attempts[-1].rules.sparkSession, rows, schema)
     return table.withColumn("is_final", F.col("attempt") == len(rows))
 
 
@@ -122,7 +122,7 @@ def search_support(
         if n_quality_rules >= n_wanted:
             break
     schema = "attempt int, min_support double, n_rules long, n_quality_rules long"
-    attempts = figures_table(baskets.sparkSession, rows, schema)
+    attempts = literal_table(baskets.sparkSession, rows, schema)
     return (
         attempts.withColumn("is_final", F.col("attempt") == len(rows)),
         filter_quality_rules(rules.where(F.col("support") >= support), quality),

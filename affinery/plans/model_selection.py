@@ -17,7 +17,7 @@ from affinery.operators.rules import RULE_KEY, association_rules
 from affinery.operators.splitting import assign_folds, leave_one_out, split_baskets
 from affinery.settings import Split, Thresholds
 from affinery.sources.checkpoints import materialize
-from affinery.sources.tables import figures_table
+from affinery.sources.tables import literal_table
 
 # Ways to score a rule for ranking. "cautious" discounts rules whose antecedent few baskets hold.
 RANKINGS = {
@@ -90,7 +90,7 @@ def cross_validate(
     rules = materialize(association_rules(training, thresholds, by=["fold"]))
     scores = evaluate(recommend(leave_one_out(folded), rules, by=["fold"]), by=["fold"])
     n_rules = rules.groupBy("fold").agg(F.count("*").alias("n_rules"))
-    folds = figures_table(baskets.sparkSession, [(fold,) for fold in range(n_folds)], "fold int")
+    folds = literal_table(baskets.sparkSession, [(fold,) for fold in range(n_folds)], "fold int")
     table = folds.join(scores, "fold", "left").join(n_rules, "fold", "left").fillna(0)
     return table.select("fold", "n_test", "n_rules", "coverage", "hit_rate")
 

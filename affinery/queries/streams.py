@@ -19,9 +19,9 @@ from affinery.streaming.rules import answer_requests, track_quality_rules
 
 def stream_csv_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of viewer and category in the arriving CSV files, once."""
-    path = scratch_path(spark, "pairs")
-    track_pairs(stream_watch_csv(spark, csv_exports(spark, data_dir)), path).awaitTermination()
-    return spark.read.schema("entity_id string, item string").parquet(path)
+    table = VersionedTable(spark, scratch_path(spark, "pairs"))
+    track_pairs(stream_watch_csv(spark, csv_exports(spark, data_dir)), table).awaitTermination()
+    return table.read()
 
 
 def stream_audit_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def require_columns(columns: Sequence[str], required: Iterable[str]) -> None:
         raise ValueError(f"Missing key column: {', '.join(missing)}")
 
 
-def figures_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of computed figures as a table of literals, which needs no Python worker."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     return spark.range(0, 1, 1, 1).select(F.inline(structs.cast(f"array<struct<{schema}>>")))

@@ -7,24 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from affinery.functions.item_sets import collect_item_set, set_union
-from affinery.plans.deliveries import with_stored_basket
+from affinery.operators.upserts import with_stored_row
 from affinery.plans.preparation import valid_events
 from affinery.settings import JobSettings
 from affinery.sources.checkpoints import materialize
+from affinery.sources.tables import literal_table
 from affinery.sources.versioned import VersionedTable
-from affinery.streaming.sinks import start_into_parquet, start_into_table
+from affinery.streaming.sinks import start_into_table
+from affinery.streaming.state import first_sightings
 
 
 def new_pairs(events: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
     """Each valid `(entity_id, item)` pair of a stream, the first time it appears."""
-    return valid_events(events, settings).select("entity_id", "item").dropDuplicates()
+    return first_sightings(valid_events(events, settings).select("entity_id", "item"))
 
 
 def track_pairs(
-    events: DataFrame, path: str, settings: JobSettings = JobSettings(), interval: str | None = None
+    events: DataFrame,
+    table: VersionedTable,
+    settings: JobSettings = JobSettings(),
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct pair once to the Parquet table at `path`."""
-    return start_into_parquet(new_pairs(events, settings), path, interval)
+    """Append each distinct pair once to `table`, which can be read before any input arrives."""
+    pairs = new_pairs(events, settings)
+    if not table.exists():
+        table.append(literal_table(table.spark, [], pairs.schema.toDDL()))
+    return start_into_table(pairs, table, table.append, interval)
 
 
 def track_baskets(
@@ -41,7 +49,7 @@ def track_baskets(
     def upsert_baskets(batch: DataFrame, tag: str) -> None:
         baskets = _summarize(batch)
         if table.exists():
-            baskets = with_stored_basket(materialize(baskets), table).select(
+            baskets = with_stored_row(materialize(baskets), table).select(
                 "entity_id",
                 set_union("items", "stored.items").alias("items"),
                 (F.col("n_rows") + F.coalesce("stored.n_rows", F.lit(0))).alias("n_rows"),
@@ -50,7 +58,7 @@ def track_baskets(
         table.upsert(baskets, tag)
 
     plays = valid_events(events, settings).select("entity_id", "item", "played_at")
-    return start_into_table(plays, table, upsert_baskets, interval=interval)
+    return start_into_table(plays, table, upsert_baskets, interval)
 
 
 def _summarize(plays: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from affinery.operators.cleaning import normalize_keys
 from affinery.operators.profiling import audit_invalid_rows
+from affinery.operators.upserts import with_stored_row
 from affinery.plans.preparation import valid_events
 from affinery.settings import JobSettings
+from affinery.sources.checkpoints import materialize
 from affinery.sources.versioned import VersionedTable
 from affinery.streaming.sinks import start_into_table
+from affinery.streaming.state import first_sightings
 
 AUDIENCE_KEY = ["play_date", "item"]
 
@@ -35,7 +38,7 @@ def track_invalid_rows(
     """Keep the row count and invalid-row counters of each `batch_no` in an `audit_table`."""
     keyed = normalize_keys(deliveries, settings.entity_col, settings.item_col)
     counters = audit_invalid_rows(keyed, settings.validation, by=["batch_no"])
-    return start_into_table(counters, table, table.upsert, "update", interval)
+    return start_into_table(counters, table, table.upsert, interval)
 
 
 def track_daily_audience(
@@ -49,12 +52,16 @@ def track_daily_audience(
     State is keyed by day, item and entity, so a popular item is spread over all partitions. A late
     row revises just the count that it belongs to.
     """
-    audience = (
-        valid_events(events, settings)
-        .where(F.col("played_at").isNotNull())
-        .select(F.to_date("played_at").alias("play_date"), "item", "entity_id")
-        .dropDuplicates()
-        .groupBy(*AUDIENCE_KEY)
-        .agg(F.count("*").alias("n_entities"))
-    )
-    return start_into_table(audience, table, table.upsert, "update", interval)
+
+    def add_newcomers(batch: DataFrame, tag: str) -> None:
+        counts = batch.groupBy(*AUDIENCE_KEY).agg(F.count("*").alias("n_entities"))
+        if table.exists():
+            n_entities = F.col("n_entities") + F.coalesce("stored.n_entities", F.lit(0))
+            counts = with_stored_row(materialize(counts), table).select(
+                *AUDIENCE_KEY, n_entities.alias("n_entities")
+            )
+        table.upsert(counts, tag)
+
+    dated = valid_events(events, settings).where(F.col("played_at").isNotNull())
+    visits = dated.select(F.to_date("played_at").alias("play_date"), "item", "entity_id")
+    return start_into_table(first_sightings(visits), table, add_newcomers, interval)

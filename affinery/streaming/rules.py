@@ -15,6 +15,7 @@ from affinery.sources.checkpoints import materialize
 from affinery.sources.versioned import VersionedTable
 from affinery.streaming.baskets import new_pairs
 from affinery.streaming.sinks import start_into_table, write_once
+from affinery.streaming.state import first_sightings
 
 
 def track_quality_rules(
@@ -37,7 +38,7 @@ def track_quality_rules(
         rules = association_rules(baskets, settings.thresholds)
         table.replace(filter_quality_rules(rules, settings.quality), tag)
 
-    return start_into_table(new_pairs(events, settings), table, republish, interval=interval)
+    return start_into_table(new_pairs(events, settings), table, republish, interval)
 
 
 def answer_requests(
@@ -45,14 +46,15 @@ def answer_requests(
 ) -> StreamingQuery:
     """Append one `(request_id, suggestion, confidence)` per request, however late it is retried.
 
-    Each micro-batch uses the rules then published at `rules_path`. The suggestion is the most
-    confident one, and null if no rule applies.
+    A retry repeats a request's id and basket. Each micro-batch uses the rules then published at
+    `rules_path`. The suggestion is the most confident one, and null if no rule applies.
     """
 
     def append_answers(batch: DataFrame, tag: str) -> None:
         rules = rule_table(table.spark, rules_path).read()
-        best = rank_suggestions(materialize(batch), rules, k=1, keep_unserved=True)
+        best = rank_suggestions(materialize(request_baskets(batch)), rules, 1, keep_unserved=True)
         answers = best.select("request_id", F.col("item").alias("suggestion"), "confidence")
         table.append(answers, tag)
 
-    return start_into_table(request_baskets(requests), table, append_answers, interval=interval)
+    new_requests = first_sightings(requests.select("request_id", "basket"))
+    return start_into_table(new_requests, table, append_answers, interval)

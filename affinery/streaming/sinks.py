@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from affinery.sources.versioned import VersionedTable
 
@@ -28,26 +28,18 @@ def write_once(table: VersionedTable, write: BatchWriter, batch: DataFrame, tag:
 
 
 def start_into_table(
-    stream: DataFrame,
-    table: VersionedTable,
-    write: BatchWriter,
-    output_mode: str = "append",
-    interval: str | None = None,
+    stream: DataFrame, table: VersionedTable, write: BatchWriter, interval: str | None = None
 ) -> StreamingQuery:
-    """Feed `stream` to `write`, which must end with one tagged write to `table`."""
+    """Feed new and changed rows to `write`, which must end with one tagged write to `table`."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_once(table, write, batch, f"batch-{batch_id}")
 
-    writer = _writer(stream, table.path, interval).outputMode(output_mode)
-    return writer.foreachBatch(on_batch).start()
-
-
-def start_into_parquet(stream: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append `stream` to a Parquet folder through Spark's own file sink."""
-    return _writer(stream, path, interval).format("parquet").start(path)
-
-
-def _writer(stream: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{path}/_stream").trigger(**trigger)
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{table.path}/stream")
+        .trigger(**trigger)
+        .foreachBatch(on_batch)
+        .start()
+    )

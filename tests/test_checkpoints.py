@@ -40,7 +40,8 @@ def test_scratch_paths_are_new_and_shared(spark):
 
 @pytest.mark.parametrize("n", [0, 100])
 def test_storing_measures_and_cuts_the_lineage(spark, n):
-    stored, measured = checkpoints.materialize_and_measure(spark.range(n).distinct(), n=F.count("*"))
+    shuffled = spark.range(n).distinct()
+    stored, measured = checkpoints.materialize_and_measure(shuffled, n=F.count("*"))
     assert measured == {"n": n}
     assert stored.count() == n
     assert "Range" not in plan(stored)

@@ -40,7 +40,8 @@ def events(spark):
 
 
 def test_normalising_trims_only_plain_spaces_and_is_idempotent(spark):
-    raw = spark.createDataFrame([(" 007 ", " ÉVEIL "), ("Ab\t", "\xa0A  B"), (None, "  ")], "u string, c string")
+    records = [(" 007 ", " ÉVEIL "), ("Ab\t", "\xa0A  B"), (None, "  ")]
+    raw = spark.createDataFrame(records, "u string, c string")
     once = cleaning.normalize_keys(raw, "u", "c")
     assert rows(once) == frozen([("007", "éveil"), ("Ab\t", "\xa0a  b"), (None, "")])
     assert rows(cleaning.normalize_keys(once, "entity_id", "item")) == rows(once)
@@ -63,9 +64,10 @@ def test_valid_rows_keep_repeats_until_they_are_deduplicated(events):
 
 
 def test_sentinels_match_whole_items_and_never_ids(spark):
-    keyed = [("null", "unknown genre"), ("-", "zoo"), ("u", "none"), ("u", "\tromance"), ("u", "né")]
-    valid = cleaning.filter_valid_rows(spark.createDataFrame(keyed, "entity_id string, item string"))
-    assert rows(valid) == frozen(keyed[:2])
+    good = [("null", "unknown genre"), ("-", "zoo")]
+    bad = [("u", "none"), ("u", "\tromance"), ("u", "né")]
+    keyed = spark.createDataFrame(good + bad, "entity_id string, item string")
+    assert rows(cleaning.filter_valid_rows(keyed)) == frozen(good)
 
 
 def test_validation_can_be_loosened(events):
@@ -78,7 +80,8 @@ def test_audit_counters_overlap(events):
 
 
 def test_audit_of_no_rows_is_all_zeros(events):
-    assert rows(profiling.audit_invalid_rows(cleaning.normalize_keys(events.limit(0)))) == [(0,) * 6]
+    nothing = cleaning.normalize_keys(events.limit(0))
+    assert rows(profiling.audit_invalid_rows(nothing)) == [(0,) * 6]
 
 
 def test_one_scan_gives_the_pairs_and_counts_every_repeated_row(events):

@@ -49,7 +49,7 @@ def test_one_batch_a_day_gives_the_same_table(table, delivered):
     assert rows(table.read()) == MERGED
 
 
-def test_a_stopped_merge_goes_on_after_the_last_finished_batch(spark, table, delivered, monkeypatch):
+def test_a_stopped_merge_goes_on_after_the_last_whole_batch(spark, table, delivered, monkeypatch):
     upsert = table.upsert
 
     def upsert_then_stop(*args):

@@ -92,7 +92,8 @@ def test_a_backtest_judges_only_items_that_are_new(spark, rules):
 def test_a_sweep_matches_mining_at_each_point(spark):
     training, test = random_baskets(1), random_baskets(2, 60)
     grid = [Thresholds(0.1, 0.1), Thresholds(0.02, 0.5), Thresholds(0.9, 0.9)]
-    swept = model_selection.sweep_thresholds(baskets_of(spark, training), baskets_of(spark, test), grid)
+    sides = baskets_of(spark, training), baskets_of(spark, test)
+    swept = model_selection.sweep_thresholds(*sides, grid)
     assert rows(swept.drop("n_test")) == frozen(
         (t.min_support, t.min_confidence, *brute_force_scores(training.values(), test.values(), t))
         for t in grid

@@ -64,7 +64,11 @@ def test_a_weight_stands_for_repeated_baskets(spark):
 @pytest.mark.parametrize("longest_final_tail", [2, 16])
 def test_each_segment_has_its_own_threshold(spark, monkeypatch, longest_final_tail):
     monkeypatch.setattr(itemsets, "MAX_FINAL_TAIL", longest_final_tail)
-    segments = {"web": random_baskets(1, 300), "tv": random_baskets(2, 20), "": random_baskets(3, 1)}
+    segments = {
+        "web": random_baskets(1, 300),
+        "tv": random_baskets(2, 20),
+        "": random_baskets(3, 1),
+    }
     records = [(name, items) for name, baskets in segments.items() for items in baskets.values()]
     table = spark.createDataFrame(records, "platform string, items array<string>")
     mined = frequent_itemsets(table, 0.1, by=["platform"]).checkpoint()

@@ -64,7 +64,7 @@ def test_the_tuned_recommender_holds_up_on_test_viewers(spark, data_dir, split):
         assert len(set(prediction) - set(history)) == len(prediction) <= 3
 
     rules = brute_force_rules([items for _, items, is_train in split if is_train], 0.001, 0.1)
-    standard = sum(hidden in brute_force_ranking(history, rules)[:3] for _, history, hidden in cases)
+    standard = sum(hidden in brute_force_ranking(items, rules)[:3] for _, items, hidden in cases)
     assert sum(hidden in prediction for _, _, hidden, prediction in result) >= 0.9 * standard
 
 

@@ -84,7 +84,9 @@ def test_short_and_long_lists_remove_the_same_items(spark, n_unknown):
 def peel(pairs, min_entities, min_items):
     while True:
         per_entity, per_item = Counter(e for e, _ in pairs), Counter(i for _, i in pairs)
-        kept = [(e, i) for e, i in pairs if per_entity[e] >= min_items and per_item[i] >= min_entities]
+        kept = [
+            (e, i) for e, i in pairs if per_entity[e] >= min_items and per_item[i] >= min_entities
+        ]
         if kept == pairs:
             return frozen(kept)
         pairs = kept

@@ -164,14 +164,17 @@ def test_a_retried_request_is_answered_once(spark, tmp_path, arrive, run_with_a_
     assert rows(answers) == [(1, "art", 0.5), (2, None, None), (3, "news", 0.9)]
 
 
-def test_a_pair_is_appended_once_however_late_it_repeats(spark, tmp_path, path):
+def test_a_pair_is_appended_once_however_late_it_repeats(spark, tmp_path, run_with_a_kill, path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     stream = stream_watch_csv(spark, str(inbox), "hash_watcher_id string, category_name string")
+    track_pairs(stream, VersionedTable(spark, path)).awaitTermination()
+    assert rows(VersionedTable(spark, path).read()) == []
     for number, lines in enumerate(["007,Kids\n007,kids\n\n7,Kids", "u1,tv", " 007,KIDS\nu1,Art"]):
         (inbox / f"{number}.csv").write_text(f"hash_watcher_id,category_name\n{lines}\n")
-        track_pairs(stream, path).awaitTermination()
-    assert rows(spark.read.parquet(path)) == frozen([("007", "kids"), ("7", "kids"), ("u1", "art")])
+        run_with_a_kill(lambda: track_pairs(stream, VersionedTable(spark, path)))
+    stored = VersionedTable(spark, path).read()
+    assert rows(stored) == frozen([("007", "kids"), ("7", "kids"), ("u1", "art")])
 
 
 def test_with_an_interval_a_stream_keeps_running(spark, arrive, path):

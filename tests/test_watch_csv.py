@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from affinery.sources.watch_csv import read_events_csv, read_watch_csv, restore_csv_files
-from tests.support import frozen, rows
+from tests.support import rows
 
 
 def write(folder, name, *lines):
@@ -37,12 +37,14 @@ def test_one_misfit_in_any_file_widens_the_inferred_type(spark, tmp_path):
 
 def test_columns_are_found_by_header_and_misfits_become_null(spark, tmp_path):
     header = "OS,category_name,watch_seconds,hash_watcher_id,played_at,note"
-    path = write(tmp_path, "a.csv", header, "x,Kids,n/a,007,2025-03-09 02:30:00,1", "y,Art,5,8,soon")
+    lines = ["x,Kids,n/a,007,2025-03-09 02:30:00,1", "y,Art,5,8,soon"]
+    path = write(tmp_path, "a.csv", header, *lines)
     events = read_watch_csv(spark, path)
     assert events.columns == header.lower().split(",")
-    assert rows(events) == frozen(
-        [("x", "Kids", None, "007", datetime(2025, 3, 9, 2, 30), "1"), ("y", "Art", 5, "8", None, None)]
-    )
+    assert rows(events) == [
+        ("x", "Kids", None, "007", datetime(2025, 3, 9, 2, 30), "1"),
+        ("y", "Art", 5, "8", None, None),
+    ]
 
 
 @pytest.mark.parametrize("infer_types", [False, True])
