@@ -88,23 +88,25 @@ def rank_suggestions(
     baskets: DataFrame,
     rules: DataFrame,
     k: int,
-    score: str = "confidence",
+    explain: bool = False,
     keep_unserved: bool = False,
 ) -> DataFrame:
-    """A row per basket and `rank` up to `k`, with the `item` and the rule that explains it.
+    """A row per basket and `rank` up to `k`, with the `item` and its `confidence`.
 
-    Items rank by the highest `score` among the rules suggesting them, then by name; `antecedent`
-    and `score` come from that rule. With `keep_unserved`, a basket without suggestions gets one row
-    of nulls. Reads `baskets` twice.
+    Items rank by the highest confidence among the rules suggesting them, then by name. `explain`
+    adds the `antecedent` of that rule. With `keep_unserved`, a basket without suggestions gets one
+    row of nulls. Reads `baskets` twice.
     """
-    answers = Lookup(_best_suggestions(baskets, rules, k, score))
+    answers = Lookup(_best_suggestions(baskets, rules, k, "confidence", explain))
     return answers.join_to(baskets, ["items"], "left" if keep_unserved else "inner")
 
 
-def rank_for_entities(pairs: DataFrame, rules: DataFrame, k: int) -> DataFrame:
-    """`(entity_id, rank, item, confidence, antecedent)` for every entity of unpruned `pairs`."""
-    ranked = rank_suggestions(materialize(baskets_for_rules(pairs, rules)), rules, k)
-    return ranked.select("entity_id", "rank", "item", "confidence", "antecedent")
+def rank_for_entities(
+    pairs: DataFrame, rules: DataFrame, k: int, explain: bool = False
+) -> DataFrame:
+    """`rank_suggestions` by `entity_id`, for every entity of the unpruned, distinct `pairs`."""
+    baskets = materialize(baskets_for_rules(pairs, rules))
+    return rank_suggestions(baskets, rules, k, explain).drop("items")
 
 
 def recommendation_reach(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -129,13 +131,16 @@ def recommendation_reach(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return sums.fillna(0, subset=counters)
 
 
-def _best_suggestions(baskets: DataFrame, rules: DataFrame, k: int, score: str) -> DataFrame:
-    """`(items, rank, item, score, antecedent)` for the distinct baskets."""
-    strongest = (
-        suggestions(baskets, rules.select(*RULE_KEY, score))
-        .groupBy("items", "item")
-        .agg(F.max(F.struct(score, "antecedent")).alias("rule"))
-    )
+def _best_suggestions(
+    baskets: DataFrame, rules: DataFrame, k: int, score: str, explain: bool = False
+) -> DataFrame:
+    """`(items, rank, item, <score>)` for the distinct baskets, and `antecedent` to `explain`."""
+    per_item = suggestions(baskets, rules.select(*RULE_KEY, score)).groupBy("items", "item")
+    if explain:
+        # The maximum of a struct takes a sort, which the plain score does without.
+        strongest = per_item.agg(F.max(F.struct(score, "antecedent")).alias("rule"))
+    else:
+        strongest = per_item.agg(F.struct(F.max(score).alias(score)).alias("rule"))
     best_first = Window.partitionBy("items").orderBy(F.desc(f"rule.{score}"), "item")
     ranked = strongest.withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("items", "rank", "item", "rule.*")

@@ -92,7 +92,8 @@ def publish_recommendations(
 
     Only quality rules are used, and each suggestion names the antecedent that explains it.
     """
-    table.replace(rank_for_entities(pairs, materialize(filter_quality_rules(rules, quality)), k))
+    trusted = materialize(filter_quality_rules(rules, quality))
+    table.replace(rank_for_entities(pairs, trusted, k, explain=True))
 
 
 def rule_table(spark: SparkSession, path: str) -> VersionedTable:

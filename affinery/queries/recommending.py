@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from affinery.operators import recommending
 from affinery.operators.rules import association_rules, filter_quality_rules
@@ -50,8 +49,7 @@ def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five unseen titles for every viewer."""
     pairs = title_pairs(spark, data_dir)
     rules = materialize(association_rules(prepare_baskets(pairs).baskets))
-    ranked = recommending.rank_for_entities(pairs, rules, k=5)
-    return ranked.select("entity_id", "rank", F.col("item").alias("content_id"), "confidence")
+    return recommending.rank_for_entities(pairs, rules, k=5).withColumnRenamed("item", "content_id")
 
 
 def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
