@@ -46,7 +46,7 @@ def test_unpruned_entities_are_served_from_small_baskets(spark, rules, either_jo
     pairs, known = pairs_of(spark, served), rows(rules)
     assert dict(rows(recommending.baskets_for_rules(pairs, rules)))["shared"] == ("genre 03",)
 
-    ranked = rows(recommending.rank_for_entities(pairs, rules, 2))
+    ranked = rows(recommending.rank_for_entities(pairs, rules, 2, explain=True))
     assert frozen(row[:3] for row in ranked) == frozen(
         (entity, rank, item)
         for entity, items in served.items()
