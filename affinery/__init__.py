@@ -1,7 +1,7 @@
 """Affinery: which items go together in an interaction log, and what to recommend because of it."""
 
 from affinery.plans.affinity_job import AffinityRun, run_affinity_job, run_csv_job
-from affinery.plans.reporting import render_report
+from affinery.plans.reporting import render_report, save_run
 from affinery.session import build_session
 from affinery.settings import JobSettings, Pruning, Quality, Split, Thresholds, Validation
 
@@ -17,4 +17,5 @@ __all__ = [
     "render_report",
     "run_affinity_job",
     "run_csv_job",
+    "save_run",
 ]

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from affinery.plans import deliveries, publishing
 from affinery.plans.affinity_job import run_affinity_job
 from affinery.plans.preparation import store_pairs, valid_events
-from affinery.plans.reporting import render_report
+from affinery.plans.reporting import render_report, save_run
 from affinery.queries.catalog import all_queries
 from affinery.session import build_session
 from affinery.settings import JobSettings
+from affinery.sources.tables import MAX_BYTES_PER_BATCH
 from affinery.sources.versioned import VersionedTable
 from affinery.sources.watch_csv import read_watch_csv, stream_watch_csv
 from affinery.streaming.baskets import track_baskets, track_pairs
@@ -24,18 +25,21 @@ from affinery.streaming.rules import track_quality_rules
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-# What can be kept current from arriving CSV files: the job, and how to open the table it feeds.
+# What can be kept current from arriving CSV files: the job, its table and its largest micro-batch.
 STREAMS = {
-    "pairs": (track_pairs, VersionedTable),
-    "baskets": (track_baskets, deliveries.basket_table),
-    "audience": (track_daily_audience, audience_table),
-    "rules": (track_quality_rules, publishing.rule_table),
+    "pairs": (track_pairs, VersionedTable, MAX_BYTES_PER_BATCH),
+    "baskets": (track_baskets, deliveries.basket_table, MAX_BYTES_PER_BATCH),
+    "audience": (track_daily_audience, audience_table, MAX_BYTES_PER_BATCH),
+    "rules": (track_quality_rules, publishing.rule_table, None),
 }
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Mine and evaluate the rules of an event log and print the report."""
-    print(render_report(run_affinity_job(_read_events(spark, args), args.settings)))
+    result = run_affinity_job(_read_events(spark, args), args.settings)
+    print(render_report(result))
+    if args.output:
+        save_run(result, args.output)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,9 +66,10 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the CSV files that arrive in a folder."""
-    track, open_table = STREAMS[args.result]
+    track, open_table, max_bytes = STREAMS[args.result]
     keys = [args.settings.entity_col, args.settings.item_col]
-    events = stream_watch_csv(spark, args.folder, read_watch_csv(spark, args.folder, keys).schema)
+    schema = read_watch_csv(spark, args.folder, keys).schema
+    events = stream_watch_csv(spark, args.folder, schema, max_bytes)
     track(events, open_table(spark, args.table), args.settings, args.interval).awaitTermination()
 
 
@@ -96,7 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(run, on_events)
+    options = add(run, on_events)
+    options.add_argument("--output", help="new folder for the rules, predictions and figures")
 
     options = add(publish, on_events)
     options.add_argument("model", help="folder of the model")

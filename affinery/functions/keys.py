@@ -18,12 +18,13 @@ def normalized_name(value: Column) -> Column:
     return F.lower(normalized_id(value))
 
 
-def defects(validation: Validation = Validation()) -> dict[str, Column]:
-    """Each way a normalised `entity_id` and `item` can be unusable, most basic first.
+def defects(
+    entity: Column, item: Column, validation: Validation = Validation()
+) -> dict[str, Column]:
+    """Each way a normalised `entity` and `item` can be unusable, most basic first.
 
     Auditing, filtering and quarantining all take their conditions from here.
     """
-    entity, item = F.col("entity_id"), F.col("item")
     return {
         "null_id": entity.isNull(),
         "empty_id": entity == "",
@@ -34,6 +35,7 @@ def defects(validation: Validation = Validation()) -> dict[str, Column]:
     }
 
 
-def rejection_reason(validation: Validation = Validation()) -> Column:
-    """The name of a row's first defect, or null for a valid row."""
-    return F.coalesce(*(F.when(found, name) for name, found in defects(validation).items()))
+def rejection_reason(entity: Column, item: Column, validation: Validation = Validation()) -> Column:
+    """The name of the first of those defects, or null if there is none."""
+    found = defects(entity, item, validation)
+    return F.coalesce(*(F.when(condition, name) for name, condition in found.items()))

@@ -36,7 +36,8 @@ def normalize_keys(
 
 def filter_valid_rows(events: DataFrame, validation: Validation = Validation()) -> DataFrame:
     """Keep the normalised events that have an id and a plausible item."""
-    return events.where(~reduce(or_, defects(validation).values()))
+    found = defects(F.col("entity_id"), F.col("item"), validation)
+    return events.where(~reduce(or_, found.values()))
 
 
 def with_rejection_reason(
@@ -47,10 +48,8 @@ def with_rejection_reason(
 ) -> DataFrame:
     """The raw events as they are, plus `reason`: why validation rejects the row, or null."""
     require_columns(events.columns, [entity_col, item_col])
-    keyed = events.select(entity_col, item_col, F.struct("*").alias("raw"))
-    return normalize_keys(keyed, entity_col, item_col).select(
-        "raw.*", rejection_reason(validation).alias("reason")
-    )
+    keys = normalized_id(F.col(entity_col)), normalized_name(F.col(item_col))
+    return events.select("*", rejection_reason(*keys, validation).alias("reason"))
 
 
 def attribute_columns(events: DataFrame) -> list[str]:

@@ -28,9 +28,27 @@ def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(F.size("prediction") > 0).alias("n_covered"),
         F.count_if(F.array_contains("prediction", F.col("held_out"))).alias("n_hit"),
     )
-    return counts.withColumns(
-        {"coverage": share("n_covered", "n_test"), "hit_rate": share("n_hit", "n_test")}
+    return _with_rates(counts)
+
+
+def evaluate_rules(cases: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same figures for all suggestions of `rules`, when nobody needs the predictions.
+
+    Equal cases are judged once and no answer is joined back to the entities. Reads `cases` twice.
+    """
+    covered = (
+        suggestions(cases, rules.select(*by, *RULE_KEY), by, keep=["held_out"])
+        .groupBy(*by, "items", "held_out", "weight")
+        .agg(F.bool_or(F.col("item") == F.col("held_out")).alias("is_hit"))
     )
+    tested = cases.select(*by, F.lit(1).alias("n_test"))
+    both = tested.unionByName(covered, allowMissingColumns=True)
+    counts = both.groupBy(*by).agg(
+        total("n_test").alias("n_test"),
+        total("weight").alias("n_covered"),
+        total(F.when(F.col("is_hit"), F.col("weight"))).alias("n_hit"),
+    )
+    return _with_rates(counts)
 
 
 def coverage(predictions: DataFrame) -> DataFrame:
@@ -146,3 +164,9 @@ def backtest(baskets: DataFrame, rules: DataFrame, known: DataFrame, later: Data
         total("n_items").alias("n_matched"),
         share(F.count("n_items"), F.count("*")).alias("hit_rate"),
     )
+
+
+def _with_rates(counts: DataFrame) -> DataFrame:
+    return counts.withColumns(
+        {"coverage": share("n_covered", "n_test"), "hit_rate": share("n_hit", "n_test")}
+    )

@@ -48,6 +48,12 @@ class Lookup:
         """The exact number of rows."""
         return self.metrics["n_rows"]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the measured size is within the session's limit."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT))
+        return self.metrics["n_bytes"] <= int(limit)
+
     def select(self, *columns: Column | str) -> Lookup:
         """The same stored rows with fewer or renamed columns."""
         narrowed = copy.copy(self)
@@ -56,8 +62,7 @@ class Lookup:
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """`rows.join(table, on, how)` for an inner, left, left semi or left anti join."""
-        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT))
-        if self.metrics["n_bytes"] <= int(limit):
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)
 

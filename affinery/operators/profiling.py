@@ -57,7 +57,7 @@ def approx_item_frequency(events: DataFrame, precision: int = 12) -> DataFrame:
 
 def audit_counters(weight: Column, validation: Validation = Validation()) -> dict[str, Column]:
     """Aggregates for `n_rows` and each audit counter, over rows that stand for `weight` events."""
-    found = defects(validation)
+    found = defects(F.col("entity_id"), F.col("item"), validation)
     counters = {name: total(F.when(found[kind], weight)) for name, kind in AUDIT_COUNTERS.items()}
     return {"n_rows": total(weight), **counters}
 

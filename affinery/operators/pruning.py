@@ -7,18 +7,47 @@ items of a shared id. The pairs are read more than once: pass a stored table.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from affinery.functions.metrics import count_quantile
-from affinery.operators.joins import Lookup
+from affinery.functions.metrics import count_quantile, total
+from affinery.operators.joins import Lookup, shuffle_join
 from affinery.settings import Pruning
 from affinery.sources.checkpoints import materialize
 
 log = logging.getLogger(__name__)
 
+# An item is popular if it has this share of all pairs, so there are at most 20,000 of them.
+POPULAR_SHARE = 1 / 20_000
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The `(item, n_entities)` that are not rare, of `n_seen` items in `n_pairs` pairs."""
+
+    items: Lookup
+    n_seen: int
+    n_pairs: int
+
+    def restrict(self, pairs: DataFrame) -> DataFrame:
+        """The `pairs` that were counted, without the rare items.
+
+        If the vocabulary is too large to broadcast, the pairs of the popular items still stay where
+        they are. Only the long tail is shuffled, and it has no hot key.
+        """
+        if self.items.n_rows == self.n_seen:
+            return pairs
+        if self.items.fits_broadcast:
+            return self.items.join_to(pairs, ["item"], "left_semi")
+        popular = Lookup(self.items.table.where(F.col("n_entities") > POPULAR_SHARE * self.n_pairs))
+        tail = popular.join_to(pairs, ["item"], "left_anti")
+        return popular.join_to(pairs, ["item"], "left_semi").unionByName(
+            shuffle_join(tail, self.items.table, ["item"], "left_semi")
+        )
+
 
 def item_frequency(pairs: DataFrame) -> DataFrame:
     """`(item, n_entities)` for every item."""
@@ -30,14 +59,19 @@ def entity_item_counts(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("entity_id").agg(F.count("*").alias("n_items"))
 
 
-def common_items(pairs: DataFrame, min_entities: int = Pruning.min_entities) -> Lookup:
+def find_vocabulary(pairs: DataFrame, min_entities: int = Pruning.min_entities) -> Vocabulary:
     """The items that at least `min_entities` entities hold."""
-    return Lookup(item_frequency(pairs).where(F.col("n_entities") >= min_entities).select("item"))
+    everything = Observation()
+    counted = item_frequency(pairs).observe(
+        everything, F.count("*").alias("n_seen"), total("n_entities").alias("n_pairs")
+    )
+    common = Lookup(counted.where(F.col("n_entities") >= min_entities))
+    return Vocabulary(common, **everything.get)
 
 
 def prune_rare_items(pairs: DataFrame, min_entities: int = Pruning.min_entities) -> DataFrame:
     """Drop the long tail of items that too few entities hold to support a reliable rule."""
-    return common_items(pairs, min_entities).join_to(pairs, ["item"], "left_semi")
+    return find_vocabulary(pairs, min_entities).restrict(pairs)
 
 
 def activity_cutoff(

@@ -7,6 +7,7 @@ confidence / (f(C) / N). A lift above 1 means that A makes C more likely.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,6 +98,21 @@ def flag_quality_rules(rules: DataFrame, quality: Quality = Quality()) -> DataFr
     return rules.withColumn("is_quality", is_quality(quality))
 
 
+def flag_significant_rules(rules: DataFrame, n_tested: int, alpha: float = 0.05) -> DataFrame:
+    """Add `evidence` against a chance association, and whether the rule `is_significant`.
+
+    Were the two sides independent, a confidence this high would have a probability of at most
+    exp(-evidence) (Hoeffding 1963). Unlike a chi-squared test, that bound holds for small counts.
+    A significant rule keeps it within `alpha` divided by the `n_tested` rules that had the chance.
+    """
+    confidence, lift, n_both = F.col("confidence"), F.col("lift"), F.col("support_count")
+    n_misses, base_rate = n_both / confidence - n_both, confidence / lift
+    from_misses = F.when(confidence < 1, n_misses * F.ln((1 - confidence) / (1 - base_rate)))
+    evidence = F.when(lift > 1, n_both * F.ln(lift) + from_misses.otherwise(0)).otherwise(0)
+    needed = math.log(max(n_tested, 1) / alpha)
+    return rules.withColumns({"evidence": evidence, "is_significant": evidence >= needed})
+
+
 def drop_redundant_rules(rules: DataFrame) -> DataFrame:
     """Drop each rule whose confidence a simpler rule for the same consequent matches or beats.
 

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinery.operators.joins import MAX_ROWS_PER_TASK
+from affinery.functions.item_sets import collect_item_set
+from affinery.operators.joins import MAX_ROWS_PER_TASK, shuffle_join
 from affinery.settings import Split
 from affinery.sources.checkpoints import materialize
 
@@ -64,3 +65,20 @@ def leave_one_out(baskets: DataFrame) -> DataFrame:
     ordered = F.sort_array("items")
     history = F.slice(ordered, 1, F.greatest(F.size("items") - 1, F.lit(0)))
     return baskets.withColumns({"items": history, "held_out": F.array_max("items")})
+
+
+def leave_latest_out(baskets: DataFrame, started: DataFrame) -> DataFrame:
+    """Test cases that hide the item which the entity took up last, as a live recommender sees it.
+
+    `started` has one `(entity_id, item, started_at)` row per pair. An item without a time counts as
+    the oldest, and of equally recent ones the last in sort order is hidden. Empty baskets give no
+    case.
+    """
+    held = baskets.select("entity_id", F.explode("items").alias("item"))
+    latest = F.max(F.struct("started_at", "item"))["item"]
+    return (
+        shuffle_join(held, started, ["entity_id", "item"], "left")
+        .groupBy("entity_id")
+        .agg(collect_item_set("item").alias("items"), latest.alias("held_out"))
+        .withColumn("items", F.array_remove("items", F.col("held_out")))
+    )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinery.operators.cleaning import fill_missing_attributes, filter_valid_rows, normalize_keys
-from affinery.operators.evaluation import evaluate
+from affinery.operators.evaluation import evaluate_rules
 from affinery.operators.recommending import recommend
 from affinery.operators.rules import filter_quality_rules
 from affinery.operators.splitting import leave_one_out, split_baskets
@@ -21,7 +22,7 @@ from affinery.sources.watch_csv import read_watch_csv
 
 @dataclass(frozen=True)
 class AffinityRun:
-    """Everything that one run produced. `plans.reporting.render_report` turns it into text."""
+    """Everything that one run produced. `plans.reporting` turns it into text or stores it."""
 
     settings: JobSettings
     events: DataFrame
@@ -30,14 +31,19 @@ class AffinityRun:
     prepared: PreparedBaskets
     attempts: list[RuleModel]
     quality_rules: DataFrame
-    predictions: DataFrame
+    cases: DataFrame
     summary: DataFrame
+    seconds: float
 
     @property
     def model(self) -> RuleModel:
         """The itemsets and rules of the final mining attempt."""
         return self.attempts[-1]
 
+    def predictions(self) -> DataFrame:
+        """Each test case with the suggestions that it was scored on."""
+        return recommend(self.cases, self.model.rules)
+
 
 def run_csv_job(
     spark: SparkSession, path: str, settings: JobSettings = JobSettings(), infer_types: bool = False
@@ -52,14 +58,15 @@ def run_affinity_job(events: DataFrame, settings: JobSettings = JobSettings()) -
 
     The evaluation uses all mined rules; the quality filter only decides which rules are shown.
     """
+    started = time.perf_counter()
     keyed = fill_missing_attributes(normalize_keys(events, settings.entity_col, settings.item_col))
     pairs, audit = store_audited_pairs(keyed, settings.validation)
     prepared = prepare_baskets(pairs, settings.pruning)
     training, test = split_baskets(prepared.baskets, settings.split)
     attempts = mine_with_fallback(training, settings.ladder)
-    model = attempts[-1]
-    quality_rules = filter_quality_rules(model.rules, settings.quality)
-    predictions = recommend(leave_one_out(test), model.rules)
+    quality_rules = filter_quality_rules(attempts[-1].rules, settings.quality)
+    cases = leave_one_out(test)
+    summary = materialize(run_summary(prepared, attempts[-1], quality_rules, cases))
     return AffinityRun(
         settings=settings,
         events=events,
@@ -68,26 +75,26 @@ def run_affinity_job(events: DataFrame, settings: JobSettings = JobSettings()) -
         prepared=prepared,
         attempts=attempts,
         quality_rules=quality_rules,
-        predictions=predictions,
-        summary=materialize(run_summary(prepared, model, quality_rules, predictions)),
+        cases=cases,
+        summary=summary,
+        seconds=time.perf_counter() - started,
     )
 
 
 def run_summary(
-    prepared: PreparedBaskets, model: RuleModel, quality_rules: DataFrame, predictions: DataFrame
+    prepared: PreparedBaskets, model: RuleModel, quality_rules: DataFrame, cases: DataFrame
 ) -> DataFrame:
     """One row with a run's basket, itemset and rule counts, its scores and its final thresholds."""
-    stats = prepared.stats().first()
-    n_baskets = F.lit(stats.n_kept).cast("long")
-    return evaluate(predictions).select(
-        F.lit(stats.n_built).cast("long").alias("n_baskets_built"),
-        n_baskets.alias("n_baskets"),
-        F.lit(stats.mean_size).cast("double").alias("mean_size"),
-        (n_baskets - F.col("n_test")).alias("n_train"),
+    scores = evaluate_rules(cases, model.rules)
+    return scores.withColumn("baskets", prepared.stats().select(F.struct("*")).scalar()).select(
+        F.col("baskets.n_built").alias("n_baskets_built"),
+        F.col("baskets.n_kept").alias("n_baskets"),
+        "baskets.mean_size",
+        (F.col("baskets.n_kept") - F.col("n_test")).alias("n_train"),
         "n_test",
         F.lit(model.n_itemsets).cast("long").alias("n_itemsets"),
         F.lit(model.n_rules).cast("long").alias("n_rules"),
-        F.lit(quality_rules.count()).cast("long").alias("n_quality_rules"),
+        quality_rules.agg(F.count("*")).scalar().alias("n_quality_rules"),
         "coverage",
         "hit_rate",
         F.lit(float(model.thresholds.min_support)).alias("min_support"),

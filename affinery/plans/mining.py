@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,24 +30,27 @@ PREVIEW_BASKETS_PER_ITEMSET = 1_000
 
 @dataclass(frozen=True)
 class RuleModel:
-    """The stored itemsets and rules of one mining run."""
+    """The stored itemsets and rules of one mining run, and the `seconds` that it took."""
 
     thresholds: Thresholds
     itemsets: DataFrame
     rules: DataFrame
     n_itemsets: int
     n_rules: int
+    seconds: float
 
 
 def mine(baskets: DataFrame, thresholds: Thresholds = Thresholds()) -> RuleModel:
     """Mine and store the frequent itemsets and the rules of `baskets`."""
+    started = time.perf_counter()
     itemsets, found = materialize_and_measure(
         frequent_itemsets(baskets, thresholds.min_support), n_itemsets=F.count("*")
     )
     rules, derived = materialize_and_measure(
         derive_rules(itemsets, thresholds.min_confidence), n_rules=F.count("*")
     )
-    return RuleModel(thresholds, itemsets, rules, **found, **derived)
+    seconds = time.perf_counter() - started
+    return RuleModel(thresholds, itemsets, rules, **found, **derived, seconds=seconds)
 
 
 def mine_by_segment(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from affinery.functions.metrics import meets
 from affinery.operators.baskets import collapse_baskets
-from affinery.operators.evaluation import compare_rule_sets, evaluate
-from affinery.operators.recommending import recommend, recommend_top, suggestions
+from affinery.operators.evaluation import compare_rule_sets, evaluate_rules
+from affinery.operators.recommending import recommend_top, suggestions
 from affinery.operators.rules import RULE_KEY, association_rules
 from affinery.operators.splitting import assign_folds, leave_one_out, split_baskets
 from affinery.settings import Split, Thresholds
@@ -88,7 +88,7 @@ def cross_validate(
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(n_folds - 1)), F.col("fold"))
     training = collapse_baskets(folded, ["fold"]).withColumn("fold", F.explode(other_folds))
     rules = materialize(association_rules(training, thresholds, by=["fold"]))
-    scores = evaluate(recommend(leave_one_out(folded), rules, by=["fold"]), by=["fold"])
+    scores = evaluate_rules(leave_one_out(folded), rules, by=["fold"])
     n_rules = rules.groupBy("fold").agg(F.count("*").alias("n_rules"))
     folds = literal_table(baskets.sparkSession, [(fold,) for fold in range(n_folds)], "fold int")
     table = folds.join(scores, "fold", "left").join(n_rules, "fold", "left").fillna(0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from affinery.functions.item_sets import without
 from affinery.functions.metrics import count_quantile, total
 from affinery.operators.baskets import (
+    MAX_LITERAL_ITEMS,
     basket_stats,
     build_baskets,
     filter_min_basket_size,
@@ -24,57 +25,56 @@ from affinery.operators.cleaning import (
     normalize_keys,
     tally_pairs,
 )
-from affinery.operators.joins import Lookup
 from affinery.operators.profiling import audit_counters
 from affinery.operators.pruning import (
-    common_items,
+    Vocabulary,
     drop_outlier_entities,
     entity_item_counts,
     find_outlier_entities,
+    find_vocabulary,
 )
 from affinery.settings import JobSettings, Pruning, Validation
 from affinery.sources.checkpoints import materialize, materialize_and_measure
 from affinery.sources.tables import require_columns
 
-# No basket can outgrow the vocabulary. Up to this many items even a bot's basket is a modest row.
-MAX_VOCABULARY_FOR_DIRECT_BASKETS = 20_000
+# Up to this many items even a bot's basket is a modest row, so it may be built and then dropped.
+MAX_OUTLIER_BASKET = 20_000
 
 
 @dataclass(frozen=True)
 class Activity:
-    """How many items of a `vocabulary` each entity holds, and where the outliers begin."""
+    """The stored `n_items` of each of `n_entities` entities, and where the outliers begin."""
 
-    pairs: DataFrame
-    vocabulary: Lookup | None
     counts: DataFrame
+    n_entities: int
     cutoff: int | None
 
     def outliers(self) -> DataFrame:
         """`(entity_id, n_items, cutoff)` of the suspected bots."""
         return find_outlier_entities(self.counts, self.cutoff)
 
-    def clean_pairs(self) -> DataFrame:
-        """The pairs within the vocabulary that do not belong to an outlier."""
-        return drop_outlier_entities(_within(self.pairs, self.vocabulary), self.outliers())
-
 
 @dataclass(frozen=True)
 class PreparedBaskets:
     """Baskets for mining, with the stages that led to them."""
 
     pruning: Pruning
+    vocabulary: Vocabulary
     activity: Activity
     dominant_items: list
-    without_dominant: DataFrame
+    built: DataFrame
 
     @property
     def baskets(self) -> DataFrame:
-        """`(entity_id, items)` after all four drops."""
-        return filter_min_basket_size(self.without_dominant, self.pruning.min_items)
+        """`(entity_id, items)` after all four drops; `built` has had only the first two."""
+        return filter_min_basket_size(self._without_dominant(), self.pruning.min_items)
 
     def stats(self) -> DataFrame:
         """One row: `n_built`, `n_kept`, `n_removed` and `mean_size`."""
-        return basket_stats(self.without_dominant, self.pruning.min_items)
+        return basket_stats(self._without_dominant(), self.pruning.min_items)
+
+    def _without_dominant(self) -> DataFrame:
+        return self.built.withColumn("items", without(F.col("items"), self.dominant_items))
 
 
 @dataclass(frozen=True)
@@ -116,40 +116,36 @@ def store_audited_pairs(
 
 
 def measure_activity(pairs: DataFrame, pruning: Pruning = Pruning()) -> Activity:
-    """Count each entity's items among stored `pairs`, leaving out the rare items."""
-    vocabulary = _common_vocabulary(pairs, pruning)
-    counts = entity_item_counts(_within(pairs, vocabulary))
-    return _store_activity(pairs, vocabulary, counts, pruning)
+    """Count each entity's items among distinct `pairs` and find the cutoff."""
+    return _store_activity(entity_item_counts(pairs), pruning)
 
 
-def build_clean_baskets(
-    pairs: DataFrame, pruning: Pruning = Pruning(), vocabulary: Lookup | None = None
+def baskets_without_outliers(
+    pairs: DataFrame, n_items: int, pruning: Pruning = Pruning()
 ) -> tuple[DataFrame, Activity]:
-    """Stored baskets without outliers, over `vocabulary` or else over the items that are not rare.
+    """Store the baskets of the ordinary entities in `pairs`, which have at most `n_items` items.
 
-    With a small vocabulary, one shuffle builds all baskets and outliers are filtered afterwards.
-    Otherwise items are counted first, and an outlier's basket is never gathered at all.
+    With few items no basket can be large, so one shuffle builds them all and gives their sizes.
+    Otherwise the items are counted first, and the basket of an extreme outlier is never gathered.
     """
-    vocabulary = vocabulary or _common_vocabulary(pairs, pruning)
-    known = _within(pairs, vocabulary)
-    if vocabulary and vocabulary.n_rows <= MAX_VOCABULARY_FOR_DIRECT_BASKETS:
-        sized = build_baskets(known).withColumn("n_items", F.size("items").cast("long"))
-        activity = _store_activity(pairs, vocabulary, sized, pruning)
-        ordinary = activity.counts.where(F.col("n_items") <= F.lit(activity.cutoff))
-        return ordinary.drop("n_items"), activity
-    activity = _store_activity(pairs, vocabulary, entity_item_counts(known), pruning)
-    return materialize(build_baskets(activity.clean_pairs())), activity
+    if n_items <= MAX_OUTLIER_BASKET:
+        sized = build_baskets(pairs).withColumn("n_items", F.size("items").cast("long"))
+        activity = _store_activity(sized, pruning)
+        baskets = activity.counts.drop("n_items")
+    else:
+        activity = measure_activity(pairs, pruning)
+        extreme = activity.outliers().where(F.col("n_items") > MAX_OUTLIER_BASKET)
+        baskets = materialize(build_baskets(drop_outlier_entities(pairs, extreme)))
+    return baskets.where(F.size("items") <= F.lit(activity.cutoff)), activity
 
 
 def prepare_baskets(pairs: DataFrame, pruning: Pruning = Pruning()) -> PreparedBaskets:
     """From stored `pairs` drop rare items, outliers, dominant items and small baskets, in turn."""
-    built, activity = build_clean_baskets(pairs, pruning)
-    dominant = []
-    if pruning.max_share < 1:
-        found = find_dominant_items(built, pruning.max_share)
-        dominant = sorted(row.item for row in found.collect())
-    stripped = built.withColumn("items", without(F.col("items"), dominant))
-    return PreparedBaskets(pruning, activity, dominant, stripped)
+    vocabulary = find_vocabulary(pairs, pruning.min_entities)
+    common = vocabulary.restrict(pairs)
+    built, activity = baskets_without_outliers(common, vocabulary.items.n_rows, pruning)
+    dominant = _dominant_items(built, vocabulary, activity, pruning)
+    return PreparedBaskets(pruning, vocabulary, activity, dominant, built)
 
 
 def baskets_from_events(events: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
@@ -161,20 +157,21 @@ def clean_log(events: DataFrame, settings: JobSettings = JobSettings()) -> Clean
     """Normalise, validate and fill raw events, then drop repeats, rare items and suspected bots."""
     keyed = fill_missing_attributes(normalize_keys(events, settings.entity_col, settings.item_col))
     pairs, audit = store_audited_pairs(keyed, settings.validation, attribute_columns(keyed))
-    activity = measure_activity(pairs, settings.pruning)
-    return CleanLog(activity.clean_pairs(), audit, cleaning_report(activity, audit["n_rows"]))
+    vocabulary = find_vocabulary(pairs, settings.pruning.min_entities)
+    common = vocabulary.restrict(pairs)
+    activity = measure_activity(common, settings.pruning)
+    report = cleaning_report(vocabulary, activity, audit["n_rows"])
+    return CleanLog(drop_outlier_entities(common, activity.outliers()), audit, report)
 
 
-def cleaning_report(activity: Activity, n_events: int) -> DataFrame:
+def cleaning_report(vocabulary: Vocabulary, activity: Activity, n_events: int) -> DataFrame:
     """One row on what preprocessing removed from a log of `n_events` rows."""
-    n_items = activity.pairs.select("item").distinct().count()
-    n_common = activity.vocabulary.n_rows if activity.vocabulary else n_items
     cutoff, n_rows_before = F.lit(activity.cutoff).cast("long"), F.lit(n_events).cast("long")
     is_outlier = F.col("n_items") > cutoff
     n_rows_after = total(F.when(~is_outlier, F.col("n_items")))
     return activity.counts.agg(
-        F.lit(n_items).cast("long").alias("n_items_before"),
-        F.lit(n_common).cast("long").alias("n_items_after"),
+        F.lit(vocabulary.n_seen).cast("long").alias("n_items_before"),
+        F.lit(vocabulary.items.n_rows).cast("long").alias("n_items_after"),
         cutoff.alias("cutoff"),
         F.count_if(is_outlier).alias("n_outliers"),
         n_rows_before.alias("n_rows_before"),
@@ -183,18 +180,25 @@ def cleaning_report(activity: Activity, n_events: int) -> DataFrame:
     )
 
 
-def _common_vocabulary(pairs: DataFrame, pruning: Pruning) -> Lookup | None:
-    """The items that are not rare, or None if the settings let every item stay."""
-    return common_items(pairs, pruning.min_entities) if pruning.min_entities > 1 else None
-
+def _store_activity(counts: DataFrame, pruning: Pruning) -> Activity:
+    cutoff = count_quantile("n_items", pruning.outlier_quantile, pruning.quantile_error)
+    stored, measured = materialize_and_measure(counts, n_entities=F.count("*"), cutoff=cutoff)
+    return Activity(stored, **measured)
 
-def _within(pairs: DataFrame, vocabulary: Lookup | None) -> DataFrame:
-    return vocabulary.join_to(pairs, ["item"], "left_semi") if vocabulary else pairs
 
+def _dominant_items(
+    built: DataFrame, vocabulary: Vocabulary, activity: Activity, pruning: Pruning
+) -> list:
+    """The items in more than `max_share` of the `built` baskets.
 
-def _store_activity(
-    pairs: DataFrame, vocabulary: Lookup | None, counts: DataFrame, pruning: Pruning
-) -> Activity:
-    cutoff = count_quantile("n_items", pruning.outlier_quantile, pruning.quantile_error)
-    stored, measured = materialize_and_measure(counts, cutoff=cutoff)
-    return Activity(pairs, vocabulary, stored, measured["cutoff"])
+    The outliers are a known small part of the entities, so the holders counted before their removal
+    decide it for most items. The baskets are read again only if an item is too close to call.
+    """
+    max_outliers = (1 - pruning.outlier_quantile + pruning.quantile_error) * activity.n_entities + 1
+    surely_not = pruning.max_share * (activity.n_entities - max_outliers)
+    suspects = vocabulary.items.table.where(F.col("n_entities") > surely_not)
+    found = suspects.orderBy("item").take(MAX_LITERAL_ITEMS + 1)
+    too_close = any(row.n_entities <= surely_not + max_outliers for row in found)
+    if too_close or len(found) > MAX_LITERAL_ITEMS:
+        found = find_dominant_items(built, pruning.max_share).collect()
+    return sorted(row.item for row in found)

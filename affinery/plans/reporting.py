@@ -1,4 +1,4 @@
-"""Readable text for people. Only single rows and top lists are fetched from Spark."""
+"""A run as readable text and as tables. Only single rows and top lists are fetched from Spark."""
 
 from __future__ import annotations
 
@@ -6,8 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from affinery.operators.rules import best_rule, format_recommendations, rank_readable_rules
+from affinery.operators.rules import (
+    best_rule,
+    flag_quality_rules,
+    format_recommendations,
+    rank_readable_rules,
+)
 from affinery.plans.affinity_job import AffinityRun
+from affinery.plans.mining import attempts_table
 from affinery.plans.preparation import cleaning_report
 
 NO_RULES = "No rule qualifies. Looser quality or pruning thresholds may bring some out."
@@ -48,20 +54,44 @@ def render_report(run: AffinityRun) -> str:
         for number, model in enumerate(run.attempts, start=1)
     ]
     best = best_rule(run.quality_rules).first()
+    mining_times = ", ".join(f"{model.seconds:.1f} s" for model in run.attempts)
     sections = {
         "Input": render_figures(shape),
         "Schema": render_figures(dict(run.events.dtypes)),
         "Invalid rows (counters overlap)": render_figures(audit),
-        "Cleaning": render_row(cleaning_report(run.prepared.activity, shape["n_rows"])),
+        "Cleaning": render_row(_cleaning(run)),
         "Dominant items": _render_value(run.prepared.dominant_items),
         "Mining attempts": "\n".join(attempts),
         "Top rules": render_top_rules(rank_readable_rules(run.quality_rules, run.settings.top_k)),
         "Best rule": render_figures(best.asDict()) if best else NO_RULES,
         "Summary": render_row(run.summary),
+        "Time": f"{run.seconds:.1f} s in all; mining took {mining_times}",
     }
     return "\n\n".join(f"## {title}\n{body}" for title, body in sections.items())
 
 
+def save_run(run: AffinityRun, folder: str) -> None:
+    """Write the run's results as Parquet tables into `folder`. None of them may exist yet.
+
+    `summary` comes last, so a folder that has it is complete.
+    """
+    tables = {
+        "cleaning": _cleaning(run),
+        "attempts": attempts_table(run.attempts),
+        "itemsets": run.model.itemsets,
+        "rules": flag_quality_rules(run.model.rules, run.settings.quality),
+        "top_rules": rank_readable_rules(run.quality_rules, run.settings.top_k),
+        "predictions": run.predictions(),
+        "summary": run.summary,
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+
+
+def _cleaning(run: AffinityRun) -> DataFrame:
+    return cleaning_report(run.prepared.vocabulary, run.prepared.activity, run.audit["n_rows"])
+
+
 def _render_value(value: object) -> str:
     if value is None or value == []:
         return "none"

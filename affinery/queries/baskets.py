@@ -20,8 +20,7 @@ log = logging.getLogger(__name__)
 
 def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned viewer's categories, with dominant ones and one-item baskets still in."""
-    built, _ = preparation.build_clean_baskets(genre_pairs(spark, data_dir))
-    return built
+    return preparation.prepare_baskets(genre_pairs(spark, data_dir)).built
 
 
 def find_dominant_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,13 +115,13 @@ def approx_activity_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_outlier_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspected bots."""
-    return preparation.measure_activity(genre_pairs(spark, data_dir)).outliers()
+    return preparation.measure_activity(prune_rare_items(spark, data_dir)).outliers()
 
 
 def drop_outlier_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of viewer and category without rare categories and suspected bots."""
-    activity = preparation.measure_activity(genre_pairs(spark, data_dir))
-    return activity.clean_pairs().select("entity_id", "item")
+    common = prune_rare_items(spark, data_dir)
+    return pruning.drop_outlier_entities(common, preparation.measure_activity(common).outliers())
 
 
 def clean_watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many categories, suspected bots and rows preprocessing removes."""
     keyed = cleaning.normalize_keys(watch_log(spark, data_dir))
     pairs, audit = preparation.store_audited_pairs(keyed)
-    return preparation.cleaning_report(preparation.measure_activity(pairs), audit["n_rows"])
+    vocabulary = pruning.find_vocabulary(pairs)
+    activity = preparation.measure_activity(vocabulary.restrict(pairs))
+    return preparation.cleaning_report(vocabulary, activity, audit["n_rows"])
 
 
 def prune_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from affinery.operators.rules import (
     measure_rules,
 )
 from affinery.operators.splitting import (
+    leave_latest_out,
     leave_one_out,
     mark_training,
     split_baskets,
@@ -29,6 +30,7 @@ from affinery.plans.reporting import render_row
 from affinery.queries.inputs import (
     delivered_events,
     genre_baskets,
+    genre_events,
     genre_pairs,
     genre_rules_and_test,
 )
@@ -54,7 +56,17 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and hit rate of all mined rules."""
-    return evaluation.evaluate(holdout_predictions(spark, data_dir))
+    rules, test = genre_rules_and_test(spark, data_dir)
+    return evaluation.evaluate_rules(leave_one_out(test), rules)
+
+
+def evaluate_latest_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same scores when each test viewer's most recently started category is the hidden one."""
+    plays = genre_events(spark, data_dir).groupBy("entity_id", "item")
+    started = materialize(plays.agg(F.min("played_at").alias("started_at")))
+    training, test = split_baskets(prepare_baskets(started).baskets)
+    cases = materialize(leave_latest_out(test, started))
+    return evaluation.evaluate_rules(cases, association_rules(training))
 
 
 def coverage(spark: SparkSession, data_dir: str) -> DataFrame:

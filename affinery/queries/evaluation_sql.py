@@ -30,12 +30,25 @@ HOLDOUT_PREDICTIONS_SQL = f"""
     WITH RECURSIVE {TRAINING_RULES}, {OFFERS}
     SELECT c.*, {PREDICTION} FROM cases c LEFT JOIN offers USING (entity_id) GROUP BY ALL"""
 
-EVALUATE_RECOMMENDER_SQL = f"""
-    WITH RECURSIVE {TRAINING_RULES}, {OFFERS}
+ALL_SCORES = f"""
     SELECT (SELECT count(*) FROM cases) AS n_test, count(DISTINCT entity_id) AS n_covered,
            count(DISTINCT entity_id) FILTER (item = held_out) AS n_hit, {scores("true")}
     FROM offers"""
 
+EVALUATE_RECOMMENDER_SQL = f"WITH RECURSIVE {TRAINING_RULES}, {OFFERS} {ALL_SCORES}"
+
+EVALUATE_LATEST_ITEM_SQL = f"""
+    WITH RECURSIVE {TRAINING_RULES},
+    started AS (
+        SELECT entity_id, item, min(played_at) AS started_at FROM {valid("watch_log")} GROUP BY ALL)
+    FROM (
+        WITH cases AS (
+            SELECT entity_id, [x FOR x IN test.items IF x <> item] AS items, item AS held_out
+            FROM test JOIN started USING (entity_id) WHERE list_contains(test.items, item)
+            QUALIFY row_number() OVER (
+                PARTITION BY entity_id ORDER BY started_at DESC NULLS LAST, item DESC) = 1),
+        {OFFERS} {ALL_SCORES})"""
+
 COVERAGE_SQL = f"SELECT n_test, n_covered, coverage FROM ({EVALUATE_RECOMMENDER_SQL})"
 
 HIT_RATE_SQL = f"SELECT n_test, n_hit, hit_rate FROM ({EVALUATE_RECOMMENDER_SQL})"

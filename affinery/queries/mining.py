@@ -16,7 +16,11 @@ from affinery.operators.recommending import baskets_for_rules
 from affinery.operators.sessions import sessionize
 from affinery.operators.splitting import split_baskets
 from affinery.plans import mining
-from affinery.plans.preparation import baskets_from_events, build_clean_baskets, prepare_baskets
+from affinery.plans.preparation import (
+    baskets_from_events,
+    baskets_without_outliers,
+    prepare_baskets,
+)
 from affinery.plans.reporting import render_top_rules
 from affinery.queries.inputs import (
     curated_rules,
@@ -117,6 +121,15 @@ def non_redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.drop_redundant_rules(materialize(rules.filter_quality_rules(mined)))
 
 
+def rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which quality rules are too strong to be chance, given how many rules were looked at."""
+    mined, size = materialize_and_measure(
+        rules.association_rules(genre_baskets(spark, data_dir)), n_rules=F.count("*")
+    )
+    tested = rules.flag_significant_rules(rules.filter_quality_rules(mined), size["n_rules"])
+    return tested.withColumn("evidence", F.round("evidence", 3))
+
+
 def search_support_for_rule_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts that find the strictest support with ten quality rules. Stores those rules."""
     attempts, quality_rules = mining.search_support(genre_baskets(spark, data_dir))
@@ -180,7 +193,8 @@ def related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("content_id").alias("item"), normalized_name(F.col("category_name")).alias("genre")
     )
     genres = Lookup(catalog.where(F.col("genre") != ""))
-    baskets, _ = build_clean_baskets(title_pairs(spark, data_dir), vocabulary=genres)
+    on_offer = genres.join_to(title_pairs(spark, data_dir), ["item"], "left_semi")
+    baskets, _ = baskets_without_outliers(on_offer, genres.n_rows)
     related = cooccurrence.related_items(baskets, genres)
     return related.withColumnsRenamed({"item": "content_id", "related_item": "related_id"})
 

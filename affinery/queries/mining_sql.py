@@ -78,6 +78,18 @@ NON_REDUNDANT_RULES_SQL = f"""
           AND len(simpler.antecedent) < len(r.antecedent)
           AND list_has_all(r.antecedent, simpler.antecedent))"""
 
+RULE_SIGNIFICANCE_SQL = f"""
+    WITH RECURSIVE {GENRE_RULES},
+    weighed AS (
+        SELECT r.*, c.freq / c.n AS base_rate, a.freq * (
+            confidence * ln(confidence / base_rate) + CASE WHEN confidence = 1 THEN 0
+            ELSE (1 - confidence) * ln((1 - confidence) / (1 - base_rate)) END) AS divergence
+        FROM {QUALITY_RULES} r
+        JOIN itemsets a ON a.items = antecedent JOIN itemsets c ON c.items = consequent)
+    SELECT {RULE_COLUMNS}, round(divergence, 3) AS evidence,
+           exp(-divergence) * (SELECT count(*) FROM rules) <= 0.05 AS is_significant
+    FROM weighed"""
+
 SEARCH_SUPPORT_FOR_RULE_COUNT_SQL = f"""
     WITH RECURSIVE {GENRE_BASKETS}, {mining("baskets", support=0.5**13)},
     halvings AS (SELECT k::INTEGER AS attempt, pow(0.5, k) AS min_support FROM range(1, 14) r(k)),

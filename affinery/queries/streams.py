@@ -50,7 +50,8 @@ def stream_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rule_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules as published after the last arrival."""
     table = rule_table(spark, scratch_path(spark, "quality-rules"))
-    track_quality_rules(stream_table(spark, data_dir, "watch_log"), table).awaitTermination()
+    events = stream_table(spark, data_dir, "watch_log", max_bytes=None)
+    track_quality_rules(events, table).awaitTermination()
     return table.read()
 
 

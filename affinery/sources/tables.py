@@ -16,16 +16,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream of its present and future files."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """The same table as a stream of its present and future files, `max_bytes` at a time."""
     return (
         spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        .options(**batch_size_options(max_bytes))
         # The file source takes a single file only through a glob pattern, hence the braces.
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
 
 
+def batch_size_options(max_bytes: int | None) -> dict[str, int]:
+    """Options of a file stream. Without `max_bytes` a micro-batch takes all that is waiting."""
+    return {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+
+
 def require_columns(columns: Sequence[str], required: Iterable[str]) -> None:
     """Stop with the names of the `required` columns that are absent. Case does not matter."""
     present = {name.lower() for name in columns}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from affinery.settings import CATEGORY_COLUMN, VIEWER_COLUMN
-from affinery.sources.tables import MAX_BYTES_PER_BATCH, require_columns
+from affinery.sources.tables import MAX_BYTES_PER_BATCH, batch_size_options, require_columns
 
 # One record per line; a quote inside a quoted field is doubled and backslashes mean nothing.
 CSV_OPTIONS = {
@@ -78,10 +78,13 @@ def read_watch_csv(
 
 
 def stream_watch_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str = WATCH_CSV_SCHEMA
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str = WATCH_CSV_SCHEMA,
+    max_bytes: int | None = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
-    """The records of every CSV file that is in the folder or arrives there."""
-    reader = spark.readStream.options(**CSV_OPTIONS, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+    """The records of every CSV file that is in the folder or arrives, `max_bytes` at a time."""
+    reader = spark.readStream.options(**CSV_OPTIONS, **batch_size_options(max_bytes))
     return reader.schema(schema).csv(path)
 
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from affinery.functions.item_sets import collect_item_set, set_union
-from affinery.operators.upserts import with_stored_row
+from affinery.functions.item_sets import collect_item_set
 from affinery.plans.preparation import valid_events
 from affinery.settings import JobSettings
-from affinery.sources.checkpoints import materialize
 from affinery.sources.tables import literal_table
 from affinery.sources.versioned import VersionedTable
 from affinery.streaming.sinks import start_into_table
@@ -43,33 +41,13 @@ def track_baskets(
 ) -> StreamingQuery:
     """Keep `(entity_id, items, n_rows, last_played_at)` current in a `basket_table`.
 
-    The table is the only state. A micro-batch writes just the baskets that it touches.
+    The baskets are the stream's state, so a micro-batch reads and writes just those that it touches.
+    Each task folds its own plays first, so a shared id arrives as one row per task.
     """
-
-    def upsert_baskets(batch: DataFrame, tag: str) -> None:
-        baskets = _summarize(batch)
-        if table.exists():
-            baskets = with_stored_row(materialize(baskets), table).select(
-                "entity_id",
-                set_union("items", "stored.items").alias("items"),
-                (F.col("n_rows") + F.coalesce("stored.n_rows", F.lit(0))).alias("n_rows"),
-                F.greatest("last_played_at", "stored.last_played_at").alias("last_played_at"),
-            )
-        table.upsert(baskets, tag)
-
-    plays = valid_events(events, settings).select("entity_id", "item", "played_at")
-    return start_into_table(plays, table, upsert_baskets, interval)
-
-
-def _summarize(plays: DataFrame) -> DataFrame:
-    """A row per entity. Repeats are folded per item first, so a shared id's plays never meet."""
-    return (
-        plays.groupBy("entity_id", "item")
-        .agg(F.count("*").alias("n_rows"), F.max("played_at").alias("played_at"))
-        .groupBy("entity_id")
-        .agg(
-            collect_item_set("item").alias("items"),
-            F.sum("n_rows").alias("n_rows"),
-            F.max("played_at").alias("last_played_at"),
-        )
+    plays = valid_events(events, settings)
+    baskets = plays.groupBy("entity_id").agg(
+        collect_item_set("item").alias("items"),
+        F.count("*").alias("n_rows"),
+        F.max("played_at").alias("last_played_at"),
     )
+    return start_into_table(baskets, table, table.upsert, interval)

@@ -28,7 +28,8 @@ def track_quality_rules(
 
     New rows can move every pruning threshold, so the distinct pairs are kept unpruned beside the
     rules and mined afresh. Rules that no longer qualify vanish and dropped ones can return. Past
-    events are never read again, but choose an `interval` that leaves time for a mining run.
+    events are never read again, but every micro-batch costs a mining run: leave time for it in
+    `interval`, and do not limit the batch size, so that a backlog is mined only once.
     """
     pairs = VersionedTable(table.spark, f"{table.path}/pairs")
 

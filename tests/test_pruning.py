@@ -30,7 +30,7 @@ def pairs(spark):
 @pytest.fixture(params=["small vocabulary", "large vocabulary"])
 def either_vocabulary(request, monkeypatch):
     if request.param == "large vocabulary":
-        monkeypatch.setattr(preparation, "MAX_VOCABULARY_FOR_DIRECT_BASKETS", 0)
+        monkeypatch.setattr(preparation, "MAX_OUTLIER_BASKET", 0)
 
 
 def test_an_item_with_exactly_the_minimum_stays(pairs):
@@ -39,10 +39,13 @@ def test_an_item_with_exactly_the_minimum_stays(pairs):
 
 
 def test_only_entities_strictly_above_the_cutoff_are_outliers(pairs, either_join):
-    activity = preparation.measure_activity(pairs)
+    vocabulary = pruning.find_vocabulary(pairs)
+    common = vocabulary.restrict(pairs)
+    activity = preparation.measure_activity(common)
     assert rows(activity.outliers()) == [("bot", 5, 3)]
-    assert activity.clean_pairs().count() == 469
-    assert rows(preparation.cleaning_report(activity, 1000)) == [(6, 5, 3, 1, 1000, 469, 0.469)]
+    assert pruning.drop_outlier_entities(common, activity.outliers()).count() == 469
+    report = preparation.cleaning_report(vocabulary, activity, 1000)
+    assert rows(report) == [(6, 5, 3, 1, 1000, 469, 0.469)]
 
 
 @pytest.mark.parametrize(("n", "cutoff"), [(0, None), (1, 1), (99, 99), (100, 99), (101, 100)])
@@ -68,7 +71,8 @@ def test_a_loose_quantile_keeps_the_bot(pairs):
 def test_no_pairs_give_no_baskets(pairs, either_vocabulary):
     prepared = preparation.prepare_baskets(pairs.limit(0))
     assert rows(prepared.stats()) == [(0, 0, 0, None)]
-    assert rows(preparation.cleaning_report(prepared.activity, 0)) == [(0, 0, None, 0, 0, 0, None)]
+    report = preparation.cleaning_report(prepared.vocabulary, prepared.activity, 0)
+    assert rows(report) == [(0, 0, None, 0, 0, 0, None)]
 
 
 @pytest.mark.parametrize("n_unknown", [0, baskets.MAX_LITERAL_ITEMS])
