@@ -1,4 +1,4 @@
-"""Dividing baskets into training and test data."""
+"""Dividing entities into samples, folds, and training and test data."""
 
 from __future__ import annotations
 
@@ -50,6 +50,12 @@ def split_baskets(baskets: DataFrame, split: Split = Split()) -> tuple[DataFrame
     return training_and_test(mark_training(baskets, split))
 
 
+def sample_entities(rows: DataFrame, fraction: float, seed: int = Split.seed) -> DataFrame:
+    """All rows of about `fraction` of the entities. A hash draws them, so a retry draws alike."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "entity_id"), F.lit(2**52)) / 2**52
+    return rows.where(draw < fraction)
+
+
 def assign_folds(baskets: DataFrame, n_folds: int, seed: int = Split.seed) -> DataFrame:
     """Add `fold`, from 0, by cutting the hash buckets into `n_folds` equal ranges."""
     fold = F.floor(hash_bucket(seed) * n_folds / HASH_BUCKETS)

@@ -1,4 +1,4 @@
-"""Mining runs: per segment, with thresholds of their own choosing, or on a sample."""
+"""Mining runs: at given thresholds, per segment, or with thresholds of their own choosing."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from affinery.functions.metrics import is_quality
 from affinery.operators.itemsets import frequent_itemsets
 from affinery.operators.rules import association_rules, derive_rules, filter_quality_rules
 from affinery.plans.preparation import prepare_baskets, store_pairs
-from affinery.settings import FALLBACK_LADDER, JobSettings, Quality, Split, Thresholds
+from affinery.settings import FALLBACK_LADDER, JobSettings, Quality, Thresholds
 from affinery.sources.checkpoints import materialize_and_measure
 from affinery.sources.tables import literal_table
 
@@ -23,10 +23,6 @@ log = logging.getLogger(__name__)
 # Rules mined at one support answer all stricter ones, so one mining covers this many halvings.
 HALVINGS_PER_MINING = 5
 
-# A preview samples until an itemset at the threshold is expected in this many baskets. Its support
-# then has a relative standard error of about 3%.
-PREVIEW_BASKETS_PER_ITEMSET = 1_000
-
 
 @dataclass(frozen=True)
 class RuleModel:
@@ -133,22 +129,6 @@ def search_support(
     )
 
 
-def preview_itemsets(
-    baskets: DataFrame, min_support: float = Thresholds.min_support, seed: int = Split.seed
-) -> DataFrame:
-    """`(items, approx_support)`, mined from a sample whose size depends on `min_support` alone.
-
-    The mining cost thus stops growing with the data. Fewer baskets than that are mined exactly.
-    Baskets are drawn by a hash of `entity_id`, so a retried task draws the same ones.
-    """
-    expected_at_threshold = baskets.count() * min_support
-    if expected_at_threshold > PREVIEW_BASKETS_PER_ITEMSET:
-        draw = F.pmod(F.xxhash64(F.lit(seed), "entity_id"), F.lit(2**52)) / 2**52
-        baskets = baskets.where(draw < PREVIEW_BASKETS_PER_ITEMSET / expected_at_threshold)
-    approx_support = (F.col("freq") / F.col("n_baskets")).alias("approx_support")
-    return frequent_itemsets(baskets, min_support).select("items", approx_support)
-
-
 def _count_rules_at(
     baskets: DataFrame, supports: Sequence[float], min_confidence: float, quality: Quality
 ) -> tuple[DataFrame, dict[float, list[int]]]:

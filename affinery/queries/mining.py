@@ -21,6 +21,7 @@ from affinery.plans.preparation import (
     baskets_without_outliers,
     prepare_baskets,
 )
+from affinery.plans.preview import preview_itemsets
 from affinery.plans.reporting import render_top_rules
 from affinery.queries.inputs import (
     curated_rules,
@@ -53,8 +54,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the frequent category sets and their supports, from a sample of the baskets."""
-    return mining.preview_itemsets(genre_baskets(spark, data_dir))
+    """A preview of the frequent category sets and their supports, from a sample of the viewers."""
+    return preview_itemsets(genre_events(spark, data_dir))
 
 
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

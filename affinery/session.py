@@ -14,7 +14,14 @@ RECOMMENDED_CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression triples the time spent building plans.
+    # Counting the state's rows for the progress metrics costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One job compiles more classes than the default 100, and its loops would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Pairs and baskets compress so well that a fraction of a megabyte is already worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -89,7 +89,11 @@ class VersionedTable:
         version = F.lit(self._next_version()).cast("long")
         self._commit(rows.withColumns({"_version": version, "_deleted": deleted}), "upsert", tag)
         if len(self._live_folders("upsert")) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the appends or upserts into one full copy, which is cheaper to read."""
+        self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
         """The data folders that only readers of older versions need, for a retention job."""

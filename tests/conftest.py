@@ -16,7 +16,8 @@ def spark():
     # A zone with daylight saving shows up any step that treats stored times as local ones.
     config["spark.sql.session.timeZone"] = "America/New_York"
     config["spark.driver.memory"] = "6g"
-    session = build_session("local[*]", config)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,7 +1,9 @@
 """Small tables, plain-Python versions of the computations, and comparison helpers."""
 
 import contextlib
+import hashlib
 import io
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -77,6 +79,23 @@ def random_baskets(seed, n_baskets=200, n_items=12, max_size=6):
     }
 
 
+def brute_force_baskets(watched, min_entities=50, quantile="0.99", max_share="0.7"):
+    """Each entity's sorted items after the four drops."""
+    holders = Counter(item for items in watched.values() for item in items)
+    common = {e: [i for i in items if holders[i] >= min_entities] for e, items in watched.items()}
+    sizes = sorted(len(items) for items in common.values() if items)
+    cutoff = sizes[math.ceil(Fraction(quantile) * len(sizes)) - 1] if sizes else 0
+    built = {entity: items for entity, items in common.items() if 0 < len(items) <= cutoff}
+    holders = Counter(item for items in built.values() for item in items)
+    limit = Fraction(max_share) * len(built)
+    kept = {e: sorted(i for i in items if holders[i] <= limit) for e, items in built.items()}
+    return {entity: items for entity, items in kept.items() if len(items) >= 2}
+
+
+def is_hashed_to_training(entity):
+    return int(hashlib.md5(f"42:{entity}".encode()).hexdigest()[:8], 16) % 10_000 < 8000
+
+
 def brute_force_itemsets(baskets, min_support):
     counts = Counter(
         subset

@@ -48,6 +48,13 @@ def test_uncovered_cases_count_against_the_hit_rate(cases, rules):
     assert rows(evaluation.evaluate(predictions.limit(0))) == [(0, 0, 0, 0.0, 0.0)]
 
 
+def test_rules_score_the_same_without_predictions(cases, rules, either_join):
+    twice = cases.union(cases)
+    assert rows(evaluation.evaluate_rules(twice, rules)) == [(12, 10, 6, 5 / 6, 3 / 6)]
+    assert rows(evaluation.evaluate_rules(cases, rules.limit(0))) == [(6, 0, 0, 0.0, 0.0)]
+    assert rows(evaluation.evaluate_rules(cases.limit(0), rules)) == [(0, 0, 0, 0.0, 0.0)]
+
+
 def test_rule_sets_are_scored_side_by_side(cases, rules):
     rule_sets = {
         ("all",): F.lit(True),

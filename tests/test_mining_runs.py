@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from affinery.operators.itemsets import frequent_itemsets
 from affinery.plans import mining
 from affinery.settings import Quality
 from tests.support import baskets_of, brute_force_rules, random_baskets, rows
@@ -35,17 +34,3 @@ def test_the_support_search_matches_mining_at_every_step(spark, n_wanted):
     )
     assert rows(attempts) == expected
     assert rows(delivered) == quality
-
-
-def test_a_preview_from_a_sample_stays_close_to_the_true_supports(spark):
-    def sometimes(item, one_in):
-        return F.when(F.pmod(F.xxhash64("id", F.lit(item)), F.lit(one_in)) == 0, item)
-
-    chances = {"a": 2, "b": 3, "c": 5, "d": 9, "e": 20, "f": 45}
-    items = F.array_compact(F.array(*(sometimes(*chance) for chance in chances.items())))
-    baskets = spark.range(600_000).select(F.col("id").alias("entity_id"), items.alias("items"))
-    exact = {items: freq / n for items, freq, n in rows(frequent_itemsets(baskets, 0.005))}
-    preview = dict(rows(mining.preview_itemsets(baskets, 0.01)))
-    assert {items for items, support in exact.items() if support >= 0.02} <= set(preview)
-    assert preview == pytest.approx({items: exact[items] for items in preview}, rel=0.15)
-    assert preview[("a",)] != exact[("a",)]

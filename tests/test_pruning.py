@@ -1,11 +1,22 @@
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from affinery.operators import baskets, pruning
+from affinery.operators.joins import BROADCAST_LIMIT_KEY
 from affinery.plans import preparation
 from affinery.settings import Pruning
-from tests.support import baskets_of, frozen, pairs_of, random_baskets, rows
+from tests.support import (
+    baskets_of,
+    brute_force_baskets,
+    frozen,
+    pairs_of,
+    plan,
+    random_baskets,
+    rows,
+)
 
 # Who holds what, chosen to sit on the boundaries. A bot holds all but the rare item.
 HOLDERS = {
@@ -38,6 +49,16 @@ def test_an_item_with_exactly_the_minimum_stays(pairs):
     assert dict(rows(kept)) == {"news": 181, "movies": 141, "vlog": 51, "sports": 51, "kids": 50}
 
 
+def test_a_large_vocabulary_shuffles_only_the_long_tail(spark, pairs, no_broadcast, monkeypatch):
+    monkeypatch.setattr(pruning, "POPULAR_SHARE", 0.2)
+    vocabulary = pruning.find_vocabulary(pairs)
+    spark.conf.set(BROADCAST_LIMIT_KEY, vocabulary.items.metrics["n_bytes"] - 1)
+    common = vocabulary.restrict(pairs).select(pairs.columns)
+    assert "BroadcastHashJoin LeftSemi" in plan(common)
+    assert "SortMergeJoin LeftSemi" in plan(common)
+    assert rows(common) == rows(pairs.where("item != 'rare'"))
+
+
 def test_only_entities_strictly_above_the_cutoff_are_outliers(pairs, either_join):
     vocabulary = pruning.find_vocabulary(pairs)
     common = vocabulary.restrict(pairs)
@@ -61,6 +82,40 @@ def test_an_item_in_exactly_the_maximum_share_stays(pairs, either_vocabulary, ei
     assert sizes == {("kids", "movies"): 49, ("sports", "vlog"): 40}
 
 
+@pytest.mark.parametrize(
+    ("n_ordinary_holders", "bots_hold_it", "dominant"),
+    [(63, True, []), (64, False, ["news"]), (85, True, ["news"]), (30, True, [])],
+)
+def test_dominance_is_judged_without_the_bots(spark, n_ordinary_holders, bots_hold_it, dominant):
+    watched = {f"u{i}": ["news" if i < n_ordinary_holders else f"own {i}"] for i in range(90)}
+    watched |= {f"bot {i}": ["art", "news" if bots_hold_it else "golf"] for i in range(10)}
+    limits = Pruning(min_entities=1, outlier_quantile=0.9)
+    assert preparation.prepare_baskets(pairs_of(spark, watched), limits).dominant_items == dominant
+
+
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(
+    seed=st.integers(0, 1000),
+    min_entities=st.sampled_from([1, 15]),
+    quantile=st.sampled_from(["0.5", "0.9", "1"]),
+    max_share=st.sampled_from(["0.3", "0.6", "1"]),
+)
+def test_the_four_drops_match_brute_force(spark, seed, min_entities, quantile, max_share):
+    watched = random_baskets(seed, n_items=20)
+    limits = Pruning(min_entities, float(quantile), max_share=float(max_share))
+    prepared = preparation.prepare_baskets(pairs_of(spark, watched), limits)
+    expected = brute_force_baskets(watched, min_entities, quantile, max_share)
+    assert rows(prepared.baskets) == frozen(expected.items())
+
+
+def test_moderate_and_extreme_outliers_go_alike(spark, monkeypatch):
+    monkeypatch.setattr(preparation, "MAX_OUTLIER_BASKET", 5)
+    ordinary = {f"u{i}": ["art", f"own {i}"] for i in range(300)}
+    outliers = {f"bot {size}": [f"tag {i}" for i in range(size)] for size in (3, 5, 6)}
+    built, _ = preparation.baskets_without_outliers(pairs_of(spark, ordinary | outliers), 1000)
+    assert rows(built) == frozen(ordinary.items())
+
+
 def test_a_loose_quantile_keeps_the_bot(pairs):
     prepared = preparation.prepare_baskets(pairs, Pruning(quantile_error=0.01))
     assert prepared.activity.cutoff == 5

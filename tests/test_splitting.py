@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +39,21 @@ def test_the_last_item_by_code_point_is_hidden(spark):
     table = baskets_of(spark, {"a": ["zoo", "éveil", "art"], "b": ["art"], "c": []})
     expected = [("a", ["art", "zoo"], "éveil"), ("b", [], "art"), ("c", [], None)]
     assert rows(splitting.leave_one_out(table)) == frozen(expected)
+
+
+def test_the_item_taken_up_last_is_hidden(spark):
+    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    times = {"dated": [late, early], "tied": [late, late], "partly": [early, None]}
+    times["undated"] = [None, None]
+    started = [(e, item, at) for e in times for item, at in zip(["art", "zoo"], times[e], strict=True)]
+    started.append(("partly", "pruned", late))
+    cases = splitting.leave_latest_out(
+        baskets_of(spark, {entity: ["art", "zoo"] for entity in times}),
+        spark.createDataFrame(started, "entity_id string, item string, started_at timestamp_ntz"),
+    )
+    assert rows(cases) == [
+        ("dated", ("zoo",), "art"),
+        ("partly", ("zoo",), "art"),
+        ("tied", ("art",), "zoo"),
+        ("undated", ("art",), "zoo"),
+    ]

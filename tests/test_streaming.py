@@ -177,6 +177,21 @@ def test_a_pair_is_appended_once_however_late_it_repeats(spark, tmp_path, run_wi
     assert rows(stored) == frozen([("007", "kids"), ("7", "kids"), ("u1", "art")])
 
 
+@pytest.mark.parametrize(("max_bytes", "n_batches"), [(1, 2), (None, 1)])
+def test_a_backlog_gives_the_same_baskets_however_it_is_cut(
+    spark, tmp_path, path, max_bytes, n_batches
+):
+    for records in (FIRST, LATE):
+        arrived = spark.createDataFrame(records, PLAYS).coalesce(1)
+        arrived.write.mode("append").parquet(str(tmp_path / "input.parquet"))
+    backlog = stream_table(spark, str(tmp_path), "input", max_bytes)
+    query = track_baskets(backlog, basket_table(spark, path))
+    query.awaitTermination()
+    assert query.lastProgress.batchId + 1 == n_batches
+    counts = basket_table(spark, path).read().select("entity_id", "n_rows")
+    assert rows(counts) == [("u1", 3), ("u2", 2), ("u3", 1), ("u4", 1)]
+
+
 def test_with_an_interval_a_stream_keeps_running(spark, arrive, path):
     query = track_baskets(arrive(FIRST), basket_table(spark, path), interval="100 milliseconds")
     try:

@@ -35,6 +35,16 @@ def test_replacing_leaves_earlier_readers_their_version(spark, tmp_path, frame):
     assert [Path(folder).is_dir() for folder in reopened.superseded_folders()] == [True, True]
 
 
+def test_compacting_keeps_rows_and_tags(spark, tmp_path, frame):
+    table = VersionedTable(spark, str(tmp_path))
+    table.append(frame(a=1), "first")
+    table.append(frame(a=1), "second")
+    table.compact()
+    assert rows(table.read()) == [("a", 1), ("a", 1)]
+    assert table.has("first")
+    assert len(table.superseded_folders()) == 2
+
+
 def test_a_failed_write_is_never_seen(spark, tmp_path, frame):
     table = VersionedTable(spark, str(tmp_path))
     table.replace(frame(a=1))
