@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from affinery.operators.joins import Lookup, shuffle_join
+from affinery.operators.joins import Lookup
 from affinery.sources.versioned import VersionedTable
 
 
-def with_stored_row(changes: DataFrame, table: VersionedTable) -> DataFrame:
-    """Add the row of `table` with the same key as the struct `stored`, null for a new key.
-
-    The table is first narrowed to the changed keys, so a small change does not shuffle it. Reads
-    `changes` twice.
-    """
+def touched_rows(table: VersionedTable, changes: DataFrame) -> DataFrame:
+    """The rows of `table` whose key occurs in `changes`. A small change does not shuffle it."""
     changed_keys = Lookup(changes.select(table.keys).distinct())
-    touched = changed_keys.join_to(table.read(), table.keys, "left_semi")
-    stored = touched.select(*table.keys, F.struct("*").alias("stored"))
-    return shuffle_join(changes, stored, table.keys, "left")
+    return changed_keys.join_to(table.read(), table.keys, "left_semi")

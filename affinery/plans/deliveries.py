@@ -11,10 +11,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from affinery.functions.item_sets import is_subset, set_union
+from affinery.functions.item_sets import collect_item_set
 from affinery.operators.baskets import build_baskets
 from affinery.operators.cleaning import dedupe_pairs
-from affinery.operators.upserts import with_stored_row
+from affinery.operators.joins import shuffle_join
+from affinery.operators.upserts import touched_rows
 from affinery.sources.checkpoints import materialize
 from affinery.sources.versioned import VersionedTable
 
@@ -61,29 +62,27 @@ def _tag(batch_no: int) -> str:
 
 
 def _baskets_after_each_batch(table: VersionedTable, events: DataFrame) -> DataFrame:
-    """An entity's new row after each batch that gives it an item it did not have."""
+    """An entity's new row after each batch that gives it an item it did not have.
+
+    What is new is decided on pair rows, which spreads a shared id's long basket over all tasks.
+    """
+    pair = ["entity_id", "item"]
+    delivered = materialize(events.groupBy(pair).agg(F.min("batch_no").alias("batch_no")))
+    stored = materialize(touched_rows(table, delivered))
+    held = stored.select("entity_id", F.explode("items").alias("item"))
     in_batch_order = Window.partitionBy("entity_id").orderBy("batch_no")
-    delivered = materialize(
-        events.groupBy("entity_id", "item")
-        .agg(F.min("batch_no").alias("batch_no"))
+    additions = (
+        shuffle_join(delivered, held, pair, "left_anti")
+        .repartition("entity_id")
         .groupBy("entity_id", "batch_no")
-        .agg(F.collect_list("item").alias("delivered"))
-        .withColumn("so_far", F.flatten(F.collect_list("delivered").over(in_batch_order)))
+        .agg(collect_item_set("item").alias("added"))
+        .withColumn("added", F.flatten(F.collect_list("added").over(in_batch_order)))
     )
-    stored_items = F.coalesce("stored.items", F.array())
-    items = set_union(stored_items, "so_far")
-    n_added = F.coalesce("stored.n_added", F.lit(0)) + F.size(items) - F.size(stored_items)
-    was_started_with = F.col("stored.status").isin("unchanged", "updated")
-    return (
-        with_stored_row(delivered, table)
-        .where(~is_subset("delivered", stored_items))
-        # A shared id changes with every batch; let different tasks build its versions.
-        .repartition("entity_id", "batch_no")
-        .select(
-            "entity_id",
-            items.alias("items"),
-            n_added.alias("n_added"),
-            F.col("batch_no").cast("int").alias("last_changed_batch"),
-            F.when(was_started_with, "updated").otherwise("inserted").alias("status"),
-        )
+    was_started_with = F.col("status").isin("unchanged", "updated")
+    return shuffle_join(additions, stored, ["entity_id"], "left").select(
+        "entity_id",
+        F.sort_array(F.concat(F.coalesce("items", F.array()), "added")).alias("items"),
+        (F.coalesce("n_added", F.lit(0)) + F.size("added")).alias("n_added"),
+        F.col("batch_no").cast("int").alias("last_changed_batch"),
+        F.when(was_started_with, "updated").otherwise("inserted").alias("status"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from affinery.operators.cleaning import normalize_keys
 from affinery.operators.profiling import audit_invalid_rows
-from affinery.operators.upserts import with_stored_row
+from affinery.operators.upserts import touched_rows
 from affinery.plans.preparation import valid_events
 from affinery.settings import JobSettings
 from affinery.sources.checkpoints import materialize
@@ -56,10 +56,9 @@ def track_daily_audience(
     def add_newcomers(batch: DataFrame, tag: str) -> None:
         counts = batch.groupBy(*AUDIENCE_KEY).agg(F.count("*").alias("n_entities"))
         if table.exists():
-            n_entities = F.col("n_entities") + F.coalesce("stored.n_entities", F.lit(0))
-            counts = with_stored_row(materialize(counts), table).select(
-                *AUDIENCE_KEY, n_entities.alias("n_entities")
-            )
+            newcomers = materialize(counts)
+            both = newcomers.unionByName(touched_rows(table, newcomers))
+            counts = both.groupBy(*AUDIENCE_KEY).agg(F.sum("n_entities").alias("n_entities"))
         table.upsert(counts, tag)
 
     dated = valid_events(events, settings).where(F.col("played_at").isNotNull())
