@@ -85,6 +85,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser. Its result has the function to call in `command`."""
     parser = argparse.ArgumentParser(prog="affinery", description="Find what is watched together.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_split_setting,
+        metavar="KEY=VALUE",
+        help="Spark setting, which also overrides a recommended one",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     configurable = argparse.ArgumentParser(add_help=False)
@@ -135,7 +143,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("affinery").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    args.command(build_session(config=dict(args.conf)), args)
+
+
+def _split_setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
 
 
 def _read_settings(path: str) -> JobSettings:

@@ -46,7 +46,7 @@ def find_dominant_items(baskets: DataFrame, max_share: float = Pruning.max_share
 
     There are fewer of them than the mean basket size divided by `max_share`.
     """
-    held_share = F.try_divide("n_entities", F.lit(baskets.count()))
+    held_share = F.try_divide("n_entities", baskets.agg(F.count("*")).scalar())
     shares = basket_item_frequency(baskets).withColumn("share", held_share)
     return shares.where(F.col("share") > max_share)
 

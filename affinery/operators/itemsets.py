@@ -1,11 +1,12 @@
 """Exact frequent itemsets by pattern growth, as aggregations and joins.
 
-The working table holds *branches*: `weight` baskets contain the itemset `items` and go on with the
-later items in `tail`. At first every distinct basket is one branch with no items and itself as
+The working table holds *branches*: `weight` baskets contain the itemset `items` and may extend it
+by the items in `tail`. At first every distinct basket is one branch with no items and itself as
 tail. A pass extends `items` by each tail item in turn and adds up the weights. The extensions that
-turn out frequent are the new branches, with only their frequent siblings as tail, and equal
-branches merge as they would in an FP-tree. Once the tails are short enough, one last aggregation
-counts all their subsets. Baskets of a few genres are that short from the start.
+turn out frequent are the new branches. Each takes as tail only those *siblings*, the other frequent
+extensions of its branch, that rank above it, so every itemset is reached on exactly one path. Equal
+branches merge. Once the tails are short enough, one last aggregation counts all their subsets.
+Baskets of a few genres are that short from the start.
 
 Unlike MLlib's FP-Growth, which builds the tree of a popular item in one task's memory, every step
 is partly aggregated before its shuffle and can spill. It also takes weighted baskets and mines any
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -31,10 +32,12 @@ from affinery.sources.checkpoints import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+# A step may multiply the branches by this much in the tasks that they were stored by.
+MAX_FAN_OUT = 8
+
 # Tails are finished in one step when none is longer than MAX_FINAL_TAIL and their subsets cost less
-# than another pass: few per branch, or few for the cores at hand.
+# than another pass: within the fan-out, or few for the cores at hand.
 MAX_FINAL_TAIL = 16
-MAX_FINAL_SUBSETS_PER_BRANCH = 8
 MAX_FINAL_SUBSETS_PER_CORE = 250_000
 
 
@@ -64,12 +67,17 @@ class _Branches:
 
     @property
     def are_short(self) -> bool:
+        """Whether all subsets of the tails can be counted in one step."""
         cores = self.table.sparkSession.sparkContext.defaultParallelism
-        affordable = max(
-            MAX_FINAL_SUBSETS_PER_BRANCH * self.n_rows, MAX_FINAL_SUBSETS_PER_CORE * cores
-        )
+        affordable = max(MAX_FAN_OUT * self.n_rows, MAX_FINAL_SUBSETS_PER_CORE * cores)
         return (self.longest_tail or 0) <= MAX_FINAL_TAIL and self.n_tail_subsets <= affordable
 
+    def ready_for(self, n_output_rows: float) -> DataFrame:
+        """The table for a step that multiplies it, shuffled only if the fan-out calls for that."""
+        if n_output_rows <= MAX_FAN_OUT * self.n_rows:
+            return self.table
+        return spread(self.table, n_output_rows, "branch")
+
 
 def frequent_itemsets(
     baskets: DataFrame, min_support: float = Thresholds.min_support, by: Sequence[str] = ()
@@ -80,30 +88,23 @@ def frequent_itemsets(
     segment, named by the non-null `by` columns, is mined on its own `n_baskets`. Empty baskets
     count towards that number and null ones do not.
     """
-    distinct = collapse_baskets(baskets.where(F.col("items").isNotNull()), by)
-    branches = _Branches.store(
-        distinct.withColumns({"tail": F.col("items"), "items": F.slice("items", 1, 0)})
-    )
+    branches = _store_roots(baskets, by)
     if 0 < branches.weight * min_support <= 1:
         log.warning(
             "At support %s a single one of the %d baskets makes all its subsets frequent",
             min_support,
             branches.weight,
         )
-    table = _with_segment_size(branches, by)
-    keys = [*by, "n_baskets", "items"]
-
-    levels = []
+    keys, levels = [*by, "n_baskets", "items"], []
     while not branches.are_short:
-        extensions = _extend_by_one(spread(table, branches.n_tail_items, "branch"))
+        extensions = _extend_by_one(branches.ready_for(branches.n_tail_items))
         level = Lookup(_keep_frequent(extensions, keys, min_support))
         levels.append(level.table)
-        grown = _with_sibling_tail(level.join_to(extensions, keys, "left_semi"))
-        branches = _Branches.store(collapse_baskets(grown, [*by, "n_baskets", "tail"]))
-        table = branches.table
-    finished = _extend_by_all(spread(table, branches.n_tail_subsets, "branch"))
+        branches = _grow(branches, level, keys)
+    finished = _extend_by_all(branches.ready_for(branches.n_tail_subsets))
     levels.append(_keep_frequent(finished, keys, min_support))
-    return reduce(DataFrame.unionByName, levels).select(*by, "items", "freq", "n_baskets")
+    found = reduce(DataFrame.unionByName, levels)
+    return found.select(*by, F.sort_array("items").alias("items"), "freq", "n_baskets")
 
 
 def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -119,11 +120,36 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return shuffle_join(itemsets, covered, ["items"], "left_anti")
 
 
-def _with_segment_size(roots: _Branches, by: Sequence[str]) -> DataFrame:
-    if not by:
-        return roots.table.withColumn("n_baskets", F.lit(roots.weight).cast("long"))
-    sizes = Lookup(roots.table.groupBy(*by).agg(F.sum("weight").alias("n_baskets")))
-    return sizes.join_to(roots.table, by)
+def _store_roots(baskets: DataFrame, by: Sequence[str]) -> _Branches:
+    """A branch per distinct basket, with its segment's `n_baskets`."""
+    distinct = collapse_baskets(baskets.where(F.col("items").isNotNull()), by)
+    roots = _Branches.store(
+        distinct.withColumns({"tail": F.col("items"), "items": F.slice("items", 1, 0)})
+    )
+    if by:
+        sizes = Lookup(roots.table.groupBy(*by).agg(F.sum("weight").alias("n_baskets")))
+        table = sizes.join_to(roots.table, by)
+    else:
+        table = roots.table.withColumn("n_baskets", F.lit(roots.weight).cast("long"))
+    return replace(roots, table=table)
+
+
+def _grow(branches: _Branches, level: Lookup, keys: Sequence[str]) -> _Branches:
+    """The extensions that are in `level`, each with its more frequent siblings as tail.
+
+    In that order a popular item, which has the most siblings, is left with the fewest to try.
+    """
+    # Partitioning by branch before the rows multiply spares the window a shuffle of its own.
+    extensions = _extend_by_one(spread(branches.table, branches.n_tail_items, "branch"))
+    siblings = Window.partitionBy("branch").orderBy(F.desc("freq"), "item")
+    tail = F.collect_list("item").over(siblings.rowsBetween(Window.unboundedPreceding, -1))
+    return _Branches.store(
+        level.join_to(extensions, keys)
+        .withColumn("tail", tail)
+        .where(F.size("tail") > 0)
+        .groupBy(*keys, "tail")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def _extend_by_one(branches: DataFrame) -> DataFrame:
@@ -132,13 +158,6 @@ def _extend_by_one(branches: DataFrame) -> DataFrame:
     return steps.withColumn("items", F.concat("items", F.array("item")))
 
 
-def _with_sibling_tail(extensions: DataFrame) -> DataFrame:
-    """Give each extension the later items of its branch as `tail`; the last one has none to try."""
-    later = Window.partitionBy("branch").orderBy(F.desc("item"))
-    tail = F.reverse(F.collect_list("item").over(later.rowsBetween(Window.unboundedPreceding, -1)))
-    return extensions.withColumn("tail", tail).where(F.size("tail") > 0)
-
-
 def _extend_by_all(branches: DataFrame) -> DataFrame:
     """A row for each non-empty subset of the tail."""
     masks = branches.where(F.size("tail") > 0).withColumn("mask", F.explode(subset_masks("tail")))

@@ -41,7 +41,7 @@ def track_baskets(
 ) -> StreamingQuery:
     """Keep `(entity_id, items, n_rows, last_played_at)` current in a `basket_table`.
 
-    The baskets are the stream's state, so a micro-batch reads and writes just those that it touches.
+    The baskets are the stream's state, so a micro-batch reads and writes only those it touches.
     Each task folds its own plays first, so a shared id arrives as one row per task.
     """
     plays = valid_events(events, settings)

@@ -1,3 +1,5 @@
+"""Where intermediate results are stored, and what is measured on the way."""
+
 from unittest.mock import Mock
 
 import pytest

@@ -1,3 +1,5 @@
+"""Normalising, auditing, validating and deduplicating raw events."""
+
 import pytest
 
 from affinery.operators import cleaning, profiling

@@ -1,3 +1,5 @@
+"""Merging numbered deliveries into a stored basket table."""
+
 import pytest
 
 from affinery.plans.deliveries import basket_table, merge_deliveries, start_basket_table

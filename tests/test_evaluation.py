@@ -1,3 +1,5 @@
+"""Scores, sweeps, folds and tuning against brute force."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""The miner against brute force and MLlib."""
+
 from unittest.mock import patch
 
 import pytest

@@ -1,3 +1,5 @@
+"""Lookups that are broadcast or salted, on a table with a hot key."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Mining runs that choose their own thresholds."""
+
 import pytest
 from pyspark.sql import functions as F
 

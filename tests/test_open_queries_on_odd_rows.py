@@ -62,7 +62,8 @@ def test_repeats_add_rows_but_no_audience(spark, tables):
 def test_only_the_tight_cutoff_removes_the_shared_id(spark, tables):
     sizes = sorted(sum(item.startswith("genre") for item in items) for items in WATCHED.values())
     n = len(sizes)
-    loose, (_, n_entities, cutoff, n_outliers) = rows(cleaning.approx_activity_cutoff(spark, tables))
+    loose, tight = rows(cleaning.approx_activity_cutoff(spark, tables))
+    _, n_entities, cutoff, n_outliers = tight
     assert loose == ("loose", n, 14, 0)
     assert cutoff in sizes[math.floor(0.989 * n) - 1 : math.ceil(0.991 * n)]
     assert (n_entities, n_outliers) == (n, sum(size > cutoff for size in sizes))

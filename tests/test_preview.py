@@ -1,3 +1,5 @@
+"""The sampled preview of itemsets against an exact run."""
+
 import logging
 
 import pytest
@@ -49,7 +51,11 @@ def test_a_preview_from_a_sample_stays_close_to_the_true_supports(spark):
 
 @pytest.mark.parametrize(
     "held",
-    [{"a": 5, "b": 5, "c": 100}, {"a": 60, "b": 70, "c": 100}, {"a": 60, "b": 60, "c": 100, "d": 1}],
+    [
+        {"a": 5, "b": 5, "c": 100},
+        {"a": 60, "b": 70, "c": 100},
+        {"a": 60, "b": 60, "c": 100, "d": 1},
+    ],
     ids=["few kept baskets", "a share at the limit", "a cutoff at the limit"],
 )
 def test_an_unreliable_sample_gives_way_to_the_whole_log(spark, caplog, held):

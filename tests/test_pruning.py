@@ -1,3 +1,5 @@
+"""The drops between pairs and baskets, on their boundaries and against brute force."""
+
 from collections import Counter, defaultdict
 
 import pytest

@@ -1,3 +1,5 @@
+"""Stored models, rule tables, recommendations and the quarantine."""
+
 from dataclasses import replace
 from unittest.mock import patch
 

@@ -1,3 +1,5 @@
+"""Suggestions from mined and hand-written rules, against MLlib and brute force."""
+
 import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Sessions against a plain walk through the events."""
+
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta

@@ -1,3 +1,5 @@
+"""Training and test sides, folds and hidden items."""
+
 from datetime import datetime
 
 import pytest
@@ -45,7 +47,8 @@ def test_the_item_taken_up_last_is_hidden(spark):
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
     times = {"dated": [late, early], "tied": [late, late], "partly": [early, None]}
     times["undated"] = [None, None]
-    started = [(e, item, at) for e in times for item, at in zip(["art", "zoo"], times[e], strict=True)]
+    started = [(entity, "art", at) for entity, (at, _) in times.items()]
+    started += [(entity, "zoo", at) for entity, (_, at) in times.items()]
     started.append(("partly", "pruned", late))
     cases = splitting.leave_latest_out(
         baskets_of(spark, {entity: ["art", "zoo"] for entity in times}),

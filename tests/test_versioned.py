@@ -1,3 +1,5 @@
+"""Tables whose writes appear whole or not at all."""
+
 from pathlib import Path
 
 import pytest

@@ -1,3 +1,5 @@
+"""Reading and restoring CSV exports."""
+
 from datetime import datetime
 
 import pytest
