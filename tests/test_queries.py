@@ -1,6 +1,7 @@
 """Every ready-made query with a fixed result, against its DuckDB statement on the sample tables."""
 
 import importlib
+from pathlib import Path
 
 import pytest
 
@@ -38,3 +39,9 @@ def test_query_matches_its_statement(spark, duck, data_dir, stored_plans, name):
     assert [operator for operator in UNSCALABLE if operator in plans] == []
     assert result.columns == expected.columns
     assert rows(result) == frozen(expected.fetchall()) != []
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    entries = [f"| `{name}` | {q.__doc__.splitlines()[0]}" for name, q in all_queries().items()]
+    assert [entry for entry in entries if entry not in guide] == []
