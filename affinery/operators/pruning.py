@@ -101,15 +101,19 @@ def prune_until_stable(
     """The largest subset in which every item has `min_entities` and every entity `min_items`.
 
     Dropping rare items thins out entities, and dropping those makes further items rare, so the two
-    drops alternate until a pass finds no rare item.
+    drops alternate until one of them finds nothing. Only the first pass shuffles all entities; the
+    later ones recount just the few that held a newly rare item.
     """
     for pass_no in count(1):
         rare = Lookup(item_frequency(pairs).where(F.col("n_entities") < min_entities))
-        if pass_no > 1 and rare.n_rows == 0:
-            return pairs
-        pairs = rare.join_to(pairs, ["item"], "left_anti")
-        thin = Lookup(entity_item_counts(pairs).where(F.col("n_items") < min_items))
+        kept = at_risk = rare.join_to(pairs, ["item"], "left_anti")
+        if pass_no > 1:
+            if rare.n_rows == 0:
+                return pairs
+            holders = Lookup(rare.join_to(pairs, ["item"], "left_semi").select("entity_id"))
+            at_risk = holders.join_to(kept, ["entity_id"], "left_semi")
+        thin = Lookup(entity_item_counts(at_risk).where(F.col("n_items") < min_items))
         log.info("Pass %d prunes %d items and %d entities", pass_no, rare.n_rows, thin.n_rows)
         if thin.n_rows == 0:
-            return pairs
-        pairs = materialize(thin.join_to(pairs, ["entity_id"], "left_anti"))
+            return kept
+        pairs = materialize(thin.join_to(kept, ["entity_id"], "left_anti"))

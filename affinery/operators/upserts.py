@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from affinery.operators.joins import Lookup
+from affinery.operators.joins import Lookup, shuffle_join
 from affinery.sources.versioned import VersionedTable
 
 
 def touched_rows(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """The rows of `table` whose key occurs in `changes`. A small change does not shuffle it."""
     changed_keys = Lookup(changes.select(table.keys).distinct())
-    return changed_keys.join_to(table.read(), table.keys, "left_semi")
+    if changed_keys.fits_broadcast:
+        return changed_keys.join_to(table.read(), table.keys, "left_semi")
+    # The keys are unique on both sides, so a scan for hot ones would be wasted.
+    return shuffle_join(table.read(), changed_keys.table, table.keys, "left_semi")

@@ -37,7 +37,7 @@ def delivered(spark):
     return spark.createDataFrame(DELIVERED, "entity_id string, item string, batch_no int")
 
 
-def test_batches_apply_in_order_and_only_once(spark, table, delivered):
+def test_batches_apply_in_order_and_only_once(spark, table, delivered, either_join):
     assert merge_deliveries(table, delivered) == [2, 9, 10]
     reopened = basket_table(spark, table.path)
     start_basket_table(reopened, pairs_of(spark, LOGGED))
