@@ -26,6 +26,14 @@ RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
 }
 
+# For checkpoints on a local disk, where Spark's default way to rename a file starts subprocesses.
+LOCAL_DISK_CONFIG = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None

@@ -8,17 +8,26 @@ import pytest
 
 from affinery import build_session
 from affinery.operators.joins import BROADCAST_LIMIT_KEY
+from affinery.session import LOCAL_DISK_CONFIG
+from affinery.sources.checkpoints import ensure_checkpoint_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    config = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    # A zone with daylight saving shows up any step that treats stored times as local ones.
-    config["spark.sql.session.timeZone"] = "America/New_York"
-    config["spark.driver.memory"] = "6g"
+    config = {
+        **LOCAL_DISK_CONFIG,
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving shows up any step that treats stored times as local ones.
+        "spark.sql.session.timeZone": "America/New_York",
+        # Lets the streams, which clone the session, reuse generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     # Each task gets a second attempt, as it would on a cluster.
     session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
+    ensure_checkpoint_folder(session)
     yield session
     session.stop()
 

@@ -1,8 +1,6 @@
 """Small tables, plain-Python versions of the computations, and comparison helpers."""
 
-import contextlib
 import hashlib
-import io
 import math
 import random
 from collections import Counter
@@ -48,9 +46,9 @@ def rows(table):
 
 
 def plan(table):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        table.explain("formatted")
-    return text.getvalue()
+    """What `explain("formatted")` prints, without the shared standard output."""
+    explain = table.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(table._jdf.queryExecution(), "formatted")
 
 
 def baskets_of(spark, baskets, item_type="string"):

@@ -1,7 +1,9 @@
 """Every ready-made query with a fixed result, against its DuckDB statement on the sample tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -17,28 +19,40 @@ def statement_of(query):
     return getattr(module, f"{query.__name__.upper()}_SQL", None)
 
 
-@pytest.fixture
-def stored_plans(spark, monkeypatch):
-    """The plans of the intermediate results that a query stores."""
-    frame_type, plans = type(spark.range(0)), []
+def scalable(table):
+    steps = plan(table)
+    assert [operator for operator in UNSCALABLE if operator in steps] == []
+    return table
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The future columns and rows of each selected query, with every stored plan checked.
+
+    On these tables a query mostly waits for small jobs, so several run at once.
+    """
+    frame_type = type(spark.range(0))
     checkpoint = frame_type.checkpoint
 
-    def record(table):
-        plans.append(plan(table))
-        return checkpoint(table)
+    def run(name):
+        result = scalable(all_queries()[name](spark, data_dir))
+        return result.columns, rows(result)
 
-    monkeypatch.setattr(frame_type, "checkpoint", record)
-    return plans
+    selected = [t.callspec.id for t in request.session.items if "outcomes" in t.fixturenames]
+    with (
+        patch.object(frame_type, "checkpoint", lambda table: checkpoint(scalable(table))),
+        ThreadPoolExecutor(5) as pool,
+    ):
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name, q in all_queries().items() if statement_of(q)])
-def test_query_matches_its_statement(spark, duck, data_dir, stored_plans, name):
-    query = all_queries()[name]
-    result, expected = query(spark, data_dir), duck.sql(statement_of(query))
-    plans = "".join([*stored_plans, plan(result)])
-    assert [operator for operator in UNSCALABLE if operator in plans] == []
-    assert result.columns == expected.columns
-    assert rows(result) == frozen(expected.fetchall()) != []
+def test_query_matches_its_statement(duck, outcomes, name):
+    expected = duck.sql(statement_of(all_queries()[name]))
+    columns, found = outcomes[name].result()
+    assert columns == expected.columns
+    assert found == frozen(expected.fetchall()) != []
 
 
 def test_the_guide_describes_every_query():

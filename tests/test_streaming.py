@@ -34,6 +34,15 @@ LATE = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every start of a stream opens a state store per shuffle partition."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Add rows to the input table and return the stream of that table."""

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from affinery import JobSettings, Pruning, Split, Thresholds, run_affinity_job
+from affinery import JobSettings, Pruning, Split, Thresholds, render_report, run_affinity_job
 from tests.support import events_of, random_baskets, rows
 
 
@@ -35,3 +35,17 @@ def test_a_run_survives_the_loss_of_every_storing_task(spark, monkeypatch, metho
     monkeypatch.setattr(type(events), "checkpoint", lambda table: checkpoint(table.where(flaky())))
     assert outcome(events, settings) == unbroken
     assert n_retried_rows.value > 0
+
+
+def test_nothing_goes_back_to_the_log_after_its_one_scan(spark):
+    events, n_scanned = events_of(spark, random_baskets(8, 400)), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        n_scanned.add(1)
+        return name
+
+    run = run_affinity_job(events.withColumn("category_name", counted("category_name")))
+    render_report(run)
+    assert run.predictions().count() == run.summary.first().n_test > 0
+    assert n_scanned.value == events.count()
