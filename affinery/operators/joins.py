@@ -21,7 +21,7 @@ ROW_OVERHEAD_BYTES = 64
 # Key frequencies are counted per hash slot, so the counts have a fixed size whatever the keys are.
 KEY_SLOTS = 2**16
 
-# A hot key is cut into pieces this much smaller than a partition, as several may hash to one.
+# A hot key is cut into pieces this much smaller than a partition, which holds other keys as well.
 PIECES_PER_PARTITION = 4
 
 # Rows that a task should produce at least and at most.
@@ -70,16 +70,35 @@ class Lookup:
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that splits each hot key of `rows` over as many tasks as its share calls for.
 
-    Only the rows of `table` for those keys are copied. The salt is a hash of the row, so a retried
-    task sends every row where the lost one did.
+    Only the rows of `table` for those keys are copied. The pieces of a key go to consecutive tasks,
+    since hashing them would pile several up in one. The salt comes from the row and from the
+    partition that holds it, so even identical rows part ways, and a retried task sends every row
+    where the lost one did.
     """
-    crowded = crowded_slots(rows, on)
+    # Equal keys hash alike only if they have the same type.
+    key_fields = rows.select(*on).union(table.select(*on)).schema
+    as_common_type = {key.name: F.col(key.name).cast(key.dataType) for key in key_fields}
+    rows, table = rows.withColumns(as_common_type), table.withColumns(as_common_type)
+
+    crowded, n_tasks = crowded_slots(rows, on), _shuffle_partitions(rows)
+    n_ways = F.least("n_ways", F.lit(n_tasks))
+
+    def deal(side: DataFrame, salt: Column) -> DataFrame:
+        salted = with_ways(side, on, crowded).withColumn("salt", salt)
+        task = F.pmod(F.hash(*on) + F.col("salt"), F.lit(n_tasks)).cast("int")
+        dealt = salted.withColumn("task", task).drop("n_ways", "salt")
+        return dealt.repartitionById(n_tasks, "task")
+
     hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
-    salt = F.pmod(F.xxhash64(*hashable), "n_ways")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_ways") - 1))
-    left = with_ways(rows, on, crowded).withColumn("salt", salt).drop("n_ways")
-    right = with_ways(table, on, crowded).withColumn("salt", every_salt).drop("n_ways")
-    return shuffle_join(left, right, [*on, "salt"], how).drop("salt")
+    left = deal(rows, F.pmod(_slot(hashable) + F.spark_partition_id(), n_ways))
+    right = deal(table, F.explode(F.sequence(F.lit(0), n_ways - 1)))
+    keys = [*on, "task"]
+    if how not in ("left_semi", "left_anti"):
+        return shuffle_join(left, right, keys, how).drop("task")
+    # Catalyst would move a semi or anti join ahead of the dealing and shuffle the rows twice.
+    listed = right.select(keys).distinct().withColumn("is_listed", F.lit(True))
+    wanted = F.col("is_listed").isNotNull() if how == "left_semi" else F.col("is_listed").isNull()
+    return shuffle_join(left, listed, keys, "left").where(wanted).drop("task", "is_listed")
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -93,8 +112,7 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
 
 def crowded_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`(slot, n_ways)` for the hash slots of `keys` that hold too many rows for one task."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_pieces = min(n_partitions * PIECES_PER_PARTITION, KEY_SLOTS // 2)
+    n_pieces = min(_shuffle_partitions(rows) * PIECES_PER_PARTITION, KEY_SLOTS // 2)
     slots, size = materialize_and_measure(
         rows.groupBy(_slot(keys).alias("slot")).count(), n_rows=total("count")
     )
@@ -123,3 +141,7 @@ def spread(rows: DataFrame, n_output_rows: float, *keys: str) -> DataFrame:
 
 def _slot(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

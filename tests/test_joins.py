@@ -42,16 +42,28 @@ def test_long_values_count_towards_the_size(spark):
     assert Lookup(wide).metrics["n_bytes"] > 50_000
 
 
-def test_salting_keeps_the_hot_key_out_of_a_single_task(spark, skewed, table):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different rows", "copies"])
+def test_salting_keeps_the_hot_key_out_of_a_single_task(spark, skewed, table, columns):
+    stored = skewed.repartition(64, "id").checkpoint().select(columns)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = salted_join(skewed, table, ["key"], "left")
+        joined = salted_join(stored, table, ["key"], "left")
         sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert max(size["count"] for size in sizes) < N_ROWS / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_shuffles_each_side_once(skewed, table, how):
+    assert plan(salted_join(skewed, table, ["key"], how)).count("- Exchange (") == 2
+
+
+def test_keys_of_different_widths_still_meet(skewed, table, either_join):
+    narrow = table.withColumn("key", F.col("key").cast("int"))
+    assert rows(Lookup(narrow).join_to(skewed, ["key"])) == rows(skewed.join(table, "key"))
+
+
 def test_only_large_steps_are_spread(spark):
     small = spark.range(0, 100, 1, 1)
     assert spread(small, 1_000, "id") is small
