@@ -34,7 +34,11 @@ def join_contained(
     index = Lookup(_with_anchor(patterns, column, distinct, by), n_checks=total("n_holders"))
     probes = spread(distinct, index.metrics["n_checks"], "items")
     candidates = index.join_to(probes.withColumn("anchor", F.explode("items")), [*by, "anchor"])
-    contained = (F.size(column) == 1) | is_subset(column, "items")
+    # Two scans of the basket settle most candidates before the full test has to hash it.
+    has_first, has_last = (
+        F.array_contains("items", F.try_element_at(column, F.lit(end))) for end in (1, -1)
+    )
+    contained = has_first & has_last & ((F.size(column) <= 2) | is_subset(column, "items"))
     return candidates.where(contained).drop("anchor", "n_holders")
 
 
@@ -50,7 +54,7 @@ def _with_anchor(
     """Add each pattern's `anchor` and `n_holders`, the number of baskets it must be checked in."""
     keys = [*by, "anchor"]
     held = baskets.withColumn("anchor", F.explode("items"))
-    holders = held.groupBy(*keys).agg(F.count("*").alias("n_holders"))
-    choices = patterns.withColumn("anchor", F.explode(column)).join(holders, keys)
+    holders = Lookup(held.groupBy(*keys).agg(F.count("*").alias("n_holders")))
+    choices = holders.join_to(patterns.withColumn("anchor", F.explode(column)), keys)
     rarest = F.min(F.struct("n_holders", "anchor")).alias("rarest")
     return choices.groupBy(*patterns.columns).agg(rarest).select(*patterns.columns, "rarest.*")

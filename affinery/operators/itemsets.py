@@ -79,32 +79,51 @@ class _Branches:
         return spread(self.table, n_output_rows, "branch")
 
 
+class ItemsetMiner:
+    """Baskets that are read and collapsed once, to be mined at any number of supports.
+
+    `baskets.items` must be item sets; an optional `weight` counts a row as that many baskets. Each
+    segment, named by the non-null `by` columns, is mined on its own `n_baskets`. Empty baskets
+    count towards that number and null ones do not.
+    """
+
+    def __init__(self, baskets: DataFrame, by: Sequence[str] = ()) -> None:
+        self._by = list(by)
+        self._roots = _store_roots(baskets, by)
+
+    def frequent_itemsets(self, min_support: float) -> DataFrame:
+        """`(*by, items, freq, n_baskets)` for every non-empty itemset with `min_support`."""
+        branches, by = self._roots, self._by
+        if 0 < branches.weight * min_support <= 1:
+            log.warning(
+                "At support %s a single one of the %d baskets makes all its subsets frequent",
+                min_support,
+                branches.weight,
+            )
+        keys, levels = [*by, "n_baskets", "items"], []
+        while not branches.are_short:
+            extensions = _extend_by_one(branches.ready_for(branches.n_tail_items))
+            level = Lookup(_keep_frequent(extensions, keys, min_support))
+            levels.append(level.table)
+            if level.n_rows < 2:
+                # A longer itemset would need two frequent ones of this length.
+                break
+            branches = _grow(branches, level, keys)
+        else:
+            finished = _extend_by_all(branches.ready_for(branches.n_tail_subsets))
+            levels.append(_keep_frequent(finished, keys, min_support))
+        found = reduce(DataFrame.unionByName, levels)
+        return found.select(*by, F.sort_array("items").alias("items"), "freq", "n_baskets")
+
+
 def frequent_itemsets(
     baskets: DataFrame, min_support: float = Thresholds.min_support, by: Sequence[str] = ()
 ) -> DataFrame:
     """`(*by, items, freq, n_baskets)` for every non-empty itemset, of any size, with `min_support`.
 
-    `baskets.items` must be item sets; an optional `weight` counts a row as that many baskets. Each
-    segment, named by the non-null `by` columns, is mined on its own `n_baskets`. Empty baskets
-    count towards that number and null ones do not.
+    See `ItemsetMiner` for weights and segments, and to try several supports.
     """
-    branches = _store_roots(baskets, by)
-    if 0 < branches.weight * min_support <= 1:
-        log.warning(
-            "At support %s a single one of the %d baskets makes all its subsets frequent",
-            min_support,
-            branches.weight,
-        )
-    keys, levels = [*by, "n_baskets", "items"], []
-    while not branches.are_short:
-        extensions = _extend_by_one(branches.ready_for(branches.n_tail_items))
-        level = Lookup(_keep_frequent(extensions, keys, min_support))
-        levels.append(level.table)
-        branches = _grow(branches, level, keys)
-    finished = _extend_by_all(branches.ready_for(branches.n_tail_subsets))
-    levels.append(_keep_frequent(finished, keys, min_support))
-    found = reduce(DataFrame.unionByName, levels)
-    return found.select(*by, F.sort_array("items").alias("items"), "freq", "n_baskets")
+    return ItemsetMiner(baskets, by).frequent_itemsets(min_support)
 
 
 def maximal_itemsets(itemsets: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # An item is popular if it has this share of all pairs, so there are at most 20,000 of them.
 POPULAR_SHARE = 1 / 20_000
 
+# The search for giants looks at enough pairs to expect this many of each one's among them.
+PROBES_PER_GIANT = 100
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -65,8 +68,8 @@ def find_vocabulary(pairs: DataFrame, min_entities: int = Pruning.min_entities)
     counted = item_frequency(pairs).observe(
         everything, F.count("*").alias("n_seen"), total("n_entities").alias("n_pairs")
     )
-    common = Lookup(counted.where(F.col("n_entities") >= min_entities))
-    return Vocabulary(common, **everything.get)
+    common = counted.where(F.col("n_entities") >= min_entities)
+    return Vocabulary(Lookup(common, max_entities=F.max("n_entities")), **everything.get)
 
 
 def prune_rare_items(pairs: DataFrame, min_entities: int = Pruning.min_entities) -> DataFrame:
@@ -90,6 +93,21 @@ def find_outlier_entities(counts: DataFrame, cutoff: int | None) -> DataFrame:
     return marked.where(F.col("n_items") > F.col("cutoff"))
 
 
+def find_giant_entities(pairs: DataFrame, max_items: int) -> Lookup:
+    """The exact `(entity_id, n_items)` of entities with more than `max_items`, to route them by.
+
+    A thin slice of the pairs names the suspects, and only those are counted, so the other entities
+    are not shuffled. One that is barely over the limit goes unnoticed once in 10 ** 7 times.
+    """
+    step = max(max_items // PROBES_PER_GIANT, 1)
+    probes = pairs.where(F.pmod(F.xxhash64("entity_id", "item"), F.lit(step)) == 0)
+    suspects = Lookup(entity_item_counts(probes).where(F.col("n_items") * step > max_items / 2))
+    if suspects.n_rows == 0:
+        return suspects
+    counts = entity_item_counts(suspects.join_to(pairs, ["entity_id"], "left_semi"))
+    return Lookup(counts.where(F.col("n_items") > max_items))
+
+
 def drop_outlier_entities(pairs: DataFrame, outliers: DataFrame) -> DataFrame:
     """Remove every pair of the entities listed in `outliers`."""
     return Lookup(outliers.select("entity_id")).join_to(pairs, ["entity_id"], "left_anti")

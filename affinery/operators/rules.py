@@ -32,11 +32,20 @@ def association_rules(
     return derive_rules(itemsets, thresholds.min_confidence, by)
 
 
+def store_itemsets(itemsets: DataFrame) -> Lookup:
+    """Store the result of `frequent_itemsets`, for a caller that wants it as well as the rules."""
+    return Lookup(itemsets, n_choices=total(F.size("items")))
+
+
 def derive_rules(
-    itemsets: DataFrame, min_confidence: float = Thresholds.min_confidence, by: Sequence[str] = ()
+    itemsets: DataFrame | Lookup,
+    min_confidence: float = Thresholds.min_confidence,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn the result of `frequent_itemsets` into rules, taking each item as consequent in turn."""
-    counts = Lookup(itemsets, n_choices=total(F.size("items")))
+    """Turn frequent itemsets, stored or not, into rules, taking each item as consequent in turn."""
+    counts = itemsets if isinstance(itemsets, Lookup) else store_itemsets(itemsets)
+    # Consequents are single items, which may well fit a broadcast when all itemsets do not.
+    singles = counts if counts.fits_broadcast else Lookup(counts.table.where(F.size("items") == 1))
     rules = (
         spread(counts.table.where(F.size("items") > 1), counts.metrics["n_choices"], "items")
         .withColumn("item", F.explode("items"))
@@ -48,8 +57,8 @@ def derive_rules(
             "n_baskets",
         )
     )
-    for side in RULE_KEY:
-        holders = counts.select(*by, F.col("items").alias(side), F.col("freq").alias(f"n_{side}"))
+    for side, known in (("antecedent", counts), ("consequent", singles)):
+        holders = known.select(*by, F.col("items").alias(side), F.col("freq").alias(f"n_{side}"))
         rules = holders.join_to(rules, [*by, side])
     rules = _with_metrics(rules, F.col("n_baskets"))
     return rules.where(F.col("confidence") >= min_confidence).select(*by, *RULE_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinery.operators.joins import Lookup, crowded_slots, with_ways
-from affinery.sources.checkpoints import materialize
+from affinery.sources.checkpoints import materialize_columns
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -18,33 +18,32 @@ def sessionize(
 ) -> DataFrame:
     """Distinct `(entity_id, session_no, item)`; a pause of more than `gap` starts a new session.
 
-    Events without a time are ignored. Time is cut into periods as long as the gap, and no session
-    can end inside a period. For an ordinary entity one window numbers the sessions. For an id with
-    too many rows for one task the window sees only one row per period, and its numbers are joined
-    back to the items.
+    Events without a time are ignored. The plays of an ordinary entity take one shuffle, in which a
+    window numbers the sessions. For an id with too many rows for one task, time is cut into periods
+    as long as the gap. No session can end inside a period, so the window sees only one row for
+    each, and its numbers are joined back to the plays.
     """
-    period = F.window(time_col, f"{gap // timedelta(microseconds=1)} microseconds")["start"]
-    visits = materialize(
-        events.where(F.col(time_col).isNotNull())
-        .groupBy("entity_id", period.alias("period"), "item")
-        .agg(F.min(time_col).alias("first_at"), F.max(time_col).alias("last_at"))
-    )
-    visits = with_ways(visits, ["entity_id"], crowded_slots(visits, ["entity_id"]))
+    timed = events.select("entity_id", "item", F.col(time_col).alias("first_at"))
+    plays = materialize_columns(timed.where(F.col("first_at").isNotNull()))
+    crowded = crowded_slots(plays, ["entity_id"])
+    spans = with_ways(plays, ["entity_id"], crowded).withColumn("last_at", F.col("first_at"))
     # Each half drops its own repeats, so that the ordinary one can reuse the window's shuffle.
     columns = ["entity_id", "session_no", "item"]
-    ordinary = _number_sessions(visits.where("n_ways = 1"), gap).select(columns).distinct()
-    busy = _number_by_period(visits.where("n_ways > 1"), gap).select(columns).distinct()
+    ordinary = _number_sessions(spans.where("n_ways = 1"), gap).select(columns).distinct()
+    busy = _number_by_period(spans.where("n_ways > 1"), gap).select(columns).distinct()
     return ordinary.unionByName(busy)
 
 
-def _number_by_period(visits: DataFrame, gap: timedelta) -> DataFrame:
+def _number_by_period(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Add `session_no` by way of a single row per entity and period."""
     keys = ["entity_id", "period"]
-    periods = visits.groupBy(*keys).agg(
+    period = F.window("first_at", f"{gap // timedelta(microseconds=1)} microseconds")["start"]
+    spans = spans.withColumn("period", period)
+    periods = spans.groupBy(*keys).agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
     numbers = Lookup(_number_sessions(periods, gap).select(*keys, "session_no"))
-    return numbers.join_to(visits.select(*keys, "item"), keys)
+    return numbers.join_to(spans.select(*keys, "item"), keys)
 
 
 def _number_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:

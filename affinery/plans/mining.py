@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinery.functions.metrics import is_quality
-from affinery.operators.itemsets import frequent_itemsets
-from affinery.operators.rules import association_rules, derive_rules, filter_quality_rules
+from affinery.operators.itemsets import ItemsetMiner
+from affinery.operators.rules import (
+    association_rules,
+    derive_rules,
+    filter_quality_rules,
+    store_itemsets,
+)
 from affinery.plans.preparation import prepare_baskets, store_pairs
 from affinery.settings import FALLBACK_LADDER, JobSettings, Quality, Thresholds
 from affinery.sources.checkpoints import materialize_and_measure
@@ -36,17 +41,15 @@ class RuleModel:
     seconds: float
 
 
-def mine(baskets: DataFrame, thresholds: Thresholds = Thresholds()) -> RuleModel:
-    """Mine and store the frequent itemsets and the rules of `baskets`."""
+def mine(miner: ItemsetMiner, thresholds: Thresholds = Thresholds()) -> RuleModel:
+    """Mine and store the frequent itemsets and the rules of the miner's baskets."""
     started = time.perf_counter()
-    itemsets, found = materialize_and_measure(
-        frequent_itemsets(baskets, thresholds.min_support), n_itemsets=F.count("*")
-    )
+    itemsets = store_itemsets(miner.frequent_itemsets(thresholds.min_support))
     rules, derived = materialize_and_measure(
         derive_rules(itemsets, thresholds.min_confidence), n_rules=F.count("*")
     )
     seconds = time.perf_counter() - started
-    return RuleModel(thresholds, itemsets, rules, **found, **derived, seconds=seconds)
+    return RuleModel(thresholds, itemsets.table, rules, itemsets.n_rows, **derived, seconds=seconds)
 
 
 def mine_by_segment(
@@ -70,9 +73,9 @@ def mine_with_fallback(
     """Try ever looser thresholds until any rule appears. The last attempt is the one to use."""
     if not ladder:
         raise ValueError("The ladder needs at least one pair of thresholds")
-    attempts = []
+    miner, attempts = ItemsetMiner(baskets), []
     for number, thresholds in enumerate(ladder, start=1):
-        model = mine(baskets, thresholds)
+        model = mine(miner, thresholds)
         attempts.append(model)
         log.info(
             "Attempt %d at %s: %d itemsets, %d rules",
@@ -111,11 +114,11 @@ def search_support(
     if max_attempts < 1:
         raise ValueError("The search needs at least one attempt")
     supports = [0.5**attempt for attempt in range(1, max_attempts + 1)]
-    rows, counts = [], {}
+    miner, rows, counts = ItemsetMiner(baskets), [], {}
     for done, support in enumerate(supports):
         if support not in counts:
             ahead = supports[done : done + HALVINGS_PER_MINING]
-            rules, counts = _count_rules_at(baskets, ahead, min_confidence, quality)
+            rules, counts = _count_rules_at(miner, ahead, min_confidence, quality)
         n_rules, n_quality_rules = counts[support]
         rows.append((done + 1, support, n_rules, n_quality_rules))
         log.info("Support %s gives %d rules, %d of quality", support, n_rules, n_quality_rules)
@@ -130,11 +133,11 @@ def search_support(
 
 
 def _count_rules_at(
-    baskets: DataFrame, supports: Sequence[float], min_confidence: float, quality: Quality
+    miner: ItemsetMiner, supports: Sequence[float], min_confidence: float, quality: Quality
 ) -> tuple[DataFrame, dict[float, list[int]]]:
     """The rules at the lowest of `supports`, and for each support all and quality rules counted."""
     reaches = [F.col("support") >= support for support in supports]
     counts = [F.array(F.count_if(kept), F.count_if(kept & is_quality(quality))) for kept in reaches]
-    mined = association_rules(baskets, Thresholds(min(supports), min_confidence))
+    mined = derive_rules(miner.frequent_itemsets(min(supports)), min_confidence)
     rules, measured = materialize_and_measure(mined, counts=F.array(*counts))
     return rules, dict(zip(supports, measured["counts"], strict=True))

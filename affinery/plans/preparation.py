@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinery.functions.item_sets import without
@@ -25,16 +25,18 @@ from affinery.operators.cleaning import (
     normalize_keys,
     tally_pairs,
 )
+from affinery.operators.joins import Lookup
 from affinery.operators.profiling import audit_counters
 from affinery.operators.pruning import (
     Vocabulary,
     drop_outlier_entities,
     entity_item_counts,
+    find_giant_entities,
     find_outlier_entities,
     find_vocabulary,
 )
 from affinery.settings import JobSettings, Pruning, Validation
-from affinery.sources.checkpoints import materialize, materialize_and_measure
+from affinery.sources.checkpoints import materialize, materialize_and_measure, materialize_columns
 from affinery.sources.tables import require_columns
 
 # Up to this many items even a bot's basket is a modest row, so it may be built and then dropped.
@@ -49,6 +51,11 @@ class Activity:
     n_entities: int
     cutoff: int | None
 
+    @property
+    def is_ordinary(self) -> Column:
+        """Whether a row's `n_items` is within the cutoff."""
+        return F.col("n_items") <= F.lit(self.cutoff)
+
     def outliers(self) -> DataFrame:
         """`(entity_id, n_items, cutoff)` of the suspected bots."""
         return find_outlier_entities(self.counts, self.cutoff)
@@ -97,7 +104,7 @@ def valid_events(events: DataFrame, settings: JobSettings = JobSettings()) -> Da
 
 def store_pairs(events: DataFrame) -> DataFrame:
     """Store the distinct `(entity_id, item)` pairs, so that the log is scanned only once."""
-    return materialize(dedupe_pairs(events))
+    return materialize_columns(dedupe_pairs(events))
 
 
 def store_audited_pairs(
@@ -109,6 +116,7 @@ def store_audited_pairs(
     """
     tally, audit = materialize_and_measure(
         tally_pairs(events, keep),
+        materialize_columns,
         **audit_counters(F.col("n_events"), validation),
         n_entities_approx=F.approx_count_distinct("entity_id"),
     )
@@ -121,22 +129,27 @@ def measure_activity(pairs: DataFrame, pruning: Pruning = Pruning()) -> Activity
 
 
 def baskets_without_outliers(
-    pairs: DataFrame, n_items: int, pruning: Pruning = Pruning()
+    pairs: DataFrame, n_items: int | None, pruning: Pruning = Pruning()
 ) -> tuple[DataFrame, Activity]:
-    """Store the baskets of the ordinary entities in `pairs`, which have at most `n_items` items.
+    """Store the baskets of the ordinary entities in `pairs`, which name `n_items` items if known.
 
-    With few items no basket can be large, so one shuffle builds them all and gives their sizes.
-    Otherwise the items are counted first, and the basket of an extreme outlier is never gathered.
+    One shuffle builds the baskets and gives their sizes. Unless the items are too few for it, some
+    entities may be *giants* whose baskets are too long to gather on the off chance. Those are
+    counted as pair rows, and built only if the cutoff turns out to admit them.
     """
-    if n_items <= MAX_OUTLIER_BASKET:
-        sized = build_baskets(pairs).withColumn("n_items", F.size("items").cast("long"))
-        activity = _store_activity(sized, pruning)
-        baskets = activity.counts.drop("n_items")
-    else:
-        activity = measure_activity(pairs, pruning)
-        extreme = activity.outliers().where(F.col("n_items") > MAX_OUTLIER_BASKET)
-        baskets = materialize(build_baskets(drop_outlier_entities(pairs, extreme)))
-    return baskets.where(F.size("items") <= F.lit(activity.cutoff)), activity
+    if n_items is not None and n_items <= MAX_OUTLIER_BASKET:
+        activity = _store_activity(_sized_baskets(pairs), pruning)
+        return activity.counts.where(activity.is_ordinary).drop("n_items"), activity
+
+    giants = find_giant_entities(pairs, MAX_OUTLIER_BASKET)
+    others = _sized_baskets(giants.join_to(pairs, ["entity_id"], "left_anti"))
+    activity = _store_activity(others.unionByName(giants.table, allowMissingColumns=True), pruning)
+    built = activity.counts.where(activity.is_ordinary & F.col("items").isNotNull()).drop("n_items")
+    if (activity.cutoff or 0) > MAX_OUTLIER_BASKET:
+        admitted = Lookup(giants.table.where(activity.is_ordinary))
+        long_baskets = build_baskets(admitted.join_to(pairs, ["entity_id"], "left_semi"))
+        built = built.unionByName(materialize(long_baskets))
+    return built, activity
 
 
 def prepare_baskets(pairs: DataFrame, pruning: Pruning = Pruning()) -> PreparedBaskets:
@@ -149,8 +162,16 @@ def prepare_baskets(pairs: DataFrame, pruning: Pruning = Pruning()) -> PreparedB
 
 
 def baskets_from_events(events: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
-    """All the way from raw events to the baskets for mining."""
-    return prepare_baskets(store_pairs(valid_events(events, settings)), settings.pruning).baskets
+    """All the way from raw events to the baskets for mining.
+
+    Where the settings drop no item, the items are not counted, which for sparse ones is a shuffle
+    of nearly all pairs.
+    """
+    pairs, pruning = store_pairs(valid_events(events, settings)), settings.pruning
+    if pruning.min_entities > 1 or pruning.max_share < 1:
+        return prepare_baskets(pairs, pruning).baskets
+    built, _ = baskets_without_outliers(pairs, None, pruning)
+    return filter_min_basket_size(built, pruning.min_items)
 
 
 def clean_log(events: DataFrame, settings: JobSettings = JobSettings()) -> CleanLog:
@@ -180,6 +201,10 @@ def cleaning_report(vocabulary: Vocabulary, activity: Activity, n_events: int) -
     )
 
 
+def _sized_baskets(pairs: DataFrame) -> DataFrame:
+    return build_baskets(pairs).withColumn("n_items", F.size("items").cast("long"))
+
+
 def _store_activity(counts: DataFrame, pruning: Pruning) -> Activity:
     cutoff = count_quantile("n_items", pruning.outlier_quantile, pruning.quantile_error)
     stored, measured = materialize_and_measure(counts, n_entities=F.count("*"), cutoff=cutoff)
@@ -196,6 +221,8 @@ def _dominant_items(
     """
     max_outliers = (1 - pruning.outlier_quantile + pruning.quantile_error) * activity.n_entities + 1
     surely_not = pruning.max_share * (activity.n_entities - max_outliers)
+    if (vocabulary.items.metrics["max_entities"] or 0) <= surely_not:
+        return []
     suspects = vocabulary.items.table.where(F.col("n_entities") > surely_not)
     found = suspects.orderBy("item").take(MAX_LITERAL_ITEMS + 1)
     too_close = any(row.n_entities <= surely_not + max_outliers for row in found)

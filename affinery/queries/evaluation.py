@@ -35,7 +35,7 @@ from affinery.queries.inputs import (
     genre_rules_and_test,
 )
 from affinery.settings import Split, Thresholds
-from affinery.sources.checkpoints import materialize
+from affinery.sources.checkpoints import materialize, materialize_columns
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def evaluate_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_latest_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scores when each test viewer's most recently started category is the hidden one."""
     plays = genre_events(spark, data_dir).groupBy("entity_id", "item")
-    started = materialize(plays.agg(F.min("played_at").alias("started_at")))
+    started = materialize_columns(plays.agg(F.min("played_at").alias("started_at")))
     training, test = split_baskets(prepare_baskets(started).baskets)
     cases = materialize(leave_latest_out(test, started))
     return evaluation.evaluate_rules(cases, association_rules(training))

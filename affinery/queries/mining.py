@@ -32,7 +32,12 @@ from affinery.queries.inputs import (
     title_pairs,
 )
 from affinery.settings import JobSettings, Pruning, Thresholds, Validation
-from affinery.sources.checkpoints import materialize, materialize_and_measure, scratch_path
+from affinery.sources.checkpoints import (
+    materialize,
+    materialize_and_measure,
+    materialize_columns,
+    scratch_path,
+)
 from affinery.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -164,7 +169,7 @@ def session_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules among the categories watched in one sitting, for 'watch next' suggestions."""
     sittings = sessionize(genre_events(spark, data_dir))
     pairs = sittings.select(F.struct("entity_id", "session_no").alias("entity_id"), "item")
-    return rules.association_rules(prepare_baskets(materialize(pairs)).baskets)
+    return rules.association_rules(prepare_baskets(materialize_columns(pairs)).baskets)
 
 
 def title_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

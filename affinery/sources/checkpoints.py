@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,11 +41,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Store `rows` and evaluate aggregate `metrics` over them in the same pass.
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """The same as a Parquet table, for rows that are many and are read several times.
+
+    A reader then decodes only the columns that it needs, and repeated names are stored once. For a
+    small table a checkpoint is quicker.
+    """
+    path = scratch_path(rows.sparkSession, "columns")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`store` the rows and evaluate aggregate `metrics` over them in the same pass.
 
     The metrics are taken in the job's last stage, where Spark counts a retried task only once.
     """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return store(rows.observe(observation, *named)), observation.get

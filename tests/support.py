@@ -4,8 +4,10 @@ import hashlib
 import math
 import random
 from collections import Counter
+from contextlib import contextmanager
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 # Ten baskets that give 13 itemsets and 13 rules at support 0.2 and confidence 0.5.
 TRAINING = {
@@ -51,6 +53,18 @@ def plan(table):
     return explain(table._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def before_storing(spark, change):
+    """Pass every table through `change` on its way to a checkpoint or to files."""
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    with (
+        patch.object(frame_type, "checkpoint", lambda table: checkpoint(change(table))),
+        patch.object(frame_type, "write", property(lambda table: write(change(table)))),
+    ):
+        yield
+
+
 def baskets_of(spark, baskets, item_type="string"):
     return spark.createDataFrame(
         list(baskets.items()), f"entity_id string, items array<{item_type}>"

@@ -41,9 +41,15 @@ def test_scratch_paths_are_new_and_shared(spark):
 
 
 @pytest.mark.parametrize("n", [0, 100])
-def test_storing_measures_and_cuts_the_lineage(spark, n):
+@pytest.mark.parametrize("store", [checkpoints.materialize, checkpoints.materialize_columns])
+def test_storing_measures_and_cuts_the_lineage(spark, n, store):
     shuffled = spark.range(n).distinct()
-    stored, measured = checkpoints.materialize_and_measure(shuffled, n=F.count("*"))
+    stored, measured = checkpoints.materialize_and_measure(shuffled, store, n=F.count("*"))
     assert measured == {"n": n}
     assert stored.count() == n
     assert "Range" not in plan(stored)
+
+
+def test_a_reader_of_stored_columns_decodes_only_its_own(spark):
+    stored = checkpoints.materialize_columns(spark.range(10).withColumn("item", F.lit("kids")))
+    assert "ReadSchema: struct<item:string>" in plan(stored.groupBy("item").count())

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from affinery.operators import baskets, pruning
 from affinery.operators.joins import BROADCAST_LIMIT_KEY
 from affinery.plans import preparation
-from affinery.settings import Pruning
+from affinery.settings import JobSettings, Pruning
 from tests.support import (
     baskets_of,
     brute_force_baskets,
+    events_of,
     frozen,
     pairs_of,
     plan,
@@ -118,6 +119,26 @@ def test_moderate_and_extreme_outliers_go_alike(spark, monkeypatch):
     assert rows(built) == frozen(ordinary.items())
 
 
+def test_giants_are_found_in_a_slice_and_counted_exactly(spark):
+    sizes = {"shared": 9000, "crawler": 1001, "at the limit": 1000, "keen": 700, "casual": 3}
+    watched = {entity: [f"tag {i}" for i in range(size)] for entity, size in sizes.items()}
+    giants = pruning.find_giant_entities(pairs_of(spark, watched), 1000)
+    assert rows(giants.table) == [("crawler", 1001), ("shared", 9000)]
+
+
+@pytest.mark.parametrize("noticed_above", [3, 4, 99])
+def test_baskets_are_the_same_whichever_giants_go_unnoticed(spark, monkeypatch, noticed_above):
+    def find_some(pairs, _):
+        return pruning.find_giant_entities(pairs, noticed_above)
+
+    monkeypatch.setattr(preparation, "MAX_OUTLIER_BASKET", 3)
+    monkeypatch.setattr(preparation, "find_giant_entities", find_some)
+    watched = random_baskets(2, n_items=20, max_size=9)
+    limits = JobSettings(pruning=Pruning(min_entities=1, outlier_quantile=0.9, max_share=1.0))
+    found = preparation.baskets_from_events(events_of(spark, watched), limits)
+    assert rows(found) == frozen(brute_force_baskets(watched, 1, "0.9", "1").items())
+
+
 def test_a_loose_quantile_keeps_the_bot(pairs):
     prepared = preparation.prepare_baskets(pairs, Pruning(quantile_error=0.01))
     assert prepared.activity.cutoff == 5

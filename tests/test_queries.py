@@ -3,12 +3,11 @@
 import importlib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 
 from affinery.queries.catalog import all_queries
-from tests.support import frozen, plan, rows
+from tests.support import before_storing, frozen, plan, rows
 
 # Operators that compare every row with every other, or leave the JVM.
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
@@ -31,18 +30,13 @@ def outcomes(request, spark, data_dir):
 
     On these tables a query mostly waits for small jobs, so several run at once.
     """
-    frame_type = type(spark.range(0))
-    checkpoint = frame_type.checkpoint
 
     def run(name):
         result = scalable(all_queries()[name](spark, data_dir))
         return result.columns, rows(result)
 
     selected = [t.callspec.id for t in request.session.items if "outcomes" in t.fixturenames]
-    with (
-        patch.object(frame_type, "checkpoint", lambda table: checkpoint(scalable(table))),
-        ThreadPoolExecutor(5) as pool,
-    ):
+    with before_storing(spark, scalable), ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from affinery import JobSettings, Pruning, Split, Thresholds, render_report, run_affinity_job
-from tests.support import events_of, random_baskets, rows
+from tests.support import before_storing, events_of, random_baskets, rows
 
 
 def outcome(events, settings):
@@ -14,7 +14,7 @@ def outcome(events, settings):
 
 
 @pytest.mark.parametrize("method", ["hash", "random"])
-def test_a_run_survives_the_loss_of_every_storing_task(spark, monkeypatch, method):
+def test_a_run_survives_the_loss_of_every_storing_task(spark, method):
     events = events_of(spark, random_baskets(8, 400))
     settings = JobSettings(
         pruning=Pruning(min_entities=30), split=Split(method=method), ladder=(Thresholds(0.02),)
@@ -30,10 +30,9 @@ def test_a_run_survives_the_loss_of_every_storing_task(spark, monkeypatch, metho
         n_retried_rows.add(1)
         return True
 
-    checkpoint = type(events).checkpoint
     flaky = survives.asNondeterministic()
-    monkeypatch.setattr(type(events), "checkpoint", lambda table: checkpoint(table.where(flaky())))
-    assert outcome(events, settings) == unbroken
+    with before_storing(spark, lambda table: table.where(flaky())):
+        assert outcome(events, settings) == unbroken
     assert n_retried_rows.value > 0
 
 
