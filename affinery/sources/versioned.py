@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Upserts that may pile up before they are folded into a new full copy.
 MAX_PENDING_UPSERTS = 32
 
+MARKER_SUFFIX = ".commit"
+
 
 class Commit(NamedTuple):
     """One finished write. Its fields, joined by dots, are the name of its marker file."""
@@ -22,6 +24,12 @@ class Commit(NamedTuple):
     folder: str
     tag: str
 
+    @classmethod
+    def from_marker(cls, name: str) -> Commit:
+        """The commit that a marker file of this name stands for."""
+        version, *rest = name.removesuffix(MARKER_SUFFIX).split(".", 3)
+        return cls(int(version), *rest)
+
 
 class VersionedTable:
     """A table at `path` with one writer at a time and any number of readers.
@@ -30,7 +38,7 @@ class VersionedTable:
     under `commits/`. Nothing is renamed, overwritten or deleted, so a stopped write leaves the
     table as it was, also on object stores. A `tag` records which input a write came from, which
     lets a restarted job skip what is already in. An instance sees the commits that existed when
-    it was made, and its own.
+    it was made or last refreshed, and its own.
 
     A table without `keys` grows by `append`; one with `keys` changes by `upsert`.
     """
@@ -42,7 +50,13 @@ class VersionedTable:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._markers = self._hadoop_path(f"{path}/commits")
         self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._commits = self._list_commits()
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with what others have committed."""
+        found = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
+        names = (status.getPath().getName() for status in found)
+        self._commits = [Commit.from_marker(name) for name in names if name.endswith(MARKER_SUFFIX)]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -56,8 +70,8 @@ class VersionedTable:
         """The current rows. Later writes do not change the returned DataFrame."""
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        whole, upserts = self._live_folders("replace", "append"), self._live_folders("upsert")
-        rows = self.spark.read.parquet(*whole)
+        rows = self.spark.read.parquet(*self._live_folders("replace", "compact", "append"))
+        upserts = self._live_folders("upsert")
         if not upserts:
             return rows
         self._require_keys()
@@ -86,14 +100,19 @@ class VersionedTable:
         if not self.exists():
             self.replace(rows.where(~deleted), tag)
             return
-        version = F.lit(self._next_version()).cast("long")
+        version = F.lit(self._version() + 1).cast("long")
         self._commit(rows.withColumns({"_version": version, "_deleted": deleted}), "upsert", tag)
         if len(self._live_folders("upsert")) >= MAX_PENDING_UPSERTS:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the appends or upserts into one full copy, which is cheaper to read."""
-        self.replace(self.read())
+        """Fold the appends or upserts into one full copy, which is cheaper to read.
+
+        The copy takes the version that it was read at rather than a new one, so another job may
+        compact the table while its writer carries on.
+        """
+        if len(self._live_commits()) > 1:
+            self._commit(self.read(), "compact", "")
 
     def superseded_folders(self) -> list[str]:
         """The data folders that only readers of older versions need, for a retention job."""
@@ -103,25 +122,20 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
         if not re.fullmatch(r"[\w.-]*", tag):
             raise ValueError(f"A tag may hold letters, digits, '_', '.' and '-', got {tag!r}")
-        commit = Commit(self._next_version(), kind, uuid.uuid4().hex, tag)
+        version = self._version() if kind == "compact" else self._version() + 1
+        commit = Commit(version, kind, uuid.uuid4().hex, tag)
         rows.write.parquet(self._folder(commit))
-        marker = self._hadoop_path(self._markers, ".".join(map(str, commit)) + ".commit")
+        marker = self._hadoop_path(self._markers, ".".join(map(str, commit)) + MARKER_SUFFIX)
         self._files.create(marker, False).close()
         self._commits.append(commit)
 
-    def _list_commits(self) -> list[Commit]:
-        if not self._files.exists(self._markers):
-            return []
-        commits = []
-        for status in self._files.listStatus(self._markers):
-            version, *rest = status.getPath().getName().removesuffix(".commit").split(".", 3)
-            commits.append(Commit(int(version), *rest))
-        return sorted(commits)
-
     def _live_commits(self) -> list[Commit]:
-        """The last `replace` and everything after it."""
-        since = max((c.version for c in self._commits if c.kind == "replace"), default=0)
-        return [commit for commit in self._commits if commit.version >= since]
+        """The newest full copy and everything after it."""
+        copies = [commit for commit in self._commits if commit.kind in ("replace", "compact")]
+        if not copies:
+            return self._commits
+        base = max(copies)
+        return [base, *(commit for commit in self._commits if commit.version > base.version)]
 
     def _live_folders(self, *kinds: str) -> list[str]:
         return [self._folder(commit) for commit in self._live_commits() if commit.kind in kinds]
@@ -129,8 +143,8 @@ class VersionedTable:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/data/{commit.folder}"
 
-    def _next_version(self) -> int:
-        return self._commits[-1].version + 1 if self._commits else 1
+    def _version(self) -> int:
+        return max((commit.version for commit in self._commits), default=0)
 
     def _require_keys(self) -> None:
         if not self.keys:

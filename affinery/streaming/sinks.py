@@ -20,6 +20,7 @@ BatchWriter = Callable[[DataFrame, str], None]
 
 def write_once(table: VersionedTable, write: BatchWriter, batch: DataFrame, tag: str) -> None:
     """Call `write`, unless this batch reached the table just before a stop."""
+    table.refresh()
     if table.has(tag):
         # Spark saves the state of a replayed batch only if its rows are computed.
         batch.write.format("noop").mode("append").save()

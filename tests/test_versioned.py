@@ -79,3 +79,26 @@ def test_misuse_is_refused(spark, tmp_path, frame):
         VersionedTable(spark, str(tmp_path), ["key"]).append(frame(a=1))
     with pytest.raises(ValueError, match="tag"):
         VersionedTable(spark, str(tmp_path)).replace(frame(a=1), tag="a/b")
+
+
+@pytest.mark.parametrize("keys", [[], ["id"]], ids=["appends", "upserts"])
+def test_compacting_beside_the_writer_loses_and_repeats_nothing(spark, tmp_path, keys):
+    def opened():
+        return VersionedTable(spark, str(tmp_path), keys)
+
+    write = opened().upsert if keys else opened().append
+    write(spark.range(0, 1))
+    write(spark.range(1, 2))
+    slow = opened()
+    opened().compact()
+    opened().compact()
+    write(spark.range(2, 3))
+    slow.compact()
+    assert rows(opened().read()) == [(0,), (1,), (2,)]
+    assert len(opened().superseded_folders()) == 3
+
+
+def test_stray_files_among_the_markers_are_ignored(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    (tmp_path / "commits" / "notes.txt").touch()
+    assert rows(VersionedTable(spark, str(tmp_path)).read()) == [(0,)]
