@@ -24,14 +24,16 @@ def normalize_keys(
 ) -> DataFrame:
     """Replace the two key columns by a trimmed `entity_id` and a trimmed, lower-cased `item`.
 
-    Raises `ValueError` with the column's name if one of them is missing.
+    Other columns that already have these names give way. Raises `ValueError` with the column's name
+    if a key column is missing.
     """
     require_columns(events.columns, [entity_col, item_col])
     keys = normalized_id(F.col(entity_col)), normalized_name(F.col(item_col))
     # A one-row generator computes the keys once. Catalyst would copy plain column expressions into
     # every later filter condition, and trim and lower-case each row again for each of them.
     keyed = events.select("*", F.stack(F.lit(1), *keys).alias("entity_id", "item"))
-    return keyed.drop(events[entity_col], events[item_col])
+    namesakes = [name for name in events.columns if name.lower() in ("entity_id", "item")]
+    return keyed.drop(*(events[name] for name in (entity_col, item_col, *namesakes)))
 
 
 def filter_valid_rows(events: DataFrame, validation: Validation = Validation()) -> DataFrame:

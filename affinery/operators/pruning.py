@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from affinery.functions.metrics import count_quantile, total
 from affinery.operators.joins import Lookup, shuffle_join
 from affinery.settings import Pruning
-from affinery.sources.checkpoints import materialize
+from affinery.sources.checkpoints import materialize_columns
 
 log = logging.getLogger(__name__)
 
@@ -134,4 +134,4 @@ def prune_until_stable(
         log.info("Pass %d prunes %d items and %d entities", pass_no, rare.n_rows, thin.n_rows)
         if thin.n_rows == 0:
             return kept
-        pairs = materialize(thin.join_to(kept, ["entity_id"], "left_anti"))
+        pairs = materialize_columns(thin.join_to(kept, ["entity_id"], "left_anti"))

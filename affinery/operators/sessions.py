@@ -47,8 +47,8 @@ def _number_by_period(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _number_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Add `session_no`, from 0, to rows that each span `first_at` to `last_at` without a pause."""
+    """Add `session_no`, from 0, to unbroken spans `first_at` to `last_at` that never overlap."""
     in_time_order = Window.partitionBy("entity_id").orderBy("first_at")
-    active_until = F.max("last_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+    active_until = F.lag("last_at").over(in_time_order)
     marked = spans.withColumn("after_pause", F.col("first_at") - active_until > F.lit(gap))
     return marked.withColumn("session_no", F.count_if("after_pause").over(in_time_order))

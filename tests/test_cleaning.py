@@ -111,6 +111,14 @@ def test_attributes_are_filled_and_come_from_one_event(events):
     )
 
 
+def test_columns_named_like_the_keys_give_way(spark):
+    schema = "entity_id int, brand string, Item string, price int"
+    lines = spark.createDataFrame([(7, " Acme", "kettle", 30)], schema)
+    keyed = cleaning.normalize_keys(lines, "entity_id", "brand")
+    assert keyed.columns == ["price", "entity_id", "item"]
+    assert rows(cleaning.dedupe_pairs(keyed)) == [("7", "acme")]
+
+
 def test_only_text_attribute_columns_are_filled(spark):
     schema = "Platform string, os int, Operating_System string, title string"
     table = spark.createDataFrame([(None, None, None, None)], schema)

@@ -36,7 +36,7 @@ def test_a_run_survives_the_loss_of_every_storing_task(spark, method):
     assert n_retried_rows.value > 0
 
 
-def test_nothing_goes_back_to_the_log_after_its_one_scan(spark):
+def test_nothing_goes_back_to_the_log_even_if_all_shuffle_output_is_lost(spark):
     events, n_scanned = events_of(spark, random_baskets(8, 400)), spark.sparkContext.accumulator(0)
 
     @F.udf("string")
@@ -44,7 +44,13 @@ def test_nothing_goes_back_to_the_log_after_its_one_scan(spark):
         n_scanned.add(1)
         return name
 
-    run = run_affinity_job(events.withColumn("category_name", counted("category_name")))
+    def lose_shuffles(table):
+        env = spark._jvm.org.apache.spark.SparkEnv.get()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        return table
+
+    with before_storing(spark, lose_shuffles):
+        run = run_affinity_job(events.withColumn("category_name", counted("category_name")))
     render_report(run)
     assert run.predictions().count() == run.summary.first().n_test > 0
     assert n_scanned.value == events.count()
