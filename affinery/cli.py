@@ -16,12 +16,12 @@ from affinery.plans.reporting import render_report, save_run
 from affinery.queries.catalog import all_queries
 from affinery.session import build_session
 from affinery.settings import JobSettings
-from affinery.sources.tables import MAX_BYTES_PER_BATCH
+from affinery.sources.tables import MAX_BYTES_PER_BATCH, batch_size_options
 from affinery.sources.versioned import VersionedTable
 from affinery.sources.watch_csv import read_watch_csv, stream_watch_csv
 from affinery.streaming.baskets import track_baskets, track_pairs
 from affinery.streaming.monitoring import audience_table, track_daily_audience
-from affinery.streaming.rules import track_quality_rules
+from affinery.streaming.rules import REQUEST_SCHEMA, answer_requests, track_quality_rules
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -73,6 +73,24 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     track(events, open_table(spark, args.table), args.settings, args.interval).awaitTermination()
 
 
+def answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer the requests that arrive in a folder from a published rule table, each once."""
+    reader = spark.readStream.options(**batch_size_options(MAX_BYTES_PER_BATCH))
+    requests = reader.schema(REQUEST_SCHEMA).parquet(args.folder)
+    table = VersionedTable(spark, args.table)
+    answer_requests(requests, args.rules, table, args.interval).awaitTermination()
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold a stored table's writes into one and print the folders that it no longer needs."""
+    table = VersionedTable(spark, args.table, args.keys)
+    if not table.exists():
+        raise FileNotFoundError(f"Nothing has been published at {args.table}")
+    table.compact()
+    for folder in table.superseded_folders():
+        print(folder)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -103,6 +121,8 @@ def build_parser() -> argparse.ArgumentParser:
     on_events.add_argument("events", help="file or folder with the event log")
     on_events.add_argument("--format", choices=["csv", "parquet"], default="csv")
     on_events.add_argument("--infer-types", action="store_true", help="infer CSV column types")
+    continuous = argparse.ArgumentParser(add_help=False)
+    continuous.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__, help=command.__doc__, parents=parents)
@@ -125,11 +145,19 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("deliveries", help="Parquet events with a batch_no column")
     options.add_argument("table", help="folder of the basket table")
 
-    options = add(stream, configurable)
+    options = add(stream, configurable, continuous)
     options.add_argument("result", choices=STREAMS)
     options.add_argument("folder", help="folder where CSV files arrive")
     options.add_argument("table", help="folder of the table and the stream's checkpoint")
-    options.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
+
+    options = add(answer, continuous)
+    options.add_argument("folder", help="folder where Parquet files of requests arrive")
+    options.add_argument("rules", help="folder of a rule table, such as 'stream rules' keeps")
+    options.add_argument("table", help="folder of the answers and the stream's checkpoint")
+
+    options = add(compact)
+    options.add_argument("table", help="folder of the table")
+    options.add_argument("--keys", nargs="+", default=[], help="key columns, if it takes upserts")
 
     options = add(query)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

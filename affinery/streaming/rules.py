@@ -17,6 +17,9 @@ from affinery.streaming.baskets import new_pairs
 from affinery.streaming.sinks import start_into_table, write_once
 from affinery.streaming.state import first_sightings
 
+# The columns of a request that its answer depends on.
+REQUEST_SCHEMA = "request_id bigint, basket array<string>"
+
 
 def track_quality_rules(
     events: DataFrame,

@@ -35,7 +35,11 @@ def outcomes(request, spark, data_dir):
         result = scalable(all_queries()[name](spark, data_dir))
         return result.columns, rows(result)
 
-    selected = [t.callspec.id for t in request.session.items if "outcomes" in t.fixturenames]
+    selected = [
+        test.callspec.id
+        for test in request.session.items
+        if test.module is request.module and "outcomes" in test.fixturenames
+    ]
     with before_storing(spark, scalable), ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)

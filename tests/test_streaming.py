@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from affinery import cli
 from affinery.plans.deliveries import basket_table
 from affinery.plans.publishing import rule_table
 from affinery.settings import JobSettings, Pruning, Quality, Thresholds
@@ -173,6 +174,25 @@ def test_a_retried_request_is_answered_once(spark, tmp_path, arrive, run_with_a_
     assert rows(answers) == [(1, "art", 0.5), (2, None, None), (3, "news", 0.9)]
 
 
+def test_the_commands_go_on_answering_after_a_compaction(spark, tmp_path, arrive, path, capsys):
+    def call(*argv):
+        args = cli.build_parser().parse_args(argv)
+        args.command(spark, args)
+
+    rules = rule_table(spark, str(tmp_path / "rules"))
+    schema = "antecedent array<string>, consequent array<string>, confidence double"
+    rules.replace(spark.createDataFrame([(["kids"], ["art"], 0.5)], schema))
+    for request_id in (1, 2, 3):
+        arrive([(1, ["Kids"]), (request_id, ["Kids"])], "request_id long, basket array<string>")
+        call("answer", str(tmp_path / "input.parquet"), rules.path, path)
+        if request_id == 2:
+            call("compact", path)
+    assert rows(VersionedTable(spark, path).read()) == [(i, "art", 0.5) for i in (1, 2, 3)]
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    with pytest.raises(FileNotFoundError):
+        call("compact", str(tmp_path / "missing"))
+
+
 def test_a_pair_is_appended_once_however_late_it_repeats(spark, tmp_path, run_with_a_kill, path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
