@@ -35,13 +35,18 @@ class Lookup:
     It is broadcast only while its measured size is within `spark.affinery.broadcastLimitBytes`.
     Beyond that both sides are shuffled and the hot keys salted, with the same result. Further
     aggregate `metrics` are taken in the pass that stores the table.
+
+    `demand` names a column that is about proportional to the number of rows which will ask for each
+    entry. Hot keys are then read from it. Without it they are counted in a pass over the keys of the
+    other side, which should therefore be stored or cheap to compute.
     """
 
-    def __init__(self, table: DataFrame, **metrics: Column) -> None:
+    def __init__(self, table: DataFrame, demand: str | None = None, **metrics: Column) -> None:
         row_bytes = F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES
         self.table, self.metrics = materialize_and_measure(
             table, n_rows=F.count("*"), n_bytes=total(row_bytes), **metrics
         )
+        self._demand = self.table.withColumn("demand", F.col(demand)) if demand else None
 
     @property
     def n_rows(self) -> int:
@@ -58,18 +63,25 @@ class Lookup:
         """The same stored rows with fewer or renamed columns."""
         narrowed = copy.copy(self)
         narrowed.table = self.table.select(*columns)
+        if self._demand is not None:
+            narrowed._demand = self._demand.select(*columns, "demand")
         return narrowed
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """`rows.join(table, on, how)` for an inner, left, left semi or left anti join."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        return salted_join(rows, self.table, on, how)
+        return salted_join(rows, self.table, on, how, self._demand)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, demand: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join that splits each hot key of `rows` over as many tasks as its share calls for.
 
+    The shares come from `demand`, a table of the keys and a column of that name, or else from `rows`.
+    If no key is hot this is a plain shuffle join, whose tasks Spark sizes by itself.
+
     Only the rows of `table` for those keys are copied. The pieces of a key go to consecutive tasks,
     since hashing them would pile several up in one. The salt comes from the row and from the
     partition that holds it, so even identical rows part ways, and a retried task sends every row
@@ -80,7 +92,13 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     as_common_type = {key.name: F.col(key.name).cast(key.dataType) for key in key_fields}
     rows, table = rows.withColumns(as_common_type), table.withColumns(as_common_type)
 
-    crowded, n_tasks = crowded_slots(rows, on), _shuffle_partitions(rows)
+    if demand is None:
+        crowded = crowded_slots(rows, on)
+    else:
+        crowded = crowded_slots(demand.withColumns(as_common_type), on, F.sum("demand"))
+    if crowded is None:
+        return shuffle_join(rows, table, on, how)
+    n_tasks = shuffle_partitions(rows)
     n_ways = F.least("n_ways", F.lit(n_tasks))
 
     def deal(side: DataFrame, salt: Column) -> DataFrame:
@@ -110,13 +128,24 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     return left.join(right.hint("merge"), list(on), how)
 
 
-def crowded_slots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`(slot, n_ways)` for the hash slots of `keys` that hold too many rows for one task."""
-    n_pieces = min(_shuffle_partitions(rows) * PIECES_PER_PARTITION, KEY_SLOTS // 2)
+def crowded_slots(
+    rows: DataFrame, keys: Sequence[str], load: Column | None = None
+) -> DataFrame | None:
+    """`(slot, n_ways)` for the hash slots of `keys` that hold too many rows for one task, if any.
+
+    `load` is the aggregate that gives a slot's rows, by default their count.
+    """
+    n_pieces = min(shuffle_partitions(rows) * PIECES_PER_PARTITION, KEY_SLOTS // 2)
+    load = F.count("*") if load is None else load
     slots, size = materialize_and_measure(
-        rows.groupBy(_slot(keys).alias("slot")).count(), n_rows=total("count")
+        rows.groupBy(_slot(keys).alias("slot")).agg(load.alias("count")),
+        n_rows=total("count"),
+        fullest=F.max("count"),
     )
-    n_ways = F.ceil(F.col("count") / max(size["n_rows"] / n_pieces, 1))
+    piece = max(size["n_rows"] / n_pieces, 1)
+    if (size["fullest"] or 0) <= piece:
+        return None
+    n_ways = F.ceil(F.col("count") / piece)
     return slots.where(n_ways > 1).select("slot", n_ways.alias("n_ways"))
 
 
@@ -143,5 +172,6 @@ def _slot(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

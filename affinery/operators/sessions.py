@@ -25,10 +25,13 @@ def sessionize(
     """
     timed = events.select("entity_id", "item", F.col(time_col).alias("first_at"))
     plays = materialize_columns(timed.where(F.col("first_at").isNotNull()))
+    spans = plays.withColumn("last_at", F.col("first_at"))
+    columns = ["entity_id", "session_no", "item"]
     crowded = crowded_slots(plays, ["entity_id"])
-    spans = with_ways(plays, ["entity_id"], crowded).withColumn("last_at", F.col("first_at"))
+    if crowded is None:
+        return _number_sessions(spans, gap).select(columns).distinct()
+    spans = with_ways(spans, ["entity_id"], crowded)
     # Each half drops its own repeats, so that the ordinary one can reuse the window's shuffle.
-    columns = ["entity_id", "session_no", "item"]
     ordinary = _number_sessions(spans.where("n_ways = 1"), gap).select(columns).distinct()
     busy = _number_by_period(spans.where("n_ways > 1"), gap).select(columns).distinct()
     return ordinary.unionByName(busy)

@@ -8,12 +8,62 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@dataclass
+class Scratch:
+    """The intermediate tables that were made inside one `scratch_scope`."""
+
+    outer: Scratch | None
+    paths: list[str] = field(default_factory=list)
+
+    @contextmanager
+    def keeping(self) -> Iterator[None]:
+        """What is stored inside this block outlives the scope and belongs to the one around it."""
+        token = _open_scope.set(self.outer)
+        try:
+            yield
+        finally:
+            _open_scope.reset(token)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store a result that outlives the scope."""
+        with self.keeping():
+            return materialize_columns(rows)
+
+
+_open_scope: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Own the intermediate tables that this thread makes in the block, and remove them at its end.
+
+    Write or `keep` the results before leaving. Inside the block Spark also drops the shuffle files
+    of each step as soon as its output is stored, so the disks hold one step's shuffle at a time.
+    """
+    scratch, cleanup = Scratch(_open_scope.get()), spark.conf.get(SHUFFLE_CLEANUP_KEY)
+    token = _open_scope.set(scratch)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield scratch
+    finally:
+        _open_scope.reset(token)
+        if cleanup != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_KEY, cleanup)
+        for made in scratch.paths:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
@@ -32,13 +82,19 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared checkpoint folder that nothing has used yet."""
-    return f"{ensure_checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    if scratch := _open_scope.get():
+        scratch.paths.append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return the stored copy."""
     ensure_checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if scratch := _open_scope.get():
+        scratch.paths.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
@@ -48,7 +104,8 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     small table a checkpoint is quicker.
     """
     path = scratch_path(rows.sparkSession, "columns")
-    rows.write.parquet(path)
+    # By default Parquet buffers a hundred rows before it looks at their size, however wide they are.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
