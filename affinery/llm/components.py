@@ -1,0 +1,86 @@
+"""Connected components by union-find, within a task and across a cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from affinery.operators.joins import shuffle_join
+from affinery.sources.checkpoints import materialize_and_measure, materialize_columns
+
+LINKS = "node long, parent long"
+
+# Links that a task contracts at once.
+CONTRACTION_ROWS = 1_000_000
+
+
+def roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes from 0, the smallest that the links `left[i]`, `right[i]` lead to."""
+    parents = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        left, right = parents[left], parents[right]
+        left, right = left[left != right], right[left != right]
+    return parents
+
+
+def contracted(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """The fewest LINKS that connect the same nodes: from each to the smallest that it reaches."""
+    nodes, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    parents = nodes[roots(len(nodes), numbers[: len(left)], numbers[len(left) :])]
+    return pa.record_batch({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`(node, component)` for all nodes of LINKS but the smallest of each component, which names it.
+
+    In each round every task runs union-find on its share of the links. A node then keeps its smallest
+    parent, ties its other parents to that, and jumps to its grandparent, which halves every path.
+    Links are dealt by their larger end, so a component of any size is spread over all tasks. The
+    jump is a plain sort-merge join, which Spark splits where one root has many children.
+    """
+    links = links.select(
+        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    )
+    while True:
+        nodes = materialize_columns(
+            links.repartition("node")
+            .mapInArrow(_contract, LINKS)
+            .groupBy("node")
+            .agg(F.min("parent").alias("parent"), F.collect_set("parent").alias("parents"))
+        )
+        above = nodes.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+        rivals = F.array_remove("parents", F.col("parent"))
+        links, progress = materialize_and_measure(
+            shuffle_join(nodes, above, ["parent"], "left").select(
+                F.explode(F.array_append(rivals, F.col("node"))).alias("node"),
+                F.coalesce("grandparent", "parent").alias("parent"),
+                (F.col("grandparent").isNotNull() | (F.size("parents") > 1)).alias("moved"),
+            ),
+            materialize_columns,
+            n_moved=F.count_if("moved"),
+        )
+        links = links.drop("moved")
+        if not progress["n_moved"]:
+            return links.withColumnRenamed("parent", "component")
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        links = pa.concat_batches(held)
+        return contracted(links["node"].to_numpy(), links["parent"].to_numpy())
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= CONTRACTION_ROWS:
+            yield contract(held)
+            held = []
+    if held:
+        yield contract(held)
