@@ -27,6 +27,12 @@ class Ragged:
         """`values` cut into consecutive rows of these lengths."""
         return cls(values, offsets_of(lengths))
 
+    @classmethod
+    def concatenate(cls, parts: list[Ragged]) -> Ragged:
+        """The rows of one or more parts, one after the other."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts))
+        return cls.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
     @classmethod
     def from_binary(cls, column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> Ragged:
         """The bytes of an Arrow string or binary column as `dtype`. A null is an empty row."""

@@ -4,12 +4,13 @@ One zstandard dictionary is trained on toxic text and one on ordinary text. Ever
 is compressed with both, and what the toxic dictionary saves beyond a calibrated threshold is evidence.
 
 In raw text a few insults save fewer bytes than chance matches of syllables do. Both the training text
-and the windows are therefore rewritten first: words that the two classes use alike are left out, and
-each other word becomes a fixed-width code of its stem and of itself, which matches whole or not at all.
+and the windows are therefore rewritten first. Each word becomes fixed-width codes of its stems and of
+itself, which match whole or not at all, and the codes that the two classes use alike are left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,45 +25,66 @@ from affinery.llm.batches import SMALL_STEP_BYTES, struct_array, text_function,
 from affinery.llm.frames import with_fields
 from affinery.llm.text import plain_words
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 4, 5, 6)
 WINDOW_WORDS = 32
 DICTIONARY_BYTES = 2**17
 
 # A word or stem tells the classes apart if its rates differ by this factor, and by this much in
 # the log-likelihood ratio test, which is its 0.1% level.
-MIN_RATE_RATIO = 6
+MIN_RATE_RATIO = 20
 MIN_LIKELIHOOD_RATIO = 10.83
 
 # Zstandard stores very short input as it is. This run makes every window worth compressing.
 WINDOW_LEAD = bytes(32)
 
-# One sampled document in so many is kept out of the dictionaries, to calibrate on.
-CALIBRATION_EVERY = 3
-WINDOW_THRESHOLDS = range(0, 12)
+CALIBRATION_FOLDS = 4
+WINDOW_THRESHOLDS = range(0, 24, 2)
 
 # No single document may take more than this part of its class's sample.
 MAX_SHARE_OF_SAMPLE = 1 / 8
 
 
+@dataclass(frozen=True)
+class CodedTexts:
+    """A row of `words` per text. Each points to a row of `codes`: its stems', and last its own."""
+
+    words: Ragged
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> CodedTexts:
+        """Code any amount of text, a step at a time."""
+        words, codes = [], []
+        for step in [slice(0, 0), *text_steps(texts, SMALL_STEP_BYTES)]:
+            part = plain_words(texts[step])
+            words.append(part.ids.with_values(part.ids.values + sum(map(len, codes))))
+            codes.append(np.stack([*_stem_codes(part.vocabulary), part.vocabulary.hashes()], axis=1))
+        return cls(Ragged.concatenate(words), np.concatenate(codes))
+
+    def filter(self, wanted: np.ndarray) -> CodedTexts:
+        """Only the `wanted` texts."""
+        return CodedTexts(self.words.take(np.flatnonzero(wanted)), self.codes)
+
+
 @dataclass(frozen=True)
 class Dictionaries:
-    """The words and stems that are not left out, and a dictionary for each class."""
+    """The codes that are not left out, and a dictionary for each class."""
 
     cues: pd.Index
     ordinary: bytes
     toxic: bytes
 
     @classmethod
-    def train(cls, words: Ragged, is_toxic: np.ndarray) -> Dictionaries:
-        """From the coded words of labelled documents."""
-        cues = pd.Index(_cues(words, is_toxic))
-        windows, per_text = _windows(words, cues)
-        of_toxic = is_toxic[per_text.owners()]
-        return cls(cues, _train(windows.filter(~of_toxic)), _train(windows.filter(of_toxic)))
-
-    def savings(self, words: Ragged) -> Ragged:
+    def train(cls, texts: CodedTexts, is_toxic: np.ndarray) -> Dictionaries:
+        """Train each on its class's texts, less the stray cues that speak for the other class."""
+        for_ordinary, for_toxic = _cues(texts, is_toxic)
+        ordinary, _ = _windows(texts.filter(~is_toxic), for_ordinary)
+        toxic, _ = _windows(texts.filter(is_toxic), for_toxic)
+        return cls(for_ordinary.union(for_toxic), _train(ordinary), _train(toxic))
+
+    def savings(self, texts: CodedTexts) -> Ragged:
         """For each text's windows, how many bytes shorter the toxic dictionary makes them."""
-        windows, per_text = _windows(words, self.cues)
+        windows, per_text = _windows(texts, self.cues)
         distinct = windows.dictionary_encode()
         frames = [WINDOW_LEAD + window for window in distinct.dictionary.to_pylist()]
         saved = _compressed_sizes(frames, self.ordinary) - _compressed_sizes(frames, self.toxic)
@@ -77,13 +99,26 @@ class ToxicityModel:
     window_threshold: int
     weights: np.ndarray
 
+    @classmethod
+    def fit(cls, texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
+        """Train on all texts, and calibrate on each fold's savings under the others' dictionaries."""
+        coded, fold_of = CodedTexts.of(texts), np.arange(len(texts)) % CALIBRATION_FOLDS
+        savings = []
+        for unseen in (fold_of == fold for fold in range(CALIBRATION_FOLDS)):
+            dictionaries = Dictionaries.train(coded.filter(~unseen), is_toxic[~unseen])
+            savings.append(dictionaries.savings(coded.filter(unseen)))
+        by_fold = np.argsort(fold_of, kind="stable")
+        n_words, labels = coded.words.lengths[by_fold], is_toxic[by_fold]
+        calibration = _calibrate(Ragged.concatenate(savings), n_words, labels, toxic_share)
+        return cls(Dictionaries.train(coded, is_toxic), *calibration)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """`(score, toxic_windows)` for each text."""
-        words = _coded_words(texts)
-        savings = self.dictionaries.savings(words)
-        score = _logistic(_evidence(savings, words.lengths, self.window_threshold) @ self.weights)
+        coded = CodedTexts.of(texts)
+        savings, n_words = self.dictionaries.savings(coded), coded.words.lengths
+        score = _logistic(_evidence(savings, n_words, self.window_threshold) @ self.weights)
         toxic_windows = savings.where(savings.values > self.window_threshold).lengths
-        return struct_array(score=score * (words.lengths > 0), toxic_windows=toxic_windows)
+        return struct_array(score=score * (n_words > 0), toxic_windows=toxic_windows)
 
 
 def fit_toxicity_model(
@@ -106,20 +141,9 @@ def fit_toxicity_model(
     )
     n_labels = dict(verdicts.groupBy("is_toxic").count().collect())
     sample = _sample(docs, verdicts, documents_per_class, bytes_per_class)
-    texts = sample["text"].combine_chunks()
-    is_toxic = sample["is_toxic"].to_numpy().astype(bool)
-    steps = [slice(0, 0), *text_steps(texts, SMALL_STEP_BYTES)]
-    parts = [_coded_words(texts[step]) for step in steps]
-    words = Ragged.of_lengths(
-        np.concatenate([part.values for part in parts]),
-        np.concatenate([part.lengths for part in parts]),
-    )
-
-    calibrates = np.arange(len(words)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
-    training, held = np.flatnonzero(~calibrates), np.flatnonzero(calibrates)
-    dictionaries = Dictionaries.train(words.take(training), is_toxic[training])
     toxic_share = n_labels.get(True, 0) / max(sum(n_labels.values()), 1)
-    return _calibrate(dictionaries, words.take(held), is_toxic[held], toxic_share)
+    is_toxic = sample["is_toxic"].to_numpy().astype(bool)
+    return ToxicityModel.fit(sample["text"].combine_chunks(), is_toxic, toxic_share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -154,41 +178,52 @@ def _sample(docs: DataFrame, verdicts: DataFrame, n_documents: int, n_bytes: int
     )
 
 
-def _coded_words(texts: pa.Array) -> Ragged:
-    """Each text as pairs of 64-bit codes, for a word's stem and for the word."""
-    words = plain_words(texts)
-    stems = words.vocabulary.where(words.vocabulary.positions() < STEM_LETTERS)
-    return words.spread(np.stack([scramble(stems.hashes()), words.vocabulary.hashes()], axis=1))
+def _stem_codes(words: Ragged) -> Iterator[np.ndarray]:
+    """A hash of each word's first letters, for each of STEM_LETTERS."""
+    codes, lengths = np.zeros(len(words), np.uint64), words.lengths
+    for n_before in range(max(STEM_LETTERS)):
+        letters = words.values.take(words.starts + n_before, mode="clip")
+        codes = scramble(codes + letters * (n_before < lengths))
+        if n_before + 1 in STEM_LETTERS:
+            yield codes
 
 
-def _cues(words: Ragged, is_toxic: np.ndarray) -> np.ndarray:
-    """The codes whose rates differ between the classes.
+def _cues(texts: CodedTexts, is_toxic: np.ndarray) -> list[pd.Index]:
+    """The codes that are far more frequent in ordinary text, and those that are so in toxic text.
 
     A word counts once for each pair of neighbours that it has, so copied passages count once.
     """
-    codes, in_toxic = words.values[:, 1], np.repeat(is_toxic, words.lengths)
-    contexts = scramble(scramble(np.roll(codes, 1)) + codes) + np.roll(codes, -1) + in_toxic
-    is_first = ~pd.Series(contexts).duplicated().to_numpy()
-    numbers, distinct = pd.factorize(words.values[is_first].ravel())
-    cells = 2 * numbers + np.repeat(in_toxic[is_first], 2)
-    counts = np.bincount(cells, minlength=2 * len(distinct)).reshape(-1, 2)
+    words, in_toxic = texts.words.values, np.repeat(is_toxic, texts.words.lengths)
+    own = texts.codes[words, -1]
+    contexts = scramble(scramble(np.roll(own, 1)) + own) + np.roll(own, -1) + in_toxic
+    cells = (2 * words + in_toxic)[~pd.Series(contexts).duplicated()]
+    uses = np.bincount(cells, minlength=2 * len(texts.codes)).reshape(-1, 2)
+    used = np.flatnonzero(uses[:, 0] + uses[:, 1])
+    found = [_telling(codes[used], uses[used]) for codes in texts.codes.T]
+    return [pd.Index(np.unique(np.concatenate(of_class))) for of_class in zip(*found)]
+
+
+def _telling(codes: np.ndarray, uses: np.ndarray) -> list[np.ndarray]:
+    numbers, distinct = pd.factorize(codes)
+    counts = np.stack([np.bincount(numbers, in_class) for in_class in uses.T], axis=1)
     totals = np.maximum(counts.sum(axis=0), 1)
     expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum()
     likelihood_ratio = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
     rates = (counts + totals / totals.sum()) / totals
-    differs = rates.max(axis=1) >= MIN_RATE_RATIO * rates.min(axis=1)
-    return distinct[differs & (likelihood_ratio >= MIN_LIKELIHOOD_RATIO)]
+    is_significant = likelihood_ratio >= MIN_LIKELIHOOD_RATIO
+    return [distinct[is_significant & leans] for leans in (rates >= MIN_RATE_RATIO * rates[:, ::-1]).T]
 
 
-def _windows(words: Ragged, cues: pd.Index) -> tuple[pa.Array, Ragged]:
+def _windows(texts: CodedTexts, cues: pd.Index) -> tuple[pa.Array, Ragged]:
     """The rewritten windows that are not empty, and a row for each text with its share of them."""
-    is_cue = (cues.get_indexer(words.values.ravel()) >= 0).reshape(-1, 2)
-    kept = np.flatnonzero(is_cue[:, 0] | is_cue[:, 1])
-    texts = np.searchsorted(words.offsets, kept, "right") - 1
-    windows = runs(texts, (kept - words.starts[texts]) // WINDOW_WORDS)
-    owners = texts[windows.starts]
+    is_cue = cues.get_indexer(texts.codes.ravel()).reshape(texts.codes.shape) >= 0
+    rewritten, words = Ragged.of_lengths(texts.codes[is_cue], is_cue.sum(axis=1)), texts.words
+    kept = np.flatnonzero(rewritten.lengths[words.values])
+    owners = np.searchsorted(words.offsets, kept, "right") - 1
+    windows = runs(owners, (kept - words.starts[owners]) // WINDOW_WORDS)
+    codes, owners = rewritten.take(words.values[kept]), owners[windows.starts]
     per_text = Ragged.of_lengths(owners, np.bincount(owners, minlength=len(words)))
-    return windows.with_values(words.values[kept]).to_binary(), per_text
+    return Ragged(codes.values, codes.offsets[windows.offsets]).to_binary(), per_text
 
 
 def _train(windows: pa.Array) -> bytes:
@@ -224,18 +259,17 @@ def _evidence(savings: Ragged, n_words: np.ndarray, threshold: int) -> np.ndarra
 
 
 def _calibrate(
-    dictionaries: Dictionaries, words: Ragged, is_toxic: np.ndarray, toxic_share: float
-) -> ToxicityModel:
-    """The window threshold and curve that fit unseen documents best, at the true class shares."""
-    savings = dictionaries.savings(words)
-    class_shares = np.where(is_toxic, toxic_share, 1 - toxic_share)
-    importance = class_shares * len(words) / np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
+    savings: Ragged, n_words: np.ndarray, is_toxic: np.ndarray, toxic_share: float
+) -> tuple[int, np.ndarray]:
+    """The window threshold and the curve that fit the labels best, at the true class shares."""
+    class_sizes = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
+    importance = np.where(is_toxic, toxic_share, 1 - toxic_share) * len(is_toxic) / class_sizes
     fits = {
-        threshold: _fit_logistic(_evidence(savings, words.lengths, threshold), is_toxic, importance)
+        threshold: _fit_logistic(_evidence(savings, n_words, threshold), is_toxic, importance)
         for threshold in WINDOW_THRESHOLDS
     }
     best = min(fits, key=lambda threshold: fits[threshold][0])
-    return ToxicityModel(dictionaries, best, fits[best][1])
+    return best, fits[best][1]
 
 
 def _fit_logistic(
