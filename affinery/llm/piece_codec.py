@@ -69,11 +69,16 @@ class PieceCodec:
         """The text of each row of ids, without the space that encoding put before it."""
         if ids.values.min(initial=0) < 0 or ids.values.max(initial=0) >= self.stop:
             raise ValueError(f"Piece ids must lie between 0 and {self.stop - 1}")
-        shown = ids.where((self.surfaces.lengths > 0)[ids.values])
-        pieces = Ragged.from_binary(self.surfaces.to_binary().take(shown.values))
-        texts = Ragged(pieces.values, pieces.offsets[shown.offsets])
-        is_spaced = shown.lengths > 0
-        is_spaced[is_spaced] = self.opens_word[shown.values[shown.starts[is_spaced]]]
+        pieces = Ragged.from_binary(self.surfaces.to_binary().take(ids.values))
+        # Bytes spell no character across a control id, so the stretches between are mended apart.
+        cuts = np.union1d(ids.offsets, np.flatnonzero(pieces.lengths == 0))
+        stretches = valid_strings(Ragged(pieces.values, pieces.offsets[cuts]).to_binary())
+        mended = Ragged.from_binary(stretches)
+        texts = Ragged(mended.values, mended.offsets[np.searchsorted(cuts, ids.offsets)])
+
+        is_spaced = texts.lengths > 0
+        first_shown = np.searchsorted(pieces.offsets, pieces.offsets[ids.starts], "right") - 1
+        is_spaced[is_spaced] = self.opens_word[ids.values[first_shown[is_spaced]]]
         data = np.delete(texts.values, texts.starts[is_spaced])
         return valid_strings(Ragged.of_lengths(data, texts.lengths - is_spaced).to_binary())
 
