@@ -21,7 +21,7 @@ from affinery.llm.batches import bundled, unbundled
 from affinery.llm.cuckoo import LiveKeys
 from affinery.llm.frames import sieve
 from affinery.operators.joins import Lookup, shuffle_join, shuffle_partitions
-from affinery.sources.checkpoints import materialize_and_measure, materialize_columns
+from affinery.sources.checkpoints import materialize_and_measure, materialize_columns, scratch_scope
 
 SHARDS = "shard long, slots binary, keys binary"
 KEYS_PER_SHARD = 1_000_000
@@ -161,8 +161,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     each count and each get the same answer. A null id counts as larger than any other.
     """
     n_shards = max(math.ceil(docs.count() / KEYS_PER_SHARD), shuffle_partitions(docs))
-    _, verdicts = DigestIndex.empty(docs.sparkSession, n_shards).insert(docs)
-    return verdicts
+    with scratch_scope(docs.sparkSession) as scratch:
+        _, verdicts = DigestIndex.empty(docs.sparkSession, n_shards).insert(docs)
+        return scratch.keep(verdicts)
 
 
 def _digest(text: str) -> Column:

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from affinery.llm.arrays import ranges, runs, slices
 from affinery.llm.batches import SMALL_STEP_BYTES, whole_groups
 from affinery.llm.candidates import neighbourhoods
-from affinery.llm.components import LINKS, connected_components, contracted
 from affinery.llm.frames import FINGERPRINT, fingerprint, sieve
 from affinery.llm.shingles import Banding, Shingling, overlaps
+from affinery.llm.union_find import LINKS, contracted, union_find
 from affinery.operators.joins import Lookup, shuffle_join
 from affinery.sources.checkpoints import materialize_and_measure, materialize_columns
 
@@ -144,7 +144,7 @@ def _components(members: DataFrame, texts: DataFrame, verifier: Verifier) -> Dat
         demand="n_members",
     )
     members = large.join_to(members, ["leader"], "left")
-    components = connected_components(verified(_seats_within_blocks(members)))
+    components = union_find(verified(_seats_within_blocks(members)))
     if not large.n_rows:
         return components
 
@@ -155,7 +155,7 @@ def _components(members: DataFrame, texts: DataFrame, verifier: Verifier) -> Dat
         return components
     seats = _seats_across_blocks(mixed.join_to(members.drop("n_members"), ["leader"]))
     more, found = materialize_and_measure(verified(seats), materialize_columns, n_links=F.count("*"))
-    return connected_components(more.union(components)) if found["n_links"] else components
+    return union_find(more.union(components)) if found["n_links"] else components
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:

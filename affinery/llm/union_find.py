@@ -7,10 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from affinery.operators.joins import shuffle_join
-from affinery.sources.checkpoints import materialize_and_measure, materialize_columns
+from affinery.operators.components import connected_components
 
 LINKS = "node long, parent long"
 
@@ -37,38 +35,15 @@ def contracted(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[nodes != parents], "parent": parents[nodes != parents]})
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def union_find(links: DataFrame) -> DataFrame:
     """`(node, component)` for all nodes of LINKS but the smallest of each component, which names it.
 
-    In each round every task runs union-find on its share of the links. A node then keeps its smallest
-    parent, ties its other parents to that, and jumps to its grandparent, which halves every path.
-    Links are dealt by their larger end, so a component of any size is spread over all tasks. The
-    jump is a plain sort-merge join, which Spark splits where one root has many children.
+    In each round every task runs union-find on its share of the links, and the roots that different
+    tasks found for a node are then united, until nothing moves.
     """
-    links = links.select(
-        F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    return connected_components(
+        links, contract=lambda rest: rest.repartition("node").mapInArrow(_contract, LINKS)
     )
-    while True:
-        nodes = materialize_columns(
-            links.repartition("node")
-            .mapInArrow(_contract, LINKS)
-            .groupBy("node")
-            .agg(F.min("parent").alias("parent"), F.collect_set("parent").alias("parents"))
-        )
-        above = nodes.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        rivals = F.array_remove("parents", F.col("parent"))
-        links, progress = materialize_and_measure(
-            shuffle_join(nodes, above, ["parent"], "left").select(
-                F.explode(F.array_append(rivals, F.col("node"))).alias("node"),
-                F.coalesce("grandparent", "parent").alias("parent"),
-                (F.col("grandparent").isNotNull() | (F.size("parents") > 1)).alias("moved"),
-            ),
-            materialize_columns,
-            n_moved=F.count_if("moved"),
-        )
-        links = links.drop("moved")
-        if not progress["n_moved"]:
-            return links.withColumnRenamed("parent", "component")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

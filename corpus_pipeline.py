@@ -32,8 +32,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one line of each class, recount `n_chars`, and drop documents with no word left."""
-    others = wrapped(docs, "doc_id", "text").withColumn("doc", F.col("doc").withField("text", F.lit("")))
-    deduped = dedupe_lines(others).where(has_words())
+    # The wrapped row goes through a shuffle, which need not carry the text a second time.
+    other_columns = F.col("doc").withField("text", F.lit(""))
+    rows = wrapped(docs, "doc_id", "text").withColumn("doc", other_columns)
+    deduped = dedupe_lines(rows).where(has_words())
     return unwrapped(deduped, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
@@ -73,10 +75,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, each stored as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with scratch_scope(spark) as whole_run:
-        for _, stage in filters:
-            with scratch_scope(spark) as one_stage:
-                docs = one_stage.keep(stage(spark, docs, sf_dir))
-        return whole_run.keep(last(spark, docs, sf_dir))
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        # The stage's input belongs to this scope, so it is released once the output is stored.
+        with scratch_scope(spark) as scratch:
+            return scratch.keep(stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
