@@ -16,6 +16,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from affinery.sources.files import Files
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -61,9 +63,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
         _open_scope.reset(token)
         if cleanup != "true":
             spark.conf.set(SHUFFLE_CLEANUP_KEY, cleanup)
-        for made in scratch.paths:
-            path = spark._jvm.org.apache.hadoop.fs.Path(made)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        if scratch.paths:
+            files = Files(spark, scratch.paths[0])
+            for made in scratch.paths:
+                files.remove(made)
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
@@ -97,7 +100,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
+def materialize_columns(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """The same as a Parquet table, for rows that are many and are read several times.
 
     A reader then decodes only the columns that it needs, and repeated names are stored once. For a
@@ -105,7 +108,7 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "columns")
     # By default Parquet buffers a hundred rows before it looks at their size, however wide they are.
-    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
