@@ -132,7 +132,8 @@ def fit_toxicity_model(
     The model is fitted on a sample of whole texts, drawn by a hash of `doc_id`, of at most
     `documents_per_class` ids and `bytes_per_class` bytes for each class. Its scores are calibrated
     to the share of toxic documents among all labels. Null labels and texts are ignored, and a
-    document with both labels is toxic. Without any toxic example no text is predicted toxic.
+    document with both labels is toxic. If a class has no example, all texts score alike, and low
+    unless every label is toxic.
     """
     verdicts = (
         labels.where(F.col("toxic").isNotNull())

@@ -70,9 +70,10 @@ def test_odd_texts_score_low_and_those_without_words_zero(spark, model):
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0), (3, 0)], [(0, 1)]])
-def test_too_few_labels_flag_nothing(spark, training, labels):
+def test_without_both_classes_every_text_is_taken_for_the_known_one(spark, training, labels):
     model = fit_toxicity_model(training, table(spark, labels, LABELS))
-    assert max(scores(model, document(1, True), document(2, False), None)) < 0.3
+    [score] = set(scores(model, document(1, True), document(2, False)))
+    assert (score >= 0.3) == any(toxic for _, toxic in labels)
 
 
 def test_the_sample_stays_within_its_bounds(spark, training):
