@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinery.functions.item_sets import collect_item_set
-from affinery.operators.joins import MAX_ROWS_PER_TASK, shuffle_join
+from affinery.operators.joins import shuffle_join
 from affinery.settings import Split
-from affinery.sources.checkpoints import materialize
 
 HASH_BUCKETS = 10_000
 
-# The random split draws over this many partitions, or more once they would grow too large.
-MIN_RANDOM_PARTITIONS = 64
-
 
 def hash_bucket(seed: int = Split.seed) -> Column:
     """A number below `HASH_BUCKETS` that depends on the seed and `entity_id` alone."""
@@ -27,16 +21,14 @@ def hash_bucket(seed: int = Split.seed) -> Column:
 def mark_training(baskets: DataFrame, split: Split = Split()) -> DataFrame:
     """Add `is_train`.
 
-    With the `hash` method an entity stays on its side from run to run, whoever else is in the data.
-    The `random` method makes the draws of `DataFrame.randomSplit`. It first fixes the partitioning
-    and row order, so the same baskets split alike on any cluster and after any retry.
+    With either method an entity stays on its side from run to run, whoever else is in the data. The
+    `hash` method can be redone in any tool that has MD5. The `random` method is a quicker, finer draw
+    that is independent of it and of `sample_entities`.
     """
     if split.method == "hash":
         n_training_buckets = round(split.train_fraction * HASH_BUCKETS)
         return baskets.withColumn("is_train", hash_bucket(split.seed) < n_training_buckets)
-    n_partitions = max(MIN_RANDOM_PARTITIONS, math.ceil(baskets.count() / MAX_ROWS_PER_TASK))
-    ordered = baskets.repartition(n_partitions, "entity_id").sortWithinPartitions("entity_id")
-    return materialize(ordered.withColumn("is_train", F.rand(split.seed) < split.train_fraction))
+    return baskets.withColumn("is_train", _draw("split", split.seed) < split.train_fraction)
 
 
 def training_and_test(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,8 +44,7 @@ def split_baskets(baskets: DataFrame, split: Split = Split()) -> tuple[DataFrame
 
 def sample_entities(rows: DataFrame, fraction: float, seed: int = Split.seed) -> DataFrame:
     """All rows of about `fraction` of the entities. A hash draws them, so a retry draws alike."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "entity_id"), F.lit(2**52)) / 2**52
-    return rows.where(draw < fraction)
+    return rows.where(_draw("sample", seed) < fraction)
 
 
 def assign_folds(baskets: DataFrame, n_folds: int, seed: int = Split.seed) -> DataFrame:
@@ -88,3 +79,8 @@ def leave_latest_out(baskets: DataFrame, started: DataFrame) -> DataFrame:
         .agg(collect_item_set("item").alias("items"), latest.alias("held_out"))
         .withColumn("items", F.array_remove("items", F.col("held_out")))
     )
+
+
+def _draw(purpose: str, seed: int) -> Column:
+    """A uniform number in [0, 1) that depends on the purpose, the seed and `entity_id` alone."""
+    return F.pmod(F.xxhash64(F.lit(purpose), F.lit(seed), "entity_id"), F.lit(2**52)) / 2**52

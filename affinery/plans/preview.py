@@ -1,85 +1,43 @@
-"""A preview of the frequent itemsets from a sample of the entities.
+"""A preview of the frequent itemsets from a sample of the baskets.
 
-Entities are drawn while the log is scanned, so the two large shuffles of an exact run shrink to a
-size that depends on the support and not on the log.
+Pruning turns on hard limits that no sample can decide, so it sees the whole log, which it scans once.
+Mining then sees a number of baskets that follows from the error bound and not from the size of the log.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinery.functions.metrics import count_quantile
-from affinery.operators.baskets import find_dominant_items
 from affinery.operators.itemsets import frequent_itemsets
-from affinery.operators.joins import Lookup
-from affinery.operators.profiling import approx_distinct_entities, approx_item_frequency
 from affinery.operators.splitting import sample_entities
-from affinery.plans.preparation import PreparedBaskets, prepare_baskets, store_pairs
+from affinery.plans.preparation import prepare_baskets, store_pairs
 from affinery.settings import JobSettings
 
 log = logging.getLogger(__name__)
 
-# An itemset at the threshold must be expected in this many sampled baskets. Its support then has a
-# relative standard error of about 3%.
-BASKETS_PER_ITEMSET = 1_000
 
-# The first sample allows for this many entities per kept basket, and each further one is larger.
-ENTITIES_PER_BASKET = 2
-SAMPLE_GROWTH = 8
-
-# A sample may decide a pruning step only if it clears the limit by this many standard errors.
-SAFETY_MARGIN = 5
-
-
-def preview_itemsets(events: DataFrame, settings: JobSettings = JobSettings()) -> DataFrame:
-    """`(items, approx_support)` of the pruned baskets of valid `events`.
-
-    A log that is too small for a reliable sample is mined exactly.
+def baskets_needed(min_support: float, relative_error: float, risk: float) -> int:
+    """The sample in which a support of half `min_support` or more is off by over `relative_error`
+    with a probability of at most `risk`, by Chernoff's bound.
     """
-    prepared = _prepare_sample(events, settings)
-    if prepared is None:
-        prepared = prepare_baskets(store_pairs(events), settings.pruning)
-    itemsets = frequent_itemsets(prepared.baskets, settings.thresholds.min_support)
+    n_holders = (2 + relative_error) * math.log(2 / risk) / relative_error**2
+    return math.ceil(n_holders / (min_support / 2))
+
+
+def preview_itemsets(
+    events: DataFrame,
+    settings: JobSettings = JobSettings(),
+    relative_error: float = 0.3,
+    risk: float = 1e-7,
+) -> DataFrame:
+    """`(items, approx_support)` of the pruned baskets of valid `events`; `risk` is per itemset."""
+    min_support = settings.thresholds.min_support
+    baskets = prepare_baskets(store_pairs(events), settings.pruning).baskets
+    rate = min(baskets_needed(min_support, relative_error, risk) / max(baskets.count(), 1), 1.0)
+    log.info("Previewing with %.3g of the baskets", rate)
+    itemsets = frequent_itemsets(sample_entities(baskets, rate, settings.split.seed), min_support)
     return itemsets.select("items", (F.col("freq") / F.col("n_baskets")).alias("approx_support"))
-
-
-def _prepare_sample(events: DataFrame, settings: JobSettings) -> PreparedBaskets | None:
-    """The first of ever larger samples that is reliable, or None if it would take every entity."""
-    min_support, pruning = settings.thresholds.min_support, settings.pruning
-    n_entities = approx_distinct_entities(events, "entity_id").first().n_approx
-    fraction = ENTITIES_PER_BASKET * BASKETS_PER_ITEMSET / max(n_entities * min_support, 1)
-    if fraction >= 1:
-        return None
-
-    # No sample shows which items are rare. Sketches of the whole log do, and shuffle only items.
-    audiences = approx_item_frequency(events)
-    common = Lookup(audiences.where(F.col("n_approx") >= pruning.min_entities).select("item"))
-    while fraction < 1:
-        log.info("Previewing with %.2g of the entities", fraction)
-        drawn = store_pairs(sample_entities(events, fraction, settings.split.seed))
-        pairs = common.join_to(drawn, ["item"], "left_semi")
-        sample = prepare_baskets(pairs, replace(pruning, min_entities=1))
-        if sample.baskets.count() * min_support >= BASKETS_PER_ITEMSET and _prunes_clearly(sample):
-            return sample
-        fraction *= SAMPLE_GROWTH
-    return None
-
-
-def _prunes_clearly(sample: PreparedBaskets) -> bool:
-    """Whether the whole log would surely give the same bot cutoff and dominant items."""
-    activity, pruning = sample.activity, sample.pruning
-
-    def plausible_range(share: float) -> tuple[float, float]:
-        margin = SAFETY_MARGIN * math.sqrt(share * (1 - share) / activity.n_entities)
-        return max(share - margin, 0.0), min(share + margin, 1.0)
-
-    cutoffs = [count_quantile("n_items", q) for q in plausible_range(pruning.outlier_quantile)]
-    lowest_cutoff, highest_cutoff = activity.counts.agg(*cutoffs).first()
-    low_share, high_share = plausible_range(pruning.max_share)
-    borderline = find_dominant_items(sample.built, low_share).where(F.col("share") <= high_share)
-    return lowest_cutoff == highest_cutoff and borderline.isEmpty()

@@ -9,7 +9,7 @@ from affinery.operators.itemsets import frequent_itemsets
 from affinery.plans.preparation import prepare_baskets, store_pairs
 from affinery.plans.preview import preview_itemsets
 from affinery.settings import JobSettings, Thresholds
-from tests.support import rows
+from tests.support import before_storing, plan, rows
 
 
 def made_up_events(spark, n_entities, *items):
@@ -36,17 +36,23 @@ def previewed(events, min_support):
     return dict(rows(preview_itemsets(events, JobSettings(ladder=(Thresholds(min_support),)))))
 
 
-def test_a_preview_from_a_sample_stays_close_to_the_true_supports(spark):
+def assert_within_bounds(events, min_support):
+    exact, preview = true_supports(events, min_support / 2), previewed(events, min_support)
+    assert {items for items, support in exact.items() if support >= 2 * min_support} <= set(preview)
+    assert preview == pytest.approx({items: exact[items] for items in preview}, rel=0.15)
+    return exact, preview
+
+
+def test_a_preview_from_a_sample_stays_close_to_the_true_supports(spark, caplog):
     chances = {"a": 2, "b": 3, "c": 5, "d": 9, "e": 20, "f": 45}
     genres = [sometimes(*chance) for chance in chances.items()]
     taste = F.when(F.col("id") % 2 == 0, "even").otherwise("odd")
     own_tag = F.concat(F.lit("tag "), "id")
     events = made_up_events(spark, 400_000, *genres, taste, own_tag, percent("news", 80))
-
-    exact, preview = true_supports(events, 0.005), previewed(events, 0.01)
-    assert {items for items, support in exact.items() if support >= 0.02} <= set(preview)
-    assert preview == pytest.approx({items: exact[items] for items in preview}, rel=0.15)
+    with caplog.at_level(logging.INFO, "affinery"):
+        exact, preview = assert_within_bounds(events, 0.01)
     assert preview[("a",)] != exact[("a",)]
+    assert "Previewing with 0.2" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -58,8 +64,13 @@ def test_a_preview_from_a_sample_stays_close_to_the_true_supports(spark):
     ],
     ids=["few kept baskets", "a share at the limit", "a cutoff at the limit"],
 )
-def test_an_unreliable_sample_gives_way_to_the_whole_log(spark, caplog, held):
+def test_the_sample_never_decides_the_pruning(spark, held):
     events = made_up_events(spark, 50_000, *(percent(*share) for share in held.items()))
-    with caplog.at_level(logging.INFO, "affinery"):
-        assert previewed(events, 0.1) == true_supports(events, 0.1) != {}
-    assert caplog.text.count("Previewing with") == 1
+    assert previewed(events, 0.1) == true_supports(events, 0.1) != {}
+
+
+def test_the_log_is_scanned_once(spark):
+    events, plans = made_up_events(spark, 50_000, percent("a", 50), sometimes("b", 2)), []
+    with before_storing(spark, lambda table: plans.append(plan(table)) or table):
+        plans.append(plan(preview_itemsets(events, JobSettings(ladder=(Thresholds(0.2),)))))
+    assert sum("Range" in steps for steps in plans) == 1

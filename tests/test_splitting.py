@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from affinery.operators import splitting
 from affinery.settings import Split
-from tests.support import baskets_of, frozen, rows
+from tests.support import baskets_of, frozen, plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +31,18 @@ def test_a_split_is_complete_and_ignores_partitioning(baskets, method):
     assert rows(splitting.split_baskets(baskets, Split(seed=1, method=method))[1]) != test
 
 
-def test_the_random_split_draws_like_spark(baskets):
-    partitioned = baskets.repartition(splitting.MIN_RANDOM_PARTITIONS, "entity_id")
-    _, expected = partitioned.randomSplit([0.8, 0.2], seed=42)
-    assert rows(splitting.split_baskets(baskets, Split(method="random"))[1]) == rows(expected)
+@pytest.mark.parametrize("method", ["hash", "random"])
+def test_adding_baskets_moves_nobody(baskets, method):
+    few = F.length("entity_id") < 5
+    among_all = splitting.mark_training(baskets, Split(method=method))
+    alone = splitting.mark_training(baskets.where(few).checkpoint(), Split(method=method))
+    assert rows(among_all.checkpoint().where(few)) == rows(alone)
+    assert "Exchange" not in plan(among_all)
+
+
+def test_the_random_split_is_independent_of_a_sample_with_the_same_seed(baskets):
+    sample = splitting.sample_entities(baskets, 0.5)
+    assert splitting.split_baskets(sample, Split(method="random"))[1].count() == pytest.approx(500, abs=80)
 
 
 def test_the_last_item_by_code_point_is_hidden(spark):
