@@ -12,6 +12,6 @@ def touched_rows(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """The rows of `table` whose key occurs in `changes`. A small change does not shuffle it."""
     changed_keys = Lookup(changes.select(table.keys).distinct())
     if changed_keys.fits_broadcast:
-        return changed_keys.join_to(table.read(), table.keys, "left_semi")
+        return changed_keys.join_to(table.stored_rows(), table.keys, "left_semi")
     # The keys are unique on both sides, so a scan for hot ones would be wasted.
-    return shuffle_join(table.read(), changed_keys.table, table.keys, "left_semi")
+    return shuffle_join(table.stored_rows(), changed_keys.table, table.keys, "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
@@ -10,35 +11,32 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from affinery.sources.files import Files
+
 # Upserts that may pile up before they are folded into a new full copy.
 MAX_PENDING_UPSERTS = 32
 
-MARKER_SUFFIX = ".commit"
+# The latest writes among which a tag is looked for.
+REMEMBERED_TAGS = 64
 
 
 class Commit(NamedTuple):
-    """One finished write. Its fields, joined by dots, are the name of its marker file."""
+    """One finished write, as its marker file describes it."""
 
-    version: int
     kind: str
     folder: str
     tag: str
-
-    @classmethod
-    def from_marker(cls, name: str) -> Commit:
-        """The commit that a marker file of this name stands for."""
-        version, *rest = name.removesuffix(MARKER_SUFFIX).split(".", 3)
-        return cls(int(version), *rest)
+    keys: list[str]
 
 
 class VersionedTable:
     """A table at `path` with one writer at a time and any number of readers.
 
-    Each write goes to a new folder under `data/` and counts once an empty marker file names it
-    under `commits/`. Nothing is renamed, overwritten or deleted, so a stopped write leaves the
-    table as it was, also on object stores. A `tag` records which input a write came from, which
-    lets a restarted job skip what is already in. An instance sees the commits that existed when
-    it was made or last refreshed, and its own.
+    Each write goes to a new folder under `data/` and counts once a marker under `commits/` names it.
+    A marker is named by its version alone, so a second writer of the same version fails. No data is
+    overwritten, and a stopped write leaves the table as it was. A `tag` records which input a write
+    came from, which lets a restarted job skip what is already in. An instance sees the commits that
+    existed when it was made or last refreshed, and its own.
 
     A table without `keys` grows by `append`; one with `keys` changes by `upsert`.
     """
@@ -47,35 +45,46 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._markers = self._hadoop_path(f"{path}/commits")
-        self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, path)
+        self.version = 0
+        self._known_commits: dict[str, Commit] = {}
+        self._own_folders: list[str] = []
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with what others have committed."""
-        found = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
-        names = (status.getPath().getName() for status in found)
-        self._commits = [Commit.from_marker(name) for name in names if name.endswith(MARKER_SUFFIX)]
+        """Catch up with what others have committed, in doubling steps and without a listing."""
+        step = 1
+        while step:
+            if self._files.exists(self._marker(self.version + step)):
+                self.version, step = self.version + step, 2 * step
+            else:
+                step //= 2
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits)
+        return self.version > 0
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(commit.tag == tag for commit in self._commits)
+        """Whether one of the last REMEMBERED_TAGS writes had this tag."""
+        versions = range(self.version, 0, -1)[:REMEMBERED_TAGS]
+        return any(self._commit_at(self._marker(version)).tag == tag for version in versions)
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
+        """The current content. Later writes do not change the returned DataFrame."""
+        return self.stored_rows()
+
+    def stored_rows(self) -> DataFrame:
+        """The current rows in the form in which they are written."""
         if not self.exists():
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        rows = self.spark.read.parquet(*self._live_folders("replace", "compact", "append"))
-        upserts = self._live_folders("upsert")
+        live = self._live_commits()
+        upserts = [commit for commit in live if commit.kind == "upsert"]
+        rows = self.spark.read.parquet(*(self._folder(c) for c in live if c.kind != "upsert"))
         if not upserts:
             return rows
-        self._require_keys()
-        changes = self.spark.read.parquet(*upserts)
+        if set(upserts[0].keys) != set(self.keys):
+            raise ValueError(f"Open the table at {self.path} with its keys, {upserts[0].keys}")
+        changes = self.spark.read.parquet(*map(self._folder, upserts))
         newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row"))
         changed = newest.where(~F.col("row._deleted")).select("row.*").select(rows.columns)
         return changed.unionByName(rows.join(changes, self.keys, "left_anti"))
@@ -95,57 +104,69 @@ class VersionedTable:
 
         Only the given rows are written; `read` lays them over the older ones.
         """
-        self._require_keys()
+        if not self.keys:
+            raise ValueError(f"Open the table at {self.path} with its keys")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         if not self.exists():
             self.replace(rows.where(~deleted), tag)
             return
-        version = F.lit(self._version() + 1).cast("long")
+        version = F.lit(self.version + 1).cast("long")
         self._commit(rows.withColumns({"_version": version, "_deleted": deleted}), "upsert", tag)
-        if len(self._live_folders("upsert")) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        self.compact(max_folders=MAX_PENDING_UPSERTS)
 
-    def compact(self) -> None:
-        """Fold the appends or upserts into one full copy, which is cheaper to read.
+    def compact(self, max_folders: int = 1) -> None:
+        """Fold the writes into one full copy if a reader would need more than `max_folders`.
 
         The copy takes the version that it was read at rather than a new one, so another job may
         compact the table while its writer carries on.
         """
-        if len(self._live_commits()) > 1:
-            self._commit(self.read(), "compact", "")
+        if len(self._live_commits()) > max_folders:
+            self._commit(self.stored_rows(), "compact", "")
 
     def superseded_folders(self) -> list[str]:
         """The data folders that only readers of older versions need, for a retention job."""
-        live = set(self._live_commits())
-        return [self._folder(commit) for commit in self._commits if commit not in live]
+        live, versions = self._live_commits(), range(1, self.version + 1)
+        markers = (self._marker(version, copy) for version in versions for copy in (False, True))
+        commits = filter(None, map(self._commit_at, markers))
+        folders = (self._folder(commit) for commit in commits if commit not in live)
+        return [folder for folder in folders if self._files.exists(folder)]
+
+    def remove_own_history(self) -> None:
+        """Remove the folders that this instance wrote and the current version does not need."""
+        live = set(map(self._folder, self._live_commits()))
+        for folder in self._own_folders:
+            if folder not in live:
+                self._files.remove(folder)
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
         if not re.fullmatch(r"[\w.-]*", tag):
             raise ValueError(f"A tag may hold letters, digits, '_', '.' and '-', got {tag!r}")
-        version = self._version() if kind == "compact" else self._version() + 1
-        commit = Commit(version, kind, uuid.uuid4().hex, tag)
+        commit, is_copy = Commit(kind, uuid.uuid4().hex, tag, self.keys), kind == "compact"
+        version = self.version if is_copy else self.version + 1
+        self._own_folders.append(self._folder(commit))
         rows.write.parquet(self._folder(commit))
-        marker = self._hadoop_path(self._markers, ".".join(map(str, commit)) + MARKER_SUFFIX)
-        self._files.create(marker, False).close()
-        self._commits.append(commit)
+        is_first = self._files.create_once(self._marker(version, is_copy), json.dumps(commit))
+        if not (is_first or is_copy):
+            raise FileExistsError(f"Another writer has committed version {version} of {self.path}")
+        self.version = version
 
     def _live_commits(self) -> list[Commit]:
-        """The newest full copy and everything after it."""
-        copies = [commit for commit in self._commits if commit.kind in ("replace", "compact")]
-        if not copies:
-            return self._commits
-        base = max(copies)
-        return [base, *(commit for commit in self._commits if commit.version > base.version)]
-
-    def _live_folders(self, *kinds: str) -> list[str]:
-        return [self._folder(commit) for commit in self._live_commits() if commit.kind in kinds]
+        """The writes from the latest back to the newest full copy."""
+        live = []
+        for version in range(self.version, 0, -1):
+            copy = self._commit_at(self._marker(version, is_copy=True))
+            live.append(copy or self._commit_at(self._marker(version)))
+            if live[-1].kind in ("replace", "compact"):
+                break
+        return live
+
+    def _commit_at(self, marker: str) -> Commit | None:
+        if marker not in self._known_commits and self._files.exists(marker):
+            self._known_commits[marker] = Commit(*json.loads(self._files.first_line(marker)))
+        return self._known_commits.get(marker)
+
+    def _marker(self, version: int, is_copy: bool = False) -> str:
+        return f"{self.path}/commits/{version}.{'compact' if is_copy else 'commit'}"
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/data/{commit.folder}"
-
-    def _version(self) -> int:
-        return max((commit.version for commit in self._commits), default=0)
-
-    def _require_keys(self) -> None:
-        if not self.keys:
-            raise ValueError(f"Open the table at {self.path} with its keys")

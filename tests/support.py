@@ -7,7 +7,9 @@ from collections import Counter
 from contextlib import contextmanager
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 # Ten baskets that give 13 itemsets and 13 rules at support 0.2 and confidence 0.5.
 TRAINING = {
@@ -65,6 +67,16 @@ def before_storing(spark, change):
         yield
 
 
+def scratch_tables(spark):
+    """What lies in the session's checkpoint folder."""
+    return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).iterdir())
+
+
+def stored_rows_by_folder(spark, path):
+    """The number of rows that each write of a versioned table holds."""
+    return {folder: spark.read.parquet(str(folder)).count() for folder in Path(path).glob("data/*")}
+
+
 def baskets_of(spark, baskets, item_type="string"):
     return spark.createDataFrame(
         list(baskets.items()), f"entity_id string, items array<{item_type}>"

@@ -1,11 +1,13 @@
 """Tables whose writes appear whole or not at all."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from affinery.sources import versioned
+from affinery.sources.files import Files
 from affinery.sources.versioned import VersionedTable
 from tests.support import rows
 
@@ -95,10 +97,39 @@ def test_compacting_beside_the_writer_loses_and_repeats_nothing(spark, tmp_path,
     write(spark.range(2, 3))
     slow.compact()
     assert rows(opened().read()) == [(0,), (1,), (2,)]
-    assert len(opened().superseded_folders()) == 3
+    assert len(opened().superseded_folders()) == 2
 
 
 def test_stray_files_among_the_markers_are_ignored(spark, tmp_path):
     VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
     (tmp_path / "commits" / "notes.txt").touch()
     assert rows(VersionedTable(spark, str(tmp_path)).read()) == [(0,)]
+
+
+def test_a_second_writer_of_the_same_version_fails(spark, tmp_path):
+    first, second = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    first.append(spark.range(2), "batch-0")
+    with pytest.raises(FileExistsError, match="version 1"):
+        second.append(spark.range(2), "batch-0")
+    second.refresh()
+    assert second.has("batch-0")
+    assert rows(second.read()) == [(0,), (1,)]
+
+
+def test_a_table_that_took_upserts_opens_only_with_its_own_keys(spark, tmp_path, frame):
+    table = VersionedTable(spark, str(tmp_path), ["key", "value"])
+    table.upsert(frame(a=1))
+    table.upsert(frame(a=2))
+    with pytest.raises(ValueError, match="its keys"):
+        VersionedTable(spark, str(tmp_path), ["key"]).compact()
+
+
+def test_a_long_history_is_opened_without_going_through_it(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    marker = (tmp_path / "commits" / "1.commit").read_text()
+    for version in range(2, 5001):
+        (tmp_path / "commits" / f"{version}.commit").write_text(marker)
+    with patch.object(Files, "exists", autospec=True, side_effect=Files.exists) as looks:
+        table = VersionedTable(spark, str(tmp_path))
+        assert (table.version, rows(table.read())) == (5000, [(0,)])
+    assert looks.call_count < 50
