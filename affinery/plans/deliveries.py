@@ -1,88 +1,97 @@
-"""Keeping a stored basket table current from numbered deliveries of events.
-
-The table has a row per entity: its unpruned `items`; `n_added`, how many of them came by delivery;
-`last_changed_batch`; and a `status` of inserted, updated or unchanged since the table was started.
-"""
+"""A stored table of unpruned baskets, and keeping it current from numbered deliveries of events."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinery.functions.item_sets import collect_item_set
-from affinery.operators.baskets import build_baskets
 from affinery.operators.cleaning import dedupe_pairs
 from affinery.operators.joins import shuffle_join
 from affinery.operators.upserts import touched_rows
-from affinery.sources.checkpoints import materialize
+from affinery.sources.checkpoints import (
+    materialize,
+    materialize_and_measure,
+    scratch_path,
+    scratch_scope,
+)
 from affinery.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+PAIR = ["entity_id", "item"]
 
-def basket_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A stored table with one row per entity."""
-    return VersionedTable(spark, path, ["entity_id"])
 
+class BasketTable(VersionedTable):
+    """Baskets that are stored and upserted item by item, and put together when they are read.
 
-def start_basket_table(table: VersionedTable, events: DataFrame) -> None:
-    """Fill the table from valid `events`, unless it has been started before."""
-    if not table.exists():
-        untouched = {
-            "n_added": F.lit(0),
-            "last_changed_batch": F.lit(None).cast("int"),
-            "status": F.lit("unchanged"),
-        }
-        table.replace(build_baskets(dedupe_pairs(events)).withColumns(untouched))
+    A new play by a shared id then writes one small row, however long its basket is.
+    """
 
+    def read(self) -> DataFrame:
+        """A row per entity with its `items`, and what its stored rows add up to.
+
+        A table of deliveries gives `n_added`, how many items came by delivery; `last_changed_batch`;
+        and a `status` of inserted, updated or unchanged since it was started. A table that a stream
+        feeds gives `n_rows` and `last_played_at`.
+        """
+        held, n_added = self.stored_rows(), F.count("batch_no")
+        status = F.when(n_added == 0, "unchanged").when(n_added == F.count("*"), "inserted")
+        summaries = {
+            "item": [collect_item_set("item").alias("items")],
+            "batch_no": [
+                n_added.cast("int").alias("n_added"),
+                F.max("batch_no").alias("last_changed_batch"),
+                status.otherwise("updated").alias("status"),
+            ],
+            "n_rows": [F.sum("n_rows").alias("n_rows")],
+            "last_played_at": [F.max("last_played_at").alias("last_played_at")],
+        }
+        wanted = [summary for name in held.columns for summary in summaries.get(name, ())]
+        return held.repartition("entity_id").groupBy("entity_id").agg(*wanted)
 
-def merge_deliveries(table: VersionedTable, events: DataFrame) -> list[int]:
-    """Upsert the batches of valid `events` in `batch_no` order and return the numbers applied.
 
-    Each batch is a write of its own, so a stopped run goes on after the last finished one and a
-    batch that comes again is skipped. The changes of all waiting batches are worked out together,
-    in one scan of the table.
-    """
-    numbers = sorted(row.batch_no for row in events.select("batch_no").distinct().collect())
-    waiting = [number for number in numbers if not table.has(_tag(number))]
-    if not waiting:
-        return []
-    arrivals = events.where(F.col("batch_no").isin(waiting))
-    changes = materialize(_baskets_after_each_batch(table, arrivals))
-    for number in waiting:
-        table.upsert(changes.where(F.col("last_changed_batch") == number), _tag(number))
-        log.info("Delivery %d is merged", number)
-    return waiting
+def basket_table(spark: SparkSession, path: str) -> BasketTable:
+    """A stored table that reads as one row per entity."""
+    return BasketTable(spark, path, PAIR)
 
 
-def _tag(batch_no: int) -> str:
-    return f"delivery-{batch_no}"
+def start_basket_table(table: BasketTable, events: DataFrame) -> None:
+    """Fill the table from valid `events`, unless it has been started before."""
+    if not table.exists():
+        table.replace(dedupe_pairs(events).withColumn("batch_no", F.lit(None).cast("int")))
 
 
-def _baskets_after_each_batch(table: VersionedTable, events: DataFrame) -> DataFrame:
-    """An entity's new row after each batch that gives it an item it did not have.
+def merge_deliveries(table: BasketTable, events: DataFrame) -> list[int]:
+    """Upsert the batches of valid `events` in `batch_no` order; return those that changed anything.
 
-    What is new is decided on pair rows, which spreads a shared id's long basket over all tasks.
+    What is new is decided pair by pair, for all batches in one scan of the table. A batch that comes
+    again therefore adds just the rows that it lacked before. Each batch is a write of its own, so a
+    stopped run goes on after the last finished one.
     """
-    pair = ["entity_id", "item"]
-    delivered = materialize(events.groupBy(pair).agg(F.min("batch_no").alias("batch_no")))
-    stored = materialize(touched_rows(table, delivered))
-    held = stored.select("entity_id", F.explode("items").alias("item"))
-    in_batch_order = Window.partitionBy("entity_id").orderBy("batch_no")
-    additions = (
-        shuffle_join(delivered, held, pair, "left_anti")
-        .repartition("entity_id")
-        .groupBy("entity_id", "batch_no")
-        .agg(collect_item_set("item").alias("added"))
-        .withColumn("added", F.flatten(F.collect_list("added").over(in_batch_order)))
-    )
-    was_started_with = F.col("status").isin("unchanged", "updated")
-    return shuffle_join(additions, stored, ["entity_id"], "left").select(
-        "entity_id",
-        F.sort_array(F.concat(F.coalesce("items", F.array()), "added")).alias("items"),
-        (F.coalesce("n_added", F.lit(0)) + F.size("added")).alias("n_added"),
-        F.col("batch_no").cast("int").alias("last_changed_batch"),
-        F.when(was_started_with, "updated").otherwise("inserted").alias("status"),
-    )
+    with scratch_scope(table.spark):
+        changes, found = materialize_and_measure(
+            _news(table, events), _store_by_batch, numbers=F.collect_set("batch_no")
+        )
+        numbers = sorted(found["numbers"])
+        for number in numbers:
+            table.upsert(changes.where(F.col("batch_no") == number), f"delivery-{number}")
+            log.info("Delivery %d is merged", number)
+    return numbers
+
+
+def _news(table: BasketTable, events: DataFrame) -> DataFrame:
+    """The pairs that the table lacks or credits to a later batch, with their first `batch_no`."""
+    first_batch = F.min("batch_no").cast("int").alias("batch_no")
+    delivered = materialize(events.groupBy(PAIR).agg(first_batch))
+    held = touched_rows(table, delivered).select(*PAIR, F.struct("batch_no").alias("held"))
+    is_news = F.col("held").isNull() | (F.col("batch_no") < F.col("held.batch_no"))
+    return shuffle_join(delivered, held, PAIR, "left").where(is_news).drop("held")
+
+
+def _store_by_batch(changes: DataFrame) -> DataFrame:
+    path = scratch_path(changes.sparkSession, "changes")
+    changes.write.partitionBy("batch_no").parquet(path)
+    return changes.sparkSession.read.schema(changes.schema).parquet(path)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from affinery.functions.item_sets import collect_item_set
 from affinery.plans.preparation import valid_events
 from affinery.settings import JobSettings
 from affinery.sources.tables import literal_table
@@ -41,13 +40,9 @@ def track_baskets(
 ) -> StreamingQuery:
     """Keep `(entity_id, items, n_rows, last_played_at)` current in a `basket_table`.
 
-    The baskets are the stream's state, so a micro-batch reads and writes only those it touches.
-    Each task folds its own plays first, so a shared id arrives as one row per task.
+    The state and the stored rows are kept per entity and item. A micro-batch thus reads and writes
+    only the parts of baskets that it touches, and a shared id is spread over all tasks.
     """
-    plays = valid_events(events, settings)
-    baskets = plays.groupBy("entity_id").agg(
-        collect_item_set("item").alias("items"),
-        F.count("*").alias("n_rows"),
-        F.max("played_at").alias("last_played_at"),
-    )
-    return start_into_table(baskets, table, table.upsert, interval)
+    held = valid_events(events, settings).groupBy("entity_id", "item")
+    tallies = held.agg(F.count("*").alias("n_rows"), F.max("played_at").alias("last_played_at"))
+    return start_into_table(tallies, table, table.upsert, interval)

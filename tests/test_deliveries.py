@@ -3,7 +3,7 @@
 import pytest
 
 from affinery.plans.deliveries import basket_table, merge_deliveries, start_basket_table
-from tests.support import Stopped, frozen, pairs_of, rows
+from tests.support import Stopped, frozen, pairs_of, rows, stored_rows_by_folder
 
 LOGGED = {"quiet": ["art"], "resent": ["art", "art"], "growing": ["news"]}
 DELIVERED = [
@@ -65,3 +65,20 @@ def test_a_stopped_merge_goes_on_after_the_last_whole_batch(spark, table, delive
     assert ("growing", ("kids", "news"), 1, 2, "updated") in rows(reopened.read())
     assert merge_deliveries(reopened, delivered) == [9, 10]
     assert rows(reopened.read()) == MERGED
+
+
+def test_a_batch_that_comes_again_adds_the_rows_that_it_lacked(table, delivered):
+    still_landing = delivered.where("batch_no > 2 OR item = 'vlog'")
+    assert merge_deliveries(table, still_landing) == [2, 9, 10]
+    assert merge_deliveries(table, delivered) == [2]
+    assert merge_deliveries(table, delivered) == []
+    assert rows(table.read()) == MERGED
+
+
+def test_a_new_item_of_a_shared_id_writes_one_row(spark, tmp_path):
+    table = basket_table(spark, str(tmp_path))
+    plays = spark.range(100_001).selectExpr("'shared' AS entity_id", "string(id) AS item")
+    start_basket_table(table, plays.where("item <> '7'"))
+    merge_deliveries(table, plays.where("item IN ('7', '8')").selectExpr("*", "1 AS batch_no"))
+    assert sorted(stored_rows_by_folder(spark, tmp_path).values()) == [1, 100_000]
+    assert rows(table.read().selectExpr("size(items)", "n_added")) == [(100_001, 1)]
