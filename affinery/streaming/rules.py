@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from affinery.operators.recommending import rank_suggestions, request_baskets
 from affinery.operators.rules import association_rules, filter_quality_rules
-from affinery.plans.preparation import prepare_baskets
 from affinery.plans.publishing import rule_table
+from affinery.plans.running_baskets import RunningBaskets
 from affinery.settings import JobSettings
-from affinery.sources.checkpoints import materialize
+from affinery.sources.checkpoints import materialize, materialize_and_measure, materialize_columns
 from affinery.sources.versioned import VersionedTable
 from affinery.streaming.baskets import new_pairs
-from affinery.streaming.sinks import start_into_table, write_once
+from affinery.streaming.sinks import start_into_table
 from affinery.streaming.state import first_sightings
 
 # The columns of a request that its answer depends on.
@@ -29,18 +29,18 @@ def track_quality_rules(
 ) -> StreamingQuery:
     """After each micro-batch, replace `table` with the quality rules of all events so far.
 
-    New rows can move every pruning threshold, so the distinct pairs are kept unpruned beside the
-    rules and mined afresh. Rules that no longer qualify vanish and dropped ones can return. Past
-    events are never read again, but every micro-batch costs a mining run: leave time for it in
-    `interval`, and do not limit the batch size, so that a backlog is mined only once.
+    A micro-batch updates the `RunningBaskets` of the entities that it touches. New rows can move every
+    pruning threshold, so the distinct weighted baskets are then pruned and mined afresh: rules that no
+    longer qualify vanish and dropped ones can return. A batch that changes no basket mines nothing.
+    Do not limit the batch size, so that a backlog is mined only once.
     """
-    pairs = VersionedTable(table.spark, f"{table.path}/pairs")
+    baskets = RunningBaskets(table.spark, table.path, settings.pruning)
 
     def republish(batch: DataFrame, tag: str) -> None:
-        write_once(pairs, pairs.append, batch, tag)
-        baskets = prepare_baskets(pairs.read(), settings.pruning).baskets
-        rules = association_rules(baskets, settings.thresholds)
-        table.replace(filter_quality_rules(rules, settings.quality), tag)
+        pairs, size = materialize_and_measure(batch, materialize_columns, n_pairs=F.count("*"))
+        if (size["n_pairs"] or not table.exists()) and baskets.add(pairs, tag):
+            rules = association_rules(baskets.pruned(), settings.thresholds)
+            table.replace(filter_quality_rules(rules, settings.quality), tag)
 
     return start_into_table(new_pairs(events, settings), table, republish, interval)
 

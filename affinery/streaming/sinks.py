@@ -12,29 +12,30 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from affinery.sources.checkpoints import scratch_scope
 from affinery.sources.versioned import VersionedTable
 
 # Takes a micro-batch and the tag that its write must carry.
 BatchWriter = Callable[[DataFrame, str], None]
 
 
-def write_once(table: VersionedTable, write: BatchWriter, batch: DataFrame, tag: str) -> None:
-    """Call `write`, unless this batch reached the table just before a stop."""
-    table.refresh()
-    if table.has(tag):
-        # Spark saves the state of a replayed batch only if its rows are computed.
-        batch.write.format("noop").mode("append").save()
-    else:
-        write(batch, tag)
-
-
 def start_into_table(
     stream: DataFrame, table: VersionedTable, write: BatchWriter, interval: str | None = None
 ) -> StreamingQuery:
-    """Feed new and changed rows to `write`, which must end with one tagged write to `table`."""
+    """Feed new and changed rows to `write`, whose last write to `table` must carry the tag.
+
+    A batch that reached the table just before a stop is not written again. The intermediate tables of
+    each micro-batch are released when it ends.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_once(table, write, batch, f"batch-{batch_id}")
+        table.refresh()
+        if table.has(tag := f"batch-{batch_id}"):
+            # Spark saves the state of a replayed batch only if its rows are computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(table.spark):
+            write(batch, tag)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
