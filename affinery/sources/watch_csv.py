@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from affinery.settings import CATEGORY_COLUMN, VIEWER_COLUMN
+from affinery.sources.files import Files
 from affinery.sources.tables import MAX_BYTES_PER_BATCH, batch_size_options, require_columns
 
 # One record per line; a quote inside a quoted field is doubled and backslashes mean nothing.
@@ -42,7 +47,18 @@ WATCH_CSV_SCHEMA = T.StructType(
     ]
 )
 
+# The types that can be inferred, narrowest first, and how their values are written.
+WHOLE_NUMBER = r"[+-]?[0-9]+"
+SPELLINGS = {
+    "int": WHOLE_NUMBER,
+    "bigint": WHOLE_NUMBER,
+    "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "boolean": r"(?i)true|false",
+}
+
 LINES_PER_PART = 250_000
+HEADER_READERS = 32
 
 
 def read_events_csv(
@@ -54,8 +70,9 @@ def read_events_csv(
     reads all-digit ids as numbers.
     """
     if schema is None:
-        schema = _discover_schema(spark, path, infer_types=True)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+        text = _read_as_text(spark, path)
+        schema = T.StructType() if text is None else infer_schema(text)
+    return _read_typed(spark.read, path, schema)
 
 
 def read_watch_csv(
@@ -64,16 +81,21 @@ def read_watch_csv(
     key_columns: Sequence[str] = (VIEWER_COLUMN, CATEGORY_COLUMN),
     infer_types: bool = False,
 ) -> DataFrame:
-    """Read watch records by their header. Raises `ValueError` if it lacks a key column.
+    """Read watch records by their header. Raises `ValueError` if any lacks a key column.
 
     Columns may come in any order and case. Unless `infer_types` is set, those of `WATCH_CSV_SCHEMA`
     take their name and type from it and the others are text. A folder without files has no records.
     """
-    schema = _discover_schema(spark, path, infer_types) or WATCH_CSV_SCHEMA
-    require_columns(schema.names, key_columns)
-    if not infer_types:
-        declared = {field.name: field for field in WATCH_CSV_SCHEMA}
-        schema = T.StructType([declared.get(field.name.lower(), field) for field in schema])
+    text = _read_as_text(spark, path)
+    if text is None or not text.columns:
+        require_columns(WATCH_CSV_SCHEMA.names, key_columns)
+        return read_events_csv(spark, path, WATCH_CSV_SCHEMA)
+    for header in _headers(text):
+        require_columns(header, key_columns)
+    if infer_types:
+        return read_events_csv(spark, path, infer_schema(text))
+    declared = {field.name: field for field in WATCH_CSV_SCHEMA}
+    schema = T.StructType([declared.get(field.name.lower(), field) for field in text.schema])
     return read_events_csv(spark, path, schema)
 
 
@@ -84,8 +106,20 @@ def stream_watch_csv(
     max_bytes: int | None = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """The records of every CSV file that is in the folder or arrives, `max_bytes` at a time."""
-    reader = spark.readStream.options(**CSV_OPTIONS, **batch_size_options(max_bytes))
-    return reader.schema(schema).csv(path)
+    return _read_typed(spark.readStream.options(**batch_size_options(max_bytes)), path, schema)
+
+
+def infer_schema(text: DataFrame) -> T.StructType:
+    """For each column of text, the first type of SPELLINGS that all its values fit, in one pass.
+
+    A column that fits none, or has no values, stays text.
+    """
+    cells = text.select(F.posexplode(F.array(*map(_column, text.columns))).alias("position", "cell"))
+    fits = [F.bool_and(_parsed(F.col("cell"), kind).isNotNull()).alias(kind) for kind in SPELLINGS]
+    kinds = ["string"] * len(text.columns)
+    for found in cells.dropna().groupBy("position").agg(*fits).collect():
+        kinds[found.position] = next((kind for kind in SPELLINGS if found[kind]), "string")
+    return T.StructType(list(map(T.StructField, text.columns, map(T.DataType.fromDDL, kinds))))
 
 
 def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -109,20 +143,39 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES
     )
 
 
-def _discover_schema(spark: SparkSession, path: str, infer_types: bool) -> T.StructType:
-    """The header's columns, or none for a folder without files."""
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame | None:
+    """The records with the columns of one file's header, or None for a folder without files."""
     try:
-        schema = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=infer_types).schema
+        return spark.read.options(**CSV_OPTIONS).csv(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return T.StructType()
-    # Spark infers a decimal for whole numbers beyond 64 bits; all other wide numbers are doubles.
-    return T.StructType(
-        [
-            T.StructField(field.name, T.DoubleType())
-            if isinstance(field.dataType, T.DecimalType)
-            else field
-            for field in schema
-        ]
-    )
+        return None
+
+
+def _read_typed(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: T.StructType | str
+) -> DataFrame:
+    """Spark's parser takes Java literals such as `2f` for numbers, so doubles are read as text."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    doubles = [field.name for field in schema if field.dataType == T.DoubleType()]
+    fields = [T.StructField(f.name, T.StringType()) if f.name in doubles else f for f in schema]
+    records = reader.options(**CSV_OPTIONS).schema(T.StructType(fields)).csv(path)
+    return records.withColumns({name: _parsed(_column(name), "double") for name in doubles})
+
+
+def _headers(records: DataFrame) -> list[list[str]]:
+    """The distinct headers of the files behind `records`. Only the first line of each is fetched."""
+    paths = [unquote(uri) for uri in records.inputFiles()]
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        lines = set(pool.map(Files(records.sparkSession, paths[0]).first_line, paths))
+    return [next(csv.reader([line.removeprefix("\ufeff")])) for line in lines if line]
+
+
+def _parsed(text: Column, kind: str) -> Column:
+    """The value that `text` spells in this type, or null."""
+    return F.when(text.rlike(rf"\A(?:{SPELLINGS[kind]})\z"), text.try_cast(kind))
+
+
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

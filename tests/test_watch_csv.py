@@ -1,5 +1,6 @@
 """Reading and restoring CSV exports."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -80,3 +81,26 @@ def test_archived_lines_come_back_exactly_in_parts_with_headers(spark, tmp_path)
     assert [part[0] for part in parts] == ["u,c"] * 3
     assert [line for part in parts for line in part[1:]] == records
     assert read_events_csv(spark, str(folder)).count() == 10
+
+
+def test_a_record_that_repeats_the_header_is_a_misfit(spark, tmp_path):
+    events = read_events_csv(spark, write(tmp_path, "a.csv", "x,y.z", "1,2", "x,y.z", "3,4"))
+    assert events.dtypes == [("x", "string"), ("y.z", "string")]
+    assert events.count() == 3
+
+
+def test_java_literals_are_no_numbers(spark, tmp_path):
+    header = "hash_watcher_id,category_name,playback_speed,volume"
+    path = write(tmp_path, "a.csv", header, "a,Kids,2f,1e3", "b,Kids,1.5d,.5", "c,Kids,1.25,-2.")
+    assert read_events_csv(spark, path).dtypes[2:] == [("playback_speed", "string"), ("volume", "double")]
+    speeds = read_watch_csv(spark, path).select("hash_watcher_id", "playback_speed")
+    assert rows(speeds) == [("a", None), ("b", None), ("c", 1.25)]
+
+
+@pytest.mark.parametrize("name", ["0 first.csv", "second.csv.gz"])
+def test_a_key_column_that_only_one_file_lacks_is_named(spark, tmp_path, name):
+    path = write(tmp_path, "a.csv", "hash_watcher_id,category_name", *["u1,Kids"] * 50)
+    lacking = b"hash_watcher_id,genre\nu2,Art\n"
+    (tmp_path / name).write_bytes(gzip.compress(lacking) if name.endswith(".gz") else lacking)
+    with pytest.raises(ValueError, match="category_name"):
+        read_watch_csv(spark, path)
