@@ -15,6 +15,12 @@ from affinery.settings import Pruning
 # The longest item list that is written into a plan as a literal instead of being joined.
 MAX_LITERAL_ITEMS = 256
 
+# A basket with more items than this is cut into stretches that different tasks work on.
+STRETCH_LENGTH = 100
+
+# Two 64-bit hashes of `items`, which stand in for the array in groups, windows and joins.
+BASKET_KEY = ["basket_key", "basket_check"]
+
 
 def build_baskets(pairs: DataFrame) -> DataFrame:
     """Gather each entity's items from distinct `pairs`.
@@ -36,6 +42,18 @@ def collapse_baskets(baskets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return baskets.groupBy(*keep, "items").agg(weight.alias("weight"))
 
 
+def with_basket_key(baskets: DataFrame) -> DataFrame:
+    """Add the BASKET_KEY, which is equal for equal `items`."""
+    hashes = F.xxhash64("items"), F.xxhash64(F.lit("check"), "items")
+    return baskets.withColumns(dict(zip(BASKET_KEY, hashes)))
+
+
+def with_stretches(baskets: DataFrame, length: int) -> DataFrame:
+    """A row per stretch of each non-empty basket, with the position from 1 of its `start`."""
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(length))
+    return baskets.where(F.size("items") > 0).withColumn("start", F.explode(starts))
+
+
 def basket_item_frequency(baskets: DataFrame) -> DataFrame:
     """`(item, n_entities)`: how many baskets hold each item."""
     return item_frequency(baskets.select(F.explode("items").alias("item")))

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from affinery.functions.item_sets import is_subset
 from affinery.functions.metrics import total
-from affinery.operators.baskets import collapse_baskets
+from affinery.operators.baskets import (
+    BASKET_KEY,
+    STRETCH_LENGTH,
+    collapse_baskets,
+    with_basket_key,
+    with_stretches,
+)
 from affinery.operators.joins import Lookup, spread
-from affinery.sources.checkpoints import materialize
+from affinery.sources.checkpoints import materialize_and_measure
 
 
 def join_contained(
@@ -23,23 +29,35 @@ def join_contained(
 ) -> DataFrame:
     """Pair each distinct basket with the distinct rows of `patterns` whose `column` it contains.
 
-    The result has the basket's `by`, `keep`, `items` and `weight` and the pattern's columns. Both
-    sides must agree in `by`. Empty and null patterns match nothing.
+    The result has the basket's `by`, `keep`, `items`, BASKET_KEY and `weight` and the pattern's
+    columns. Both sides must agree in `by`. Empty and null patterns match nothing.
 
     A pattern is filed under its *anchor*, the one of its items that the fewest baskets hold, and is
-    checked only against those baskets. The matches of a basket come out in one partition, so
-    grouping them by `items` takes no further shuffle while the patterns are broadcast.
+    checked only against those baskets. The anchors of a long basket are split over tasks. If there is
+    none, the matches of a basket come out in one partition, so grouping them by BASKET_KEY takes no
+    further shuffle while the patterns are broadcast.
     """
-    distinct = materialize(collapse_baskets(baskets, [*by, *keep]))
-    index = Lookup(_with_anchor(patterns, column, distinct, by), n_checks=total("n_holders"))
-    probes = spread(distinct, index.metrics["n_checks"], "items")
-    candidates = index.join_to(probes.withColumn("anchor", F.explode("items")), [*by, "anchor"])
+    distinct, size = materialize_and_measure(
+        with_basket_key(collapse_baskets(baskets, [*by, *keep])),
+        n_long=F.count_if(F.size("items") > STRETCH_LENGTH),
+    )
+    anchored = _with_anchor(patterns, column, distinct, by)
+    index = Lookup(anchored, n_checks=total("n_holders"), n_steps=total("n_steps"))
+    if size["n_long"]:
+        stretches = with_stretches(distinct, STRETCH_LENGTH)
+        stretches = spread(stretches, index.metrics["n_steps"], *BASKET_KEY, "start")
+        anchors = F.explode(F.slice("items", "start", STRETCH_LENGTH))
+        probes = stretches.withColumn("anchor", anchors).drop("start")
+    else:
+        whole = spread(distinct, index.metrics["n_checks"], *BASKET_KEY)
+        probes = whole.withColumn("anchor", F.explode("items"))
+    candidates = index.join_to(probes, [*by, "anchor"])
     # Two scans of the basket settle most candidates before the full test has to hash it.
     has_first, has_last = (
         F.array_contains("items", F.try_element_at(column, F.lit(end))) for end in (1, -1)
     )
     contained = has_first & has_last & ((F.size(column) <= 2) | is_subset(column, "items"))
-    return candidates.where(contained).drop("anchor", "n_holders")
+    return candidates.where(contained).drop("anchor", "n_holders", "n_steps")
 
 
 def count_holders(baskets: DataFrame, patterns: DataFrame, column: str) -> DataFrame:
@@ -51,10 +69,12 @@ def count_holders(baskets: DataFrame, patterns: DataFrame, column: str) -> DataF
 def _with_anchor(
     patterns: DataFrame, column: str, baskets: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """Add each pattern's `anchor` and `n_holders`, the number of baskets it must be checked in."""
+    """Add each pattern's `anchor`, the `n_holders` it must be checked in, and their `n_steps` items."""
     keys = [*by, "anchor"]
-    held = baskets.withColumn("anchor", F.explode("items"))
-    holders = Lookup(held.groupBy(*keys).agg(F.count("*").alias("n_holders")))
-    choices = holders.join_to(patterns.withColumn("anchor", F.explode(column)), keys)
-    rarest = F.min(F.struct("n_holders", "anchor")).alias("rarest")
+    held = baskets.select(*by, F.size("items").alias("length"), F.explode("items").alias("anchor"))
+    holders = Lookup(
+        held.groupBy(*keys).agg(F.count("*").alias("n_holders"), F.sum("length").alias("n_steps"))
+    )
+    choices = holders.join_to_computed(patterns.withColumn("anchor", F.explode(column)), keys)
+    rarest = F.min(F.struct("n_holders", "anchor", "n_steps")).alias("rarest")
     return choices.groupBy(*patterns.columns).agg(rarest).select(*patterns.columns, "rarest.*")

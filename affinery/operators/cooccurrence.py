@@ -5,46 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinery.functions.metrics import total
-from affinery.operators.baskets import collapse_baskets
-from affinery.operators.joins import Lookup, spread
+from affinery.functions.metrics import is_frequent, total
+from affinery.operators.baskets import STRETCH_LENGTH, collapse_baskets, with_stretches
+from affinery.operators.joins import Lookup, shuffle_join, spread
 from affinery.settings import Quality
 from affinery.sources.checkpoints import materialize_and_measure
 
-# A basket with more items than this is cut into stretches that different tasks work on.
-STRETCH_LENGTH = 100
 
-
-def count_cooccurrences(baskets: DataFrame) -> DataFrame:
+def count_cooccurrences(
+    baskets: DataFrame, min_support: float = 0.0, genres: DataFrame | None = None
+) -> DataFrame:
     """`(item_a, item_b, n_a, n_b, n_both, n_baskets)` for items that share a basket, a before b.
 
-    The work per distinct basket is quadratic in its size, so pass baskets without outliers. Nothing
-    is joined on an entity or item to find partners: they are read off the sorted basket and added
-    up in the same task, and only the partial sums are shuffled.
+    A pair needs `min_support`. With `genres`, one `(item, genre)` row per item, only items of different
+    genres are paired, and `genre_a` and `genre_b` are added.
+
+    The work per distinct basket is quadratic in its size, so pass baskets without outliers. All that
+    is known of an item is attached to it beforehand. Its partners are then read off the sorted basket,
+    once, and added up in the same task; only the partial sums are shuffled, and nothing is joined.
     """
     distinct, size = materialize_and_measure(
-        collapse_baskets(baskets),
+        collapse_baskets(baskets).withColumn("basket_no", F.monotonically_increasing_id()),
         n_baskets=total("weight"),
         n_steps=total(F.pow(F.size("items"), F.lit(2)) / 2),
     )
-    starts = F.sequence(F.lit(1), F.size("items"), F.lit(STRETCH_LENGTH))
-    stretches = distinct.where(F.size("items") > 1).withColumn("start", F.explode(starts))
-    stretch = F.slice("items", "start", STRETCH_LENGTH)
+    n_baskets = F.lit(size["n_baskets"]).cast("long")
+    held = distinct.select("basket_no", "weight", F.explode("items").alias("item"))
+    holders = held.groupBy("item").agg(F.sum("weight").alias("n"))
+    facts = holders.where(is_frequent(F.col("n"), n_baskets, min_support))
+    if genres is not None:
+        facts = shuffle_join(facts, genres, ["item"], "inner")
+    described = (
+        Lookup(facts, demand="n")
+        .join_to(held, ["item"])
+        .groupBy("basket_no", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct(*facts.columns))).alias("items"))
+    )
+
+    stretches = with_stretches(described.where(F.size("items") > 1), STRETCH_LENGTH)
     later_items = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
-    counts = (
-        spread(stretches, size["n_steps"], "items", "start")
-        .select("*", F.posexplode(stretch).alias("offset", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"), "weight")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("weight").alias("n_both"))
+    pairs = (
+        spread(stretches, size["n_steps"], "basket_no", "start")
+        .select("*", F.posexplode(F.slice("items", "start", STRETCH_LENGTH)).alias("offset", "a"))
+        .select("a", F.explode(later_items).alias("b"), "weight")
     )
-    held = distinct.select(F.explode("items").alias("item"), "weight")
-    holders = Lookup(held.groupBy("item").agg(F.sum("weight").alias("n")))
-    for side in ("a", "b"):
-        named = holders.select(F.col("item").alias(f"item_{side}"), F.col("n").alias(f"n_{side}"))
-        counts = named.join_to(counts, [f"item_{side}"])
-    n_baskets = F.lit(size["n_baskets"]).cast("long").alias("n_baskets")
-    return counts.select("item_a", "item_b", "n_a", "n_b", "n_both", n_baskets)
+    if genres is not None:
+        pairs = pairs.where(F.col("a.genre") != F.col("b.genre"))
+    keys = [F.col(side)[name].alias(f"{name}_{side}") for name in facts.columns for side in "ab"]
+    counts = pairs.groupBy(keys).agg(F.sum("weight").alias("n_both"), n_baskets.alias("n_baskets"))
+    return counts.where(is_frequent(F.col("n_both"), n_baskets, min_support))
 
 
 def item_pair_affinity(baskets: DataFrame) -> DataFrame:
@@ -60,13 +69,9 @@ def related_items(
     `genres` has one `(item, genre)` row per item. Partners need `min_lift`, which keeps out items
     that are merely popular. Gives `(item, rank, related_item, related_genre, n_both, lift)`.
     """
-    counts = count_cooccurrences(baskets)
-    for side in ("a", "b"):
-        named = genres.select(*(F.col(name).alias(f"{name}_{side}") for name in ("item", "genre")))
-        counts = named.join_to(counts, [f"item_{side}"])
     forward = ["item_a", "n_a", "item_b", "n_b", "genre_b"]
     backward = ["item_b", "n_b", "item_a", "n_a", "genre_a"]
-    directed = counts.where(F.col("genre_a") != F.col("genre_b")).select(
+    directed = count_cooccurrences(baskets, genres=genres.table).select(
         F.stack(F.lit(2), *forward, *backward).alias(*forward), "n_both", "n_baskets"
     )
     best_first = Window.partitionBy("item_a").orderBy(F.desc("n_both"), "item_b")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinery.functions.metrics import share, total
-from affinery.operators.baskets import basket_item_frequency
+from affinery.operators.baskets import BASKET_KEY, basket_item_frequency
 from affinery.operators.joins import shuffle_join
 from affinery.operators.pruning import entity_item_counts
 from affinery.operators.recommending import fired_rules, recommend, suggestions
@@ -38,7 +38,7 @@ def evaluate_rules(cases: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -
     """
     covered = (
         suggestions(cases, rules.select(*by, *RULE_KEY), by, keep=["held_out"])
-        .groupBy(*by, "items", "held_out", "weight")
+        .groupBy(*by, *BASKET_KEY, "held_out", "weight")
         .agg(F.bool_or(F.col("item") == F.col("held_out")).alias("is_hit"))
     )
     tested = cases.select(*by, F.lit(1).alias("n_test"))
@@ -105,7 +105,7 @@ def compare_rule_sets(
     outcomes = [F.bool_or(F.when(F.col("in_set")[i], is_hit)) for i in range(len(rule_sets))]
     per_case = (
         suggestions(cases, tagged, keep=["held_out"])
-        .groupBy("items", "held_out", "weight")
+        .groupBy(*BASKET_KEY, "held_out", "weight")
         .agg(F.array(*outcomes).alias("outcomes"))
     )
 
@@ -133,7 +133,7 @@ def hit_rate_by_item(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     hits = (
         fired_rules(baskets, rules.select(RULE_KEY))
         .where(F.array_contains("items", item) & ~F.array_contains("antecedent", item))
-        .select("items", "item", "weight")
+        .select(*BASKET_KEY, "item", "weight")
         .distinct()
         .groupBy("item")
         .agg(F.sum("weight").alias("n_hit"))

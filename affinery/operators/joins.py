@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinery.functions.metrics import total
-from affinery.sources.checkpoints import materialize_and_measure
+from affinery.sources.checkpoints import materialize_and_measure, materialize_columns
 
 BROADCAST_LIMIT_KEY = "spark.affinery.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -73,6 +73,11 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how, self._demand)
 
+    def join_to_computed(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """The same for `rows` that are costly to compute, and are stored if they are needed twice."""
+        is_read_once = self.fits_broadcast or self._demand is not None
+        return self.join_to(rows if is_read_once else materialize_columns(rows), on, how)
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, demand: DataFrame | None = None

@@ -1,7 +1,8 @@
 """Suggesting items from any rule table, mined or written by hand.
 
 A rule suggests its consequent to every basket that holds its whole antecedent, except for items
-that the basket already has. Each distinct basket is answered once and the answer joined back.
+that the basket already has. Each distinct basket is answered once, and the answer is joined back by
+the basket's numeric key: its array is dropped as soon as the rules have been tested against it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinery.functions.item_sets import as_item_set, collect_item_set
-from affinery.operators.baskets import build_baskets
+from affinery.operators.baskets import BASKET_KEY, build_baskets, with_basket_key
 from affinery.operators.containment import join_contained
 from affinery.operators.joins import Lookup
 from affinery.operators.rules import RULE_KEY
@@ -71,7 +72,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, by: Sequence[str] = ()) -> D
     With `by`, a basket is served by the rules of its own segment. Reads `baskets` twice.
     """
     suggested = suggestions(baskets, rules.select(*by, *RULE_KEY), by)
-    answers = suggested.groupBy(*by, "items").agg(collect_item_set("item").alias("prediction"))
+    answers = suggested.groupBy(*by, *BASKET_KEY).agg(collect_item_set("item").alias("prediction"))
     return _with_prediction(baskets, answers, by)
 
 
@@ -81,7 +82,7 @@ def recommend_top(
     """Add `prediction`: at most `k` suggestions, best first. Reads `baskets` twice."""
     in_order = F.sort_array(F.collect_list(F.struct("rank", "item")))["item"]
     best = _best_suggestions(baskets, rules, k, score)
-    return _with_prediction(baskets, best.groupBy("items").agg(in_order.alias("prediction")))
+    return _with_prediction(baskets, best.groupBy(BASKET_KEY).agg(in_order.alias("prediction")))
 
 
 def rank_suggestions(
@@ -97,8 +98,11 @@ def rank_suggestions(
     adds the `antecedent` of that rule. With `keep_unserved`, a basket without suggestions gets one
     row of nulls. Reads `baskets` twice.
     """
-    answers = Lookup(_best_suggestions(baskets, rules, k, "confidence", explain))
-    return answers.join_to(baskets, ["items"], "left" if keep_unserved else "inner")
+    if explain:
+        answers = _explained_suggestions(baskets, rules, k)
+    else:
+        answers = _best_suggestions(baskets, rules, k, "confidence")
+    return _join_back(baskets, answers, "left" if keep_unserved else "inner")
 
 
 def rank_for_entities(
@@ -114,7 +118,7 @@ def recommendation_reach(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
     Gives `(item, n_holders, n_rules, n_suggested)`. Reads both inputs twice.
     """
-    suggested = suggestions(baskets, rules.select(RULE_KEY)).select("items", "weight", "item")
+    suggested = suggestions(baskets, rules.select(RULE_KEY)).select(*BASKET_KEY, "weight", "item")
     contributions = (
         baskets.select(F.explode("items").alias("item"), F.lit(1).alias("n_holders"))
         .unionByName(
@@ -132,21 +136,36 @@ def recommendation_reach(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _best_suggestions(
-    baskets: DataFrame, rules: DataFrame, k: int, score: str, explain: bool = False
+    baskets: DataFrame, rules: DataFrame, k: int, score: str, *also: str
 ) -> DataFrame:
-    """`(items, rank, item, <score>)` for the distinct baskets, and `antecedent` to `explain`."""
-    per_item = suggestions(baskets, rules.select(*RULE_KEY, score)).groupBy("items", "item")
-    if explain:
-        # The maximum of a struct takes a sort, which the plain score does without.
-        strongest = per_item.agg(F.max(F.struct(score, "antecedent")).alias("rule"))
-    else:
-        strongest = per_item.agg(F.struct(F.max(score).alias(score)).alias("rule"))
-    best_first = Window.partitionBy("items").orderBy(F.desc(f"rule.{score}"), "item")
+    """`rank`, `item` and its highest `score` by BASKET_KEY, and the highest of `also` as well."""
+    strongest = (
+        suggestions(baskets, rules.select(*RULE_KEY, score, *also))
+        .groupBy(*BASKET_KEY, "item")
+        .agg(*(F.max(name).alias(name) for name in (score, *also)))
+    )
+    best_first = Window.partitionBy(BASKET_KEY).orderBy(F.desc(score), "item")
     ranked = strongest.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("items", "rank", "item", "rule.*")
+    return ranked.where(F.col("rank") <= k).select(*BASKET_KEY, "rank", "item", score, *also)
+
+
+def _explained_suggestions(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """The same by confidence, with the `antecedent` of the rule that attains it.
+
+    The rules are numbered once, from the weakest, so the strongest of those that fire is the maximum
+    of a number. That of a struct would have to sort them all.
+    """
+    in_order = rules.select(*RULE_KEY, "confidence").orderBy("confidence", "antecedent")
+    numbered = Lookup(in_order.withColumn("rule_no", F.monotonically_increasing_id()))
+    best = _best_suggestions(baskets, numbered.table, k, "confidence", "rule_no")
+    return numbered.select("rule_no", "antecedent").join_to_computed(best, ["rule_no"]).drop("rule_no")
+
+
+def _join_back(baskets: DataFrame, answers: DataFrame, how: str, by: Sequence[str] = ()) -> DataFrame:
+    answered = Lookup(answers).join_to(with_basket_key(baskets), [*by, *BASKET_KEY], how)
+    return answered.drop(*BASKET_KEY)
 
 
 def _with_prediction(baskets: DataFrame, answers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    answered = Lookup(answers).join_to(baskets, [*by, "items"], "left")
-    prediction = F.coalesce("prediction", F.array())
-    return answered.select(*baskets.columns, prediction.alias("prediction"))
+    prediction = F.coalesce("prediction", F.array()).alias("prediction")
+    return _join_back(baskets, answers, "left", by).select(*baskets.columns, prediction)

@@ -33,8 +33,11 @@ def association_rules(
 
 
 def store_itemsets(itemsets: DataFrame) -> Lookup:
-    """Store the result of `frequent_itemsets`, for a caller that wants it as well as the rules."""
-    return Lookup(itemsets, n_choices=total(F.size("items")))
+    """Store the result of `frequent_itemsets`, for a caller that wants it as well as the rules.
+
+    Its metric `n_choices` counts the candidate rules: each item of each itemset of several.
+    """
+    return Lookup(itemsets, n_choices=total(F.when(F.size("items") > 1, F.size("items"))))
 
 
 def derive_rules(
@@ -59,7 +62,7 @@ def derive_rules(
     )
     for side, known in (("antecedent", counts), ("consequent", singles)):
         holders = known.select(*by, F.col("items").alias(side), F.col("freq").alias(f"n_{side}"))
-        rules = holders.join_to(rules, [*by, side])
+        rules = holders.join_to_computed(rules, [*by, side])
     rules = _with_metrics(rules, F.col("n_baskets"))
     return rules.where(F.col("confidence") >= min_confidence).select(*by, *RULE_COLUMNS)
 
@@ -78,7 +81,7 @@ def measure_rules(rules: DataFrame, baskets: DataFrame, n_baskets: int) -> DataF
     wanted = rules.select(F.explode(F.array(*counted.values())).alias("itemset"))
     counts = Lookup(count_holders(baskets, wanted, "itemset"))
     for name, itemset in counted.items():
-        joined = counts.join_to(rules.withColumn("itemset", itemset), ["itemset"], "left")
+        joined = counts.join_to_computed(rules.withColumn("itemset", itemset), ["itemset"], "left")
         rules = joined.withColumn(name, F.coalesce("freq", F.lit(0))).drop("itemset", "freq")
     return _with_metrics(rules, F.lit(n_baskets))
 

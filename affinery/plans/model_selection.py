@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinery.functions.metrics import meets
-from affinery.operators.baskets import collapse_baskets
+from affinery.operators.baskets import BASKET_KEY, collapse_baskets
 from affinery.operators.evaluation import compare_rule_sets, evaluate_rules
 from affinery.operators.recommending import recommend_top, suggestions
 from affinery.operators.rules import RULE_KEY, association_rules
@@ -126,10 +126,10 @@ def _count_hits(
     """By candidate position, the cases whose hidden item ranks within `k`."""
     scored = rules.select(*RULE_KEY, F.array(*(c.score() for c in candidates)).alias("scores"))
     best_scores = F.array(*(F.max(F.col("scores")[i]) for i in range(len(candidates))))
-    one_list = Window.partitionBy("items", "held_out", "candidate")
+    one_list = Window.partitionBy(*BASKET_KEY, "held_out", "candidate")
     hits = (
         suggestions(cases, scored, keep=["held_out"])
-        .groupBy("items", "held_out", "weight", "item")
+        .groupBy(*BASKET_KEY, "held_out", "weight", "item")
         .agg(best_scores.alias("scores"))
         .select("*", F.posexplode("scores").alias("candidate", "score"))
         .where(F.col("score").isNotNull())

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinery.operators.joins import BROADCAST_LIMIT_KEY, Lookup, salted_join, spread
-from tests.support import plan, rows
+from tests.support import before_storing, plan, rows
 
 N_ROWS = 30_000
 
@@ -68,3 +68,20 @@ def test_only_large_steps_are_spread(spark):
     small = spark.range(0, 100, 1, 1)
     assert spread(small, 1_000, "id") is small
     assert "hashpartitioning(id" in plan(spread(small, 1e9, "id"))
+
+
+def test_without_a_hot_key_the_join_is_a_plain_one(spark, table):
+    even = spark.range(N_ROWS).withColumnRenamed("id", "key")
+    joined = salted_join(even, table, ["key"], "inner")
+    assert "task" not in plan(joined)
+    assert joined.count() == 500
+
+
+@pytest.mark.parametrize("demand", [None, "count"])
+def test_costly_rows_are_computed_once(spark, skewed, no_broadcast, demand):
+    lookup, plans = Lookup(skewed.groupBy("key").count(), demand), []
+    with before_storing(spark, lambda stored: plans.append(plan(stored)) or stored):
+        joined = lookup.select("key").join_to_computed(skewed, ["key"]).checkpoint()
+    assert sum("Range" in steps for steps in plans) == 1
+    assert "task" in plans[-1]
+    assert rows(joined) == rows(skewed.dropna())

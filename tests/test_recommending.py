@@ -99,3 +99,19 @@ def test_reach_counts_each_basket_once(spark, rules):
     ]
     reach = recommending.recommendation_reach(baskets_of(spark, MINED_FROM), rules)
     assert rows(reach) == frozen(expected)
+
+
+def test_a_crawler_is_served_exactly_and_by_several_tasks(spark):
+    titles = [f"title {i:04}" for i in range(2000)]
+    chain = [([a], [b], (i + 1) / 2000) for i, (a, b) in enumerate(zip(titles, titles[1:]))]
+    schema = "antecedent array<string>, consequent array<string>, confidence double"
+    rules = spark.createDataFrame(chain, schema).checkpoint()
+    served = {"crawler": [title for title in titles if not title.endswith("50")], "fan": titles[:1]}
+
+    fired = recommending.fired_rules(baskets_of(spark, served), rules).where(F.size("items") > 1)
+    assert len(set(rows(fired.select(F.spark_partition_id())))) > 1
+    assert rows(recommending.rank_for_entities(pairs_of(spark, served), rules, 2)) == [
+        ("crawler", 1, "title 1950", 0.975),
+        ("crawler", 2, "title 1850", 0.925),
+        ("fan", 1, "title 0001", 0.0005),
+    ]
