@@ -16,6 +16,7 @@ from affinery.plans.reporting import render_report, save_run
 from affinery.queries.catalog import all_queries
 from affinery.session import build_session
 from affinery.settings import JobSettings
+from affinery.sources.checkpoints import scratch_scope
 from affinery.sources.tables import MAX_BYTES_PER_BATCH, batch_size_options
 from affinery.sources.versioned import VersionedTable
 from affinery.sources.watch_csv import read_watch_csv, stream_watch_csv
@@ -171,7 +172,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("affinery").setLevel(logging.INFO)
-    args.command(build_session(config=dict(args.conf)), args)
+    spark = build_session(config=dict(args.conf))
+    with scratch_scope(spark):
+        args.command(spark, args)
 
 
 def _split_setting(text: str) -> tuple[str, str]:

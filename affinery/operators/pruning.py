@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -119,19 +118,49 @@ def prune_until_stable(
     """The largest subset in which every item has `min_entities` and every entity `min_items`.
 
     Dropping rare items thins out entities, and dropping those makes further items rare, so the two
-    drops alternate until one of them finds nothing. Only the first pass shuffles all entities; the
-    later ones recount just the few that held a newly rare item.
+    drops alternate until one of them finds nothing. The first pass removes the bulk and its result is
+    stored. Later passes only subtract the pairs that go from the degrees of what stays, and the stored
+    pairs are filtered once, at the end.
     """
-    for pass_no in count(1):
-        rare = Lookup(item_frequency(pairs).where(F.col("n_entities") < min_entities))
-        kept = at_risk = rare.join_to(pairs, ["item"], "left_anti")
-        if pass_no > 1:
-            if rare.n_rows == 0:
-                return pairs
-            holders = Lookup(rare.join_to(pairs, ["item"], "left_semi").select("entity_id"))
-            at_risk = holders.join_to(kept, ["entity_id"], "left_semi")
-        thin = Lookup(entity_item_counts(at_risk).where(F.col("n_items") < min_items))
-        log.info("Pass %d prunes %d items and %d entities", pass_no, rare.n_rows, thin.n_rows)
-        if thin.n_rows == 0:
-            return kept
-        pairs = materialize_columns(thin.join_to(kept, ["entity_id"], "left_anti"))
+    common = prune_rare_items(pairs, min_entities)
+    sizes = materialize_columns(entity_item_counts(common))
+    thin = Lookup(sizes.where(F.col("n_items") < min_items))
+    if thin.n_rows == 0:
+        return common
+    pairs = materialize_columns(thin.join_to(common, ["entity_id"], "left_anti"))
+
+    items = _Degrees(materialize_columns(item_frequency(pairs)), min_entities)
+    entities = _Degrees(sizes.where(F.col("n_items") >= min_items), min_items)
+    side, other_side, falling = items, entities, items.fallen()
+    while falling.n_rows:
+        log.info("Pruning %d more values of %s", falling.n_rows, side.key)
+        falling = other_side.subtract(falling.join_to(pairs, [side.key], "left_semi"))
+        side, other_side = other_side, side
+    kept = items.fallen().join_to(pairs, ["item"], "left_anti")
+    return entities.fallen().join_to(kept, ["entity_id"], "left_anti")
+
+
+class _Degrees:
+    """The number of pairs of each item, or of each entity: a stored count less what it has lost."""
+
+    def __init__(self, counts: DataFrame, minimum: int) -> None:
+        self.key, degree = counts.columns
+        self._spare = counts.select(self.key, (F.col(degree) - minimum).alias("n_spare"))
+        self._lost: Lookup | None = None
+
+    def subtract(self, removed_pairs: DataFrame) -> Lookup:
+        """Take the pairs off, and return the keys that fall below the minimum through just these."""
+        losses = removed_pairs.select(self.key, F.lit(1).alias("n_lost"), F.lit(0).alias("n_before"))
+        if self._lost:
+            losses = losses.unionByName(self._lost.table.withColumn("n_before", F.col("n_lost")))
+        sums = [F.sum(name).alias(name) for name in ("n_lost", "n_before")]
+        self._lost = Lookup(losses.groupBy(self.key).agg(*sums))
+        falls = (F.col("n_before") <= F.col("n_spare")) & (F.col("n_spare") < F.col("n_lost"))
+        return Lookup(self._lost.join_to(self._spare, [self.key]).where(falls).select(self.key))
+
+    def fallen(self) -> Lookup:
+        """All keys that are below the minimum."""
+        if not self._lost:
+            return Lookup(self._spare.where("n_spare < 0").select(self.key))
+        both = self._lost.join_to(self._spare, [self.key], "left")
+        return Lookup(both.where("n_spare < coalesce(n_lost, 0)").select(self.key))

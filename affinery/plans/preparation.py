@@ -112,15 +112,15 @@ def store_audited_pairs(
 ) -> tuple[DataFrame, dict[str, int]]:
     """The distinct valid pairs of normalised events, and their audit, from a single scan.
 
-    The audit has `n_rows`, the invalid-row counters and `n_entities_approx`.
+    The audit has `n_rows`, the invalid-row counters and `n_entities_approx`, of the trimmed ids. It is
+    taken after the shuffle, where a retried task counts once.
     """
-    tally, audit = materialize_and_measure(
+    return materialize_and_measure(
         tally_pairs(events, keep),
-        materialize_columns,
+        lambda tally: materialize_columns(filter_valid_rows(tally, validation).drop("n_events")),
         **audit_counters(F.col("n_events"), validation),
         n_entities_approx=F.approx_count_distinct("entity_id"),
     )
-    return filter_valid_rows(tally, validation).drop("n_events"), audit
 
 
 def measure_activity(pairs: DataFrame, pruning: Pruning = Pruning()) -> Activity:

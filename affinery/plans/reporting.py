@@ -45,7 +45,7 @@ def render_report(run: AffinityRun) -> str:
     shape = {
         "n_rows": audit.pop("n_rows"),
         "n_cols": len(run.events.columns),
-        "n_entities_approx": audit.pop("n_entities_approx"),
+        "n_entities_approx (trimmed ids)": audit.pop("n_entities_approx"),
     }
     attempts = [
         f"{number}. support {model.thresholds.min_support}, "

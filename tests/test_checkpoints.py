@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from affinery.sources import checkpoints
-from tests.support import plan
+from tests.support import Stopped, plan, scratch_tables
 
 
 def session_without_folder(master, setting):
@@ -53,3 +53,23 @@ def test_storing_measures_and_cuts_the_lineage(spark, n, store):
 def test_a_reader_of_stored_columns_decodes_only_its_own(spark):
     stored = checkpoints.materialize_columns(spark.range(10).withColumn("item", F.lit("kids")))
     assert "ReadSchema: struct<item:string>" in plan(stored.groupBy("item").count())
+
+
+def test_a_scope_releases_its_tables_and_hands_on_those_it_keeps(spark):
+    earlier = checkpoints.materialize_columns(spark.range(3))
+    before = scratch_tables(spark)
+    with checkpoints.scratch_scope(spark):
+        with checkpoints.scratch_scope(spark) as inner:
+            kept = inner.keep(checkpoints.materialize(checkpoints.materialize_columns(earlier)))
+        assert len(scratch_tables(spark) - before) == 1
+        assert kept.count() == 3
+    assert scratch_tables(spark) <= before
+    assert earlier.count() == 3
+
+
+def test_a_failed_run_releases_its_tables_too(spark):
+    before = scratch_tables(spark)
+    with pytest.raises(Stopped), checkpoints.scratch_scope(spark):
+        checkpoints.materialize_columns(spark.range(3))
+        raise Stopped
+    assert scratch_tables(spark) <= before

@@ -12,6 +12,7 @@ from affinery.plans import preparation
 from affinery.settings import JobSettings, Pruning
 from tests.support import (
     baskets_of,
+    before_storing,
     brute_force_baskets,
     events_of,
     frozen,
@@ -186,3 +187,13 @@ def test_repeated_pruning_unravels_a_chain_up_to_the_core(spark):
     chain = {f"u{i}": [f"t{i}", f"t{i + 1}"] for i in range(6)}
     stable = pruning.prune_until_stable(pairs_of(spark, core | chain), 2, 2)
     assert rows(stable.select("entity_id", "item")) == rows(pairs_of(spark, core))
+
+
+def test_a_long_chain_is_pruned_without_writing_the_pairs_again(spark):
+    core = {"x": ["t0", "other"], "y": ["t0", "other"]}
+    pairs = pairs_of(spark, core | {f"u{i}": [f"t{i}", f"t{i + 1}"] for i in range(20)})
+    written = []
+    with before_storing(spark, lambda table: written.append(set(table.columns)) or table):
+        stable = pruning.prune_until_stable(pairs, 2, 2)
+    assert written.count({"entity_id", "item"}) == 1
+    assert rows(stable.select("entity_id", "item")) == rows(pairs_of(spark, core))
