@@ -25,9 +25,6 @@ from affinery.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-# Rules mined at one support answer all stricter ones, so one mining covers this many halvings.
-HALVINGS_PER_MINING = 5
-
 
 @dataclass(frozen=True)
 class RuleModel:
@@ -113,31 +110,21 @@ def search_support(
     """
     if max_attempts < 1:
         raise ValueError("The search needs at least one attempt")
-    supports = [0.5**attempt for attempt in range(1, max_attempts + 1)]
-    miner, rows, counts = ItemsetMiner(baskets), [], {}
-    for done, support in enumerate(supports):
-        if support not in counts:
-            ahead = supports[done : done + HALVINGS_PER_MINING]
-            rules, counts = _count_rules_at(miner, ahead, min_confidence, quality)
-        n_rules, n_quality_rules = counts[support]
-        rows.append((done + 1, support, n_rules, n_quality_rules))
-        log.info("Support %s gives %d rules, %d of quality", support, n_rules, n_quality_rules)
-        if n_quality_rules >= n_wanted:
+    miner, rows = ItemsetMiner(baskets), []
+    for attempt in range(1, max_attempts + 1):
+        support = 0.5**attempt
+        rules, found = materialize_and_measure(
+            derive_rules(miner.frequent_itemsets(support), min_confidence),
+            n_rules=F.count("*"),
+            n_quality=F.count_if(is_quality(quality)),
+        )
+        rows.append((attempt, support, found["n_rules"], found["n_quality"]))
+        log.info("Attempt %d: support %s gives %d rules, %d of quality", *rows[-1])
+        if found["n_quality"] >= n_wanted:
             break
     schema = "attempt int, min_support double, n_rules long, n_quality_rules long"
     attempts = literal_table(baskets.sparkSession, rows, schema)
     return (
         attempts.withColumn("is_final", F.col("attempt") == len(rows)),
-        filter_quality_rules(rules.where(F.col("support") >= support), quality),
+        filter_quality_rules(rules, quality),
     )
-
-
-def _count_rules_at(
-    miner: ItemsetMiner, supports: Sequence[float], min_confidence: float, quality: Quality
-) -> tuple[DataFrame, dict[float, list[int]]]:
-    """The rules at the lowest of `supports`, and for each support all and quality rules counted."""
-    reaches = [F.col("support") >= support for support in supports]
-    counts = [F.array(F.count_if(kept), F.count_if(kept & is_quality(quality))) for kept in reaches]
-    mined = derive_rules(miner.frequent_itemsets(min(supports)), min_confidence)
-    rules, measured = materialize_and_measure(mined, counts=F.array(*counts))
-    return rules, dict(zip(supports, measured["counts"], strict=True))
