@@ -5,11 +5,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from affinery.functions.keys import normalized_id
 from affinery.operators.profiling import describe_schema
 from affinery.operators.rules import association_rules, filter_quality_rules
 from affinery.plans import deliveries, publishing
-from affinery.plans.affinity_job import run_affinity_job, run_csv_job
+from affinery.plans.affinity_job import AffinityRun, run_affinity_job, run_csv_job
+from affinery.plans.erasure import ViewingStore
 from affinery.plans.preparation import prepare_baskets, store_pairs
 from affinery.plans.reporting import render_report
 from affinery.queries.inputs import (
@@ -22,6 +25,7 @@ from affinery.queries.inputs import (
 from affinery.settings import JobSettings, Pruning, Split
 from affinery.sources import watch_csv
 from affinery.sources.checkpoints import scratch_path
+from affinery.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +49,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the whole job on the CSV exports. Logs the full report."""
-    run = run_csv_job(spark, csv_exports(spark, data_dir))
-    log.info("%s", render_report(run))
-    return run.summary
+    return _reported(run_csv_job(spark, csv_exports(spark, data_dir)))
 
 
 def genre_affinity_job_estimated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +58,7 @@ def genre_affinity_job_estimated(spark: SparkSession, data_dir: str) -> DataFram
     That error lets the cutoff be the maximum, so the bots stay in and inflate the rule counts.
     """
     run = run_csv_job(spark, csv_exports(spark, data_dir), ESTIMATED_SETTINGS, infer_types=True)
-    log.info("%s", render_report(run))
-    return run.summary
+    return _reported(run)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +90,25 @@ def refresh_rules_after_deliveries(spark: SparkSession, data_dir: str) -> DataFr
     return publishing.refresh_rules(table, _quality_rules(store_pairs(logged.union(delivered))))
 
 
+def forget_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log's pairs, baskets and rules, erase the viewers who asked, and read the rules back."""
+    store = ViewingStore(spark, scratch_path(spark, "viewing"))
+    store.publish(genre_events(spark, data_dir))
+    requests = read_table(spark, data_dir, "erasure_requests")
+    store.forget(requests.select(normalized_id(F.col("hash_watcher_id")).alias("entity_id")))
+    return store.rules.read().select(
+        "*",
+        store.pairs.read().agg(F.count("*")).scalar().alias("n_pairs_left"),
+        store.baskets.read().agg(F.count_distinct("entity_id")).scalar().alias("n_baskets_left"),
+    )
+
+
+def _reported(run: AffinityRun) -> DataFrame:
+    """The run's summary. Its report takes Spark jobs of its own, so it is made only to be logged."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s", render_report(run))
+    return run.summary
+
+
 def _quality_rules(pairs: DataFrame) -> DataFrame:
     return filter_quality_rules(association_rules(prepare_baskets(pairs).baskets))

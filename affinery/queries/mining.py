@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinery.functions.keys import normalized_name
-from affinery.operators import cooccurrence, itemsets, rules
+from affinery.operators import cooccurrence, grouping, itemsets, rules, sequences
 from affinery.operators.cleaning import fill_missing_attributes
 from affinery.operators.joins import Lookup
 from affinery.operators.recommending import baskets_for_rules
@@ -129,10 +129,9 @@ def non_redundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which quality rules are too strong to be chance, given how many rules were looked at."""
-    mined, size = materialize_and_measure(
-        rules.association_rules(genre_baskets(spark, data_dir)), n_rules=F.count("*")
-    )
-    tested = rules.flag_significant_rules(rules.filter_quality_rules(mined), size["n_rules"])
+    frequent = rules.store_itemsets(itemsets.frequent_itemsets(genre_baskets(spark, data_dir)))
+    quality = rules.filter_quality_rules(rules.derive_rules(frequent))
+    tested = rules.flag_significant_rules(quality, n_tested=frequent.metrics["n_choices"])
     return tested.withColumn("evidence", F.round("evidence", 3))
 
 
@@ -172,12 +171,26 @@ def session_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.association_rules(prepare_baskets(materialize_columns(pairs)).baskets)
 
 
+def viewing_order_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules on the order in which viewers take up categories: after X and then Y comes Z."""
+    plays = genre_events(spark, data_dir).dropna(subset="played_at").groupBy("entity_id", "item")
+    started = materialize_columns(plays.agg(F.min("played_at").alias("started_at")))
+    baskets = prepare_baskets(started.drop("started_at")).baskets
+    return sequences.order_rules(sequences.timed_baskets(baskets, started))
+
+
 def title_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between single titles."""
     baskets = prepare_baskets(title_pairs(spark, data_dir)).baskets
     return rules.flag_quality_rules(rules.association_rules(baskets))
 
 
+def title_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shelves of titles that chains of strong two-way rules join, with each shelf's audience."""
+    baskets = prepare_baskets(title_pairs(spark, data_dir)).baskets
+    return grouping.affinity_groups(baskets).withColumnRenamed("item", "content_id")
+
+
 def brand_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job on shop orders: which brands are bought together."""
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")

@@ -87,7 +87,7 @@ RULE_SIGNIFICANCE_SQL = f"""
         FROM {QUALITY_RULES} r
         JOIN itemsets a ON a.items = antecedent JOIN itemsets c ON c.items = consequent)
     SELECT {RULE_COLUMNS}, round(divergence, 3) AS evidence,
-           exp(-divergence) * (SELECT count(*) FROM rules) <= 0.05 AS is_significant
+           exp(-divergence) * (SELECT count(*) FROM candidates) <= 0.05 AS is_significant
     FROM weighed"""
 
 SEARCH_SUPPORT_FOR_RULE_COUNT_SQL = f"""
@@ -203,3 +203,44 @@ SCORE_CURATED_RULES_SQL = f"""
            support_count / nullif(n_antecedent, 0) AS confidence,
            confidence / (nullif(n_consequent, 0) / n) AS lift
     FROM counted"""
+
+VIEWING_ORDER_RULES_SQL = f"""
+    WITH RECURSIVE started AS (
+        SELECT entity_id, item, min(played_at) AS started_at
+        FROM {valid("watch_log")} WHERE played_at IS NOT NULL GROUP BY ALL),
+    pairs AS (SELECT entity_id, item FROM started), {PRUNING},
+    timed AS (
+        SELECT * FROM (SELECT entity_id, unnest(items) AS item FROM baskets)
+        JOIN started USING (entity_id, item)),
+    lists(entity_id, items, ended_at) AS (
+        SELECT entity_id, [item], started_at FROM timed
+        UNION ALL
+        SELECT entity_id, list_append(items, item), started_at
+        FROM lists JOIN timed USING (entity_id) WHERE started_at > ended_at),
+    followed AS (SELECT items, count(*) AS freq FROM lists GROUP BY ALL)
+    SELECT a.items AS antecedent, r.items[-1:] AS consequent, r.freq AS support_count,
+           r.freq / (SELECT count(*) FROM baskets) AS support, r.freq / a.freq AS confidence
+    FROM followed r JOIN followed a ON a.items = r.items[:-2]
+    WHERE r.freq / (SELECT count(*) FROM baskets) >= 0.001 AND r.freq / a.freq >= 0.1"""
+
+TITLE_AFFINITY_GROUPS_SQL = f"""
+    WITH RECURSIVE {TITLE_PAIRS}, {PRUNING},
+    held AS (
+        SELECT *, count(*) OVER (PARTITION BY item) AS n, (SELECT count(*) FROM baskets) AS n_all
+        FROM (SELECT entity_id, unnest(items) AS item FROM baskets)),
+    links AS (
+        SELECT a.item, b.item AS other FROM held a JOIN held b USING (entity_id)
+        WHERE a.item <> b.item GROUP BY a.item, b.item, a.n, b.n, a.n_all
+        HAVING count(*) >= 30 AND count(*) / a.n_all >= 0.001 AND count(*) / a.n >= 0.1
+           AND count(*) / b.n >= 0.1 AND count(*) * a.n_all / (a.n * b.n) >= 1.2),
+    reached(item, other) AS (
+        SELECT item, item FROM links
+        UNION
+        SELECT r.item, l.other FROM reached r JOIN links l ON l.item = r.other),
+    members AS (SELECT item, min(other) AS group_id FROM reached GROUP BY item),
+    shelves AS (
+        SELECT group_id, count(DISTINCT item) AS group_size,
+               count(DISTINCT entity_id) AS group_audience
+        FROM members JOIN held USING (item) GROUP BY group_id)
+    SELECT item AS content_id, count(*) AS n_links, group_id, group_size, group_audience
+    FROM links JOIN members USING (item) JOIN shelves USING (group_id) GROUP BY ALL"""

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from affinery.operators.rules import association_rules
 from affinery.plans.deliveries import basket_table
 from affinery.plans.publishing import rule_table
+from affinery.plans.reporting import render_row
 from affinery.queries.inputs import csv_exports, genre_baskets
 from affinery.sources.checkpoints import scratch_path
 from affinery.sources.tables import stream_table
 from affinery.sources.versioned import VersionedTable
 from affinery.sources.watch_csv import stream_watch_csv
-from affinery.streaming import monitoring
+from affinery.streaming import monitoring, uptake
 from affinery.streaming.baskets import track_baskets, track_pairs
 from affinery.streaming.rules import answer_requests, track_quality_rules
 
+log = logging.getLogger(__name__)
+
 
 def stream_csv_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of viewer and category in the arriving CSV files, once."""
@@ -63,3 +69,16 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = stream_table(spark, data_dir, "basket_requests")
     answer_requests(requests, rules.path, answers).awaitTermination()
     return answers.read()
+
+
+def stream_suggestion_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the suggestions that its viewer played within a week. Logs the shares."""
+    rules = rule_table(spark, scratch_path(spark, "rules"))
+    rules.replace(association_rules(genre_baskets(spark, data_dir)))
+    table = uptake.outcome_table(spark, scratch_path(spark, "outcomes"))
+    requests = stream_table(spark, data_dir, "basket_requests")
+    plays = stream_table(spark, data_dir, "watch_deliveries")
+    uptake.track_uptake(requests, plays, rules.path, table).awaitTermination()
+    outcomes, n_suggested = table.read(), F.size("suggested").alias("n_suggested")
+    log.info("Uptake of suggestions:\n%s", render_row(uptake.uptake_report(outcomes)))
+    return outcomes.select("request_id", "entity_id", n_suggested, "taken")

@@ -34,3 +34,16 @@ STREAM_RECOMMEND_REQUESTS_SQL = f"""
     SELECT request_id, item AS suggestion, confidence
     FROM requests LEFT JOIN {suggested("requests")} USING (request_id)
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY confidence DESC, item) = 1"""
+
+STREAM_SUGGESTION_UPTAKE_SQL = f"""
+    WITH RECURSIVE {GENRE_RULES}, {REQUESTS},
+    asked AS (
+        SELECT DISTINCT request_id, trim(hash_watcher_id, ' ') AS entity_id, requested_at
+        FROM basket_requests WHERE entity_id <> '' AND requested_at IS NOT NULL),
+    offers AS (SELECT DISTINCT request_id, item FROM {suggested("requests")})
+    SELECT request_id, a.entity_id, count(DISTINCT o.item)::INTEGER AS n_suggested,
+           list_sort(list_distinct(list(p.item))) AS taken
+    FROM asked a LEFT JOIN offers o USING (request_id)
+    LEFT JOIN {valid("watch_deliveries")} p ON p.entity_id = a.entity_id AND p.item = o.item
+         AND played_at > requested_at AND played_at <= requested_at + INTERVAL 168 HOURS
+    GROUP BY ALL"""

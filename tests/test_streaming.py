@@ -1,6 +1,6 @@
 """Each stream gets its input in instalments, is killed on the way and must end like a batch run."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,10 +12,10 @@ from affinery.settings import JobSettings, Pruning, Quality, Thresholds
 from affinery.sources.tables import stream_table
 from affinery.sources.versioned import VersionedTable
 from affinery.sources.watch_csv import stream_watch_csv
-from affinery.streaming import monitoring
+from affinery.streaming import monitoring, uptake
 from affinery.streaming.baskets import track_baskets, track_pairs
 from affinery.streaming.rules import answer_requests, track_quality_rules
-from tests.support import Stopped, brute_force_rules, frozen, rows
+from tests.support import Stopped, brute_force_rules, frozen, rows, stored_rows_by_folder
 
 PLAYS = "hash_watcher_id string, category_name string, played_at timestamp_ntz, batch_no int"
 MONDAY, TUESDAY = datetime(2025, 1, 6, 23, 59), datetime(2025, 1, 7, 0, 1)
@@ -230,3 +230,56 @@ def test_with_an_interval_a_stream_keeps_running(spark, arrive, path):
     finally:
         query.stop()
     assert basket_table(spark, path).read().count() == 4
+
+
+def test_one_play_by_a_shared_id_rewrites_one_row_of_state_and_table(spark, tmp_path, arrive, path):
+    columns = ["'shared'", "concat('tag ', id)", "timestamp_ntz '2025-01-01'", "1"]
+    history = spark.range(100_000).selectExpr(*columns).toDF(*PLAYS.replace(",", "").split()[::2])
+    history.write.parquet(str(tmp_path / "input.parquet"))
+    track_baskets(arrive([]), basket_table(spark, path)).awaitTermination()
+    query = track_baskets(arrive([("shared", "Art", MONDAY, 2)]), basket_table(spark, path))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert sorted(stored_rows_by_folder(spark, path).values()) == [1, 100_000]
+    assert rows(basket_table(spark, path).read().selectExpr("size(items)")) == [(100_001,)]
+
+
+def test_a_batch_that_changes_no_basket_mines_nothing(spark, arrive, path):
+    settings = JobSettings(pruning=Pruning(min_entities=2))
+    for records in (FIRST, FIRST, [("u1", "Rare tag", None, 3)]):
+        track_quality_rules(arrive(records), rule_table(spark, path), settings).awaitTermination()
+        assert rule_table(spark, path).version == 1
+
+
+def test_uptake_counts_plays_that_arrive_before_or_after_their_request(
+    spark, tmp_path, arrive, run_with_a_kill, path
+):
+    rules = rule_table(spark, str(tmp_path / "rules"))
+    schema = "antecedent array<string>, consequent array<string>"
+    rules.replace(spark.createDataFrame([(["kids"], ["art"]), (["kids"], ["vlog"])], schema))
+    # The week runs across a change to daylight saving time in the session's zone.
+    asked, week, tick = datetime(2025, 3, 5, 12), timedelta(hours=168), timedelta(microseconds=1)
+
+    def ask(*requests):
+        columns = "request_id long, hash_watcher_id string, requested_at timestamp_ntz"
+        sent = spark.createDataFrame(requests, f"{columns}, basket array<string>")
+        sent.write.mode("append").parquet(str(tmp_path / "requests.parquet"))
+
+    def start():
+        requests = stream_table(spark, str(tmp_path), "requests")
+        return uptake.track_uptake(requests, plays, rules.path, uptake.outcome_table(spark, path))
+
+    ask((1, " u1", asked, ["Kids"]), (2, "u2", asked, None), (3, "", asked, []), (4, "u1", None, []))
+    plays = arrive([("u1", "Art", asked, 1), ("u3", "Art", asked + tick, 1)])
+    start().awaitTermination()
+    ask((1, " u1", asked, ["Kids"]), (5, "u3", asked, ["kids", "vlog"]))
+    arrive([("u1", "Vlog", asked + week, 2), ("u1", "Art", asked + week + tick, 2)])
+    run_with_a_kill(start)
+
+    outcomes = uptake.outcome_table(spark, path).read()
+    assert rows(outcomes.select("request_id", "suggested", "taken")) == [
+        (1, ("art", "vlog"), ("vlog",)),
+        (2, (), ()),
+        (5, ("art",), ("art",)),
+    ]
+    assert rows(uptake.uptake_report(outcomes)) == [(3, 2 / 3, 2 / 3)]
