@@ -43,7 +43,8 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
 
 def _add_fields(rows: DataFrame, star: str, struct: Column, names: Sequence[str]) -> DataFrame:
     unused = "_" * (1 + max(map(len, [*rows.select(star).columns, *names])))
-    both = rows.select(star, struct.alias(unused))
+    # In two steps, or the columns that `star` brings out would shadow those that `struct` reads.
+    both = rows.withColumn(unused, struct).select(star, unused)
     return both.withColumns({name: F.col(unused)[name] for name in names}).drop(unused)
 
 

@@ -24,9 +24,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not likely to be in any one learned language.
 
-    The languages are learned from the rows that have a `lang`. If there is none, nothing is kept.
+    The languages are learned from the rows that have a `lang`. If there is none, every text with a
+    letter is kept.
     """
-    identified = identify_languages(wrapped(docs, "text"), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(wrapped(docs, "text"), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("doc.*")
 
 

@@ -76,8 +76,9 @@ def test_a_run_ends_in_token_ids_although_every_storing_task_is_lost_once(spark,
         ([], [0, 0, 0, 0, 0]),
         ([(None,) * 5], [0, 0, 1, 1, 1]),
         ([(1, CLEAN[0], "aa", None, None)] * 2, [2, 2, 1, 2, 2]),
+        ([(1, CLEAN[0], None, None, None), (2, "42", None, None, None)], [1, 2, 2, 2, 2]),
     ],
-    ids=["no rows", "a row of nulls", "a repeated row"],
+    ids=["no rows", "a row of nulls", "a repeated row", "no languages"],
 )
 def test_every_stage_takes_odd_tables(spark, folder, records, n_kept):
     docs = table(spark, records, DOCUMENTS)
