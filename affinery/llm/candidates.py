@@ -1,8 +1,8 @@
 """Banded MinHash candidates, listed by neighbourhood and not by pair.
 
-One member of each bucket is its leader, and a leader's neighbourhood is all members of the buckets that
-it leads. Any two texts that share a bucket thus share a neighbourhood, and the list has at most one
-row per text and band however full the buckets are.
+One member of each bucket is its leader, and a leader's neighbourhood is all members of the buckets
+that it leads. Any two texts that share a bucket thus share a neighbourhood, and the list has at
+most one row per text and band however full the buckets are.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ from affinery.llm.shingles import Banding, Shingling
 from affinery.operators.joins import shuffle_partitions
 from affinery.sources.checkpoints import materialize_and_measure, materialize_columns
 
-# One text in so many is banded in advance, to size the shuffle and to find the crowded buckets.
+# One document in so many is banded in advance, to size the shuffle and to find the crowded buckets.
+# That decides only which way the entries travel: all of them are made, and all meet their leader.
 PROBE_EVERY = 128
 CROWDED_FROM_PROBES = 8
 MAX_CROWDED_BUCKETS = 2**16
@@ -41,10 +43,10 @@ ENTRIES_PER_SHARD = 250_000
 
 @dataclass(frozen=True)
 class Buckets:
-    """How the entries `(bucket, text_key)` are dealt to shards, and how a shard finds their leaders.
+    """How entries `(bucket, text_key)` are dealt to shards, and how a shard finds their leaders.
 
-    The leader of a `crowded` bucket is known beforehand, so its members need not meet. They are dealt
-    by their own key, over all shards.
+    The leader of a `crowded` bucket is known beforehand, so its members need not meet. They are
+    dealt over all shards by their own key and task, which parts even the copies of one text.
     """
 
     shingling: Shingling
@@ -67,7 +69,8 @@ class Buckets:
         """The entries, bundled by shard."""
         for entries in self.entries(batches):
             buckets, keys = entries["bucket"].to_numpy(), entries["text_key"].to_numpy()
-            route = np.where(self.crowded.index.get_indexer(buckets) >= 0, keys, buckets)
+            is_crowded = self.crowded.index.get_indexer(buckets) >= 0
+            route = np.where(is_crowded, keys + TaskContext.get().partitionId(), buckets)
             yield bundled(route % self.n_shards, buckets=buckets, text_keys=keys)
 
     def gather(self, shard: pa.Table) -> pa.Table:
@@ -86,10 +89,11 @@ class Buckets:
 
 
 def neighbourhoods(texts: DataFrame, shingling: Shingling, banding: Banding) -> DataFrame:
-    """Distinct `(leader, text_key)` for those of the `(text_key, text)` that share a bucket."""
+    """Distinct `(leader, text_key)` for those `(doc_id, text_key, text)` that share a bucket."""
     buckets = Buckets(shingling, banding)
     probes, size = materialize_and_measure(
-        texts.where(F.pmod("text_key", F.lit(PROBE_EVERY)) == 0)
+        texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE_EVERY)) == 0)
+        .select("text_key", "text")
         .mapInArrow(buckets.entries, "bucket long, text_key long")
         .groupBy("bucket")
         .agg(F.count("*").alias("n_probes"), F.min("text_key").alias("leader")),
@@ -105,7 +109,8 @@ def neighbourhoods(texts: DataFrame, shingling: Shingling, banding: Banding) ->
         crowded=pd.Series(crowded["leader"].to_numpy(), crowded["bucket"].to_numpy()),
     )
     return (
-        texts.mapInArrow(buckets.deal, "shard long, buckets binary, text_keys binary")
+        texts.select("text_key", "text")
+        .mapInArrow(buckets.deal, "shard long, buckets binary, text_keys binary")
         .groupBy("shard")
         .applyInArrow(lambda shard: buckets.gather(shard), "leader long, text_key long")
         .distinct()

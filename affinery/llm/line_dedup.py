@@ -22,8 +22,9 @@ def dedupe_lines(
     """Rewrite `text` so that one line of each class stays; add `n_lines` and `n_removed`.
 
     Lines end at line feeds and are compared without the white space around them. Those that are
-    equal, or connected by links of exactly verified `similarity`, form a class, of which the first by
-    `doc_id` and position stays. Blank lines and those of under `min_chars` characters always stay.
+    equal, or connected by links of exactly verified `similarity`, form a class, of which the first
+    by `doc_id` and position stays. Blank lines and those of under `min_chars` characters always
+    stay.
 
     Every row is returned. A text that loses all its lines becomes empty, and a null text stays null
     with no lines. A null id comes first. Rows with the same id and text are one document and are
@@ -35,11 +36,12 @@ def dedupe_lines(
 
     document = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document")
     lines = F.split("text", "\n").alias("lines")
+    place = F.struct("document", "line_no").alias("place")
     items = (
-        docs.select(document, lines)
-        .select("document", F.posexplode("lines").alias("line_no", "line"))
+        docs.select("doc_id", document, lines)
+        .select("doc_id", "document", F.posexplode("lines").alias("line_no", "line"))
         .where(takes_part(F.col("line")))
-        .select(F.struct("document", "line_no").alias("place"), _trimmed("line").alias("text"))
+        .select("doc_id", place, _trimmed("line").alias("text"))
     )
     with scratch_scope(docs.sparkSession) as scratch:
         firsts = scratch.keep(

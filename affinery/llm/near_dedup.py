@@ -1,7 +1,7 @@
 """Near-duplicate documents by banded MinHash with sequential Bayesian verification.
 
-The signatures of two candidates are compared a batch of hashes at a time. After each batch the pair is
-pruned if the posterior probability that it reaches the threshold has become negligible, as in
+The signatures of two candidates are compared a batch of hashes at a time. After each batch the pair
+is pruned if the posterior probability that it reaches the threshold has become negligible, as in
 BayesLSH-Lite (Satuluri and Parthasarathy, 2012). Survivors are verified on their full shingle sets.
 """
 
@@ -39,8 +39,8 @@ class BayesianScreen:
     def fewest_matches(self, n_hashes: int) -> int:
         """The number of agreeing hashes, of `n_hashes`, below which a pair is pruned.
 
-        From a uniform prior, m matches of n leave a Beta(m + 1, n - m + 1) posterior. Its mass above
-        the threshold t is the probability of at most m successes in n + 1 trials at t.
+        From a uniform prior, m matches of n leave a Beta(m + 1, n - m + 1) posterior. Its mass
+        above the threshold t is the probability of at most m successes in n + 1 trials at t.
         """
         t, trials = self.similarity.threshold, n_hashes + 1
         terms = [math.comb(trials, m) * t**m * (1 - t) ** (trials - m) for m in range(n_hashes)]
@@ -68,9 +68,10 @@ def near_duplicates(
 ) -> DataFrame:
     """`(doc_id, n_shingles, component_id, kept)` for every row.
 
-    `component_id` is the smallest id that links lead to, and that document is `kept`. A text that is
-    null or has no word has no shingle and is linked with nothing. Repeated rows each get the same
-    answer. A null id counts as larger than any other, and is kept only if nothing is linked to it.
+    `component_id` is the smallest id that links lead to, and that document is `kept`. A text that
+    is null or has no word has no shingle and is linked with nothing. Repeated rows each get the
+    same answer. A null id counts as larger than any other, and is kept only if nothing is linked to
+    it.
     """
     count = text_function(lambda texts: pa.array(similarity.shingling.sets(texts).lengths), "long")
     sized = docs.select("doc_id", *fingerprint(), count("text").alias("n_shingles"))
@@ -91,14 +92,15 @@ def drop_near_duplicates(
     similarity: Similarity = SIMILAR_DOCUMENTS,
     miss_probability: float = MISS_PROBABILITY,
 ) -> DataFrame:
-    """The rows that `near_duplicates` keeps, with all their columns, and one of any repeated row."""
+    """The rows that `near_duplicates` keeps, with all columns, and one of any repeated row."""
     groups = _component_ids(docs, similarity, miss_probability)
     kept = groups.join_to(wrapped(docs, "doc_id", *fingerprint()), FINGERPRINT, "left")
     kept = kept.where(_is_kept())
     # Only if ids repeat can a group keep two rows, and only then are kept texts shuffled.
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         is_grouped = F.col("component").isNotNull()
-        kept = kept.where(~is_grouped).unionByName(kept.where(is_grouped).dropDuplicates(["component"]))
+        one_each = kept.where(is_grouped).dropDuplicates(["component"])
+        kept = kept.where(~is_grouped).unionByName(one_each)
     return kept.select("doc.*")
 
 
@@ -108,7 +110,7 @@ def _is_kept() -> Column:
 
 def _component_ids(docs: DataFrame, similarity: Similarity, miss_probability: float) -> Lookup:
     """The smallest id of the class, by FINGERPRINT, for the texts of classes of several rows."""
-    items = docs.where(has_words()).select(F.col("doc_id").alias("place"), "text")
+    items = docs.where(has_words()).select("doc_id", F.col("doc_id").alias("place"), "text")
     screen = BayesianScreen(similarity, miss_probability)
     with scratch_scope(docs.sparkSession) as scratch:
         texts = materialize_columns(
@@ -123,5 +125,6 @@ def _component_ids(docs: DataFrame, similarity: Similarity, miss_probability: fl
         named = classes.join_to(texts, ["component"])
         with scratch.keeping():
             return Lookup(
-                named.select(*FINGERPRINT, "component", "component_id", "n_copies"), demand="n_copies"
+                named.select(*FINGERPRINT, "component", "component_id", "n_copies"),
+                demand="n_copies",
             )

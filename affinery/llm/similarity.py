@@ -1,9 +1,10 @@
 """Classes of similar texts: exact copies collapsed, candidates verified, links joined up.
 
 Candidates are verified in panels of bounded size. A panel's texts meet in one task, which compares
-them and returns only enough links to connect them, so no pair of texts ever becomes a row. Nearly every
-neighbourhood is a single panel. A larger one is first verified block by block, which merges a group of
-near copies into one class, and then only what is still outside that class is set against the rest.
+them and returns only enough links to connect them, so no pair of texts ever becomes a row. Nearly
+every neighbourhood is a single panel. A larger one is first verified block by block, which merges a
+group of near copies into one class, and then only what is still outside that class is set against
+the rest.
 """
 
 from __future__ import annotations
@@ -91,15 +92,16 @@ class Verifier:
 def similarity_classes(
     items: DataFrame, similarity: Similarity, screen: Screen | None = None
 ) -> DataFrame:
-    """A row for each distinct text of `items` `(place, text)`, none of which may be empty or null.
+    """A row for each distinct text of `items` `(doc_id, place, text)`; none may be empty.
 
     It has the text's FINGERPRINT, its smallest `place`, `n_copies`, and a `component` that is equal
     for texts which links connect. `is_candidate` is false for a text that surely has no link. Only
-    candidates' texts are shuffled. The result rests on stored tables, so use it in a `scratch_scope`.
+    candidates' texts are shuffled. The result rests on stored tables, so use it in a
+    `scratch_scope`.
     """
-    items = items.select("place", *fingerprint(), "text")
+    items = items.select("doc_id", "place", *fingerprint(), "text")
     members, size = materialize_and_measure(
-        neighbourhoods(items.select("text_key", "text"), similarity.shingling, similarity.banding),
+        neighbourhoods(items, similarity.shingling, similarity.banding),
         materialize_columns,
         n_rows=F.count("*"),
     )
@@ -110,10 +112,9 @@ def similarity_classes(
         .withColumns({"node": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")})
     )
     candidates = texts.where(F.col("n_bytes").isNotNull())
-    members = materialize_columns(
-        shuffle_join(members, candidates.select("text_key", "node", "n_bytes"), ["text_key"], "inner")
-    )
-    components = _components(members, candidates.select("node", "text"), Verifier(similarity, screen))
+    nodes = candidates.select("text_key", "node", "n_bytes")
+    members = materialize_columns(shuffle_join(members, nodes, ["text_key"], "inner"))
+    components = _components(members, candidates, Verifier(similarity, screen))
     return shuffle_join(texts.drop("text"), components, ["node"], "left").select(
         *FINGERPRINT,
         "place",
@@ -127,9 +128,9 @@ def _components(members: DataFrame, texts: DataFrame, verifier: Verifier) -> Dat
     """`(node, component)` by the links within the neighbourhoods of `members`."""
     similarity = verifier.similarity
 
-    def verified(seats: DataFrame) -> DataFrame:
+    def verified(seats: DataFrame, texts: DataFrame) -> DataFrame:
         return (
-            shuffle_join(seats, texts, ["node"], "inner")
+            shuffle_join(seats, texts.select("node", "text"), ["node"], "inner")
             .select("panel", "side", F.col("component").alias("node"), "text")
             .repartition("panel")
             .sortWithinPartitions("panel", "side")
@@ -142,9 +143,10 @@ def _components(members: DataFrame, texts: DataFrame, verifier: Verifier) -> Dat
         .withColumn("n_blocks", _n_blocks(F.col("n_members"), F.col("all_bytes"), similarity))
         .where("n_blocks > 1"),
         demand="n_members",
+        n_members=F.sum("n_members"),
     )
     members = large.join_to(members, ["leader"], "left")
-    components = union_find(verified(_seats_within_blocks(members)))
+    components = union_find(verified(_seats_within_blocks(members), texts))
     if not large.n_rows:
         return components
 
@@ -154,7 +156,10 @@ def _components(members: DataFrame, texts: DataFrame, verifier: Verifier) -> Dat
     if not mixed.n_rows:
         return components
     seats = _seats_across_blocks(mixed.join_to(members.drop("n_members"), ["leader"]))
-    more, found = materialize_and_measure(verified(seats), materialize_columns, n_links=F.count("*"))
+    theirs = sieve(texts, "text_key", members, large.metrics["n_members"]).where("passes")
+    more, found = materialize_and_measure(
+        verified(seats, theirs), materialize_columns, n_links=F.count("*")
+    )
     return union_find(more.union(components)) if found["n_links"] else components
 
 
@@ -172,7 +177,7 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
 
 
 def _mixed_neighbourhoods(members: DataFrame, similarity: Similarity) -> Lookup:
-    """For neighbourhoods of several components: the `main` one, and the blocks inside and outside."""
+    """For neighbourhoods of several components: the `main` one, and the blocks in and around it."""
     main = F.col("main")
     outside = F.col("n_members") - main["n_members"], F.col("n_bytes") - main["n_bytes"]
     return Lookup(
