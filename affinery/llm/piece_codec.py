@@ -1,7 +1,7 @@
 """SentencePiece BPE encoding and decoding, by merge rounds over flat arrays.
 
-The distinct words of a batch lie in one array of symbols. A round finds every word's best pair with a
-segmented minimum, merges in all words at once from the left, and compacts the array, from which
+The distinct words of a batch lie in one array of symbols. A round finds every word's best pair with
+a segmented minimum, merges in all words at once from the left, and compacts the array, from which
 finished words leave. The ids are exactly those of the sentencepiece library.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from affinery.llm.pieces import Vocabulary, load_vocabulary, pretokens, utf8_len
 from affinery.llm.text import decode_utf8, valid_strings
 
 DECODE_STEP_IDS = 2**20
+LONG_WORD_SYMBOLS = 64
 
 
 class PieceCodec:
@@ -50,6 +52,8 @@ class PieceCodec:
         }
         self.pairs = pd.Index(np.fromiter(merges, np.int64))
         self.results = np.array([*merges.values(), self.stop], np.int32)
+        adjacent = {ids[a] * (self.stop + 1) + ids[b] for text in ids for a, b in pairwise(text)}
+        self.adjacent_letters = pd.Index(np.fromiter(adjacent, np.int64))
 
         letters = {ord(text): number for text, number in ids.items() if len(text) == 1}
         self.letter_ids = np.full(max(letters) + 2, -1, np.int32)
@@ -61,7 +65,7 @@ class PieceCodec:
     def encode(self, texts: pa.Array, add_end: bool = True) -> Ragged:
         """The ids of each text."""
         words = pretokens(texts, self.space_block)
-        pieces = self._merge(self._symbols(words.vocabulary)).take(words.ids.values)
+        pieces = self._merge_in_parts(self._symbols(words.vocabulary)).take(words.ids.values)
         ids = Ragged(pieces.values, pieces.offsets[words.ids.offsets])
         return _ended(ids, self.end_id) if add_end else ids
 
@@ -92,6 +96,14 @@ class PieceCodec:
         symbols[known_at], is_kept[known_at] = letters[letters >= 0], True
         return words.with_values(symbols).where(is_kept)
 
+    def _merge_in_parts(self, words: Ragged) -> Ragged:
+        """Merge, with long words such as encoded data cut between letters that no piece joins."""
+        inside = np.flatnonzero(np.repeat(words.lengths > LONG_WORD_SYMBOLS, words.lengths))
+        pairs = self._pair(words.values[inside - 1], words.values[inside])
+        cuts = np.union1d(words.offsets, inside[self.adjacent_letters.get_indexer(pairs) < 0])
+        parts = self._merge(Ragged(words.values, cuts))
+        return Ragged(parts.values, parts.offsets[np.searchsorted(cuts, words.offsets)])
+
     def _merge(self, words: Ragged) -> Ragged:
         """Merge in rounds until no word has a pair left."""
         if not len(words):
@@ -125,8 +137,9 @@ class PieceCodec:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Those of the words' best pairs that merge in this round, and the word of each.
 
-        Merging one pair at a time would take them from the left, skip those that overlap the last, and
-        break off once a merge forms a pair that ranks as well. So a long word needs no round per pair.
+        Merging one pair at a time would take them from the left, skip those that overlap the last,
+        and break off once a merge forms a pair that ranks as well. So a long word needs no round
+        per pair.
         """
         overlapping = runs(best_pairs - np.arange(len(best_pairs)))
         sites = best_pairs[overlapping.positions() & 1 == 0]
@@ -145,7 +158,10 @@ class PieceCodec:
         return sites[merges], owners[merges]
 
     def _result(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self.results[self.pairs.get_indexer(left.astype(np.int64) * (self.stop + 1) + right)]
+        return self.results[self.pairs.get_indexer(self._pair(left, right))]
+
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left.astype(np.int64) * (self.stop + 1) + right
 
     def _space_block(self, ids: dict[str, int]) -> int | None:
         """The length of the pieces into which any long run of spaces falls, if there is one.
@@ -181,8 +197,8 @@ def encode_pieces(
 def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add `decoded`, the text of the column `ids`.
 
-    Null arrays, null ids and control ids give no text, and bytes that are not valid UTF-8 give U+FFFD.
-    An id that the model does not have is an error.
+    Null arrays, null ids and control ids give no text, and bytes that are not valid UTF-8 give
+    U+FFFD. An id that the model does not have is an error.
     """
     codec = PieceCodec(load_vocabulary(model_file))
 
@@ -190,7 +206,8 @@ def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:
         for lists in batches:
             lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
             for step in slices(lengths, DECODE_STEP_IDS):
-                yield codec.decode(Ragged.of_lengths(lists[step].flatten().to_numpy(), lengths[step]))
+                ids = lists[step].flatten().to_numpy()
+                yield codec.decode(Ragged.of_lengths(ids, lengths[step]))
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(F.array_compact("ids")))
 

@@ -1,5 +1,6 @@
 """BPE encoding and decoding against the sentencepiece library."""
 
+import base64
 import os
 import random
 from pathlib import Path
@@ -38,12 +39,14 @@ def test_any_text_gets_the_ids_of_the_library(codec, texts):
 
 
 def test_runs_of_one_character_merge_from_the_left(codec):
-    texts = [f"x{unit * n}{end}" for unit in [*" a-=*.\r", "ab"] for n in range(70) for end in ("", "the")]
+    runs = [unit * n for unit in [*" a-=*.\r", "ab"] for n in range(70)]
+    texts = [f"x{run}{end}" for run in runs for end in ("", "the")]
     assert encoded(codec, texts) == LIBRARY.encode(texts)
 
 
 def test_very_long_words_take_few_rounds(codec):
     texts = ["a" * 300_001, " " * 300_001 + "end", "=-" * 100_000, prose(1, 5_000).replace(" ", "")]
+    texts.append(base64.b64encode(random.Random(1).randbytes(1_000_000)).decode())
     assert encoded(codec, texts) == LIBRARY.encode(texts)
 
 
