@@ -39,8 +39,8 @@ class CuckooFilter:
     def add(self, keys: np.ndarray) -> bool:
         """Add the keys. False means overflow, after which the filter lacks some and is of no use.
 
-        In each round one waiting tag per bucket moves in. If the bucket is full it evicts a tag, which
-        then waits for its other bucket.
+        In each round one waiting tag per bucket moves in. If the bucket is full it evicts a tag,
+        which then waits for its other bucket.
         """
         if np.count_nonzero(self.buckets) + len(keys) > MAX_LOAD * self.buckets.size:
             return False
@@ -87,7 +87,7 @@ class LiveKeys:
         self.keys = keys
 
     def insert(self, arrivals: np.ndarray) -> np.ndarray:
-        """Make the keys live, and return those that hit the filter: all repeats and a few others."""
+        """Make the keys live. Return those that hit the filter: all repeats and a few others."""
         hits = []
         for step in np.array_split(arrivals, len(arrivals) // INSERT_STEP + 1):
             # A key that comes twice in one step would miss twice, so the second waits its turn.

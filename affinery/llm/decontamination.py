@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, even with their passages reordered or torn apart.
 
 Every stretch of a few words in a document is joined with the same stretches, the seeds, of the
-benchmark. Where a document and an item share enough seeds they are tiled, and the share of the item's
-words under tiles is its coverage. Words are runs of letters and digits, so case, punctuation and line
-breaks do not hide a passage.
+benchmark. Where a document and an item share enough seeds they are tiled, and the share of the
+item's words under tiles is its coverage. Words are runs of letters and digits, so case, punctuation
+and line breaks do not hide a passage.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from affinery.functions.metrics import total
-from affinery.llm.arrays import Ragged, ranges, runs, slices, window_hashes
+from affinery.llm.arrays import Ragged, runs, slices, window_hashes
 from affinery.llm.batches import SMALL_STEP_BYTES, in_steps
 from affinery.llm.frames import FINGERPRINT, fingerprint, unwrapped, wrapped
 from affinery.llm.text import plain_words
@@ -50,7 +50,7 @@ class Leak:
 
 
 class SeedIndex:
-    """One block of the benchmark: the words of its items, and for each seed the items that have it."""
+    """A block of the benchmark: its items' words, and for each seed the items that have it."""
 
     def __init__(self, items: pa.Table, leak: Leak) -> None:
         self.min_match, self.item_ids = leak.min_match, items["item_id"].combine_chunks()
@@ -63,7 +63,7 @@ class SeedIndex:
         self.holders = runs(numbers[order]).with_values(seeds.owners()[order])
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document and item that it gives away, with the item in place of the text."""
+        """A row for each document and item that it leaks, with the item in place of the text."""
         for batch in in_steps(batches, SMALL_STEP_BYTES):
             words = _words(batch["text"])
             windows = window_hashes(words, self.min_match)
@@ -141,8 +141,8 @@ def benchmark_matches(
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """Add `contaminated`, the sorted `item_ids` that the text leaks, and their highest `coverage`.
 
-    A clean, empty or null text has false, no ids and 0. Rows with the same text get the same answer,
-    whatever their ids.
+    A clean, empty or null text has false, no ids and 0. Rows with the same text get the same
+    answer, whatever their ids.
     """
     leaks = Lookup(
         benchmark_matches(docs, benchmark, leak)

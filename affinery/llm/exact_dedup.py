@@ -34,9 +34,10 @@ IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 class DigestIndex:
     """The live texts of a corpus. Every change gives a new index and leaves this one as it is.
 
-    Texts are equal if they are identical once each run of ASCII white space is one space, and null is
-    empty. `shards` has a filter and its keys in each row. `content` has the live texts with their
-    digest, smallest `doc_id` and `n_copies`; until it is saved it is a view of the inserted tables.
+    Texts are equal if they are identical once each run of ASCII white space is one space, and null
+    is empty. `shards` has a filter and its keys in each row. `content` has the live texts with
+    their digest, smallest `doc_id` and `n_copies`; until it is saved it is a view of the inserted
+    tables.
     """
 
     shards: DataFrame
@@ -70,7 +71,7 @@ class DigestIndex:
         return replace(self, shards=shards.drop("hits"), content=content), verdicts
 
     def lookup(self, docs: DataFrame) -> DataFrame:
-        """`(doc_id, keep_id, group_size)` of each document's live copies; null and 0 if it has none.
+        """`(doc_id, keep_id, group_size)` of each document's live copies, or null and 0.
 
         This reads the filters, at about three bytes a text, and not the stored keys.
         """
@@ -83,7 +84,7 @@ class DigestIndex:
         )
 
     def delete(self, docs: DataFrame) -> DigestIndex:
-        """The index without any copy of these documents' texts. Texts that are not live are ignored.
+        """The index without any copy of these documents' texts, which need not be live.
 
         A key stays in its filter if a different live text happens to have it too.
         """
@@ -123,12 +124,13 @@ class DigestIndex:
     def _visit(
         self, shards: DataFrame, keyed: DataFrame, action: Callable[..., np.ndarray | None]
     ) -> tuple[DataFrame, int]:
-        """Apply `action` to each shard and its keys. Store the shards with their `hits`; count those."""
+        """Apply `action` to each shard and its keys; store it with its `hits` and count those."""
         deal = functools.partial(_deal_keys, self.n_shards)
         arrivals = keyed.select("key").mapInArrow(deal, "shard long, arrivals binary")
 
         def visit(name: tuple, stored: pa.Table, arrived: pa.Table) -> pa.Table:
-            live = LiveKeys(unbundled(stored["slots"], np.uint16), unbundled(stored["keys"], np.int64))
+            slots = unbundled(stored["slots"], np.uint16)
+            live = LiveKeys(slots, unbundled(stored["keys"], np.int64))
             hits = action(live, unbundled(arrived["arrivals"], np.int64))
             return pa.table(
                 {
@@ -157,8 +159,8 @@ class DigestIndex:
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """`(doc_id, keep_id, group_size, kept, text_sha256)` for every row.
 
-    Of equal texts, as `DigestIndex` defines them, the row with the smallest id is kept. Repeated rows
-    each count and each get the same answer. A null id counts as larger than any other.
+    Of equal texts, as `DigestIndex` defines them, the row with the smallest id is kept. Repeated
+    rows each count and each get the same answer. A null id counts as larger than any other.
     """
     n_shards = max(math.ceil(docs.count() / KEYS_PER_SHARD), shuffle_partitions(docs))
     with scratch_scope(docs.sparkSession) as scratch:
@@ -227,7 +229,8 @@ def _verify(rows: DataFrame, live: DataFrame, rows_count: bool = True) -> DataFr
         .groupBy("text_sha256")
         .agg(F.collect_list(F.struct("text", "doc_id", "n_copies")).alias("variants"))
     )
-    fitting = F.filter("variants", lambda one: one["text"].isNull() | (one["text"] == F.col("text")))
+    own_text = F.col("text")
+    fitting = F.filter("variants", lambda one: one["text"].isNull() | (one["text"] == own_text))
     return variants.join_to(rows, ["text_sha256"], "left").select(
         "doc_id",
         F.get(fitting, 0)["doc_id"].alias("keep_id"),

@@ -1,8 +1,8 @@
 """Language identification by words, backing off to character n-grams for unseen words.
 
-A word that any language is known to use counts by its log frequency in each language. Any other word
-counts by the mean log frequency of its n-grams, at the greatest length for which some are known.
-This is the backoff of Jauhiainen, Lindén and Jauhiainen (2016).
+A word that any language is known to use counts by its log frequency in each language. Any other
+word counts by the mean log frequency of its n-grams, at the greatest length for which some are
+known. This is the backoff of Jauhiainen, Lindén and Jauhiainen (2016).
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ WHOLE_WORD = 0
 class LanguageModel:
     """For each known word or n-gram, how much likelier than an unseen one it is in each language.
 
-    Row `i` of `speakers` lists the languages that know `features[i]`, and `gains` has the log of the
-    ratio for each of them.
+    Row `i` of `speakers` lists the languages that know `features[i]`, and `gains` has the log of
+    the ratio for each of them.
     """
 
     languages: list[str]
@@ -93,8 +93,8 @@ def fit_language_model(
     """Learn from the whole texts of rows with a `lang`; others are ignored.
 
     Each language gives a sample of about `documents_per_language` rows at most, drawn by a hash of
-    `doc_id`. The model holds the `max_entries` words and n-grams that are most frequent within their
-    language, which bounds what is sent to the executors.
+    `doc_id`. The model holds the `max_entries` words and n-grams that are most frequent within
+    their language, which bounds what is sent to the executors.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     sizes = sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))

@@ -1,7 +1,7 @@
 """Each operator applied, with its standard settings, to the tables in a data folder.
 
-The tables are `documents` `(doc_id, text, lang, source, n_chars)`, `labels` `(doc_id, quality, toxic)`,
-`benchmark` `(item_id, text)` and `pages` `(page_id, url, html)`.
+The tables are `documents` `(doc_id, text, lang, source, n_chars)`, `labels` `(doc_id, quality,
+toxic)`, `benchmark` `(item_id, text)` and `pages` `(page_id, url, html)`.
 """
 
 from __future__ import annotations

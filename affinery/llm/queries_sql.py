@@ -30,7 +30,8 @@ WINDOW copies AS (PARTITION BY text)
 NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS MATERIALIZED (

@@ -61,7 +61,7 @@ class Shingling:
         return minima.T
 
     def sets(self, texts: pa.Array) -> Ragged:
-        """Each text's set, as numbers that within this call are equal exactly for equal shingles."""
+        """Each text's set, as numbers that in this call are equal exactly for equal shingles."""
         symbols = spaced_words(texts).ids if self._by_word else characters(texts)
         symbols = self._filled(symbols.with_values(symbols.values.astype(np.uint32)))
         starts = window_starts(symbols, self.width)
@@ -70,7 +70,8 @@ class Shingling:
         numbers = number_rows(sliding_window_view(symbols.values, self.width)[starts.values])
         ordered = runs(np.sort(starts.owners() << 32 | numbers))
         members = ordered.values[ordered.starts]
-        return Ragged.of_lengths(members & FILLER, np.bincount(members >> 32, minlength=len(starts)))
+        owners, numbers = members >> 32, members & (2**32 - 1)
+        return Ragged.of_lengths(numbers, np.bincount(owners, minlength=len(starts)))
 
     @property
     def _by_word(self) -> bool:

@@ -26,11 +26,11 @@ class Tile(NamedTuple):
 def greedy_tiles(
     pattern: Sequence[int | None], text: Sequence[int | None], min_match: int
 ) -> list[Tile]:
-    """Take the longest match of at least `min_match` unmarked tokens and mark it, until none is left.
+    """Mark the longest match of at least `min_match` unmarked tokens, until none is left.
 
-    Of equally long matches the first in the pattern goes first, and then the first in the text. Each
-    scan looks for matches of half the length of the last, so short ones are only sought in what the
-    long ones leave.
+    Of equally long matches the first in the pattern goes first, and then the first in the text.
+    Each scan looks for matches of half the length of the last, so short ones are only sought in
+    what the long ones leave.
     """
     pattern, text, tiles = list(pattern), list(text), []
     search_length = max(len(pattern), min_match)

@@ -1,8 +1,8 @@
 """Token counts under a unigram model, by dynamic programming on a trie of pre-tokens.
 
-The best segmentation of a prefix does not depend on what follows it. A batch's distinct pre-tokens are
-therefore put in a trie, the forward score is computed once per node, level by level, and the node at
-which a pre-token ends holds its number of tokens. No token sequence is ever built.
+The best segmentation of a prefix does not depend on what follows it. A batch's distinct pre-tokens
+are therefore put in a trie, the forward score is computed once per node, level by level, and the
+node at which a pre-token ends holds its number of tokens. No token sequence is ever built.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from affinery.llm.arrays import Ragged, offsets_of, runs
 from affinery.llm.batches import LARGE_STEP_BYTES, struct_array, text_function
@@ -105,7 +104,7 @@ class UnigramCounter:
         return prices
 
     def _last_pieces(self, trie: Trie) -> tuple[Ragged, np.ndarray]:
-        """For every node but the root, the ancestors from which one piece leads to it; the prices."""
+        """For each node but the root, the ancestors that one piece leads from, and its price."""
         ends, origins, letters = np.arange(1, len(trie.parents)), trie.parents[1:], trie.letters[1:]
         states = self.steps.get_indexer(letters) + 1
         costs, as_bytes = self.costs[states], self.unknown_cost + 1j * utf8_lengths(letters)

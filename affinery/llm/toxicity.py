@@ -1,11 +1,13 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document
-is compressed with both, and what the toxic dictionary saves beyond a calibrated threshold is evidence.
-
-In raw text a few insults save fewer bytes than chance matches of syllables do. Both the training text
-and the windows are therefore rewritten first. Each word becomes fixed-width codes of its stems and of
-itself, which match whole or not at all, and the codes that the two classes use alike are left out.
+One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
+document is compressed with both, and what the toxic dictionary saves beyond a calibrated threshold
+is evidence.
+
+In raw text a few insults save fewer bytes than chance matches of syllables do. Both the training
+text and the windows are therefore rewritten first. Each word becomes fixed-width codes of its stems
+and of itself, which match whole or not at all, and the codes that the two classes use alike are
+left out.
 """
 
 from __future__ import annotations
@@ -58,7 +60,8 @@ class CodedTexts:
         for step in [slice(0, 0), *text_steps(texts, SMALL_STEP_BYTES)]:
             part = plain_words(texts[step])
             words.append(part.ids.with_values(part.ids.values + sum(map(len, codes))))
-            codes.append(np.stack([*_stem_codes(part.vocabulary), part.vocabulary.hashes()], axis=1))
+            columns = [*_stem_codes(part.vocabulary), part.vocabulary.hashes()]
+            codes.append(np.stack(columns, axis=1))
         return cls(Ragged.concatenate(words), np.concatenate(codes))
 
     def filter(self, wanted: np.ndarray) -> CodedTexts:
@@ -101,7 +104,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-        """Train on all texts, and calibrate on each fold's savings under the others' dictionaries."""
+        """Train on all texts; calibrate on each fold's savings under the others' dictionaries."""
         coded, fold_of = CodedTexts.of(texts), np.arange(len(texts)) % CALIBRATION_FOLDS
         savings = []
         for unseen in (fold_of == fold for fold in range(CALIBRATION_FOLDS)):
@@ -212,7 +215,8 @@ def _telling(codes: np.ndarray, uses: np.ndarray) -> list[np.ndarray]:
     likelihood_ratio = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
     rates = (counts + totals / totals.sum()) / totals
     is_significant = likelihood_ratio >= MIN_LIKELIHOOD_RATIO
-    return [distinct[is_significant & leans] for leans in (rates >= MIN_RATE_RATIO * rates[:, ::-1]).T]
+    leans = rates >= MIN_RATE_RATIO * rates[:, ::-1]
+    return [distinct[is_significant & to_class] for to_class in leans.T]
 
 
 def _windows(texts: CodedTexts, cues: pd.Index) -> tuple[pa.Array, Ragged]:
@@ -276,7 +280,7 @@ def _calibrate(
 def _fit_logistic(
     evidence: np.ndarray, labels: np.ndarray, importance: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """Loss and weights, by Newton's method. Lacking data, text is ordinary until shown otherwise."""
+    """Loss and weights, by Newton's method. Lacking data, text is taken to be ordinary."""
     default, pull = np.array([-4.0, 0.0, 0.0]), 0.05
     weights = np.zeros(3)
     for _ in range(50):

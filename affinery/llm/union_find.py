@@ -36,7 +36,7 @@ def contracted(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 
 
 def union_find(links: DataFrame) -> DataFrame:
-    """`(node, component)` for all nodes of LINKS but the smallest of each component, which names it.
+    """`(node, component)` for all nodes of LINKS but each component's smallest, which names it.
 
     In each round every task runs union-find on its share of the links, and the roots that different
     tasks found for a node are then united, until nothing moves.

@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading archives of any size in byte ranges.
 
-Tasks open the files through `pyarrow.fs`, so these must lie on a file system that it knows: a shared
-mount, HDFS, S3 or GCS.
+Tasks open the files through `pyarrow.fs`, so these must lie on a file system that it knows: a
+shared mount, HDFS, S3 or GCS.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+TASK_BYTES = 128 * 2**20
 BATCH_BYTES = 4 * 2**20
 BATCH_ROWS = 5_000
 
@@ -50,9 +51,9 @@ def write_warc(
     """Write a record for each `(page_id, url, html)` to a new `folder`, and list the files.
 
     The payload is the html in UTF-8, empty for null. Of equal payloads of at least
-    `min_revisit_bytes`, the page with the smallest id is a response and the others revisit it. Repeated
-    rows each get a record of the same type, and a null id counts as larger than any other. A missing
-    url is written as `about:blank`, and white space in one is percent-encoded.
+    `min_revisit_bytes`, the page with the smallest id is a response and the others revisit it.
+    Repeated rows each get a record of the same type, and a null id counts as larger than any other.
+    A missing url is written as `about:blank`, and white space in one is percent-encoded.
 
     Each task writes one file under a hidden name and renames it when it is whole, so a retried task
     replaces its own file. Returns `(path, n_records, n_bytes)`.
@@ -92,8 +93,9 @@ def write_warc(
 def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 * 2**20) -> DataFrame:
     """The records of the `.warc.gz` files at `path`, with the columns of RECORDS.
 
-    Files are cut into ranges of `split_bytes` without any index. A task scans its range for the gzip
-    magic, tests each candidate by decoding it, and owns the records that begin inside the range.
+    Files are cut into ranges of `split_bytes` without any index. A task scans its range for the
+    gzip magic, tests each candidate by decoding it, and owns the records that begin inside the
+    range.
 
     `payload` is the HTTP body, or the whole block of other records. For a revisit it is null and
     `payload_bytes` is the size of the payload that it stands for. A damaged file is an error.
@@ -104,7 +106,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 * 2**20) ->
         files.select("path", F.explode(starts).alias("start")), n_splits=F.count("*")
     )
     # Small ranges share a task, as long as every core has a few tasks.
-    n_tasks = max(size["n_splits"] * split_bytes // 2**27, 4 * spark.sparkContext.defaultParallelism)
+    needed = size["n_splits"] * split_bytes // TASK_BYTES
+    n_tasks = max(needed, 4 * spark.sparkContext.defaultParallelism)
     return splits.repartition(max(min(n_tasks, size["n_splits"]), 1), "path", "start").mapInArrow(
         functools.partial(_read_splits, split_bytes), from_arrow_schema(RECORDS)
     )

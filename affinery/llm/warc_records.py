@@ -101,7 +101,7 @@ class Archive:
         return None
 
     def _break_after(self, offset: int) -> int | None:
-        """Where the chain of records from `offset` breaks, if within the length of a stored block."""
+        """Where the chain of records from `offset` breaks, if within a stored block's length."""
         horizon = min(offset + STORED_BLOCK_BYTES, self.size)
         while offset < horizon:
             record = self._record_at(offset)
@@ -124,7 +124,8 @@ class Archive:
                 return None
         headers, rest = split_headers(bytes(content))
         length = headers.get("content-length", "")
-        if "warc-type" not in headers or not length.isdecimal() or rest[int(length) :] != BLANK_LINE:
+        is_whole = length.isdecimal() and rest[int(length) :] == BLANK_LINE
+        if not is_whole or "warc-type" not in headers:
             return None
         return Record(start, offset - len(inflater.unused_data), headers, rest[: int(length)])
 

@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, encode.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works on
-all that the stage before it kept. All but the last return the columns of their input.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the stage before it kept. All but the last return the columns of their input.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not likely to be in any one learned language.
+    """Drop texts that are null, have no letter, or are not likely in any one learned language.
 
     The languages are learned from the rows that have a `lang`. If there is none, every text with a
     letter is kept.
@@ -50,7 +50,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that give away an item of the table `benchmark`."""
-    flagged = flag_contaminated(wrapped(docs, "doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    flagged = flag_contaminated(wrapped(docs, "doc_id", "text"), benchmark)
     return flagged.where("NOT contaminated").select("doc.*")
 
 

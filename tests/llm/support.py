@@ -33,7 +33,8 @@ ODD_TEXTS = [
 
 # Names that the operators give to their results or use along the way.
 CLASHING = """
-    component component_id count coverage decoded doc document draw ids in_target is_toxic keep_id kept
+    component component_id count coverage decoded doc document draw ids in_target is_toxic
+    keep_id kept firsts n_ways passes
     key language lines n_tokens node payload place refers_to salt score shard slot task text_key a.b
 """.split()
 

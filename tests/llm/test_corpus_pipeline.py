@@ -34,7 +34,8 @@ def folder(spark, tmp_path_factory):
         for i, text in (CLEAN | PLANTED).items()
     ]
     table(spark, records, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

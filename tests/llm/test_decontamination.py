@@ -35,7 +35,8 @@ def hidden(*passages):
 
 
 def benchmark(spark, *more):
-    return table(spark, [(item, " ".join(words)) for item, words in ITEMS.items()] + list(more), BENCHMARK)
+    items = [(item, " ".join(words)) for item, words in ITEMS.items()]
+    return table(spark, [*items, *more], BENCHMARK)
 
 
 @settings(deadline=None, max_examples=300)
@@ -79,11 +80,13 @@ def test_a_benchmark_in_many_blocks_gives_the_same_tiles(spark):
 def test_a_short_item_must_be_there_in_full(spark):
     items = table(spark, [(1, "what is the capital of Xanadu")], BENCHMARK)
     docs = docs_of(spark, ["So what is the capital of Peru?", "So what is the capital of Xanadu?"])
-    assert rows(flag_contaminated(docs, items).select("doc_id", "contaminated")) == [(0, False), (1, True)]
+    flagged = flag_contaminated(docs, items)
+    assert rows(flagged.select("doc_id", "contaminated")) == [(0, False), (1, True)]
 
 
 def test_repetition_null_ids_and_an_empty_benchmark(spark):
-    docs = docs_of(spark, [(1, "la " * 20_000), (1, "la " * 20_000), (1, "clean"), (None, "la " * 30)])
+    docs = docs_of(spark, [(1, "la " * 20_000)] * 2 + [(1, "clean"), (None, "la " * 30)])
     found = flag_contaminated(docs, table(spark, [(None, "la " * 30)], BENCHMARK))
     assert rows(found.select("doc_id", "coverage")) == [(1, 0.0), (1, 1.0), (1, 1.0), (None, 1.0)]
-    assert flag_contaminated(docs, table(spark, [], BENCHMARK)).where("NOT contaminated").count() == 4
+    against_nothing = flag_contaminated(docs, table(spark, [], BENCHMARK))
+    assert against_nothing.where("NOT contaminated").count() == 4

@@ -25,7 +25,8 @@ def no_keys():
 def either_digest(request, monkeypatch):
     """Run a test with the real digest, and with one that has only 16 values."""
     if request.param == "colliding":
-        monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.left(F.sha2(text, 256), F.lit(1)))
+        digest = exact_dedup._digest
+        monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.left(digest(text), F.lit(1)))
 
 
 def test_a_filter_finds_all_its_keys_and_few_others_until_it_overflows():

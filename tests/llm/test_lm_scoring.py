@@ -38,13 +38,15 @@ def test_losses_match_models_counted_without_the_document(spark, monkeypatch, or
     monkeypatch.setattr(lm_scoring, "LARGE_STEP_BYTES", 500)
     texts = [*ODD_TEXTS, *(prose(i % 25, 40) for i in range(30)), "la " * 500, "La la"]
     smoothing = Smoothing(order, pseudo_count=0.5, prior_weight=2.0)
-    found = by_id(cross_entropy_difference(docs_of(spark, texts), F.col("doc_id") % 3 == 0, smoothing))
+    in_target = F.col("doc_id") % 3 == 0
+    found = by_id(cross_entropy_difference(docs_of(spark, texts), in_target, smoothing))
     n_words = len({word for text in texts for word in spaced_words(text)}) + 1
     for doc_id, text in enumerate(texts):
         others = {i: other for i, other in enumerate(texts) if i != doc_id}
         target = [other for i, other in others.items() if i % 3 == 0]
         mass = sum(len(spaced_words(other)) + 1 for other in target)
-        losses = [loss(text, model, mass, n_words, smoothing) for model in (target, others.values())]
+        models = target, others.values()
+        losses = [loss(text, model, mass, n_words, smoothing) for model in models]
         assert found[doc_id][3:] == pytest.approx([*losses, losses[0] - losses[1]])
         assert found[doc_id].n_tokens == len(spaced_words(text)) + 1
 
@@ -58,4 +60,5 @@ def test_unlabelled_documents_of_the_target_domain_score_lowest(spark):
 def test_without_a_target_all_rows_score_zero(spark):
     docs = docs_of(spark, [(1, "a b"), (1, "a b"), (None, "b c"), (2, None)])
     scored = cross_entropy_difference(docs, F.lit(None).cast("boolean")).collect()
-    assert Counter((row.doc_id, row.score) for row in scored) == {(1, 0): 2, (None, 0): 1, (2, 0): 1}
+    assert Counter(row.doc_id for row in scored) == {1: 2, None: 1, 2: 1}
+    assert {row.score for row in scored} == {0}

@@ -37,10 +37,11 @@ def expected_rows(texts):
 
 def test_classes_match_brute_force(spark, either_join):
     around_threshold = [edited(prose(i // 6, 100), i, i % 6) for i in range(120)]
-    chain = [" ".join(numbered_words("c", 200).split()[start : start + 60]) for start in range(0, 140, 7)]
+    words = numbered_words("c", 200).split()
+    chain = [" ".join(words[start : start + 60]) for start in range(0, 140, 7)]
     at_threshold = [numbered_words("a", 44), numbered_words("a", 34)]
     below_threshold = [numbered_words("b", 45), numbered_words("b", 34)]
-    short = ["One two", "one\tTWO ", "one two three", "É", "é", "x x x x x x", "x x x x x", "x x x x"]
+    short = ["One two", "one\tTWO ", "one two three", "É", "é", *("x " * n for n in (4, 5, 6))]
     long = [prose(1, 30_000), edited(prose(1, 30_000), 1, 300)]
     texts = [*ODD_TEXTS * 2, *around_threshold, *chain[::-1], *at_threshold, *below_threshold]
     texts += short + long
@@ -59,7 +60,8 @@ def test_crowded_buckets_and_large_neighbourhoods_lose_no_link(spark, monkeypatc
 
 
 def test_pairs_whose_only_shared_bucket_is_cut_into_blocks_are_found(spark):
-    texts = [f"{numbered_words('p', 2000)} {numbered_words(f'{i // 2}-', 9)}{' ' * (i % 2)}" for i in range(40)]
+    passage = numbered_words("p", 2000)
+    texts = [f"{passage} {numbered_words(f'{i // 2}-', 9)}{' ' * (i % 2)}" for i in range(40)]
     one_bucket = replace(SIMILAR_DOCUMENTS.banding, bands=1, rows=1)
     strict = replace(SIMILAR_DOCUMENTS, banding=one_bucket, threshold=0.999, block_rows=5)
     found = near_duplicates(docs_of(spark, texts), strict).select("doc_id", "component_id")
@@ -91,7 +93,8 @@ def test_the_bound_is_where_the_posterior_mass_above_the_threshold_runs_out():
 def test_the_screen_passes_pairs_at_the_threshold_and_prunes_distant_ones(n_shared, fewest, most):
     texts = [numbered_words(f"{i}-", n) for i in range(1000) for n in (44, n_shared + 4)]
     left = np.arange(0, len(texts), 2)
-    assert fewest <= BayesianScreen(SIMILAR_DOCUMENTS)(pa.array(texts), left, left + 1).sum() <= most
+    survives = BayesianScreen(SIMILAR_DOCUMENTS)(pa.array(texts), left, left + 1)
+    assert fewest <= survives.sum() <= most
 
 
 def test_the_bands_all_but_never_miss_a_pair_at_the_threshold():

@@ -53,7 +53,8 @@ def test_no_line_is_left_twice_and_none_is_made_up(spark, data_dir, texts):
 
 
 def test_documents_that_quote_an_item_are_contaminated(spark, duck, data_dir, texts):
-    items = [" ".join(text.split()) for (text,) in duck.sql("SELECT text FROM benchmark").fetchall()]
+    benchmark = duck.sql("SELECT text FROM benchmark").fetchall()
+    items = [" ".join(text.split()) for (text,) in benchmark]
     spaced = {i: " ".join(text.split()) for i, text in texts.items()}
     quoting = {i for i, text in spaced.items() if any(item in text for item in items)}
     found = by_id(queries.contaminated_documents(spark, data_dir).where("contaminated"))

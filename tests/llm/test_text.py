@@ -72,7 +72,8 @@ def test_signatures_agree_like_independent_draws_at_the_jaccard_similarity(n_wor
 
 
 def test_empty_rows_sum_to_zero_and_heavy_rows_get_a_slice_of_their_own():
-    assert Ragged.of_lengths(np.array([1, 2, 3]), [0, 2, 0, 1, 0]).sums().tolist() == [0, 3, 0, 3, 0]
+    rows = Ragged.of_lengths(np.array([1, 2, 3]), [0, 2, 0, 1, 0])
+    assert rows.sums().tolist() == [0, 3, 0, 3, 0]
     assert list(slices(np.array([2, 3, 9, 1, 0]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 
 

@@ -31,7 +31,8 @@ def blocks_in_ranges(data, split_bytes):
 
 
 def test_pages_come_back_and_long_copies_revisit_the_smallest_id(spark, tmp_path, either_join):
-    # Made up for the test: a payload that looks like a record, and a url that tries to add a header.
+    # Made up for the test: a payload that looks like a record, and a url that tries to add a
+    # header.
     forged = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     texts = [*ODD_TEXTS, forged, prose(1, 200_000), LONG[:-1], LONG[:-1]]
     pages = [(100 + i, f"https://example.org/{i}", text) for i, text in enumerate(texts)]
@@ -54,7 +55,8 @@ def test_an_archive_is_plain_gzip_with_standard_headers(spark, tmp_path):
     write_warc(pages, str(folder), date=datetime(2025, 4, 1, tzinfo=UTC))
     [file] = folder.iterdir()
     assert gzip.decompress(file.read_bytes()).count(b"WARC/1.1\r\n") == 2
-    response, revisit = (row.headers for row in read_warc(spark, str(file)).sort("page_id").collect())
+    records = read_warc(spark, str(file)).sort("page_id")
+    response, revisit = (row.headers for row in records.collect())
     assert revisit["warc-refers-to"] == response["warc-record-id"] != revisit["warc-record-id"]
     assert revisit["warc-payload-digest"] == f"sha256:{hashlib.sha256(LONG.encode()).hexdigest()}"
     assert response["warc-date"] == "2025-04-01T00:00:00Z"
@@ -77,7 +79,8 @@ def test_a_task_that_is_lost_after_writing_leaves_no_second_copy(spark, tmp_path
     pages = table(spark, [(i, "u", prose(i % 20)) for i in range(30)], PAGES)
     with before_storing(spark, lambda stored: stored.where(survives.asNondeterministic()())):
         write_warc(pages, str(tmp_path / "warc"))
-    assert rows(read_warc(spark, str(tmp_path / "warc")).select("page_id")) == rows(pages.select("page_id"))
+    records = read_warc(spark, str(tmp_path / "warc"))
+    assert rows(records.select("page_id")) == rows(pages.select("page_id"))
 
 
 def test_every_way_of_splitting_gives_each_record_once():
