@@ -33,9 +33,9 @@ def join_contained(
     columns. Both sides must agree in `by`. Empty and null patterns match nothing.
 
     A pattern is filed under its *anchor*, the one of its items that the fewest baskets hold, and is
-    checked only against those baskets. The anchors of a long basket are split over tasks. If there is
-    none, the matches of a basket come out in one partition, so grouping them by BASKET_KEY takes no
-    further shuffle while the patterns are broadcast.
+    checked only against those baskets. The anchors of a long basket are split over tasks. If there
+    is none, the matches of a basket come out in one partition, so grouping them by BASKET_KEY takes
+    no further shuffle while the patterns are broadcast.
     """
     distinct, size = materialize_and_measure(
         with_basket_key(collapse_baskets(baskets, [*by, *keep])),
@@ -69,7 +69,7 @@ def count_holders(baskets: DataFrame, patterns: DataFrame, column: str) -> DataF
 def _with_anchor(
     patterns: DataFrame, column: str, baskets: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """Add each pattern's `anchor`, the `n_holders` it must be checked in, and their `n_steps` items."""
+    """Add each pattern's `anchor`, the `n_holders` it is checked in, and their `n_steps` items."""
     keys = [*by, "anchor"]
     held = baskets.select(*by, F.size("items").alias("length"), F.explode("items").alias("anchor"))
     holders = Lookup(

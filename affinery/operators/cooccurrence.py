@@ -17,12 +17,13 @@ def count_cooccurrences(
 ) -> DataFrame:
     """`(item_a, item_b, n_a, n_b, n_both, n_baskets)` for items that share a basket, a before b.
 
-    A pair needs `min_support`. With `genres`, one `(item, genre)` row per item, only items of different
-    genres are paired, and `genre_a` and `genre_b` are added.
+    A pair needs `min_support`. With `genres`, one `(item, genre)` row per item, only items of
+    different genres are paired, and `genre_a` and `genre_b` are added.
 
-    The work per distinct basket is quadratic in its size, so pass baskets without outliers. All that
-    is known of an item is attached to it beforehand. Its partners are then read off the sorted basket,
-    once, and added up in the same task; only the partial sums are shuffled, and nothing is joined.
+    The work per distinct basket is quadratic in its size, so pass baskets without outliers. All
+    that is known of an item is attached to it beforehand. Its partners are then read off the sorted
+    basket, once, and added up in the same task; only the partial sums are shuffled, and nothing is
+    joined.
     """
     distinct, size = materialize_and_measure(
         collapse_baskets(baskets).withColumn("basket_no", F.monotonically_increasing_id()),

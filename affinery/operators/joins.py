@@ -37,8 +37,8 @@ class Lookup:
     aggregate `metrics` are taken in the pass that stores the table.
 
     `demand` names a column that is about proportional to the number of rows which will ask for each
-    entry. Hot keys are then read from it. Without it they are counted in a pass over the keys of the
-    other side, which should therefore be stored or cheap to compute.
+    entry. Hot keys are then read from it. Without it they are counted in a pass over the keys of
+    the other side, which should therefore be stored or cheap to compute.
     """
 
     def __init__(self, table: DataFrame, demand: str | None = None, **metrics: Column) -> None:
@@ -74,7 +74,7 @@ class Lookup:
         return salted_join(rows, self.table, on, how, self._demand)
 
     def join_to_computed(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """The same for `rows` that are costly to compute, and are stored if they are needed twice."""
+        """The same for `rows` that are costly to compute: they are stored if needed twice."""
         is_read_once = self.fits_broadcast or self._demand is not None
         return self.join_to(rows if is_read_once else materialize_columns(rows), on, how)
 
@@ -84,8 +84,8 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle join that splits each hot key of `rows` over as many tasks as its share calls for.
 
-    The shares come from `demand`, a table of the keys and a column of that name, or else from `rows`.
-    If no key is hot this is a plain shuffle join, whose tasks Spark sizes by itself.
+    The shares come from `demand`, a table of the keys and a column of that name, or else from
+    `rows`. If no key is hot this is a plain shuffle join, whose tasks Spark sizes by itself.
 
     Only the rows of `table` for those keys are copied. The pieces of a key go to consecutive tasks,
     since hashing them would pile several up in one. The salt comes from the row and from the

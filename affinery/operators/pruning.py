@@ -118,9 +118,9 @@ def prune_until_stable(
     """The largest subset in which every item has `min_entities` and every entity `min_items`.
 
     Dropping rare items thins out entities, and dropping those makes further items rare, so the two
-    drops alternate until one of them finds nothing. The first pass removes the bulk and its result is
-    stored. Later passes only subtract the pairs that go from the degrees of what stays, and the stored
-    pairs are filtered once, at the end.
+    drops alternate until one of them finds nothing. The first pass removes the bulk and its result
+    is stored. Later passes only subtract the pairs that go from the degrees of what stays, and the
+    stored pairs are filtered once, at the end.
     """
     common = prune_rare_items(pairs, min_entities)
     sizes = materialize_columns(entity_item_counts(common))
@@ -149,8 +149,9 @@ class _Degrees:
         self._lost: Lookup | None = None
 
     def subtract(self, removed_pairs: DataFrame) -> Lookup:
-        """Take the pairs off, and return the keys that fall below the minimum through just these."""
-        losses = removed_pairs.select(self.key, F.lit(1).alias("n_lost"), F.lit(0).alias("n_before"))
+        """Take the pairs off, and return the keys that just these bring below the minimum."""
+        one_more = {"n_lost": F.lit(1), "n_before": F.lit(0)}
+        losses = removed_pairs.select(self.key).withColumns(one_more)
         if self._lost:
             losses = losses.unionByName(self._lost.table.withColumn("n_before", F.col("n_lost")))
         sums = [F.sum(name).alias(name) for name in ("n_lost", "n_before")]

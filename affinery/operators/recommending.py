@@ -152,16 +152,19 @@ def _best_suggestions(
 def _explained_suggestions(baskets: DataFrame, rules: DataFrame, k: int) -> DataFrame:
     """The same by confidence, with the `antecedent` of the rule that attains it.
 
-    The rules are numbered once, from the weakest, so the strongest of those that fire is the maximum
-    of a number. That of a struct would have to sort them all.
+    The rules are numbered once, from the weakest, so the strongest of those that fire is the
+    maximum of a number. That of a struct would have to sort them all.
     """
     in_order = rules.select(*RULE_KEY, "confidence").orderBy("confidence", "antecedent")
     numbered = Lookup(in_order.withColumn("rule_no", F.monotonically_increasing_id()))
     best = _best_suggestions(baskets, numbered.table, k, "confidence", "rule_no")
-    return numbered.select("rule_no", "antecedent").join_to_computed(best, ["rule_no"]).drop("rule_no")
+    antecedents = numbered.select("rule_no", "antecedent")
+    return antecedents.join_to_computed(best, ["rule_no"]).drop("rule_no")
 
 
-def _join_back(baskets: DataFrame, answers: DataFrame, how: str, by: Sequence[str] = ()) -> DataFrame:
+def _join_back(
+    baskets: DataFrame, answers: DataFrame, how: str, by: Sequence[str] = ()
+) -> DataFrame:
     answered = Lookup(answers).join_to(with_basket_key(baskets), [*by, *BASKET_KEY], how)
     return answered.drop(*BASKET_KEY)
 

@@ -37,10 +37,11 @@ def timed_baskets(baskets: DataFrame, started: DataFrame) -> DataFrame:
 
 
 def order_rules(timed: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Every rule of `timed_baskets` that meets `thresholds`, with its `antecedent` in viewing order.
+    """Every rule of `timed_baskets` that meets `thresholds`, its `antecedent` in viewing order.
 
-    A *branch* stands for the `weight` baskets that follow `prefix` and have the same `steps` after it.
-    Each pass extends the prefixes by one item, keeps the frequent lists, and merges equal branches.
+    A *branch* stands for the `weight` baskets that follow `prefix` and have the same `steps` after
+    it. Each pass extends the prefixes by one item, keeps the frequent lists, and merges equal
+    branches.
     """
     branches, size = materialize_and_measure(
         timed.groupBy("steps").agg(F.count("*").alias("weight")), n_baskets=total("weight")
@@ -77,4 +78,5 @@ def order_rules(timed: DataFrame, thresholds: Thresholds = Thresholds()) -> Data
         (F.col("freq") / n_baskets).alias("support"),
         (F.col("freq") / F.col("n_prefix")).alias("confidence"),
     )
-    return rules.where((F.size("antecedent") > 0) & (F.col("confidence") >= thresholds.min_confidence))
+    is_confident = F.col("confidence") >= thresholds.min_confidence
+    return rules.where((F.size("antecedent") > 0) & is_confident)

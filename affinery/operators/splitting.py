@@ -22,8 +22,8 @@ def mark_training(baskets: DataFrame, split: Split = Split()) -> DataFrame:
     """Add `is_train`.
 
     With either method an entity stays on its side from run to run, whoever else is in the data. The
-    `hash` method can be redone in any tool that has MD5. The `random` method is a quicker, finer draw
-    that is independent of it and of `sample_entities`.
+    `hash` method can be redone in any tool that has MD5. The `random` method is a quicker, finer
+    draw that is independent of it and of `sample_entities`.
     """
     if split.method == "hash":
         n_training_buckets = round(split.train_fraction * HASH_BUCKETS)

@@ -33,9 +33,9 @@ class BasketTable(VersionedTable):
     def read(self) -> DataFrame:
         """A row per entity with its `items`, and what its stored rows add up to.
 
-        A table of deliveries gives `n_added`, how many items came by delivery; `last_changed_batch`;
-        and a `status` of inserted, updated or unchanged since it was started. A table that a stream
-        feeds gives `n_rows` and `last_played_at`.
+        A table of deliveries gives `n_added`, how many items came by delivery;
+        `last_changed_batch`; and a `status` of inserted, updated or unchanged since it was started.
+        A table that a stream feeds gives `n_rows` and `last_played_at`.
         """
         held, n_added = self.stored_rows(), F.count("batch_no")
         status = F.when(n_added == 0, "unchanged").when(n_added == F.count("*"), "inserted")
@@ -67,9 +67,9 @@ def start_basket_table(table: BasketTable, events: DataFrame) -> None:
 def merge_deliveries(table: BasketTable, events: DataFrame) -> list[int]:
     """Upsert the batches of valid `events` in `batch_no` order; return those that changed anything.
 
-    What is new is decided pair by pair, for all batches in one scan of the table. A batch that comes
-    again therefore adds just the rows that it lacked before. Each batch is a write of its own, so a
-    stopped run goes on after the last finished one.
+    What is new is decided pair by pair, for all batches in one scan of the table. A batch that
+    comes again therefore adds just the rows that it lacked before. Each batch is a write of its
+    own, so a stopped run goes on after the last finished one.
     """
     with scratch_scope(table.spark):
         changes, found = materialize_and_measure(

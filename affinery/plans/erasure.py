@@ -23,7 +23,9 @@ class ViewingStore:
     `baskets` has `(entity_id, items)`. A basket too long for one task is cut over several rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: JobSettings = JobSettings()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, settings: JobSettings = JobSettings()
+    ) -> None:
         self.spark, self.settings = spark, settings
         self.pairs = VersionedTable(spark, f"{path}/pairs")
         self.baskets = VersionedTable(spark, f"{path}/baskets")

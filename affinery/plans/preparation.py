@@ -112,8 +112,8 @@ def store_audited_pairs(
 ) -> tuple[DataFrame, dict[str, int]]:
     """The distinct valid pairs of normalised events, and their audit, from a single scan.
 
-    The audit has `n_rows`, the invalid-row counters and `n_entities_approx`, of the trimmed ids. It is
-    taken after the shuffle, where a retried task counts once.
+    The audit has `n_rows`, the invalid-row counters and `n_entities_approx`, of the trimmed ids. It
+    is taken after the shuffle, where a retried task counts once.
     """
     return materialize_and_measure(
         tally_pairs(events, keep),

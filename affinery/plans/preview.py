@@ -1,7 +1,8 @@
 """A preview of the frequent itemsets from a sample of the baskets.
 
-Pruning turns on hard limits that no sample can decide, so it sees the whole log, which it scans once.
-Mining then sees a number of baskets that follows from the error bound and not from the size of the log.
+Pruning turns on hard limits that no sample can decide, so it sees the whole log, which it scans
+once. Mining then sees a number of baskets that follows from the error bound and not from the size
+of the log.
 """
 
 from __future__ import annotations

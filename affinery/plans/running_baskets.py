@@ -26,12 +26,12 @@ MAX_PAIR_FOLDERS = 32
 class RunningBaskets:
     """Three stored tables from which the pruned baskets follow.
 
-    `pairs` has all distinct pairs and `holders` each item's `n_entities`. `weights` has each distinct
-    basket of items that are not rare, with `n_items` and its number of entities as `weight`. A basket
-    too long to gather is there with its size and no items.
+    `pairs` has all distinct pairs and `holders` each item's `n_entities`. `weights` has each
+    distinct basket of items that are not rare, with `n_items` and its number of entities as
+    `weight`. A basket too long to gather is there with its size and no items.
 
-    Items only ever gain holders. New pairs thus change only the baskets of their own entities, and of
-    those who hold an item that has just stopped being rare.
+    Items only ever gain holders. New pairs thus change only the baskets of their own entities, and
+    of those who hold an item that has just stopped being rare.
     """
 
     def __init__(self, spark: SparkSession, path: str, pruning: Pruning = Pruning()) -> None:
@@ -89,7 +89,8 @@ class RunningBaskets:
         """The pairs in the baskets that change, and whether each `was_in` its basket before."""
         is_common = F.col("n_entities") >= self.pruning.min_entities
         common = Lookup(counts.where(is_common)).select("item")
-        entering = common.join_to(new_pairs, ["item"], "left_semi").withColumn("was_in", F.lit(False))
+        is_entering = {"was_in": F.lit(False)}
+        entering = common.join_to(new_pairs, ["item"], "left_semi").withColumns(is_entering)
         if not self.pairs.exists():
             return entering
 
@@ -97,7 +98,7 @@ class RunningBaskets:
         risen = Lookup(counts.where(is_common & (F.col("n_before") < self.pruning.min_entities)))
         if risen.n_rows:
             returning = risen.join_to(earlier, ["item"], "left_semi")
-            entering = materialize(entering.unionByName(returning.withColumn("was_in", F.lit(False))))
+            entering = materialize(entering.unionByName(returning.withColumns(is_entering)))
         touched = Lookup(entering.select("entity_id").distinct())
         were_common = Lookup(self.holders.read().where(is_common), demand="n_entities")
         theirs = touched.join_to(earlier, ["entity_id"], "left_semi")

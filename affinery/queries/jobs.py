@@ -91,7 +91,7 @@ def refresh_rules_after_deliveries(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def forget_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log's pairs, baskets and rules, erase the viewers who asked, and read the rules back."""
+    """Store the log's pairs, baskets and rules, erase the viewers who asked, and read them back."""
     store = ViewingStore(spark, scratch_path(spark, "viewing"))
     store.publish(genre_events(spark, data_dir))
     requests = read_table(spark, data_dir, "erasure_requests")
@@ -104,7 +104,7 @@ def forget_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(run: AffinityRun) -> DataFrame:
-    """The run's summary. Its report takes Spark jobs of its own, so it is made only to be logged."""
+    """The run's summary. Its report takes Spark jobs, so it is made only if it is logged."""
     if log.isEnabledFor(logging.INFO):
         log.info("%s", render_report(run))
     return run.summary

@@ -99,7 +99,8 @@ REFRESH_RULES_AFTER_DELIVERIES_SQL = f"""
 FORGET_VIEWERS_SQL = f"""
     WITH RECURSIVE listed AS (SELECT trim(hash_watcher_id, ' ') AS entity_id FROM erasure_requests),
     pairs AS (
-        SELECT DISTINCT entity_id, item FROM {valid("watch_log")} ANTI JOIN listed USING (entity_id)),
+        SELECT DISTINCT entity_id, item
+        FROM {valid("watch_log")} ANTI JOIN listed USING (entity_id)),
     {PRUNING}, {mining("baskets")}
     SELECT {RULE_COLUMNS}, (SELECT count(*) FROM pairs) AS n_pairs_left,
            (SELECT count(DISTINCT entity_id) FROM pairs) AS n_baskets_left

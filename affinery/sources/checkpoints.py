@@ -107,7 +107,8 @@ def materialize_columns(rows: DataFrame, compression: str | None = None) -> Data
     small table a checkpoint is quicker.
     """
     path = scratch_path(rows.sparkSession, "columns")
-    # By default Parquet buffers a hundred rows before it looks at their size, however wide they are.
+    # By default Parquet buffers a hundred rows before it looks at their size, however wide they
+    # are.
     rows.write.option("parquet.page.size.row.check.min", 1).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

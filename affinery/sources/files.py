@@ -35,8 +35,8 @@ class Files:
     def create_once(self, path: str, text: str) -> bool:
         """Make a file appear with all its `text`, unless it exists. Returns whether it was made.
 
-        Of two callers at the very same moment, one is refused only where a rename does not overwrite,
-        as on HDFS.
+        Of two callers at the very same moment, one is refused only where a rename does not
+        overwrite, as on HDFS.
         """
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as file:

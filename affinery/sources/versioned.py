@@ -32,11 +32,11 @@ class Commit(NamedTuple):
 class VersionedTable:
     """A table at `path` with one writer at a time and any number of readers.
 
-    Each write goes to a new folder under `data/` and counts once a marker under `commits/` names it.
-    A marker is named by its version alone, so a second writer of the same version fails. No data is
-    overwritten, and a stopped write leaves the table as it was. A `tag` records which input a write
-    came from, which lets a restarted job skip what is already in. An instance sees the commits that
-    existed when it was made or last refreshed, and its own.
+    Each write goes to a new folder under `data/` and counts once a marker under `commits/` names
+    it. A marker is named by its version alone, so a second writer of the same version fails. No
+    data is overwritten, and a stopped write leaves the table as it was. A `tag` records which input
+    a write came from, which lets a restarted job skip what is already in. An instance sees the
+    commits that existed when it was made or last refreshed, and its own.
 
     A table without `keys` grows by `append`; one with `keys` changes by `upsert`.
     """

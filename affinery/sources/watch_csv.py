@@ -114,7 +114,8 @@ def infer_schema(text: DataFrame) -> T.StructType:
 
     A column that fits none, or has no values, stays text.
     """
-    cells = text.select(F.posexplode(F.array(*map(_column, text.columns))).alias("position", "cell"))
+    record = F.array(*map(_column, text.columns))
+    cells = text.select(F.posexplode(record).alias("position", "cell"))
     fits = [F.bool_and(_parsed(F.col("cell"), kind).isNotNull()).alias(kind) for kind in SPELLINGS]
     kinds = ["string"] * len(text.columns)
     for found in cells.dropna().groupBy("position").agg(*fits).collect():
@@ -165,7 +166,7 @@ def _read_typed(
 
 
 def _headers(records: DataFrame) -> list[list[str]]:
-    """The distinct headers of the files behind `records`. Only the first line of each is fetched."""
+    """The distinct headers of the files behind `records`, of which only the first line is read."""
     paths = [unquote(uri) for uri in records.inputFiles()]
     with ThreadPoolExecutor(HEADER_READERS) as pool:
         lines = set(pool.map(Files(records.sparkSession, paths[0]).first_line, paths))

@@ -29,10 +29,10 @@ def track_quality_rules(
 ) -> StreamingQuery:
     """After each micro-batch, replace `table` with the quality rules of all events so far.
 
-    A micro-batch updates the `RunningBaskets` of the entities that it touches. New rows can move every
-    pruning threshold, so the distinct weighted baskets are then pruned and mined afresh: rules that no
-    longer qualify vanish and dropped ones can return. A batch that changes no basket mines nothing.
-    Do not limit the batch size, so that a backlog is mined only once.
+    A micro-batch updates the `RunningBaskets` of the entities that it touches. New rows can move
+    every pruning threshold, so the distinct weighted baskets are then pruned and mined afresh:
+    rules that no longer qualify vanish and dropped ones can return. A batch that changes no basket
+    mines nothing. Do not limit the batch size, so that a backlog is mined only once.
     """
     baskets = RunningBaskets(table.spark, table.path, settings.pruning)
 

@@ -24,8 +24,8 @@ def start_into_table(
 ) -> StreamingQuery:
     """Feed new and changed rows to `write`, whose last write to `table` must carry the tag.
 
-    A batch that reached the table just before a stop is not written again. The intermediate tables of
-    each micro-batch are released when it ends.
+    A batch that reached the table just before a stop is not written again. The intermediate tables
+    of each micro-batch are released when it ends.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

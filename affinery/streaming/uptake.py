@@ -1,9 +1,9 @@
 """Following up on suggestions: which of them a request's entity goes on to play.
 
-Time is cut into periods as long as the horizon, and only the first and the last play of each entity, item
-and period are kept. A suggestion is taken exactly if its own period's last play comes after the request,
-or the next period's first comes within the horizon. So a suggestion meets two rows at most, even for a
-shared id with millions of requests and plays.
+Time is cut into periods as long as the horizon, and only the first and the last play of each
+entity, item and period are kept. A suggestion is taken exactly if its own period's last play comes
+after the request, or the next period's first comes within the horizon. So a suggestion meets two
+rows at most, even for a shared id with millions of requests and plays.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ def track_uptake(
 ) -> StreamingQuery:
     """Keep each request's outcome current in an `outcome_table`, whichever stream is ahead.
 
-    A request is answered by the rules that are published when it first arrives. A suggestion is taken
-    if the entity plays it after the request and no more than `horizon` later. Rows without an entity
-    or a time are ignored. There is no watermark: every row counts, however late.
+    A request is answered by the rules that are published when it first arrives. A suggestion is
+    taken if the entity plays it after the request and no more than `horizon` later. Rows without an
+    entity or a time are ignored. There is no watermark: every row counts, however late.
     """
     spans = VersionedTable(table.spark, f"{table.path}/spans", SPAN_KEY)
     seconds = horizon // timedelta(seconds=1)
@@ -72,7 +72,8 @@ def track_uptake(
         as_item_set(F.col("basket")).alias("items"),
         _seconds("requested_at").alias("at"),
     )
-    played = valid_events(plays, settings).select("entity_id", "item", _seconds("played_at").alias("at"))
+    played_at = _seconds("played_at").alias("at")
+    played = valid_events(plays, settings).select("entity_id", "item", played_at)
     arrivals = (
         asked.unionByName(played, allowMissingColumns=True)
         .where((F.col("entity_id") != "") & F.col("at").isNotNull())

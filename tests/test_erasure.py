@@ -21,7 +21,8 @@ STAYING = {entity: items for entity, items in TRAINING.items() if entity not in
 
 @pytest.fixture
 def listed(spark):
-    return spark.createDataFrame(["t08", "t09", "t09", "stranger", None], "string").toDF("entity_id")
+    ids = ["t08", "t09", "t09", "stranger", None]
+    return spark.createDataFrame(ids, "string").toDF("entity_id")
 
 
 def test_nothing_of_an_erased_entity_is_left_in_any_version(spark, tmp_path, listed, either_join):

@@ -10,7 +10,8 @@ from tests.support import baskets_of, rows
 
 def test_a_long_path_in_any_order_is_one_component(spark):
     path = random.Random(1).sample(range(100, 140), 40)
-    links = spark.createDataFrame([*zip(path, path[1:]), (2, 1), (1, 2), (5, 5)], ["node", "parent"])
+    pairs = [*zip(path, path[1:]), (2, 1), (1, 2), (5, 5)]
+    links = spark.createDataFrame(pairs, ["node", "parent"])
     assert dict(rows(connected_components(links))) == {2: 1} | dict.fromkeys(range(101, 140), 100)
 
 

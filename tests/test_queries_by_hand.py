@@ -56,16 +56,21 @@ def test_a_previous_lift_comes_only_from_the_month_before(spark, tables):
 
 def test_each_sitting_of_a_viewer_is_a_basket(spark, tables):
     minutes = {"art": (12, 0), "opera": (12, 30), "kids": (13, 1), "vlog": (13, 2)}
-    log = [play for item, at in minutes.items() for play in viewers("u", 50, [item], at=datetime(2025, 1, 6, *at))]
-    expected = both_ways("art", "opera", 50, 0.5, 1.0, 2.0) + both_ways("kids", "vlog", 50, 0.5, 1.0, 2.0)
+    log = []
+    for item, (hour, minute) in minutes.items():
+        log += viewers("u", 50, [item], at=NOON.replace(hour=hour, minute=minute))
+    figures = 50, 0.5, 1.0, 2.0
+    expected = both_ways("art", "opera", *figures) + both_ways("kids", "vlog", *figures)
     assert rows(mining.session_rules(spark, tables(log))) == sorted(expected)
 
 
 def test_orders_are_baskets_of_brands(spark, tables):
     brands = [(1, "Brand#A"), (2, "Brand#A"), (3, "Brand#B"), (4, "Brand#C"), (5, "Brand#D")]
     tables(brands, "part", "p_partkey long, p_brand string")
-    lines = [(order, part) for order in range(200) for part in ([1, 2, 3] if order < 80 else [4, 5, 9])]
-    found = mining.brand_association_rules(spark, tables(lines, "lineitem", "l_orderkey long, l_partkey long"))
+    orders = [[1, 2, 3]] * 80 + [[4, 5, 9]] * 120
+    lines = [(order, part) for order, parts in enumerate(orders) for part in parts]
+    folder = tables(lines, "lineitem", "l_orderkey long, l_partkey long")
+    found = mining.brand_association_rules(spark, folder)
     n_first, n_all = (sum(map(is_hashed_to_training, range(n))) for n in (80, 200))
     figures = n_first, n_first / n_all, 1.0, 1 / (n_first / n_all), True
     assert rows(found)[:2] == both_ways("brand#a", "brand#b", *figures)

@@ -42,7 +42,8 @@ def test_adding_baskets_moves_nobody(baskets, method):
 
 def test_the_random_split_is_independent_of_a_sample_with_the_same_seed(baskets):
     sample = splitting.sample_entities(baskets, 0.5)
-    assert splitting.split_baskets(sample, Split(method="random"))[1].count() == pytest.approx(500, abs=80)
+    _, test = splitting.split_baskets(sample, Split(method="random"))
+    assert test.count() == pytest.approx(500, abs=80)
 
 
 def test_the_last_item_by_code_point_is_hidden(spark):

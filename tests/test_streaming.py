@@ -269,7 +269,8 @@ def test_uptake_counts_plays_that_arrive_before_or_after_their_request(
         requests = stream_table(spark, str(tmp_path), "requests")
         return uptake.track_uptake(requests, plays, rules.path, uptake.outcome_table(spark, path))
 
-    ask((1, " u1", asked, ["Kids"]), (2, "u2", asked, None), (3, "", asked, []), (4, "u1", None, []))
+    ask((1, " u1", asked, ["Kids"]), (2, "u2", asked, None))
+    ask((3, "", asked, []), (4, "u1", None, []))
     plays = arrive([("u1", "Art", asked, 1), ("u3", "Art", asked + tick, 1)])
     start().awaitTermination()
     ask((1, " u1", asked, ["Kids"]), (5, "u3", asked, ["kids", "vlog"]))

@@ -92,7 +92,8 @@ def test_a_record_that_repeats_the_header_is_a_misfit(spark, tmp_path):
 def test_java_literals_are_no_numbers(spark, tmp_path):
     header = "hash_watcher_id,category_name,playback_speed,volume"
     path = write(tmp_path, "a.csv", header, "a,Kids,2f,1e3", "b,Kids,1.5d,.5", "c,Kids,1.25,-2.")
-    assert read_events_csv(spark, path).dtypes[2:] == [("playback_speed", "string"), ("volume", "double")]
+    inferred = read_events_csv(spark, path).dtypes
+    assert inferred[2:] == [("playback_speed", "string"), ("volume", "double")]
     speeds = read_watch_csv(spark, path).select("hash_watcher_id", "playback_speed")
     assert rows(speeds) == [("a", None), ("b", None), ("c", 1.25)]
 
