@@ -4,6 +4,7 @@ from affinery.plans.affinity_job import AffinityRun, run_affinity_job, run_csv_j
 from affinery.plans.reporting import render_report, save_run
 from affinery.session import build_session
 from affinery.settings import JobSettings, Pruning, Quality, Split, Thresholds, Validation
+from affinery.sources.checkpoints import scratch_scope
 
 __all__ = [
     "AffinityRun",
@@ -18,4 +19,5 @@ __all__ = [
     "run_affinity_job",
     "run_csv_job",
     "save_run",
+    "scratch_scope",
 ]
