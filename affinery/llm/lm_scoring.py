@@ -1,11 +1,13 @@
 """Data selection by cross-entropy difference (Moore and Lewis, 2010).
 
 A target and a background n-gram model are counted over the whole corpus, and nothing is pruned from
-either. They are matched: the same vocabulary, order and smoothing, and counts scaled to the same mass.
+either. They are matched: the same vocabulary, order and smoothing, and counts scaled to the same
+mass.
 
 Neither model fits on one machine, so neither is ever gathered. The corpus is tokenised into blocks.
-Each block sends the counts of its distinct n-grams to the shards that own them, a shard adds them up
-and returns the sums, and the block scores its documents. A frequent n-gram thus travels once per block.
+Each block sends the counts of its distinct n-grams to the shards that own them, a shard adds them
+up and returns the sums, and the block scores its documents. A frequent n-gram thus travels once per
+block.
 """
 
 from __future__ import annotations
@@ -22,18 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinery.functions.metrics import total
-from affinery.llm.arrays import HASH_STEP, Ragged, number_rows, scramble
-from affinery.llm.batches import LARGE_STEP_BYTES, bundled, in_steps, unbundled
+from affinery.llm.arrays import HASH_STEP, Ragged, number_rows, runs, scramble
+from affinery.llm.batches import LARGE_STEP_BYTES, in_steps, unbundled
 from affinery.llm.text import spaced_words
 from affinery.operators.joins import shuffle_partitions
 from affinery.sources.checkpoints import materialize_and_measure, materialize_columns, scratch_scope
 
 BLOCKS = (
-    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens binary, words binary, "
+    "doc_ids array<long>, in_target array<boolean>, lengths array<long>, "
+    "tokens binary, words binary, "
     "n_target_tokens long, n_tokens long, n_target_docs long, n_docs long"
 )
-COUNTS = "shard long, keys binary, counts binary, order long, block long"
-SUMS = "block long, order long, shard long, sums binary, n_words long"
+COUNTS = "block long, order long, shard long, keys binary, small binary, large binary"
+SUMS = "block long, order long, shard long, n_words long, small binary, large binary"
 SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 
 TOKENS_PER_SHARD = 1_000_000
@@ -41,12 +44,15 @@ TOKENS_PER_SHARD = 1_000_000
 # Within its shard an n-gram is known by so many bytes of its hash. The others chose the shard.
 KEY_BYTES = 6
 
+# Most counts are tiny and travel as one byte. This byte stands for the next of the large ones.
+LARGE_COUNT = 255
+
 START_OF_TEXT, END_OF_TEXT = 1, 2
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Word counts get `pseudo_count` added. A longer n-gram's estimate leans on the next shorter one
+    """Word counts get `pseudo_count` added. A longer n-gram leans on the estimate of the shorter
     with the weight of `prior_weight` sightings of its context.
     """
 
@@ -76,7 +82,7 @@ class Block:
         )
 
     def ngrams(self, max_order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order from 1: the sorted distinct n-grams, and which of them ends at each token."""
+        """For each order from 1: the sorted distinct n-grams, and which one ends at each token."""
         history = np.zeros_like(self.tokens.values)
         for _ in range(max_order):
             hashes = scramble(history * HASH_STEP + self.tokens.values)
@@ -87,7 +93,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Scorer:
-    """The totals of the corpus. Pairs of figures are those of the target, then of the background."""
+    """The totals of the corpus. Of a pair, the target's comes before the background's."""
 
     smoothing: Smoothing
     n_words: int
@@ -96,12 +102,14 @@ class Scorer:
 
     def score(self, row: pa.Table, sums: pa.Table) -> pa.Table:
         """The SCORES of a block's documents, given the SUMS that the shards returned to it."""
-        block, sums = Block.read(row), sums.sort_by([("order", "ascending"), ("shard", "ascending")])
-        counts, owners = unbundled(sums["sums"], np.float32).reshape(-1, 2), block.tokens.owners()
+        block = Block.read(row)
+        sums = sums.sort_by([("order", "ascending"), ("shard", "ascending")])
+        counts, owners = _unpacked(sums), block.tokens.owners()
         orders = []
         for distinct, numbers in block.ngrams(self.smoothing.order):
-            _, in_doc, own = np.unique(owners << 32 | numbers, return_inverse=True, return_counts=True)
-            orders.append((counts[numbers], own[in_doc].astype(np.float32)))
+            doc_ngrams = owners << 32 | numbers
+            _, in_doc, own = np.unique(doc_ngrams, return_inverse=True, return_counts=True)
+            orders.append((counts[numbers], own[in_doc]))
             counts = counts[len(distinct) :]
         return pa.table(
             {
@@ -117,7 +125,8 @@ class Scorer:
         self, block: Block, orders: list[tuple], model: int, is_counted: np.ndarray
     ) -> np.ndarray:
         """Each document's bits per token under one model, with its own counts taken out of it."""
-        lengths, alpha, mu = block.tokens.lengths, self.smoothing.pseudo_count, self.smoothing.prior_weight
+        lengths = block.tokens.lengths
+        alpha, mu = self.smoothing.pseudo_count, self.smoothing.prior_weight
         mass = self.n_tokens[0] - lengths * block.in_target
         scale = mass / np.maximum(self.n_tokens[model] - lengths * is_counted, 1)
         weights, is_own = np.repeat(scale, lengths), np.repeat(is_counted, lengths)
@@ -138,13 +147,13 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """`(doc_id, in_target, n_tokens, target_loss, background_loss, score)` for every row.
 
-    The target model is counted on the rows for which `in_target` is true, and the background model on
-    all rows. Losses are in bits per token, and `score` is the target's less the background's: the
-    lower, the more a document is like the target. Each document is scored with its own counts left
-    out, so that it does not vouch for itself.
+    The target model is counted on the rows for which `in_target` is true, and the background model
+    on all rows. Losses are in bits per token, and `score` is the target's less the background's:
+    the lower, the more a document is like the target. Each document is scored with its own counts
+    left out, so that it does not vouch for itself.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and an end mark. A null
-    or empty text has only that. Repeated rows each count. Without a target every score is 0.
+    Tokens are the words between ASCII white space, with A to Z in lower case, and an end mark. A
+    null or empty text has only that. Repeated rows each count. Without a target every score is 0.
     """
     is_target = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("long"), is_target, "text")
@@ -160,7 +169,7 @@ def cross_entropy_difference(
             blocks.mapInArrow(functools.partial(_counts, smoothing.order, n_shards), COUNTS)
             .groupBy("order", "shard")
             .applyInArrow(_sums, SUMS),
-            materialize_columns,
+            functools.partial(materialize_columns, compression="zstd"),
             n_words=total("n_words"),
         )
         scorer = Scorer(
@@ -207,25 +216,42 @@ def _counts(
         in_target = np.repeat(block.in_target, block.tokens.lengths)
         for order, (distinct, numbers) in enumerate(block.ngrams(max_order), 1):
             counts = np.stack([np.bincount(numbers, in_target), np.bincount(numbers)], axis=1)
-            bundles = bundled(
-                (distinct >> 32) * n_shards >> 32,
-                keys=distinct.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES],
-                counts=counts.astype(np.uint32),
+            shards = runs(((distinct >> 32) * n_shards >> 32).astype(np.int64))
+            keys = shards.with_values(distinct.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(row["block"][0], len(shards)),
+                    "order": pa.repeat(order, len(shards)),
+                    "shard": shards.values[shards.starts],
+                    "keys": keys.to_binary().cast(pa.binary()),
+                    **_packed(counts, shards.offsets),
+                }
             )
-            bundles = bundles.append_column("order", pa.repeat(order, len(bundles)))
-            yield bundles.append_column("block", pa.repeat(row["block"][0], len(bundles)))
 
 
 def _sums(shard: pa.Table) -> pa.Table:
-    """Answer every bundle of COUNTS with the corpus-wide counts of its n-grams, in its own order."""
-    keys, counts = Ragged.from_binary(shard["keys"]), unbundled(shard["counts"], np.uint32)
+    """Answer every row of COUNTS with the corpus-wide counts of its n-grams, in its own order."""
+    keys = Ragged.from_binary(shard["keys"])
     numbers = number_rows(keys.values.reshape(-1, KEY_BYTES))
-    sums = np.stack([np.bincount(numbers, counts[model::2]) for model in (0, 1)], axis=1)
-    answers = Ragged(sums.astype(np.float32)[numbers], keys.offsets // KEY_BYTES)
+    sums = np.stack([np.bincount(numbers, counts) for counts in _unpacked(shard).T], axis=1)
     n_words = np.zeros(len(shard), np.int64)
     n_words[0] = len(sums) if shard["order"][0].as_py() == 1 else 0
-    return (
-        shard.select(["block", "order", "shard"])
-        .append_column("sums", answers.to_binary().cast(pa.binary()))
-        .append_column("n_words", pa.array(n_words))
-    )
+    address = {name: shard[name] for name in ("block", "order", "shard")}
+    answers = _packed(sums[numbers], keys.offsets // KEY_BYTES)
+    return pa.table({**address, "n_words": n_words, **answers})
+
+
+def _packed(pairs: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """The columns `small` and `large` for pairs of counts, cut into rows at `offsets`."""
+    counts = Ragged(pairs.astype(np.int64).ravel(), 2 * offsets)
+    parts = {
+        "small": counts.with_values(np.minimum(counts.values, LARGE_COUNT).astype(np.uint8)),
+        "large": counts.where(counts.values >= LARGE_COUNT),
+    }
+    return {name: part.to_binary().cast(pa.binary()) for name, part in parts.items()}
+
+
+def _unpacked(rows: pa.Table) -> np.ndarray:
+    counts = unbundled(rows["small"], np.uint8).astype(np.int64)
+    counts[counts == LARGE_COUNT] = unbundled(rows["large"], np.int64)
+    return counts.reshape(-1, 2)
