@@ -54,20 +54,27 @@ def dedupe_lines(
 
     numbered = F.transform("lines", lambda line, line_no: F.when(~takes_part(line), line_no))
     kept = F.sort_array(F.concat(F.array_compact(numbered), F.coalesce("firsts", F.array())))
-    decided = (
+    text = F.array_join(F.transform("kept", lambda line_no: F.get("lines", line_no)), "\n")
+    rewritten = (
         wrapped(docs, document)
         .join(firsts.hint("shuffle_hash"), "document", "left")
-        .withColumn("lines", F.split("doc.text", "\n"))
+        .withColumn("lines", _once(F.split("doc.text", "\n")))
         .withColumn("kept", kept)
+        .withColumn("text", _once(text))
     )
+    n_lines = _size("lines")
     return unwrapped(
-        decided,
-        text=F.array_join(F.transform("kept", lambda line_no: F.get("lines", line_no)), "\n"),
-        n_lines=_size("lines"),
-        n_removed=_size("lines") - _size("kept"),
+        rewritten, text=F.col("text"), n_lines=n_lines, n_removed=n_lines - _size("kept")
     )
 
 
+def _once(value: Column) -> Column:
+    """A one-row generator. Catalyst would copy a plain expression into a caller's filter, and with
+    it the split into the loop over lines.
+    """
+    return F.stack(F.lit(1), value)
+
+
 def _trimmed(line: Column | str) -> Column:
     return F.btrim(line, F.lit(PADDING))
 

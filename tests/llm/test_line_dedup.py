@@ -8,7 +8,7 @@ import pytest
 
 from affinery.llm.line_dedup import PADDING, SIMILAR_LINES, dedupe_lines
 from tests.llm.support import ODD_TEXTS, brute_force_classes, docs_of, edited, prose, shingles
-from tests.support import frozen, rows
+from tests.support import frozen, plan, rows
 
 
 def expected_rows(texts, min_chars=1):
@@ -29,7 +29,7 @@ def expected_rows(texts, min_chars=1):
     )
 
 
-@pytest.mark.parametrize("block_rows", [1024, 6])
+@pytest.mark.parametrize("block_rows", [SIMILAR_LINES.block_rows, 6])
 def test_the_first_line_of_each_class_stays(spark, block_rows):
     draw = random.Random(5)
 
@@ -61,10 +61,11 @@ def test_repeated_rows_and_ids_and_null_ids(spark):
     )
 
 
-def test_a_document_of_very_many_lines_keeps_their_order(spark):
+def test_a_document_of_very_many_lines_is_split_once_and_keeps_their_order(spark):
     lines = [f"{i:05}" for i in range(40_000)]
-    [found] = dedupe_lines(docs_of(spark, ["\n".join(lines * 2)])).collect()
-    assert found.text.split("\n") == lines
+    filtered = dedupe_lines(docs_of(spark, ["\n".join(lines * 2)])).where("text <> ''")
+    assert plan(filtered).count("split(") == 1
+    assert filtered.first().text.split("\n") == lines
 
 
 def test_the_bands_find_nearly_every_pair_at_the_threshold():
