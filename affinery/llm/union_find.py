@@ -7,12 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from affinery.operators.components import connected_components
+from affinery.sources.checkpoints import materialize_and_measure, materialize_columns
 
 LINKS = "node long, parent long"
 
-# Links that a task contracts at once.
+# Links that are worth a task of their own, and the most that a task contracts at once.
+MIN_SHARE_LINKS = 100_000
 CONTRACTION_ROWS = 1_000_000
 
 
@@ -41,8 +44,12 @@ def union_find(links: DataFrame) -> DataFrame:
     In each round every task runs union-find on its share of the links, and the roots that different
     tasks found for a node are then united, until nothing moves.
     """
+    links, size = materialize_and_measure(links, materialize_columns, n_links=F.count("*"))
+    # Any share of the links can be contracted, so they are not shuffled for it. Larger shares unite
+    # more in a round, so small files are read together.
+    n_shares = size["n_links"] // MIN_SHARE_LINKS + 1
     return connected_components(
-        links, contract=lambda rest: rest.repartition("node").mapInArrow(_contract, LINKS)
+        links, contract=lambda rest: rest.coalesce(n_shares).mapInArrow(_contract, LINKS)
     )
 
 

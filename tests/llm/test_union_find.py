@@ -25,5 +25,6 @@ def test_every_node_finds_the_smallest_that_it_reaches(spark, links):
 
 
 def test_components_that_span_many_tasks_converge(spark, monkeypatch, uncoalesced):
+    monkeypatch.setattr("affinery.llm.union_find.MIN_SHARE_LINKS", 1)
     monkeypatch.setattr("affinery.llm.union_find.CONTRACTION_ROWS", 1)
     test_every_node_finds_the_smallest_that_it_reaches(spark, random_links())
