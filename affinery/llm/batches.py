@@ -8,15 +8,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from affinery.llm.arrays import Ragged, runs, slices
 
 # Text per step. Small steps keep their arrays in the processor's cache, and large ones suit work
 # that is done once per distinct word. A longer text is a step of its own and is never cut.
 SMALL_STEP_BYTES = 2**20
-LARGE_STEP_BYTES = 6 * 2**20
+LARGE_STEP_BYTES = 4 * 2**20
+
+# A task holds several copies of an Arrow batch outside the heap, so Spark's 64 MB are too many.
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 * 2**20
 
 
 def byte_lengths(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,10 +44,24 @@ def in_steps(batches: Iterator[pa.RecordBatch], step_bytes: int) -> Iterator[pa.
             yield batch[step]
 
 
-def text_function(
-    kernel: Callable[[pa.Array], pa.Array], return_type: str, step_bytes: int = SMALL_STEP_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function from a `kernel` that maps an array of texts to an array of results."""
+def map_texts(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow` for rows that carry text."""
+    _limit_batches(rows)
+    return rows.mapInArrow(function, schema)
+
+
+def text_column(
+    docs: DataFrame,
+    kernel: Callable[[pa.Array], pa.Array],
+    return_type: str,
+    step_bytes: int = SMALL_STEP_BYTES,
+) -> Column:
+    """The column that a `kernel`, from an array of texts to one of results, makes of `text`."""
+    _limit_batches(docs)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -50,7 +69,13 @@ def text_function(
                 yield kernel(texts[step])
 
     # The mark keeps Catalyst from copying the call into a later filter, which would run it twice.
-    return F.arrow_udf(apply, return_type).asNondeterministic()
+    return F.arrow_udf(apply, return_type).asNondeterministic()("text")
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    """Lower the size of the session's Arrow batches, unless its owner has chosen one."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_KEY, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_KEY, BATCH_BYTES)
 
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:

@@ -25,6 +25,7 @@ from affinery.llm.batches import (
     SMALL_STEP_BYTES,
     bundled,
     in_steps,
+    map_texts,
     text_steps,
     unbundled,
 )
@@ -94,7 +95,7 @@ def neighbourhoods(texts: DataFrame, shingling: Shingling, banding: Banding) ->
     probes, size = materialize_and_measure(
         texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE_EVERY)) == 0)
         .select("text_key", "text")
-        .mapInArrow(buckets.entries, "bucket long, text_key long")
+        .transform(map_texts, buckets.entries, "bucket long, text_key long")
         .groupBy("bucket")
         .agg(F.count("*").alias("n_probes"), F.min("text_key").alias("leader")),
         materialize_columns,
@@ -110,7 +111,7 @@ def neighbourhoods(texts: DataFrame, shingling: Shingling, banding: Banding) ->
     )
     return (
         texts.select("text_key", "text")
-        .mapInArrow(buckets.deal, "shard long, buckets binary, text_keys binary")
+        .transform(map_texts, buckets.deal, "shard long, buckets binary, text_keys binary")
         .groupBy("shard")
         .applyInArrow(lambda shard: buckets.gather(shard), "leader long, text_key long")
         .distinct()

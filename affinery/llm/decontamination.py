@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from affinery.functions.metrics import total
 from affinery.llm.arrays import Ragged, runs, slices, window_hashes
-from affinery.llm.batches import SMALL_STEP_BYTES, in_steps
+from affinery.llm.batches import SMALL_STEP_BYTES, in_steps, map_texts
 from affinery.llm.frames import FINGERPRINT, fingerprint, unwrapped, wrapped
 from affinery.llm.text import plain_words
 from affinery.llm.tiling import greedy_tiles
@@ -134,7 +134,7 @@ def benchmark_matches(
         found = []
         for block in range(n_blocks):
             index = SeedIndex(items.where(block_of == block).toArrow(), leak)
-            found.append(scratch.keep(texts.mapInArrow(index.matches, schema)))
+            found.append(scratch.keep(map_texts(texts, index.matches, schema)))
     return functools.reduce(DataFrame.union, found)
 
 

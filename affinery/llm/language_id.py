@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinery.llm.arrays import Ragged, ranges, runs, window_hashes
-from affinery.llm.batches import LARGE_STEP_BYTES, in_steps, struct_array, text_function
+from affinery.llm.batches import LARGE_STEP_BYTES, in_steps, map_texts, struct_array, text_column
 from affinery.llm.frames import with_fields
 from affinery.llm.text import SPACE, plain_words, valid_strings
 from affinery.sources.checkpoints import materialize_columns, scratch_scope
@@ -108,7 +108,8 @@ def fit_language_model(
 
     with scratch_scope(docs.sparkSession):
         counts = materialize_columns(
-            sample.mapInArrow(
+            map_texts(
+                sample,
                 functools.partial(_count_features, max_order),
                 "language long, order long, key long, count double",
             )
@@ -144,8 +145,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text that is null or has no letter is `und` with score 0, as is every text if the model has
     learned no language. Repeated rows each get the same answer.
     """
-    predict = text_function(model.predict, "lang_pred string, score double")
-    return with_fields(docs, predict("text"), ["lang_pred", "score"])
+    prediction = text_column(docs, model.predict, "lang_pred string, score double")
+    return with_fields(docs, prediction, ["lang_pred", "score"])
 
 
 def _features(words: Ragged, order: int) -> Ragged:

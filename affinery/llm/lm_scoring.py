@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from affinery.functions.metrics import total
 from affinery.llm.arrays import HASH_STEP, Ragged, number_rows, runs, scramble
-from affinery.llm.batches import LARGE_STEP_BYTES, in_steps, unbundled
+from affinery.llm.batches import in_steps, map_texts, unbundled
 from affinery.llm.text import spaced_words
 from affinery.operators.joins import shuffle_partitions
 from affinery.sources.checkpoints import materialize_and_measure, materialize_columns, scratch_scope
@@ -39,6 +39,7 @@ COUNTS = "block long, order long, shard long, keys binary, small binary, large b
 SUMS = "block long, order long, shard long, n_words long, small binary, large binary"
 SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 
+BLOCK_BYTES = 8 * 2**20
 TOKENS_PER_SHARD = 1_000_000
 
 # Within its shard an n-gram is known by so many bytes of its hash. The others chose the shard.
@@ -160,7 +161,7 @@ def cross_entropy_difference(
     with scratch_scope(docs.sparkSession) as scratch:
         figures = ("n_target_tokens", "n_tokens", "n_target_docs", "n_docs")
         blocks, size = materialize_and_measure(
-            texts.mapInArrow(_blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id()),
+            map_texts(texts, _blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id()),
             materialize_columns,
             **{name: total(name) for name in figures},
         )
@@ -187,7 +188,7 @@ def cross_entropy_difference(
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_steps(batches, LARGE_STEP_BYTES):
+    for batch in in_steps(batches, BLOCK_BYTES):
         words, in_target = spaced_words(batch["text"]), batch["in_target"].to_numpy(False)
         ids = np.insert(words.ids.values, words.ids.offsets[1:], len(words.vocabulary))
         lengths, whole = words.ids.lengths + 1, [0, len(batch)]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinery.llm.batches import text_function
+from affinery.llm.batches import text_column
 from affinery.llm.frames import FINGERPRINT, fingerprint, has_words, wrapped
 from affinery.llm.shingles import Banding, Shingling
 from affinery.llm.similarity import Similarity, similarity_classes
@@ -73,8 +73,9 @@ def near_duplicates(
     same answer. A null id counts as larger than any other, and is kept only if nothing is linked to
     it.
     """
-    count = text_function(lambda texts: pa.array(similarity.shingling.sets(texts).lengths), "long")
-    sized = docs.select("doc_id", *fingerprint(), count("text").alias("n_shingles"))
+    sets = similarity.shingling.sets
+    n_shingles = text_column(docs, lambda texts: pa.array(sets(texts).lengths), "long")
+    sized = docs.select("doc_id", *fingerprint(), n_shingles.alias("n_shingles"))
     return (
         _component_ids(docs, similarity, miss_probability)
         .join_to(sized, FINGERPRINT, "left")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinery.llm.arrays import Ragged, offsets_of, runs, slices
-from affinery.llm.batches import LARGE_STEP_BYTES, struct_array, text_function
+from affinery.llm.batches import LARGE_STEP_BYTES, struct_array, text_column
 from affinery.llm.frames import with_fields
 from affinery.llm.pieces import Vocabulary, load_vocabulary, pretokens, utf8_lengths
 from affinery.llm.text import decode_utf8, valid_strings
@@ -186,12 +186,13 @@ def encode_pieces(
     """
     codec = PieceCodec(load_vocabulary(model_file))
     fields = {"ids": "array<int>"} | ({"decoded": "string"} if decode else {})
-    encode = text_function(
+    encoded = text_column(
+        docs,
         functools.partial(_encode, codec, add_end, decode),
         ", ".join(f"{name} {kind}" for name, kind in fields.items()),
         LARGE_STEP_BYTES,
     )
-    return with_fields(docs, encode("text"), list(fields))
+    return with_fields(docs, encoded, list(fields))
 
 
 def decode_pieces(rows: DataFrame, model_file: str | None = None) -> DataFrame:

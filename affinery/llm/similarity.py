@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from affinery.llm.arrays import ranges, runs, slices
-from affinery.llm.batches import SMALL_STEP_BYTES, whole_groups
+from affinery.llm.batches import map_texts, whole_groups
 from affinery.llm.candidates import neighbourhoods
 from affinery.llm.frames import FINGERPRINT, fingerprint, sieve
 from affinery.llm.shingles import Banding, Shingling, overlaps
@@ -27,6 +27,8 @@ from affinery.llm.union_find import LINKS, contracted, union_find
 from affinery.operators.joins import Lookup, shuffle_join
 from affinery.sources.checkpoints import materialize_and_measure, materialize_columns
 
+# Panels are verified together up to this much text and so many pairs.
+BYTES_PER_STEP = 2**18
 PAIRS_PER_STEP = 2**19
 
 # Given some texts and pairs of their positions, says which pairs are worth an exact comparison.
@@ -56,7 +58,7 @@ class Verifier:
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the rows of each panel that differ in both side and node."""
-        for batch in whole_groups(batches, "panel", SMALL_STEP_BYTES):
+        for batch in whole_groups(batches, "panel", BYTES_PER_STEP):
             panels = runs(batch["panel"].to_numpy())
             for step in slices(panels.lengths**2 // 2, PAIRS_PER_STEP):
                 yield self._links(batch[panels.offsets[step.start] : panels.offsets[step.stop]])
@@ -134,7 +136,7 @@ def _components(members: DataFrame, texts: DataFrame, verifier: Verifier) -> Dat
             .select("panel", "side", F.col("component").alias("node"), "text")
             .repartition("panel")
             .sortWithinPartitions("panel", "side")
-            .mapInArrow(verifier.links, LINKS)
+            .transform(map_texts, verifier.links, LINKS)
         )
 
     large = Lookup(

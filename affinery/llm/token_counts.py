@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from affinery.llm.arrays import Ragged, offsets_of, runs
-from affinery.llm.batches import LARGE_STEP_BYTES, struct_array, text_function
+from affinery.llm.batches import LARGE_STEP_BYTES, struct_array, text_column
 from affinery.llm.frames import with_fields
 from affinery.llm.pieces import Vocabulary, load_vocabulary, pretokens, utf8_lengths
 from affinery.llm.text import decode_utf8
@@ -142,5 +142,5 @@ def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """
     counter = UnigramCounter(unigram_scores(load_vocabulary(model_file)))
     fields = "n_pretokens long, n_tokens long, log_probability double"
-    count = text_function(counter.count, fields, LARGE_STEP_BYTES)
-    return with_fields(docs, count("text"), ["n_pretokens", "n_tokens", "log_probability"])
+    counts = text_column(docs, counter.count, fields, LARGE_STEP_BYTES)
+    return with_fields(docs, counts, ["n_pretokens", "n_tokens", "log_probability"])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinery.llm.arrays import Ragged, runs, scramble
-from affinery.llm.batches import SMALL_STEP_BYTES, struct_array, text_function, text_steps
+from affinery.llm.batches import SMALL_STEP_BYTES, struct_array, text_column, text_steps
 from affinery.llm.frames import with_fields
 from affinery.llm.text import plain_words
 
@@ -156,8 +156,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     They depend on the whole text alone and need no shuffle, so repeated rows get the same answer. A
     text that is null or has no word scores 0.
     """
-    predict = text_function(model.predict, "score double, toxic_windows long")
-    scored = with_fields(docs, predict("text"), ["score", "toxic_windows"])
+    prediction = text_column(docs, model.predict, "score double, toxic_windows long")
+    scored = with_fields(docs, prediction, ["score", "toxic_windows"])
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

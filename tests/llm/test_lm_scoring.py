@@ -35,7 +35,7 @@ def loss(text, others, mass, n_words, smoothing):
 
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_losses_match_models_counted_without_the_document(spark, monkeypatch, order):
-    monkeypatch.setattr(lm_scoring, "LARGE_STEP_BYTES", 500)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 500)
     texts = [*ODD_TEXTS, *(prose(i % 25, 40) for i in range(30)), "la " * 500, "La la"]
     smoothing = Smoothing(order, pseudo_count=0.5, prior_weight=2.0)
     in_target = F.col("doc_id") % 3 == 0

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from affinery.llm import text
 from affinery.llm.arrays import Ragged, slices
-from affinery.llm.batches import bundled, unbundled, whole_groups
+from affinery.llm.batches import bundled, map_texts, text_column, unbundled, whole_groups
 from affinery.llm.shingles import Shingling, overlaps
 from tests.llm.support import ODD_TEXTS, edited, prose, shingles, spaced_words
 
@@ -87,3 +87,14 @@ def test_a_group_is_never_cut_between_batches():
     rows = pa.record_batch({"key": [1, 1, 2, 2, 2, 2, 2, 3], "text": ["abc"] * 8})
     steps = whole_groups(iter([rows[:3], rows[3:5], rows[5:]]), "key", step_bytes=4)
     assert [step["key"].to_pylist() for step in steps] == [[1, 1], [2] * 5, [3]]
+
+
+def test_tasks_get_their_text_in_small_batches(spark):
+    docs = spark.range(0, 2000, 1, 1).selectExpr("repeat('a', 10000) AS text")
+
+    def sizes(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    of_column = text_column(docs, lambda texts: pa.repeat(len(texts), len(texts)), "long", 2**30)
+    for n_texts in (map_texts(docs, sizes, "n long"), docs.select(of_column)):
+        assert max(n for (n,) in n_texts.collect()) < 700
