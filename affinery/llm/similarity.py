@@ -45,7 +45,7 @@ class Similarity:
     shingling: Shingling
     banding: Banding
     threshold: float
-    block_rows: int = 1024
+    block_rows: int = 256
     block_bytes: int = 2**20
 
 
