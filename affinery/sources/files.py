@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +13,14 @@ class Files:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        hadoop, configuration = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-        self._path, self._scanner = hadoop.fs.Path, spark._jvm.java.util.Scanner
-        self._codecs = hadoop.io.compress.CompressionCodecFactory(configuration)
-        self._system = self._path(location).getFileSystem(configuration)
+        self._jvm = spark._jvm
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _codecs(self):
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._system.getConf())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder."""
@@ -26,7 +31,7 @@ class Files:
         file = self._path(path)
         codec, stream = self._codecs.getCodec(file), self._system.open(file)
         text = codec.createInputStream(stream) if codec else stream
-        with closing(self._scanner(text, "UTF-8")) as lines:
+        with closing(getattr(self._jvm, "java.util.Scanner")(text, "UTF-8")) as lines:
             while lines.hasNextLine():
                 if (line := lines.nextLine()).strip():
                     return line
