@@ -44,7 +44,7 @@ class Shingling:
 
     def signatures(self, texts: pa.Array, n_hashes: int, seed: int) -> np.ndarray:
         """A row per text with the minimum of its shingles under each of `n_hashes` permutations."""
-        symbols = self._filled(spaced_words(texts).hashes() if self._by_word else characters(texts))
+        symbols = self._hashed_symbols(texts)
         multipliers = scramble(np.arange(1, n_hashes + 1) + (seed << 32)).astype(np.uint32) | 1
         minima = np.zeros((n_hashes, len(symbols)), np.uint32)
         filled = np.flatnonzero(symbols.lengths)
@@ -73,10 +73,20 @@ class Shingling:
         owners, numbers = members >> 32, members & (2**32 - 1)
         return Ragged.of_lengths(numbers, np.bincount(owners, minlength=len(starts)))
 
+    def hashed_sets(self, texts: pa.Array) -> Ragged:
+        """Each text's set, as 64-bit hashes that are the same in every call."""
+        shingles = window_hashes(self._hashed_symbols(texts), self.width)
+        hashes, owners = shingles.values.view(np.int64), shingles.owners()
+        equal = runs(hashes[np.lexsort((hashes, owners))], owners)
+        return Ragged(equal.values[equal.starts], np.searchsorted(equal.starts, shingles.offsets))
+
     @property
     def _by_word(self) -> bool:
         return self.unit == "word"
 
+    def _hashed_symbols(self, texts: pa.Array) -> Ragged:
+        return self._filled(spaced_words(texts).hashes() if self._by_word else characters(texts))
+
     def _filled(self, symbols: Ragged) -> Ragged:
         missing = np.where(symbols.lengths > 0, np.maximum(self.width - symbols.lengths, 0), 0)
         if not missing.any():

@@ -4,7 +4,7 @@ Candidates are verified in panels of bounded size. A panel's texts meet in one t
 them and returns only enough links to connect them, so no pair of texts ever becomes a row. Nearly
 every neighbourhood is a single panel. A larger one is first verified block by block, which merges a
 group of near copies into one class, and then only what is still outside that class is set against
-the rest.
+the rest. Where that is much, the texts that cannot have a further link are ruled out first.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from affinery.llm.arrays import ranges, runs, slices
 from affinery.llm.batches import map_texts, whole_groups
 from affinery.llm.candidates import neighbourhoods
 from affinery.llm.frames import FINGERPRINT, fingerprint, sieve
+from affinery.llm.overlap_bound import possibly_linked
 from affinery.llm.shingles import Banding, Shingling, overlaps
 from affinery.llm.union_find import LINKS, contracted, union_find
 from affinery.operators.joins import Lookup, shuffle_join
@@ -40,6 +41,8 @@ class Similarity:
     """Texts are linked if the Jaccard similarity of their shingle sets is `threshold` or more.
 
     A panel is one or two blocks, each of about `block_rows` texts and `block_bytes` at most.
+    Where more than `max_outer_blocks` lie outside a neighbourhood's main class, it is cheaper to
+    bound their overlaps before comparing them. None of the three changes the result.
     """
 
     shingling: Shingling
@@ -47,6 +50,12 @@ class Similarity:
     threshold: float
     block_rows: int = 256
     block_bytes: int = 2**20
+    max_outer_blocks: int = 8
+
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that no comparison rests on rounding."""
+        return Fraction(self.threshold).limit_denominator()
 
 
 @dataclass(frozen=True)
@@ -87,7 +96,7 @@ class Verifier:
         sets = self.similarity.shingling.sets(texts.filter(is_needed))
         shared = overlaps(sets, panels[is_needed], left, right)
         union = sets.lengths[left] + sets.lengths[right] - shared
-        least = Fraction(self.similarity.threshold).limit_denominator()
+        least = self.similarity.exact_threshold
         return shared * least.denominator >= union * least.numerator
 
 
@@ -152,13 +161,16 @@ def _components(members: DataFrame, texts: DataFrame, verifier: Verifier) -> Dat
     if not large.n_rows:
         return components
 
-    members = shuffle_join(members.where("n_blocks > 1"), components, ["node"], "left")
-    members = materialize_columns(members.withColumn("component", F.coalesce("component", "node")))
-    mixed = _mixed_neighbourhoods(members, similarity)
+    members = materialize_columns(
+        shuffle_join(members.where("n_blocks > 1"), components, ["node"], "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .select("leader", "node", "component", "text_key", "n_bytes")
+    )
+    theirs = sieve(texts, "text_key", members, large.metrics["n_members"]).where("passes")
+    members, mixed = _unsettled(members, theirs.select("node", "text"), similarity)
     if not mixed.n_rows:
         return components
-    seats = _seats_across_blocks(mixed.join_to(members.drop("n_members"), ["leader"]))
-    theirs = sieve(texts, "text_key", members, large.metrics["n_members"]).where("passes")
+    seats = _seats_across_blocks(mixed.join_to(members, ["leader"]))
     more, found = materialize_and_measure(
         verified(seats, theirs), materialize_columns, n_links=F.count("*")
     )
@@ -178,6 +190,20 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _unsettled(
+    members: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, Lookup]:
+    """The members that may have links across blocks, and their `_mixed_neighbourhoods`."""
+    mixed = _mixed_neighbourhoods(members, similarity)
+    if not mixed.metrics["n_vast"]:
+        return members, mixed
+    marked = mixed.select("leader", "is_vast").join_to(members, ["leader"])
+    vast, others = (marked.where(kind).drop("is_vast") for kind in ("is_vast", "NOT is_vast"))
+    left = possibly_linked(vast, texts, similarity.shingling, similarity.exact_threshold)
+    members = materialize_columns(others.unionByName(left))
+    return members, _mixed_neighbourhoods(members, similarity)
+
+
 def _mixed_neighbourhoods(members: DataFrame, similarity: Similarity) -> Lookup:
     """For neighbourhoods of several components: the `main` one, and the blocks in and around it."""
     main = F.col("main")
@@ -198,8 +224,10 @@ def _mixed_neighbourhoods(members: DataFrame, similarity: Similarity) -> Lookup:
             main["component"].alias("main"),
             _n_blocks(main["n_members"], main["n_bytes"], similarity).alias("n_inner"),
             _n_blocks(*outside, similarity).alias("n_outer"),
-        ),
+        )
+        .withColumn("is_vast", F.col("n_outer") > similarity.max_outer_blocks),
         demand="n_members",
+        n_vast=F.count_if("is_vast"),
     )
 
 

@@ -45,7 +45,8 @@ def test_the_first_line_of_each_class_stays(spark, block_rows):
 
     texts = ["\n".join(line() for _ in range(draw.randint(1, 9))) for _ in range(60)]
     texts += [*ODD_TEXTS * 2, prose(1, 9_000), edited(prose(1, 9_000), 1, 20) + "\nits own line"]
-    found = dedupe_lines(docs_of(spark, texts), replace(SIMILAR_LINES, block_rows=block_rows))
+    similarity = replace(SIMILAR_LINES, block_rows=block_rows, max_outer_blocks=0)
+    found = dedupe_lines(docs_of(spark, texts), similarity)
     assert rows(found) == expected_rows(texts)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from affinery.llm import candidates
+from affinery.llm import candidates, similarity
 from affinery.llm.near_dedup import (
     SIMILAR_DOCUMENTS,
     BayesianScreen,
@@ -54,20 +54,29 @@ def test_crowded_buckets_and_large_neighbourhoods_lose_no_link(spark, monkeypatc
     copies = [prose(1)] * 100 + [edited(prose(2, 120), i, 1 + i % 4) for i in range(100)]
     # These share the passage but are alike only in twos, which mostly fall into different blocks.
     twins = [f"{passage} {prose(10 + i // 2, 20)} {i}" for i in range(100)]
-    in_small_blocks = replace(SIMILAR_DOCUMENTS, block_rows=12)
+    in_small_blocks = replace(SIMILAR_DOCUMENTS, block_rows=12, max_outer_blocks=3)
     found = near_duplicates(docs_of(spark, copies + twins), in_small_blocks)
     assert rows(found) == expected_rows(copies + twins)
 
 
-def test_pairs_whose_only_shared_bucket_is_cut_into_blocks_are_found(spark):
+@pytest.mark.parametrize("max_outer_blocks", [0, 100], ids=["bounded first", "all compared"])
+def test_pairs_whose_only_shared_bucket_is_cut_into_blocks_are_found(spark, max_outer_blocks):
     passage = numbered_words("p", 2000)
     texts = [f"{passage} {numbered_words(f'{i // 2}-', 9)}{' ' * (i % 2)}" for i in range(40)]
     one_bucket = replace(SIMILAR_DOCUMENTS.banding, bands=1, rows=1)
     strict = replace(SIMILAR_DOCUMENTS, banding=one_bucket, threshold=0.999, block_rows=5)
+    strict = replace(strict, max_outer_blocks=max_outer_blocks)
     found = near_duplicates(docs_of(spark, texts), strict).select("doc_id", "component_id")
     assert dict(rows(found)) == {i: i - i % 2 for i in range(40)}
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.delattr(similarity, "_seats_across_blocks")
+    texts = [f"{prose(0, 90)} {numbered_words(f'{i}-', 20)}" for i in range(150)]
+    in_small_blocks = replace(SIMILAR_DOCUMENTS, block_rows=12, max_outer_blocks=0)
+    assert rows(near_duplicates(docs_of(spark, texts), in_small_blocks)) == expected_rows(texts)
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = docs_of(spark, [(5, "a b"), (5, "a b"), (7, "A b"), (None, "a b"), (None, "c"), (7, "")])
     assert rows(near_duplicates(docs)) == frozen(
