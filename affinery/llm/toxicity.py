@@ -8,10 +8,14 @@ In raw text a few insults save fewer bytes than chance matches of syllables do.
 text and the windows are therefore rewritten first. Each word becomes fixed-width codes of its stems
 and of itself, which match whole or not at all, and the codes that the two classes use alike are
 left out.
+
+Only the dictionaries come from a sample. The threshold and the scores are calibrated on every
+labelled document, each compressed with dictionaries that were trained without it and its copies.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,8 +28,11 @@ from pyspark.sql import functions as F
 
 from affinery.llm.arrays import Ragged, runs, scramble
 from affinery.llm.batches import SMALL_STEP_BYTES, struct_array, text_column, text_steps
-from affinery.llm.frames import with_fields
+from affinery.llm.calibration import Curve
+from affinery.llm.frames import sieve, with_fields
 from affinery.llm.text import plain_words
+from affinery.operators.joins import Lookup
+from affinery.sources.checkpoints import scratch_scope
 
 STEM_LETTERS = (3, 4, 5, 6)
 WINDOW_WORDS = 32
@@ -42,6 +49,11 @@ WINDOW_LEAD = bytes(32)
 CALIBRATION_FOLDS = 4
 WINDOW_THRESHOLDS = range(0, 24, 2)
 
+# For calibration, documents are counted by their evidence, rounded to this step. Evidence is a pair
+# of logarithms, so a corpus of any size fills under a million cells.
+EVIDENCE_STEP = 1 / 16
+CELLS = "array<struct<threshold long, saved double, saved_per_window double>>"
+
 # No single document may take more than this part of its class's sample.
 MAX_SHARE_OF_SAMPLE = 1 / 8
 
@@ -96,30 +108,17 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the saving from which a window counts, and the weights of a logistic curve."""
+    """Dictionaries, the saving from which a window counts, and the curve from savings to scores."""
 
     dictionaries: Dictionaries
     window_threshold: int
-    weights: np.ndarray
-
-    @classmethod
-    def fit(cls, texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-        """Train on all texts; calibrate on each fold's savings under the others' dictionaries."""
-        coded, fold_of = CodedTexts.of(texts), np.arange(len(texts)) % CALIBRATION_FOLDS
-        savings = []
-        for unseen in (fold_of == fold for fold in range(CALIBRATION_FOLDS)):
-            dictionaries = Dictionaries.train(coded.filter(~unseen), is_toxic[~unseen])
-            savings.append(dictionaries.savings(coded.filter(unseen)))
-        by_fold = np.argsort(fold_of, kind="stable")
-        n_words, labels = coded.words.lengths[by_fold], is_toxic[by_fold]
-        calibration = _calibrate(Ragged.concatenate(savings), n_words, labels, toxic_share)
-        return cls(Dictionaries.train(coded, is_toxic), *calibration)
+    curve: Curve
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """`(score, toxic_windows)` for each text."""
         coded = CodedTexts.of(texts)
         savings, n_words = self.dictionaries.savings(coded), coded.words.lengths
-        score = _logistic(_evidence(savings, n_words, self.window_threshold) @ self.weights)
+        score = self.curve.probabilities(_evidence(savings, n_words, self.window_threshold))
         toxic_windows = savings.where(savings.values > self.window_threshold).lengths
         return struct_array(score=score * (n_words > 0), toxic_windows=toxic_windows)
 
@@ -132,22 +131,28 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` `(doc_id, toxic)` marks with 0 or 1.
 
-    The model is fitted on a sample of whole texts, drawn by a hash of `doc_id`, of at most
-    `documents_per_class` ids and `bytes_per_class` bytes for each class. Its scores are calibrated
-    to the share of toxic documents among all labels. Null labels and texts are ignored, and a
-    document with both labels is toxic. If a class has no example, all texts score alike, and low
-    unless every label is toxic.
+    The dictionaries are trained on a sample of whole texts, drawn by a hash of `doc_id`, of at most
+    `documents_per_class` ids and `bytes_per_class` bytes for each class. All labelled documents
+    then calibrate the model, without a shuffle of their texts. Null ids, labels and texts are
+    ignored, repeated documents each count, and one with both labels is toxic. If a class has no
+    example, all texts score alike, and low unless every label is toxic.
     """
     verdicts = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("is_toxic"))
     )
-    n_labels = dict(verdicts.groupBy("is_toxic").count().collect())
-    sample = _sample(docs, verdicts, documents_per_class, bytes_per_class)
-    toxic_share = n_labels.get(True, 0) / max(sum(n_labels.values()), 1)
-    is_toxic = sample["is_toxic"].to_numpy().astype(bool)
-    return ToxicityModel.fit(sample["text"].combine_chunks(), is_toxic, toxic_share)
+    with scratch_scope(docs.sparkSession):
+        known = Lookup(verdicts)
+        sample = _sample(docs, known.table, documents_per_class, bytes_per_class)
+        texts, is_toxic = sample["text"].combine_chunks(), sample["is_toxic"].to_numpy() == 1
+        coded, fold_of = CodedTexts.of(texts), _folds(texts)
+        blind_to_fold = [
+            Dictionaries.train(coded.filter(fold_of != fold), is_toxic[fold_of != fold])
+            for fold in range(CALIBRATION_FOLDS)
+        ]
+        calibration = _calibrate(_count_cells(docs, known, blind_to_fold))
+    return ToxicityModel(Dictionaries.train(coded, is_toxic), *calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -257,41 +262,52 @@ def _compressed_sizes(frames: list[bytes], dictionary: bytes) -> np.ndarray:
 
 
 def _evidence(savings: Ragged, n_words: np.ndarray, threshold: int) -> np.ndarray:
-    """Per text: 1, and the bytes saved beyond `threshold` in all and per window, as logarithms."""
+    """Per text: the bytes saved beyond `threshold`, in all and per window, as logarithms."""
     excess = savings.with_values(np.maximum(savings.values - threshold, 0)).sums()
-    per_window = excess / np.maximum(n_words / WINDOW_WORDS, 1)
-    return np.stack([np.ones(len(excess)), np.log1p(excess), np.log1p(per_window)], axis=1)
-
-
-def _calibrate(
-    savings: Ragged, n_words: np.ndarray, is_toxic: np.ndarray, toxic_share: float
-) -> tuple[int, np.ndarray]:
-    """The window threshold and the curve that fit the labels best, at the true class shares."""
-    class_sizes = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
-    importance = np.where(is_toxic, toxic_share, 1 - toxic_share) * len(is_toxic) / class_sizes
-    fits = {
-        threshold: _fit_logistic(_evidence(savings, n_words, threshold), is_toxic, importance)
-        for threshold in WINDOW_THRESHOLDS
-    }
-    best = min(fits, key=lambda threshold: fits[threshold][0])
-    return best, fits[best][1]
-
-
-def _fit_logistic(
-    evidence: np.ndarray, labels: np.ndarray, importance: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Loss and weights, by Newton's method. Lacking data, text is taken to be ordinary."""
-    default, pull = np.array([-4.0, 0.0, 0.0]), 0.05
-    weights = np.zeros(3)
-    for _ in range(50):
-        scores = _logistic(evidence @ weights)
-        slope = evidence.T @ (importance * (scores - labels)) + pull * (weights - default)
-        curvature = (evidence.T * importance * scores * (1 - scores)) @ evidence + pull * np.eye(3)
-        step = np.linalg.solve(curvature, slope)
-        weights -= step / max(1.0, np.abs(step).max())
-    margins = np.where(labels, 1, -1) * (evidence @ weights)
-    return float(importance @ np.logaddexp(0, -margins)), weights
-
-
-def _logistic(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
+    return np.log1p(np.stack([excess, excess / np.maximum(n_words / WINDOW_WORDS, 1)], axis=1))
+
+
+def _folds(texts: pa.Array) -> np.ndarray:
+    return Ragged.from_binary(texts).hashes() % CALIBRATION_FOLDS
+
+
+def _cells(blind_to_fold: list[Dictionaries], texts: pa.Array) -> pa.ListArray:
+    """Each text's CELLS: its rounded evidence at every threshold, by dictionaries new to it."""
+    coded, fold_of = CodedTexts.of(texts), _folds(texts)
+    evidence = np.zeros((len(texts), len(WINDOW_THRESHOLDS), 2))
+    for fold, dictionaries in enumerate(blind_to_fold):
+        unseen = coded.filter(fold_of == fold)
+        savings, n_words = dictionaries.savings(unseen), unseen.words.lengths
+        for column, threshold in enumerate(WINDOW_THRESHOLDS):
+            evidence[fold_of == fold, column] = _evidence(savings, n_words, threshold)
+    saved, per_window = np.round(evidence.reshape(-1, 2).T / EVIDENCE_STEP) * EVIDENCE_STEP
+    thresholds = np.tile(WINDOW_THRESHOLDS, len(texts))
+    cells = struct_array(threshold=thresholds, saved=saved, saved_per_window=per_window)
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(WINDOW_THRESHOLDS), cells)
+
+
+def _count_cells(docs: DataFrame, verdicts: Lookup, blind_to_fold: list[Dictionaries]) -> pa.Table:
+    """How many of all labelled documents of each class fall in each of the CELLS."""
+    key = F.xxhash64(F.col("doc_id").cast("string")).alias("key")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text", key)
+    labelled = sieve(texts, "key", verdicts.table.select(key), verdicts.n_rows).where("passes")
+    cells = text_column(labelled, functools.partial(_cells, blind_to_fold), CELLS)
+    return (
+        verdicts.join_to_computed(labelled.select("doc_id", cells.alias("cells")), ["doc_id"])
+        .select("is_toxic", F.inline("cells"))
+        .groupBy("threshold", "saved", "saved_per_window", "is_toxic")
+        .count()
+        .toArrow()
+    )
+
+
+def _calibrate(cells: pa.Table) -> tuple[int, Curve]:
+    """The window threshold and the curve that fit the labels best."""
+    ordered, curves = cells.to_pandas().sort_values(cells.column_names), {}
+    for threshold in WINDOW_THRESHOLDS:
+        rows = ordered[ordered["threshold"] == threshold]
+        evidence, labels = rows[["saved", "saved_per_window"]], rows["is_toxic"]
+        curves[threshold] = Curve.fit(
+            evidence.to_numpy(float), labels.to_numpy(bool), rows["count"].to_numpy(float)
+        )
+    return min(curves.items(), key=lambda fit: fit[1].loss)

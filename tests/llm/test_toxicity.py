@@ -48,7 +48,7 @@ def test_unseen_documents_are_told_apart(spark, model):
 def test_the_dictionaries_decide_the_score(model):
     cues, ordinary = model.dictionaries.cues, model.dictionaries.ordinary
     alike = toxicity.Dictionaries(cues, ordinary, toxic=ordinary)
-    blind = toxicity.ToxicityModel(alike, model.window_threshold, model.weights)
+    blind = toxicity.ToxicityModel(alike, model.window_threshold, model.curve)
     assert scores(blind, document(1, True)) < [0.3] < scores(model, document(1, True))
 
 
@@ -76,6 +76,19 @@ def test_without_both_classes_every_text_is_taken_for_the_known_one(spark, train
     assert (score >= 0.3) == any(toxic for _, toxic in labels)
 
 
+def test_labels_outside_the_sample_calibrate_the_scores(spark, training, either_join):
+    labels = table(spark, [(i, int(i % 6 == 0)) for i in range(600)], LABELS)
+    # Too long for the sample: texts that use the insults freely and are labelled as ordinary.
+    banter = [(1000 + i, " ".join([document(i, True)] * 200)) for i in range(40)]
+    more_docs = training.union(docs_of(spark, banter))
+    more_labels = labels.union(table(spark, [(i, 0) for i, _ in banter], LABELS))
+    strict = fit_toxicity_model(training, labels, bytes_per_class=100_000)
+    lenient = fit_toxicity_model(more_docs, more_labels, bytes_per_class=100_000)
+    assert strict.dictionaries.toxic == lenient.dictionaries.toxic
+    unseen = " ".join([document(77, True)] * 200)
+    assert scores(lenient, unseen) < [0.3] < scores(strict, unseen)
+
+
 def test_the_sample_stays_within_its_bounds(spark, training):
     verdicts = table(spark, [(i, i % 6 == 0) for i in range(600)], "doc_id long, is_toxic boolean")
     assert len(toxicity._sample(training, verdicts, n_documents=20, n_bytes=10**6)) == 40
