@@ -22,12 +22,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from affinery.functions.metrics import total
 from affinery.llm.arrays import Ragged, runs, slices, window_hashes
-from affinery.llm.batches import SMALL_STEP_BYTES, in_steps, map_texts
+from affinery.llm.batches import SMALL_STEP_BYTES, in_steps, map_texts, struct_array, text_column
 from affinery.llm.frames import FINGERPRINT, fingerprint, unwrapped, wrapped
 from affinery.llm.text import plain_words
 from affinery.llm.tiling import greedy_tiles
 from affinery.operators.joins import Lookup
-from affinery.sources.checkpoints import materialize_and_measure, scratch_scope
+from affinery.sources.checkpoints import materialize, scratch_scope
 
 TILE = pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(), "length": pa.int64()})
 MATCH = pa.schema({"coverage": pa.float64(), "tiles": pa.list_(TILE)})
@@ -35,6 +35,9 @@ MATCH = pa.schema({"coverage": pa.float64(), "tiles": pa.list_(TILE)})
 # Rows of the seed join that a task holds at once.
 JOIN_STEP_ROWS = 2**20
 
+# Text of the benchmark that is sent to the tasks at once.
+BLOCK_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Leak:
@@ -65,22 +68,33 @@ class SeedIndex:
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document and item that it leaks, with the item in place of the text."""
         for batch in in_steps(batches, SMALL_STEP_BYTES):
-            words = _words(batch["text"])
-            windows = window_hashes(words, self.min_match)
-            seeds = windows.with_values(self.seeds.get_indexer(windows.values))
-            docs, items, found = [], [], []
-            for doc, item in self._candidates(seeds):
-                tiles = self._tiles(words[doc], seeds[doc], item)
-                covered = sum(tile["length"] for tile in tiles)
-                if covered >= self.needed[item]:
-                    docs.append(doc)
-                    items.append(item)
-                    found.append({"coverage": covered / len(self.words[item]), "tiles": tiles})
-            if found:
-                keys = batch.drop_columns("text").take(docs)
-                details = pa.RecordBatch.from_pylist(found, MATCH)
-                columns = [*keys.columns, self.item_ids.take(items), *details.columns]
-                yield pa.record_batch(columns, [*keys.column_names, "item_id", *MATCH.names])
+            docs, item_ids, details = self._leaks(batch["text"])
+            keys = batch.drop_columns("text").take(docs)
+            columns = [*keys.columns, item_ids, *details.columns]
+            yield pa.record_batch(columns, [*keys.column_names, "item_id", *MATCH.names])
+
+    def verdicts(self, texts: pa.Array) -> pa.StructArray:
+        """For each text, the `item_ids` that it leaks and their highest `coverage`, or 0."""
+        docs, item_ids, details = self._leaks(texts)
+        coverage = np.zeros(len(texts))
+        np.maximum.at(coverage, docs, details["coverage"].to_numpy())
+        offsets = np.searchsorted(docs, np.arange(len(texts) + 1))
+        return struct_array(item_ids=pa.ListArray.from_arrays(offsets, item_ids), coverage=coverage)
+
+    def _leaks(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.RecordBatch]:
+        """For each leak, in the order of the texts: the text's position, the item and the MATCH."""
+        words = _words(texts)
+        windows = window_hashes(words, self.min_match)
+        seeds = windows.with_values(self.seeds.get_indexer(windows.values))
+        pairs, found = [], []
+        for doc, item in self._candidates(seeds):
+            tiles = self._tiles(words[doc], seeds[doc], item)
+            covered = sum(tile["length"] for tile in tiles)
+            if covered >= self.needed[item]:
+                pairs.append((doc, item))
+                found.append({"coverage": covered / len(self.words[item]), "tiles": tiles})
+        docs, items = np.array(pairs, np.int64).reshape(-1, 2).T
+        return docs, self.item_ids.take(items), pa.RecordBatch.from_pylist(found, MATCH)
 
     def _candidates(self, seeds: Ragged) -> Iterator[tuple[int, int]]:
         """The documents and items whose shared seeds could cover enough, if none overlapped."""
@@ -111,7 +125,7 @@ class SeedIndex:
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_bytes: int = 8 * 2**20
+    docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """`(doc_id, item_id, coverage, tiles)` for every item `(item_id, text)` that a document leaks.
 
@@ -121,15 +135,14 @@ def benchmark_matches(
     The corpus is never shuffled. The benchmark is measured and sent to the tasks in blocks of about
     `block_bytes` of text, and the corpus is scanned once for each block.
     """
-    spark, items = docs.sparkSession, benchmark.select("item_id", "text").distinct()
     texts = docs.select("doc_id", *fingerprint(), "text")
-    schema = texts.drop("text").schema.add(items.schema["item_id"])
+    schema = texts.drop("text").schema.add(_items(benchmark).schema["item_id"])
     for field in from_arrow_schema(MATCH):
         schema = schema.add(field)
 
-    with scratch_scope(spark) as scratch:
-        items, size = materialize_and_measure(items, n_bytes=total(F.octet_length("text")))
-        n_blocks = max(math.ceil(size["n_bytes"] / block_bytes), 1)
+    with scratch_scope(docs.sparkSession) as scratch:
+        items = materialize(_items(benchmark))
+        n_blocks = _n_blocks(items, block_bytes)
         block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
         found = []
         for block in range(n_blocks):
@@ -138,28 +151,50 @@ def benchmark_matches(
     return functools.reduce(DataFrame.union, found)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add `contaminated`, the sorted `item_ids` that the text leaks, and their highest `coverage`.
 
     A clean, empty or null text has false, no ids and 0. Rows with the same text get the same
     answer, whatever their ids.
+
+    A benchmark that measures `block_bytes` at most is matched as the documents pass by, in one scan
+    and without a shuffle. The matches of a larger one are gathered block by block and joined back.
     """
-    leaks = Lookup(
-        benchmark_matches(docs, benchmark, leak)
-        .groupBy(FINGERPRINT)
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    items = _items(benchmark)
+    if _n_blocks(items, block_bytes) == 1:
+        fields = f"item_ids array<{dict(items.dtypes)['item_id']}>, coverage double"
+        verdict = text_column(docs, SeedIndex(items.toArrow(), leak).verdicts, fields)
+        judged = wrapped(docs, verdict.alias("verdict")).select("doc", "verdict.*")
+    else:
+        leaks = _leaks_by_text(benchmark_matches(docs, benchmark, leak, block_bytes))
+        judged = leaks.join_to(wrapped(docs, *fingerprint()), FINGERPRINT, "left")
+    coverage = F.coalesce("coverage", F.lit(0.0))
+    item_ids = F.array_distinct(F.array_compact(F.coalesce("item_ids", F.array())))
+    return unwrapped(
+        judged, contaminated=coverage > 0, item_ids=F.sort_array(item_ids), coverage=coverage
+    )
+
+
+def _leaks_by_text(matches: DataFrame) -> Lookup:
+    return Lookup(
+        matches.groupBy(FINGERPRINT).agg(
+            F.collect_set("item_id").alias("item_ids"),
             F.max("coverage").alias("coverage"),
             F.count("*").alias("n_matches"),
         ),
         demand="n_matches",
     )
-    return unwrapped(
-        leaks.join_to(wrapped(docs, *fingerprint()), FINGERPRINT, "left"),
-        contaminated=F.col("coverage").isNotNull(),
-        item_ids=F.coalesce("item_ids", F.array()),
-        coverage=F.coalesce("coverage", F.lit(0.0)),
-    )
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
+
+
+def _n_blocks(items: DataFrame, block_bytes: int) -> int:
+    [n_bytes] = items.agg(total(F.octet_length("text"))).first()
+    return max(math.ceil(n_bytes / block_bytes), 1)
 
 
 def _words(texts: pa.Array) -> Ragged:

@@ -1,12 +1,13 @@
 """Greedy string tiling against its definition, and benchmark items hidden in documents."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from affinery.llm.decontamination import benchmark_matches, flag_contaminated
+from affinery.llm.decontamination import BLOCK_BYTES, benchmark_matches, flag_contaminated
 from affinery.llm.tiling import greedy_tiles
 from tests.llm.support import ODD_TEXTS, by_id, docs_of, prose, table
-from tests.support import rows
+from tests.support import plan, rows
 
 BENCHMARK = "item_id long, text string"
 TOKENS = st.lists(st.integers(0, 2), max_size=30)
@@ -45,7 +46,8 @@ def test_tiles_are_the_longest_unmarked_matches_in_turn(pattern, text, min_match
     assert greedy_tiles(pattern, text, min_match) == tiles_by_definition(pattern, text, min_match)
 
 
-def test_leaks_are_caught_however_they_are_arranged(spark, either_join):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 2000])
+def test_leaks_are_caught_however_they_are_arranged(spark, either_join, block_bytes):
     words = ITEMS[3]
     cases = [
         (hidden(words), 1.0),
@@ -61,7 +63,7 @@ def test_leaks_are_caught_however_they_are_arranged(spark, either_join):
     ]
     odd_items = [(3, " ".join(words)), (50, None), (51, ""), (52, "x")]
     docs = docs_of(spark, [text for text, _ in cases])
-    found = by_id(flag_contaminated(docs, benchmark(spark, *odd_items)))
+    found = by_id(flag_contaminated(docs, benchmark(spark, *odd_items), block_bytes=block_bytes))
     assert [found[i][2:] for i in range(len(cases))] == [
         (coverage > 0, [3] if coverage else [], coverage) for _, coverage in cases
     ]
@@ -77,6 +79,14 @@ def test_a_benchmark_in_many_blocks_gives_the_same_tiles(spark):
         ]
 
 
+def test_a_benchmark_of_one_block_takes_one_scan_and_no_shuffle(spark, no_broadcast):
+    docs = docs_of(spark, [prose(1), hidden(ITEMS[7][:30], ITEMS[1][:20], ITEMS[4][:24])])
+    leaking = flag_contaminated(docs, benchmark(spark)).where("contaminated")
+    steps = plan(leaking).split("\n\n")[0]
+    assert [steps.count(step) for step in ("Scan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+    assert rows(leaking.select("doc_id", "item_ids", "coverage")) == [(1, (1, 4, 7), 0.75)]
+
+
 def test_a_short_item_must_be_there_in_full(spark):
     items = table(spark, [(1, "what is the capital of Xanadu")], BENCHMARK)
     docs = docs_of(spark, ["So what is the capital of Peru?", "So what is the capital of Xanadu?"])
