@@ -22,6 +22,10 @@ class Files:
         factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         return factory(self._system.getConf())
 
+    def qualified(self, path: str) -> str:
+        """The path with the scheme and host that Spark takes it to have."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder."""
         return self._system.exists(self._path(path))
