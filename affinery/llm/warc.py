@@ -1,7 +1,7 @@
 """Writing web pages to WARC archives, and reading archives of any size in byte ranges.
 
 Tasks open the files through `pyarrow.fs`, so these must lie on a file system that it knows: a
-shared mount, HDFS, S3 or GCS.
+shared mount, HDFS, S3 or GCS. Paths are spelled as for Spark.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import itertools
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from affinery.llm.warc_records import NO_URL, Archive, Record, encode_record, split_headers
 from affinery.operators.joins import Lookup
 from affinery.sources.checkpoints import materialize_and_measure, scratch_scope
+from affinery.sources.files import Files
 
 RECORDS = pa.schema(
     {
@@ -40,6 +42,9 @@ TASK_BYTES = 128 * 2**20
 BATCH_BYTES = 4 * 2**20
 BATCH_ROWS = 5_000
 
+# The schemes that Hadoop and Arrow name differently.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def write_warc(
     pages: DataFrame,
@@ -58,6 +63,7 @@ def write_warc(
     Each task writes one file under a hidden name and renames it when it is whole, so a retried task
     replaces its own file. Returns `(path, n_records, n_bytes)`.
     """
+    folder = Files(pages.sparkSession, folder).qualified(folder)
     files, root = _locate(folder)
     if files.get_file_info(root).type != FileType.NotFound:
         raise FileExistsError(folder)
@@ -114,10 +120,15 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 16 * 2**20) ->
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    """The file system and path of a location as Spark spells it, which is without escapes."""
+    """The file system and path of a qualified location as Spark spells it, without escapes."""
     if location.startswith("file:"):
         return LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(location) if "://" in location else (LocalFileSystem(), location)
+    return FileSystem.from_uri(_arrow_uri(location))
+
+
+def _arrow_uri(location: str) -> str:
+    scheme, _, rest = location.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
 def _write_file(

@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from affinery.llm.warc import read_warc, write_warc
+from affinery.llm.warc import _arrow_uri, read_warc, write_warc
 from affinery.llm.warc_records import Archive
 from tests.llm.support import ODD_TEXTS, prose, table
 from tests.support import before_storing, frozen, rows
@@ -30,6 +30,17 @@ def blocks_in_ranges(data, split_bytes):
     return [record.block for records in ranges for record in records]
 
 
+@pytest.mark.parametrize(
+    ("for_spark", "for_arrow"),
+    [
+        ("s3a://crawls/may/part-0.warc.gz", "s3://crawls/may/part-0.warc.gz"),
+        ("hdfs://host:8020/new folder/100%#1", "hdfs://host:8020/new%20folder/100%25%231"),
+    ],
+)
+def test_remote_locations_are_respelled_for_the_tasks(for_spark, for_arrow):
+    assert _arrow_uri(for_spark) == for_arrow
+
+
 def test_pages_come_back_and_long_copies_revisit_the_smallest_id(spark, tmp_path, either_join):
     # Made up for the test: a payload that looks like a record, and a url that tries to add a
     # header.
