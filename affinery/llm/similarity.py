@@ -32,6 +32,9 @@ from affinery.sources.checkpoints import materialize_and_measure, materialize_co
 BYTES_PER_STEP = 2**18
 PAIRS_PER_STEP = 2**19
 
+# Members of a block that also sit in another. This many leave one block in nine million untied.
+TIES_PER_BLOCK = 8
+
 # Given some texts and pairs of their positions, says which pairs are worth an exact comparison.
 Screen = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
@@ -178,10 +181,15 @@ def _components(members: DataFrame, texts: DataFrame, verifier: Verifier) -> Dat
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
-    """Each member in one block of its neighbourhood, and the leader in all to tie them together."""
+    """Each member in one block of its neighbourhood, and a few in a second to tie the blocks.
+
+    No text is copied more often, however large its group, and none has to be like all the others.
+    """
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    is_leader, own = F.col("text_key") == F.col("leader"), F.array(_block(n_blocks))
-    blocks = F.when(is_leader, F.sequence(F.lit(0), n_blocks - 1)).otherwise(own)
+    own, draw = _block(n_blocks), F.xxhash64("leader", "text_key", F.lit("tie"))
+    is_tie = F.pmod(draw, F.col("n_members")) < TIES_PER_BLOCK * n_blocks
+    second = (own + 1 + F.pmod(F.xxhash64(draw), F.greatest(n_blocks - 1, F.lit(1)))) % n_blocks
+    blocks = F.when(is_tie, F.array(own, second)).otherwise(F.array(own))
     return members.withColumn("block", F.explode(blocks)).select(
         "node",
         F.xxhash64("leader", "block").alias("panel"),

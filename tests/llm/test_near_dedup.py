@@ -20,6 +20,7 @@ from tests.llm.support import (
     edited,
     prose,
     shingles,
+    smallest_reachable,
     spaced_words,
 )
 from tests.support import frozen, rows
@@ -77,6 +78,17 @@ def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, m
     assert rows(near_duplicates(docs_of(spark, texts), in_small_blocks)) == expected_rows(texts)
 
 
+def test_the_blocks_of_a_large_group_are_tied_without_copying_one_text_to_all(spark):
+    sizes = "0L AS leader", "20000L AS n_members", "100L AS n_blocks"
+    members = spark.range(20_000).selectExpr("id AS node", "id AS text_key", *sizes)
+    seats = similarity._seats_within_blocks(members).toPandas()
+    panels = seats.groupby("node")["panel"].agg(list)
+    assert (len(panels), panels.map(len).max()) == (20_000, 2)
+    ties = [pair for pair in panels if len(pair) == 2]
+    assert len(ties) < 1000
+    assert len(set(smallest_reachable(set(seats["panel"]), ties).values())) == 1
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = docs_of(spark, [(5, "a b"), (5, "a b"), (7, "A b"), (None, "a b"), (None, "c"), (7, "")])
     assert rows(near_duplicates(docs)) == frozen(
