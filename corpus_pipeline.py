@@ -2,10 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns of their input.
+
+As a script, `corpus_pipeline.py TABLES OUTPUT` runs the stages that OUTPUT does not hold yet.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +19,10 @@ from affinery.llm.language_id import fit_language_model, identify_languages
 from affinery.llm.line_dedup import dedupe_lines
 from affinery.llm.near_dedup import drop_near_duplicates
 from affinery.llm.piece_codec import encode_pieces
+from affinery.session import build_session
 from affinery.sources.checkpoints import scratch_scope
 from affinery.sources.tables import read_table
+from affinery.sources.versioned import VersionedTable
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -90,3 +96,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             return scratch.keep(stage(spark, after(n_stages - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like `run`, but each stage's rows stay in a `VersionedTable` at `<output>/<stage name>`.
+
+    Finished stages are not run again, so a job that was stopped, even in the middle of a write,
+    goes on where it was. New input therefore needs a new `output`. Returns the rows by stage name.
+    """
+    docs, published = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = VersionedTable(spark, f"{output}/{name}")
+        if not table.exists():
+            with scratch_scope(spark):
+                table.replace(stage(spark, docs, sf_dir))
+        docs = published[name] = table.read()
+    return published
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Publish the stages and print how many documents each one kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for a table per stage; give it again to resume")
+    folders = parser.parse_args(arguments)
+    for name, kept in publish(build_session(), folders.tables, folders.output).items():
+        print(f"{name}: {kept.count():,} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,12 +2,13 @@
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import CLASHING, by_id, in_parallel, prose, table
 from tests.llm.test_piece_codec import LIBRARY
-from tests.support import before_storing, rows
+from tests.support import before_storing, rows, scratch_tables
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -71,6 +72,21 @@ def test_a_run_ends_in_token_ids_although_every_storing_task_is_lost_once(spark,
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in found.values())
 
 
+def test_a_stopped_job_skips_its_finished_stages(spark, folder, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("source", F.raise_error("stopped").cast("string"))
+
+    before, arguments = scratch_tables(spark), [folder, str(tmp_path)]
+    (first, remove_leaks), (second, encode) = corpus_pipeline.STAGES[-2:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, remove_leaks), (second, failing)])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, failing), (second, encode)])
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == f"{first}: 26 documents\n{second}: 26 documents\n"
+    assert scratch_tables(spark) <= before
+
+
 @pytest.mark.parametrize(
     ("records", "n_kept"),
     [
