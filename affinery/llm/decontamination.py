@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus, even with their passages reordered or torn apart.
 
 Every stretch of a few words in a document is joined with the same stretches, the seeds, of the
-benchmark. Where a document and an item share enough seeds they are tiled, and the share of the
+benchmark. Where the shared seeds span enough of an item the two are tiled, and the share of the
 item's words under tiles is its coverage. Words are runs of letters and digits, so case, punctuation
 and line breaks do not hide a passage.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from affinery.functions.metrics import total
-from affinery.llm.arrays import Ragged, runs, slices, window_hashes
+from affinery.llm.arrays import Ragged, runs, slices, window_hashes, window_starts
 from affinery.llm.batches import SMALL_STEP_BYTES, in_steps, map_texts, struct_array, text_column
 from affinery.llm.frames import FINGERPRINT, fingerprint, unwrapped, wrapped
 from affinery.llm.text import plain_words
@@ -53,7 +53,7 @@ class Leak:
 
 
 class SeedIndex:
-    """A block of the benchmark: its items' words, and for each seed the items that have it."""
+    """A block of the benchmark: its items' words, and the `places` among them of each seed."""
 
     def __init__(self, items: pa.Table, leak: Leak) -> None:
         self.min_match, self.item_ids = leak.min_match, items["item_id"].combine_chunks()
@@ -63,7 +63,8 @@ class SeedIndex:
         numbers, distinct = pd.factorize(seeds.values)
         order = np.argsort(numbers)
         self.seeds, self.item_seeds = pd.Index(distinct), seeds.with_values(numbers)
-        self.holders = runs(numbers[order]).with_values(seeds.owners()[order])
+        starts = window_starts(self.words, leak.min_match).values
+        self.places = runs(numbers[order]).with_values(starts[order])
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document and item that it leaks, with the item in place of the text."""
@@ -97,18 +98,30 @@ class SeedIndex:
         return docs, self.item_ids.take(items), pa.RecordBatch.from_pylist(found, MATCH)
 
     def _candidates(self, seeds: Ragged) -> Iterator[tuple[int, int]]:
-        """The documents and items whose shared seeds could cover enough, if none overlapped."""
-        hits, n_items = seeds.where(seeds.values >= 0), len(self.words)
+        """The documents and items whose shared seeds lie over enough of the item's words.
+
+        Every word under a tile is under a shared seed, so no leak is lost. A phrase that many items
+        have in common, such as an instruction, makes none of them a candidate.
+        """
+        hits, n_places = seeds.where(seeds.values >= 0), len(self.words.values)
         distinct_hits = np.unique(hits.owners() * len(self.seeds) + hits.values)
         docs, numbers = np.divmod(distinct_hits, max(len(self.seeds), 1))
-        per_doc = runs(docs).with_values(self.holders.lengths[numbers])
+        per_doc = runs(docs).with_values(self.places.lengths[numbers])
         for step in slices(per_doc.sums(), JOIN_STEP_ROWS):
             part = slice(per_doc.offsets[step.start], per_doc.offsets[step.stop])
-            joined = self.holders.take(numbers[part])
-            pairs = np.repeat(docs[part], joined.lengths) * n_items + joined.values
-            pairs, n_seeds = np.unique(pairs, return_counts=True)
-            for pair in pairs[n_seeds * self.min_match >= self.needed[pairs % n_items]].tolist():
-                yield divmod(pair, n_items)
+            joined = self.places.take(numbers[part])
+            meetings = np.sort(np.repeat(docs[part], joined.lengths) * n_places + joined.values)
+            yield from self._spanned(*np.divmod(meetings, n_places))
+
+    def _spanned(self, docs: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The same, given each document's shared seeds by their ascending places."""
+        items = np.searchsorted(self.words.offsets, places, "right") - 1
+        pairs = runs(docs, items)
+        new_words = np.minimum(np.diff(places, prepend=0), self.min_match)
+        new_words[pairs.starts] = self.min_match
+        is_enough = pairs.with_values(new_words).sums() >= self.needed[items[pairs.starts]]
+        firsts = pairs.starts[is_enough]
+        return zip(docs[firsts].tolist(), items[firsts].tolist())
 
     def _tiles(self, words: np.ndarray, seeds: np.ndarray, item: int) -> list[dict[str, int]]:
         """Tile the item with the words under its seeds; one marked token stands for each gap."""

@@ -1,16 +1,26 @@
 """Greedy string tiling against its definition, and benchmark items hidden in documents."""
 
+from unittest import mock
+
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from affinery.llm.decontamination import BLOCK_BYTES, benchmark_matches, flag_contaminated
+from affinery.llm.decontamination import (
+    BLOCK_BYTES,
+    Leak,
+    SeedIndex,
+    benchmark_matches,
+    flag_contaminated,
+)
 from affinery.llm.tiling import greedy_tiles
 from tests.llm.support import ODD_TEXTS, by_id, docs_of, prose, table
 from tests.support import plan, rows
 
 BENCHMARK = "item_id long, text string"
 TOKENS = st.lists(st.integers(0, 2), max_size=30)
+SEVERAL = st.lists(TOKENS, min_size=1, max_size=4)
 
 # Made up for the test: benchmark items whose words occur nowhere else.
 ITEMS = {item: [f"q{item}w{i}" for i in range(40)] for item in range(12)}
@@ -40,12 +50,37 @@ def benchmark(spark, *more):
     return table(spark, [*items, *more], BENCHMARK)
 
 
+def leaked_items(texts, items, leak=Leak()):
+    index = SeedIndex(pa.table({"item_id": range(len(items)), "text": items}), leak)
+    return index.verdicts(pa.array(texts)).field("item_ids").to_pylist()
+
+
 @settings(deadline=None, max_examples=300)
 @given(TOKENS, TOKENS, st.integers(1, 4))
 def test_tiles_are_the_longest_unmarked_matches_in_turn(pattern, text, min_match):
     assert greedy_tiles(pattern, text, min_match) == tiles_by_definition(pattern, text, min_match)
 
 
+@settings(deadline=None, max_examples=200)
+@given(SEVERAL, SEVERAL, st.integers(1, 4))
+def test_the_seed_join_finds_what_tiling_every_pair_would(texts, items, min_match):
+    def leaks(text, item):
+        covered = sum(tile.length for tile in greedy_tiles(item, text, min_match))
+        return covered >= max(len(item) / 2, min(8, len(item)), 1)
+
+    expected = [[i for i, item in enumerate(items) if leaks(text, item)] for text in texts]
+    texts, items = ([" ".join(map(str, row)) for row in side] for side in (texts, items))
+    assert leaked_items(texts, items, Leak(min_match)) == expected
+
+
+def test_an_opening_that_all_items_share_leads_to_no_tiling():
+    opening = "which of the following is the best answer to the question"
+    items = [" ".join([opening, *words]) for words in ITEMS.values()]
+    with mock.patch("affinery.llm.decontamination.greedy_tiles", wraps=greedy_tiles) as tiling:
+        assert leaked_items([f"{prose(1)} {opening}", items[5]], items) == [[], [5]]
+    assert tiling.call_count == 1
+
+
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 2000])
 def test_leaks_are_caught_however_they_are_arranged(spark, either_join, block_bytes):
     words = ITEMS[3]
