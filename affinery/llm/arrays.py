@@ -168,6 +168,13 @@ def window_hashes(rows: Ragged, width: int) -> Ragged:
     return starts.with_values(hashes[starts.values])
 
 
+def window_cover(starts: Ragged, width: int) -> np.ndarray:
+    """For each row of ascending `starts`, how many places its stretches of `width` lie over."""
+    new_places = np.minimum(np.diff(starts.values, prepend=0), width)
+    new_places[starts.starts[starts.lengths > 0]] = width
+    return starts.with_values(new_places).sums()
+
+
 def number_rows(matrix: np.ndarray) -> np.ndarray:
     """Numbers from 0, in order of appearance, that are equal exactly for equal rows."""
     kind = pa.binary(matrix.shape[1] * matrix.itemsize)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinery.llm.arrays import Ragged, ranges, runs, window_hashes
+from affinery.llm.arrays import Ragged, ranges, runs, window_cover, window_hashes
 from affinery.llm.batches import LARGE_STEP_BYTES, in_steps, map_texts, struct_array, text_column
 from affinery.llm.frames import with_fields
 from affinery.llm.text import SPACE, plain_words, valid_strings
@@ -51,12 +51,12 @@ class LanguageModel:
             nothing = np.zeros(len(texts))
             return struct_array(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=nothing)
         words = plain_words(texts)
-        gains, is_scored = self._word_gains(words.vocabulary)
+        gains, familiarity = self._word_gains(words.vocabulary)
         n_words = np.maximum(words.ids.lengths, 1)
         # Words are far from independent, so certainty grows only with the root of their number.
         evidence = np.array([words.spread(column).sums() for column in gains.T]) / np.sqrt(n_words)
         posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        score = posterior * words.spread(is_scored).sums() / n_words
+        score = posterior * words.spread(familiarity).sums() / n_words
         has_letter = pc.match_substring_regex(valid_strings(texts), r"\pL").fill_null(False)
         best = pa.array(self.languages).take(evidence.argmax(axis=0))
         return struct_array(
@@ -65,17 +65,23 @@ class LanguageModel:
         )
 
     def _word_gains(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """A row of gains for each word, and whether anything in the word was known."""
-        gains = np.zeros((len(words), len(self.languages)))
-        is_scored = np.zeros(len(words), bool)
+        """A row of gains for each word, and its familiarity at the order that scored it."""
+        gains, familiarity = np.zeros((len(words), len(self.languages))), np.zeros(len(words))
         for order in (WHOLE_WORD, *range(self.max_order, 0, -1)):
-            pending = np.flatnonzero(~is_scored)
+            pending = np.flatnonzero(familiarity == 0)
             keys = _features(words.take(pending), order)
             found = keys.with_values(self.features.get_indexer(keys.values))
             known = found.where(found.values >= 0)
             gains[pending] = self._summed_gains(known) / np.maximum(known.lengths, 1)[:, None]
-            is_scored[pending] = known.lengths > 0
-        return gains, is_scored
+            familiarity[pending] = self._familiarity(found, order)
+        return gains, familiarity
+
+    def _familiarity(self, found: Ragged, order: int) -> np.ndarray:
+        """The share of each word that known features cover, halved for each step of backoff."""
+        if order == WHOLE_WORD:
+            return found.values >= 0
+        covered = window_cover(found.with_values(found.positions()).where(found.values >= 0), order)
+        return covered / (found.lengths + order - 1) / 2 ** (self.max_order - order)
 
     def _summed_gains(self, features: Ragged) -> np.ndarray:
         width, n_speakers = len(self.languages), self.speakers.lengths[features.values]
@@ -140,10 +146,11 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, from the whole text alone and without a shuffle.
 
-    The score is the probability of the best language times the share of words in which the model
-    knows anything, so text in an unknown script scores 0. Ties go to the first language by name. A
-    text that is null or has no letter is `und` with score 0, as is every text if the model has
-    learned no language. Repeated rows each get the same answer.
+    The score is the probability of the best language times the mean familiarity of the words. Text
+    in an unknown script thus scores 0, and gibberish in a known one scores low even if one language
+    fits it far better than the others. Ties go to the first language by name. A text that is null
+    or has no letter is `und` with score 0, as is every text if the model has learned no language.
+    Repeated rows each get the same answer.
     """
     prediction = text_column(docs, model.predict, "lang_pred string, score double")
     return with_fields(docs, prediction, ["lang_pred", "score"])

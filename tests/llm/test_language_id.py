@@ -1,5 +1,8 @@
 """Language identification on three invented languages."""
 
+import base64
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -52,6 +55,14 @@ def test_texts_without_letters_are_undetermined_and_unknown_scripts_score_zero(s
     assert predicted(model, "漢字", "́") == [("aa", 0.0), ("und", 0.0)]
 
 
+def test_known_letters_that_spell_no_learned_language_score_low(model):
+    # Made up for the test: the letters of each language in random order, and encoded noise.
+    draw, texts = random.Random(1), [prose(1, 200, language) for language in SYLLABLES]
+    shuffled = ["".join(draw.sample(text, len(text))) for text in texts]
+    noise = base64.b64encode(draw.randbytes(1000)).decode()
+    assert all(0 < score < 0.5 for _, score in predicted(model, *shuffled, noise))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     assert predicted(fitted(spark, [("same", "yy"), ("same", "xx")]), "same") == [("xx", 0.5)]
 
