@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from affinery.functions.metrics import total
-from affinery.llm.arrays import Ragged, runs, slices, window_hashes, window_starts
+from affinery.llm.arrays import Ragged, runs, slices, window_cover, window_hashes, window_starts
 from affinery.llm.batches import SMALL_STEP_BYTES, in_steps, map_texts, struct_array, text_column
 from affinery.llm.frames import FINGERPRINT, fingerprint, unwrapped, wrapped
 from affinery.llm.text import plain_words
@@ -38,6 +38,9 @@ JOIN_STEP_ROWS = 2**20
 # Text of the benchmark that is sent to the tasks at once.
 BLOCK_BYTES = 8 * 2**20
 
+# Among the hashes of a document's words, it stands for some that no tile can lie on.
+GAP = np.uint64(0)
+
 
 @dataclass(frozen=True)
 class Leak:
@@ -116,21 +119,19 @@ class SeedIndex:
     def _spanned(self, docs: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int]]:
         """The same, given each document's shared seeds by their ascending places."""
         items = np.searchsorted(self.words.offsets, places, "right") - 1
-        pairs = runs(docs, items)
-        new_words = np.minimum(np.diff(places, prepend=0), self.min_match)
-        new_words[pairs.starts] = self.min_match
-        is_enough = pairs.with_values(new_words).sums() >= self.needed[items[pairs.starts]]
+        pairs = runs(docs, items).with_values(places)
+        is_enough = window_cover(pairs, self.min_match) >= self.needed[items[pairs.starts]]
         firsts = pairs.starts[is_enough]
         return zip(docs[firsts].tolist(), items[firsts].tolist())
 
     def _tiles(self, words: np.ndarray, seeds: np.ndarray, item: int) -> list[dict[str, int]]:
-        """Tile the item with the words under its seeds; one marked token stands for each gap."""
+        """Tile the item with the words under its seeds, and a GAP for each stretch between."""
         hits = np.flatnonzero(seeds >= 0)
         starts = hits[np.isin(seeds[hits], self.item_seeds[item])]
         covered = np.unique(starts[:, None] + np.arange(self.min_match))
-        places = np.insert(covered, np.flatnonzero(np.diff(covered) > 1) + 1, -1).tolist()
-        text = [None if place < 0 else int(words[place]) for place in places]
-        tiles = greedy_tiles(self.words[item].tolist(), text, self.min_match)
+        places = np.insert(covered, np.flatnonzero(np.diff(covered) > 1) + 1, -1)
+        text = np.where(places < 0, GAP, words[places])
+        tiles = greedy_tiles(self.words[item], text, self.min_match)
         return [
             {"item_start": in_item, "doc_start": places[in_text], "length": length}
             for in_item, in_text, length in sorted(tiles)

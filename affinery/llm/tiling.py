@@ -1,18 +1,22 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
+
+The length of the longest match is found by bisection on the hashes, and only matches of that length
+are then looked at. None is extended token by token, which in repetitive text would cost the product
+of the two lengths.
+"""
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+import bisect
+from collections.abc import Iterator
 from typing import NamedTuple
 
-BASE = 1_000_003
-MODULUS = 2**61 - 1
+import numpy as np
+from numpy.typing import ArrayLike
+
+from affinery.llm.arrays import HASH_STEP, offsets_of
 
-# A token is a number, or None once it lies under a tile. None never matches.
-Tokens = list[int | None]
+INVERSE_STEP = pow(HASH_STEP, -1, 2**64)
 
 
 class Tile(NamedTuple):
@@ -23,77 +27,71 @@ class Tile(NamedTuple):
     length: int
 
 
-def greedy_tiles(
-    pattern: Sequence[int | None], text: Sequence[int | None], min_match: int
-) -> list[Tile]:
+class Tokens:
+    """A sequence with the running hash of its prefixes, and a mark on each token under a tile."""
+
+    def __init__(self, values: ArrayLike) -> None:
+        self.values = np.asarray(values, np.uint64)
+        self.is_marked = np.zeros(len(self.values), bool)
+        powers = np.full_like(self.values, HASH_STEP).cumprod()
+        self._running = np.append(np.uint64(0), (self.values * powers).cumsum())
+        self._inverse_powers = np.full_like(self.values, INVERSE_STEP).cumprod()
+
+    def stretches(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the Karp-Rabin hash of each stretch of `length` unmarked tokens."""
+        n_marked = offsets_of(self.is_marked)
+        starts = np.flatnonzero(n_marked[length:] == n_marked[:-length])
+        sums = self._running[starts + length] - self._running[starts]
+        return starts, sums * self._inverse_powers[starts]
+
+
+def greedy_tiles(pattern: ArrayLike, text: ArrayLike, min_match: int) -> list[Tile]:
     """Mark the longest match of at least `min_match` unmarked tokens, until none is left.
 
     Of equally long matches the first in the pattern goes first, and then the first in the text.
-    Each scan looks for matches of half the length of the last, so short ones are only sought in
-    what the long ones leave.
     """
-    pattern, text, tiles = list(pattern), list(text), []
-    search_length = max(len(pattern), min_match)
-    while True:
-        queue = [(-found.length, found) for found in _matches(pattern, text, search_length)]
-        heapq.heapify(queue)
-        while queue:
-            _, match = heapq.heappop(queue)
-            for part in _unmarked_parts(pattern, text, match):
-                if part == match:
-                    in_pattern, in_text, length = match
-                    pattern[in_pattern : in_pattern + length] = [None] * length
-                    text[in_text : in_text + length] = [None] * length
-                    tiles.append(match)
-                elif part.length >= search_length:
-                    heapq.heappush(queue, (-part.length, part))
-        if search_length == min_match:
-            return tiles
-        search_length = max(search_length // 2, min_match)
-
-
-def _running_hashes(tokens: Tokens, width: int) -> Iterator[tuple[int, int]]:
-    """`(start, hash)` of each stretch of `width` unmarked tokens, each from the one before it."""
-    value, n_unmarked, oldest_weight = 0, 0, pow(BASE, width, MODULUS)
-    for position, token in enumerate(tokens):
-        if token is None:
-            value = n_unmarked = 0
+    pattern, text, tiles = Tokens(pattern), Tokens(text), []
+    at_most = min(len(pattern.values), len(text.values))
+    while length := _longest_match(pattern, text, range(at_most, min_match - 1, -1)):
+        tiles += _mark_matches(pattern, text, length)
+        at_most = min(length - 1, np.count_nonzero(~pattern.is_marked))
+    return tiles
+
+
+def _longest_match(pattern: Tokens, text: Tokens, lengths: range) -> int | None:
+    """The first of the descending `lengths` at which any unmarked stretches hash alike."""
+
+    def has_match(length: int) -> bool:
+        return _among(text.stretches(length)[1], pattern.stretches(length)[1]).any()
+
+    # A whole quotation is the usual case and needs no search.
+    if lengths and has_match(lengths[0]):
+        return lengths[0]
+    first = bisect.bisect_left(lengths, True, lo=1, key=has_match)
+    return lengths[first] if first < len(lengths) else None
+
+
+def _mark_matches(pattern: Tokens, text: Tokens, length: int) -> Iterator[Tile]:
+    """Lay the tiles of this length, each once its tokens have been compared."""
+    (starts, hashes), (places, text_hashes) = pattern.stretches(length), text.stretches(length)
+    is_shared = _among(hashes, text_hashes)
+    for start, value in zip(starts[is_shared].tolist(), hashes[is_shared]):
+        in_pattern = slice(start, start + length)
+        if pattern.is_marked[in_pattern].any():
             continue
-        n_unmarked += 1
-        leaving = tokens[position - width] if n_unmarked > width else 0
-        value = (value * BASE + token - leaving * oldest_weight) % MODULUS
-        if n_unmarked >= width:
-            yield position - width + 1, value
-
-
-def _matches(pattern: Tokens, text: Tokens, width: int) -> Iterator[Tile]:
-    """The unmarked matches of at least `width` tokens that cannot be made longer."""
-
-    def agree(in_pattern: int, in_text: int) -> bool:
-        within = 0 <= in_pattern < len(pattern) and 0 <= in_text < len(text)
-        return within and text[in_text] is not None and pattern[in_pattern] == text[in_text]
-
-    starts = defaultdict(list)
-    for start, value in _running_hashes(pattern, width):
-        starts[value].append(start)
-    if not starts:
-        return
-    for in_text, value in _running_hashes(text, width):
-        for in_pattern in starts.get(value, ()):
-            if agree(in_pattern - 1, in_text - 1):
-                continue
-            length = 0
-            while agree(in_pattern + length, in_text + length):
-                length += 1
-            if length >= width:
-                yield Tile(in_pattern, in_text, length)
-
-
-def _unmarked_parts(pattern: Tokens, text: Tokens, match: Tile) -> list[Tile]:
-    in_pattern, in_text, length = match
-
-    def is_unmarked(step: int) -> bool:
-        return pattern[in_pattern + step] is not None and text[in_text + step] is not None
-
-    parts = [list(steps) for unmarked, steps in groupby(range(length), is_unmarked) if unmarked]
-    return [Tile(in_pattern + steps[0], in_text + steps[0], len(steps)) for steps in parts]
+        for place in map(int, places[text_hashes == value]):
+            in_text = slice(place, place + length)
+            if np.array_equal(pattern.values[in_pattern], text.values[in_text]):
+                pattern.is_marked[in_pattern] = text.is_marked[in_text] = True
+                is_apart = abs(places - place) >= length
+                places, text_hashes = places[is_apart], text_hashes[is_apart]
+                yield Tile(start, place, length)
+                break
+
+
+def _among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """`np.isin` without its search for distinct values, which costs many times the lookup."""
+    if not len(others):
+        return np.zeros(len(hashes), bool)
+    ordered = np.sort(others)
+    return ordered.take(np.searchsorted(ordered, hashes), mode="clip") == hashes

@@ -61,6 +61,18 @@ def test_tiles_are_the_longest_unmarked_matches_in_turn(pattern, text, min_match
     assert greedy_tiles(pattern, text, min_match) == tiles_by_definition(pattern, text, min_match)
 
 
+def test_stretches_that_only_hash_alike_make_no_tile():
+    # A Thue-Morse sequence and its complement collide under any polynomial hash modulo 2**64.
+    pattern = [position.bit_count() % 2 for position in range(2048)]
+    tiles = greedy_tiles(pattern, [1 - token for token in pattern], 4)
+    assert tiles == [(0, 1024, 1024), (1024, 0, 1024)]
+
+
+def test_a_long_run_of_one_word_is_tiled_from_the_left():
+    tiles = greedy_tiles([7] * 3000 + [8] + [7] * 2000, [7] * 300_000, 4)
+    assert tiles == [(0, 0, 3000), (3001, 3000, 2000)]
+
+
 @settings(deadline=None, max_examples=200)
 @given(SEVERAL, SEVERAL, st.integers(1, 4))
 def test_the_seed_join_finds_what_tiling_every_pair_would(texts, items, min_match):
