@@ -28,6 +28,12 @@ ALPHABET = 2**21
 # As in SentencePiece, an unknown character scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
+# Longer pre-tokens, such as encoded data and unspaced scripts, go into the trie in parts.
+LONG_WORD_BYTES = 64
+
+# Nodes whose possible last pieces are held at once. A node may have a dozen.
+STEP_NODES = 2**14
+
 
 @dataclass(frozen=True)
 class Trie:
@@ -80,12 +86,16 @@ class UnigramCounter:
         self.costs = np.full(len(backwards.parents), np.inf)
         self.costs[backwards.terminals] = costs
         self.unknown_cost = costs.max() + UNKNOWN_PENALTY
+        neighbours = backwards.letters * ALPHABET + backwards.letters[backwards.parents]
+        self.adjacent_letters = pd.Index(np.unique(neighbours))
 
     def count(self, texts: pa.Array) -> pa.StructArray:
         """`(n_pretokens, n_tokens, log_probability)` for each text."""
         words = pretokens(texts)
-        trie = Trie.of(words.vocabulary.to_binary())
-        prices = words.spread(self.forward(trie)[trie.terminals]).sums()
+        parts = self._cut_long(words.vocabulary)
+        trie = Trie.of(parts.to_binary())
+        by_word = np.searchsorted(parts.offsets, words.vocabulary.offsets)
+        prices = words.spread(Ragged(self.forward(trie)[trie.terminals], by_word).sums()).sums()
         return struct_array(
             n_pretokens=words.ids.lengths,
             n_tokens=prices.imag.astype(np.int64),
@@ -94,18 +104,29 @@ class UnigramCounter:
 
     def forward(self, trie: Trie) -> np.ndarray:
         """The lowest price of each node's prefix."""
-        origins, last_prices = self._last_pieces(trie)
         prices = np.zeros(len(trie.parents), complex)
-        for first, stop in pairwise(trie.levels.tolist()):
-            bounds = origins.offsets[first - 1 : stop]
-            ways = slice(bounds[0], bounds[-1])
-            offers = prices[origins.values[ways]] + last_prices[ways]
-            prices[first:stop] = np.minimum.reduceat(offers, bounds[:-1] - bounds[0])
+        for start, end in pairwise([*range(1, len(prices), STEP_NODES), len(prices)]):
+            origins, last_prices = self._last_pieces(trie, np.arange(start, end))
+            within = trie.levels[slice(*np.searchsorted(trie.levels, [start + 1, end]))]
+            for first, stop in pairwise([start, *within.tolist(), end]):
+                bounds = origins.offsets[first - start : stop - start + 1]
+                ways = slice(bounds[0], bounds[-1])
+                offers = prices[origins.values[ways]] + last_prices[ways]
+                prices[first:stop] = np.minimum.reduceat(offers, bounds[:-1] - bounds[0])
         return prices
 
-    def _last_pieces(self, trie: Trie) -> tuple[Ragged, np.ndarray]:
-        """For each node but the root, the ancestors that one piece leads from, and its price."""
-        ends, origins, letters = np.arange(1, len(trie.parents)), trie.parents[1:], trie.letters[1:]
+    def _cut_long(self, words: Ragged) -> Ragged:
+        """The UTF-8 words, with the long ones cut between any letters that no piece joins."""
+        inside = np.flatnonzero(np.repeat(words.lengths > LONG_WORD_BYTES, words.lengths))
+        letters = decode_utf8(Ragged.of_lengths(words.values[inside], [len(inside)])).values
+        starts = inside[offsets_of(utf8_lengths(letters))[1:-1]]
+        pairs = letters[:-1].astype(np.int64) * ALPHABET + letters[1:]
+        cuts = starts[self.adjacent_letters.get_indexer(pairs) < 0]
+        return Ragged(words.values, np.union1d(words.offsets, cuts))
+
+    def _last_pieces(self, trie: Trie, ends: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """For each of the nodes `ends`, the ancestors that one piece leads from, and its price."""
+        origins, letters = trie.parents[ends], trie.letters[ends]
         states = self.steps.get_indexer(letters) + 1
         costs, as_bytes = self.costs[states], self.unknown_cost + 1j * utf8_lengths(letters)
         found = [(ends, origins, np.where(np.isfinite(costs), costs + 1j, as_bytes))]

@@ -1,5 +1,9 @@
 """Token counts on the trie against a plain Viterbi search and the sentencepiece library."""
 
+import base64
+import random
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -54,6 +58,23 @@ def test_counts_and_scores_match_a_search_over_the_whole_text(counter, texts):
     assert [(row["n_tokens"], row["log_probability"]) for row in found] == list(map(viterbi, texts))
 
 
+def test_long_pretokens_are_cut_without_changing_their_best_segmentation(counter):
+    # Made up for the test: encoded noise, unspaced scripts, and letters that no piece has.
+    noise = base64.b64encode(random.Random(1).randbytes(3000)).decode()
+    unspaced = [prose(1, 200, language).replace(" ", "") for language in ("aa", "bb", "cc")]
+    texts = [noise, *unspaced, " ".join(unspaced), "漢字と𝔘nationalities" * 40, "-" * 500]
+    found = counter.count(pa.array(texts)).to_pylist()
+    assert [(row["n_tokens"], row["log_probability"]) for row in found] == list(map(viterbi, texts))
+
+
+def test_the_pieces_of_a_long_run_are_not_all_held_at_once(counter):
+    tracemalloc.start()
+    counter.count(pa.array([" " * 200_000]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * 2**20
+
+
 def test_odd_and_long_documents_are_counted_whole(spark):
     texts = [*ODD_TEXTS, prose(1), prose(1), prose(2, 5_000, "bb"), "ab" * 35_000]
     found = by_id(count_tokens(docs_of(spark, texts)))
