@@ -10,6 +10,7 @@ import functools
 import itertools
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -131,22 +132,34 @@ def _arrow_uri(location: str) -> str:
     return f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
 
+@contextmanager
+def _whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A new hidden file that takes its `name` once it is written, and is removed if that fails."""
+    files, root = _locate(folder)
+    unfinished = f"{root}/.{uuid.uuid4().hex}.unfinished"
+    file = files.open_output_stream(unfinished, compression=None, buffer_size=BATCH_BYTES)
+    try:
+        with file:
+            yield file
+    except Exception:
+        files.delete_file(unfinished)
+        raise
+    files.move(unfinished, f"{root}/{name}")
+
+
 def _write_file(
     folder: str, date: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
-    files, root = _locate(folder)
-    name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-    unfinished, n_records = f"{root}/.{uuid.uuid4().hex}.unfinished", 0
-    with files.open_output_stream(unfinished, compression=None, buffer_size=BATCH_BYTES) as file:
+    name, n_records = f"part-{TaskContext.get().partitionId():05d}.warc.gz", 0
+    with _whole_file(folder, name) as file:
         for batch in itertools.chain([first], batches):
             n_records += len(batch)
             for page in batch.to_pylist():
                 file.write(encode_record(page, date, level))
         n_bytes = file.tell()
-    files.move(unfinished, f"{root}/{name}")
     listing = {"path": f"{folder}/{name}", "n_records": n_records, "n_bytes": n_bytes}
     yield pa.RecordBatch.from_pylist([listing])
 

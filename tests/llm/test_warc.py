@@ -10,10 +10,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from affinery.llm.warc import _arrow_uri, read_warc, write_warc
+from affinery.llm.warc import _arrow_uri, _whole_file, read_warc, write_warc
 from affinery.llm.warc_records import Archive
 from tests.llm.support import ODD_TEXTS, prose, table
-from tests.support import before_storing, frozen, rows
+from tests.support import Stopped, before_storing, frozen, rows
 
 PAGES = "page_id long, url string, html string"
 LONG = "<p>" + "é" * 48 + "!"
@@ -94,6 +94,15 @@ def test_a_task_that_is_lost_after_writing_leaves_no_second_copy(spark, tmp_path
     assert rows(records.select("page_id")) == rows(pages.select("page_id"))
 
 
+def test_a_failed_attempt_removes_its_own_file_and_leaves_the_finished_one(tmp_path):
+    with _whole_file(f"file:{tmp_path}", "part") as file:
+        file.write(b"whole")
+    with pytest.raises(Stopped), _whole_file(f"file:{tmp_path}", "part") as file:
+        file.write(b"half")
+        raise Stopped
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"part": b"whole"}
+
+
 def test_every_way_of_splitting_gives_each_record_once():
     blocks = [b"", b"one", random.Random(1).randbytes(300), b"\x1f\x8b\x08" * 9, b"last"]
     data = b"".join(member(block, level=0) for block in blocks)
