@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ def dedupe_lines(
         docs.select("doc_id", document, lines)
         .select("doc_id", "document", F.posexplode("lines").alias("line_no", "line"))
         .where(takes_part(F.col("line")))
-        .select("doc_id", place, _trimmed("line").alias("text"))
+        .select("doc_id", place, _trimmed(F.col("line")).alias("text"))
     )
     with scratch_scope(docs.sparkSession) as scratch:
         firsts = scratch.keep(
@@ -75,8 +78,10 @@ def _once(value: Column) -> Column:
     return F.stack(F.lit(1), value)
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(PADDING))
+def _trimmed(line: Column) -> Column:
+    """Only a padded line goes through `btrim`, which indexes every character to find the last."""
+    ends = (has(pad) for pad in PADDING for has in (line.startswith, line.endswith))
+    return F.when(reduce(or_, ends), F.btrim(line, F.lit(PADDING))).otherwise(line)
 
 
 def _size(array: str) -> Column:
