@@ -159,13 +159,11 @@ def window_starts(rows: Ragged, width: int) -> Ragged:
 
 def window_hashes(rows: Ragged, width: int) -> Ragged:
     """For each row, a 64-bit polynomial hash of every stretch of `width` values."""
-    values = rows.values.astype(np.uint64, copy=False)
-    hashes = np.full(max(len(values) - width + 1, 0), width * MIX_FIRST % 2**64, np.uint64)
-    for shift in range(width):
-        hashes += values[shift : shift + len(hashes)]
-        hashes *= HASH_STEP
     starts = window_starts(rows, width)
-    return starts.with_values(hashes[starts.values])
+    hashes = _polynomials(rows.values.astype(np.uint64, copy=False), width).take(starts.values)
+    hashes *= HASH_STEP
+    hashes += width * MIX_FIRST * HASH_STEP**width % 2**64
+    return starts.with_values(hashes)
 
 
 def window_cover(starts: Ragged, width: int) -> np.ndarray:
@@ -181,3 +179,15 @@ def number_rows(matrix: np.ndarray) -> np.ndarray:
     data = pa.py_buffer(np.ascontiguousarray(matrix).reshape(-1))
     rows = pa.Array.from_buffers(kind, len(matrix), [None, data])
     return rows.dictionary_encode().indices.to_numpy()
+
+
+def _polynomials(values: np.ndarray, width: int) -> np.ndarray:
+    """Each stretch as a number in base HASH_STEP. One of even width is made of its two halves."""
+    if width == 1:
+        return values
+    n_last = 1 if width % 2 else width // 2
+    heads = _polynomials(values, width - n_last)
+    tails = (values if width % 2 else heads)[width - n_last :]
+    joined = heads[: len(tails)] * pow(HASH_STEP, n_last, 2**64)
+    joined += tails
+    return joined

@@ -27,7 +27,7 @@ from affinery.llm.text import characters, spaced_words
 FILLER = 2**32 - 1
 
 # Shingles that are permuted together, few enough to stay in the processor's cache.
-SIGNATURE_STEP = 2**16
+SIGNATURE_STEP = 2**15
 OVERLAP_STEP_WORDS = 2**17
 
 
