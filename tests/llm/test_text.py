@@ -1,6 +1,7 @@
 """Flat arrays, words and shingle sets against plain Python."""
 
 import unicodedata
+from functools import reduce
 from itertools import combinations, groupby
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from affinery.llm import text
-from affinery.llm.arrays import Ragged, slices
+from affinery.llm.arrays import HASH_STEP, MIX_FIRST, Ragged, slices, window_hashes
 from affinery.llm.batches import bundled, map_texts, text_column, unbundled, whole_groups
 from affinery.llm.shingles import Shingling, overlaps
 from tests.llm.support import ODD_TEXTS, edited, prose, shingles, spaced_words
@@ -98,3 +99,16 @@ def test_tasks_get_their_text_in_small_batches(spark):
     of_column = text_column(docs, lambda texts: pa.repeat(len(texts), len(texts)), "long", 2**30)
     for n_texts in (map_texts(docs, sizes, "n long"), docs.select(of_column)):
         assert max(n for (n,) in n_texts.collect()) < 700
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1), max_size=14), max_size=4), st.integers(1, 12))
+def test_window_hashes_follow_horners_rule_within_each_row(rows, width):
+    def horner(window):
+        return reduce(lambda sum_, value: (sum_ + value) * HASH_STEP, window, width * MIX_FIRST)
+
+    values = np.array([value for row in rows for value in row], np.uint64)
+    found = window_hashes(Ragged.of_lengths(values, np.array(list(map(len, rows)), int)), width)
+    assert [found[i].tolist() for i in range(len(rows))] == [
+        [horner(row[at : at + width]) % 2**64 for at in range(len(row) - width + 1)] for row in rows
+    ]
