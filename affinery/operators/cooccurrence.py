related_titles: shuffle title pairs as bare ids

Symptom: related_titles wrote and read 192 MB of shuffle for 68 MB of input, 2.8 times what it scans.
Evidence: Each title's audience and genre were attached before pairing and went through three shuffles: 29 MB to regroup the baskets, 28 MB to spread them and 34 MB of partial pair counts.
Fix: Pair the stored baskets as they are, shuffle two ids and a sum, and join audience and genre to the finished counts in tasks sized by the number of pairs. The title table is still broadcast only within its measured size limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 422 -> 416 s, shuffle 1.74 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1311 -> 1201 s, shuffle 9.90 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 383 -> 351 s, shuffle 1.28 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -20,41 +20,34 @@ def count_cooccurrences(
     A pair needs `min_support`. With `genres`, one `(item, genre)` row per item, only items of
     different genres are paired, and `genre_a` and `genre_b` are added.
 
-    The work per distinct basket is quadratic in its size, so pass baskets without outliers. All
-    that is known of an item is attached to it beforehand. Its partners are then read off the sorted
-    basket, once, and added up in the same task; only the partial sums are shuffled, and nothing is
-    joined.
+    The work per distinct basket is quadratic in its size, so pass baskets without outliers. The
+    pairs are read off each basket once and added up in the same task, so only the two items and a
+    partial sum are shuffled. All else that is known of an item is attached to the finished counts.
     """
     distinct, size = materialize_and_measure(
-        collapse_baskets(baskets).withColumn("basket_no", F.monotonically_increasing_id()),
+        collapse_baskets(baskets),
         n_baskets=total("weight"),
         n_steps=total(F.pow(F.size("items"), F.lit(2)) / 2),
     )
     n_baskets = F.lit(size["n_baskets"]).cast("long")
-    held = distinct.select("basket_no", "weight", F.explode("items").alias("item"))
+    held = distinct.select("weight", F.explode("items").alias("item"))
     holders = held.groupBy("item").agg(F.sum("weight").alias("n"))
-    facts = holders.where(is_frequent(F.col("n"), n_baskets, min_support))
+    eligible = holders.where(is_frequent(F.col("n"), n_baskets, min_support))
     if genres is not None:
-        facts = shuffle_join(facts, genres, ["item"], "inner")
-    described = (
-        Lookup(facts, demand="n")
-        .join_to(held, ["item"])
-        .groupBy("basket_no", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct(*facts.columns))).alias("items"))
-    )
+        eligible = shuffle_join(eligible, genres, ["item"], "inner")
+    facts = Lookup(eligible, demand="n")
 
-    stretches = with_stretches(described.where(F.size("items") > 1), STRETCH_LENGTH)
-    later_items = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
-    pairs = (
-        spread(stretches, size["n_steps"], "basket_no", "start")
-        .select("*", F.posexplode(F.slice("items", "start", STRETCH_LENGTH)).alias("offset", "a"))
-        .select("a", F.explode(later_items).alias("b"), "weight")
-    )
-    if genres is not None:
-        pairs = pairs.where(F.col("a.genre") != F.col("b.genre"))
-    keys = [F.col(side)[name].alias(f"{name}_{side}") for name in facts.columns for side in "ab"]
-    counts = pairs.groupBy(keys).agg(F.sum("weight").alias("n_both"), n_baskets.alias("n_baskets"))
-    return counts.where(is_frequent(F.col("n_both"), n_baskets, min_support))
+    pairs = _item_pairs(distinct, size["n_steps"])
+    if facts.fits_broadcast and (min_support > 0 or genres is not None):
+        # The joins then move no rows, and keep the pairs that cannot count out of the shuffle.
+        pairs = _with_facts(pairs, facts)
+    counts = pairs.groupBy("item_a", "item_b").agg(F.sum("weight").alias("n_both"))
+    frequent = counts.where(is_frequent(F.col("n_both"), n_baskets, min_support))
+    if facts.fits_broadcast:
+        # Tasks that Spark sized for the bare counts would be too large once the facts are added.
+        frequent = spread(frequent, size["n_steps"], "item_a", "item_b")
+    columns = [f"{name}_{side}" for name in eligible.columns for side in "ab"]
+    return _with_facts(frequent, facts).select(*columns, "n_both", n_baskets.alias("n_baskets"))
 
 
 def item_pair_affinity(baskets: DataFrame) -> DataFrame:
@@ -91,6 +84,29 @@ def related_items(
     )
 
 
+def _item_pairs(distinct: DataFrame, n_pairs: float) -> DataFrame:
+    """`(item_a, item_b, weight)` for every two items of each distinct basket, a before b."""
+    stretches = with_stretches(distinct.where(F.size("items") > 1), STRETCH_LENGTH)
+    own_items = F.slice("items", "start", STRETCH_LENGTH)
+    later_items = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
+    return (
+        spread(stretches, n_pairs, "items", "start")
+        .withColumn("items", F.sort_array("items"))
+        .select("*", F.posexplode(own_items).alias("offset", "item_a"))
+        .select("item_a", F.explode(later_items).alias("item_b"), "weight")
+    )
+
+
+def _with_facts(pairs: DataFrame, facts: Lookup) -> DataFrame:
+    """Add the `facts` of both items. A pair goes if one has none, or if they share a genre."""
+    for side in "ab":
+        known = facts.select(*(F.col(name).alias(f"{name}_{side}") for name in facts.table.columns))
+        pairs = known.join_to(pairs, [f"item_{side}"])
+    if "genre" in facts.table.columns:
+        pairs = pairs.where(F.col("genre_a") != F.col("genre_b"))
+    return pairs
+
+
 def _with_affinity(counts: DataFrame) -> DataFrame:
     confidence_ab = F.col("n_both") / F.col("n_a")
     return counts.withColumns(

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 from contextlib import contextmanager
 from fractions import Fraction
@@ -55,6 +56,12 @@ def plan(table):
     return explain(table._jdf.queryExecution(), "formatted")
 
 
+def shuffled_columns(table):
+    """For each shuffle in the table's plan, the names of the columns that it moves."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(table))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 @contextmanager
 def before_storing(spark, change):
     """Pass every table through `change` on its way to a checkpoint or to files."""
