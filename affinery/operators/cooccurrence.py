related_titles: pair baskets where they are stored

Symptom: related_titles shuffled its distinct baskets twice in a row before listing their pairs.
Evidence: Collapsing equal baskets already hashes them evenly over the tasks; dealing them out again moved 6 MB of the query's 121 MB of shuffle for 68 MB of input.
Fix: Deal the baskets out again only if one is long enough to be shared among tasks, or if they fill fewer tasks than the cores and the number of pairs call for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 422 -> 416 s, shuffle 1.74 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1311 -> 1201 s, shuffle 9.90 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 383 -> 351 s, shuffle 1.28 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from affinery.functions.metrics import is_frequent, total
 from affinery.operators.baskets import STRETCH_LENGTH, collapse_baskets, with_stretches
-from affinery.operators.joins import Lookup, shuffle_join, spread
+from affinery.operators.joins import MAX_ROWS_PER_TASK, Lookup, shuffle_join, spread
 from affinery.settings import Quality
 from affinery.sources.checkpoints import materialize_and_measure
 
@@ -28,6 +28,7 @@ def count_cooccurrences(
         collapse_baskets(baskets),
         n_baskets=total("weight"),
         n_steps=total(F.pow(F.size("items"), F.lit(2)) / 2),
+        longest=F.max(F.size("items")),
     )
     n_baskets = F.lit(size["n_baskets"]).cast("long")
     held = distinct.select("weight", F.explode("items").alias("item"))
@@ -37,7 +38,7 @@ def count_cooccurrences(
         eligible = shuffle_join(eligible, genres, ["item"], "inner")
     facts = Lookup(eligible, demand="n")
 
-    pairs = _item_pairs(distinct, size["n_steps"])
+    pairs = _item_pairs(distinct, size["n_steps"], size["longest"] or 0)
     if facts.fits_broadcast and (min_support > 0 or genres is not None):
         # The joins then move no rows, and keep the pairs that cannot count out of the shuffle.
         pairs = _with_facts(pairs, facts)
@@ -84,14 +85,18 @@ def related_items(
     )
 
 
-def _item_pairs(distinct: DataFrame, n_pairs: float) -> DataFrame:
+def _item_pairs(distinct: DataFrame, n_pairs: float, longest: int) -> DataFrame:
     """`(item_a, item_b, weight)` for every two items of each distinct basket, a before b."""
     stretches = with_stretches(distinct.where(F.size("items") > 1), STRETCH_LENGTH)
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, n_pairs / MAX_ROWS_PER_TASK)
+    # Collapsing has dealt the baskets out evenly, but whole and perhaps to too few tasks.
+    if longest > STRETCH_LENGTH or distinct.rdd.getNumPartitions() < n_tasks:
+        stretches = spread(stretches, n_pairs, "items", "start")
     own_items = F.slice("items", "start", STRETCH_LENGTH)
     later_items = F.slice("items", F.col("start") + F.col("offset") + 1, F.size("items"))
     return (
-        spread(stretches, n_pairs, "items", "start")
-        .withColumn("items", F.sort_array("items"))
+        stretches.withColumn("items", F.sort_array("items"))
         .select("*", F.posexplode(own_items).alias("offset", "item_a"))
         .select("item_a", F.explode(later_items).alias("item_b"), "weight")
     )
